@@ -1,0 +1,70 @@
+"""How results are laid out in the keyed store."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartwake.functions.text import counts_json, joined
+from cartwake.operators.ranking import RANK
+from cartwake.plans.ads.counts import DAY_AREA, summed_counts
+from cartwake.sinks.batch_tables import REMOVED
+
+# The store keys that consumers read. Rankings have one key per day: the prefix, then the day.
+BLACKLIST_KEY = "blacklist"
+USER_COUNTS_KEY = "user:day:adsclick"
+CITY_COUNTS_KEY = "day:area:city:adsCount"
+RANKING_KEY_PREFIX = "area:ads:top3:"
+TREND_KEY = "last_hour_ads_click"
+
+
+def _entries(
+    rows: DataFrame, store_key: Column, field: str, value: Column, removed: Column | None = None
+) -> DataFrame:
+    return rows.select(
+        store_key.alias("store_key"),
+        F.col(field).alias("field"),
+        value.cast("string").alias("value"),
+        (F.lit(False) if removed is None else removed).alias(REMOVED),
+    )
+
+
+def store_field(key: Sequence[str]) -> Column:
+    """A counter's name in the store: its key columns joined by colons."""
+    return joined(":", *key).alias("store_field")
+
+
+def blacklist_entries(users: DataFrame) -> DataFrame:
+    return _entries(users, F.lit(BLACKLIST_KEY), "user_id", F.lit(None))
+
+
+def count_entries(store_key: str, totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Running totals as fields of ``store_key``.
+
+    Colons inside values can give different keys the same field, which then holds their sum. So
+    ``totals`` has to have every key of the fields that it mentions.
+    """
+    per_field = summed_counts(totals, [store_field(key)])
+    return _entries(per_field, F.lit(store_key), "store_field", F.col("click_count"))
+
+
+def sharing_a_field(totals: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``totals`` that are published in the same fields as those of ``changed``."""
+    fields = changed.select(store_field(key))
+    matched = totals.select("*", store_field(key)).join(fields, "store_field", "left_semi")
+    return matched.drop("store_field")
+
+
+def ranking_entries(ranked: DataFrame) -> DataFrame:
+    """Ranked ads as one JSON list per area, under their day's key."""
+    ads = F.array_sort(F.collect_list(F.struct(RANK, "ad_id", "click_count")))
+    lists = ranked.groupBy(*DAY_AREA).agg(counts_json(ads, "ad_id", "click_count").alias("ads"))
+    store_key = F.concat(F.lit(RANKING_KEY_PREFIX), F.col("click_day").cast("string"))
+    return _entries(lists, store_key, "area", F.col("ads"))
+
+
+def trend_entries(trends: DataFrame) -> DataFrame:
+    """Each ad's ``trend``; a null one removes the ad."""
+    return _entries(trends, F.lit(TREND_KEY), "ad_id", F.col("trend"), F.col("trend").isNull())
