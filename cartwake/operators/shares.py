@@ -20,7 +20,7 @@ REMARK_FUNCTION = "city_remark"
 def _remark_sql(cities: str) -> str:
     """SQL for the remark of an ``ARRAY<STRUCT<city_name, click_count>>`` with distinct names."""
     leaders = f"""
-        slice(array_sort(transform({cities}, city -> named_struct(
+        slice(sort_array(transform({cities}, city -> named_struct(
             'place', -city.click_count,
             'name', coalesce(city.city_name, '{NAMELESS_CITY}'),
             'click_count', city.click_count))), 1, {LEADING_CITIES})"""

@@ -55,23 +55,38 @@ class Timeline:
         """
         keys, order = tuple(keys), tuple(order)
         cuts, cut_count = _draw_cuts(rows, keys, order)
-        if cuts is None:
-            sliced = rows.withColumns({_SLICE: F.lit(0), _IS_CUT: F.lit(False)})
-        else:
-            sliced = _assign_slices(rows, cuts, cut_count, keys, order)
+        sliced = _uncut(rows) if cuts is None else _assign_slices(rows, cuts, cut_count, keys, order)
         timeline = cls(sliced, keys, order, cuts is not None)._without_copies()
         return timeline._with_next(F.struct(*look_ahead), cuts) if look_ahead else timeline
 
     def frame(self) -> DataFrame:
         return self.rows.drop(_SLICE, _IS_CUT)
 
-    def slices(self, number: str) -> DataFrame:
-        """The rows with their slice's ``number``, from 0 in order, partitioned by key and slice."""
-        return self.rows.drop(_IS_CUT).withColumnRenamed(_SLICE, number)
-
     def where(self, condition: Column) -> Timeline:
         return replace(self, rows=self.rows.where(condition))
 
+    def with_column(self, name: str, value: Column) -> Timeline:
+        return replace(self, rows=self.rows.withColumn(name, value))
+
+    def in_slice(self, *within: str) -> WindowSpec:
+        """A window over each slice's rows, or over their groups ``within``. It needs no shuffle."""
+        return Window.partitionBy(*self.keys, _SLICE, _IS_CUT, *within).orderBy(*self.order)
+
+    def summarize_slices(self, name: str, summary: Column) -> DataFrame:
+        """One row per key, with an array of the aggregate ``summary`` of its slices, in order."""
+        return (
+            self.rows.groupBy(*self.keys, _SLICE, _IS_CUT)
+            .agg(summary.alias(name))
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_list(F.struct(_SLICE, name)))[name].alias(name))
+        )
+
+    def rejoined(self) -> Timeline:
+        """Each key as one slice again, for use once filtering has made the large keys small."""
+        if not self.has_cuts:
+            return self
+        return replace(self, rows=_uncut(self.rows), has_cuts=False)
+
     def with_sum_before(self, name: str, value: Column) -> Timeline:
         """Add the sum of ``value`` over the key's earlier rows, 0 if there are none."""
         return self._with_running(
@@ -84,25 +99,22 @@ class Timeline:
 
     def with_following(self, name: str, column: str, count: int) -> Timeline:
         """Add an array with the non-null ``column`` of the key's next ``count`` rows, or fewer."""
-        leads = (F.lead(column, step).over(self._in_slice()) for step in range(1, count + 1))
+        leads = (F.lead(column, step).over(self.in_slice()) for step in range(1, count + 1))
         rows = self.rows.withColumn(name, F.array_compact(F.array(*leads)))
         if not self.has_cuts:
             return replace(self, rows=rows)
         heads = (
             self.rows.where(_IS_CUT)
-            .withColumn("_number", F.row_number().over(self._in_slice()))
+            .withColumn("_number", F.row_number().over(self.in_slice()))
             .where(F.col("_number") <= count)
             .groupBy(*self.keys, _SLICE)
-            .agg(F.array_sort(F.collect_list(F.struct("_number", column)))[column].alias("_head"))
+            .agg(F.sort_array(F.collect_list(F.struct("_number", column)))[column].alias("_head"))
         )
         beyond = F.flatten(F.collect_list("_head").over(self._over_slices().rowsBetween(1, count)))
         following = F.concat(name, F.coalesce("_carried", F.array()))
         rows = self._carry(rows, heads, beyond).withColumn(name, F.slice(following, 1, count))
         return replace(self, rows=rows.drop("_carried"))
 
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE, _IS_CUT).orderBy(*self.order)
-
     def _over_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
@@ -113,12 +125,12 @@ class Timeline:
 
     def _without_copies(self) -> Timeline:
         position = F.struct(*self.order)
-        is_copy = F.lag(position).over(self._in_slice()).eqNullSafe(position)
+        is_copy = F.lag(position).over(self.in_slice()).eqNullSafe(position)
         rows = self.rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy"))
         return replace(self, rows=rows.drop("_is_copy"))
 
     def _with_next(self, values: Column, cuts: DataFrame | None) -> Timeline:
-        rows = self.rows.withColumn("next", F.lead(values).over(self._in_slice()))
+        rows = self.rows.withColumn("next", F.lead(values).over(self.in_slice()))
         if cuts is not None:
             # A cut is the first row of its slice, so it follows the last row of the slice before.
             rows = (
@@ -136,7 +148,7 @@ class Timeline:
         combine: Callable[[Column, Column], Column],
     ) -> Timeline:
         earlier = (Window.unboundedPreceding, -1)
-        in_slice = aggregate(value).over(self._in_slice().rowsBetween(*earlier))
+        in_slice = aggregate(value).over(self.in_slice().rowsBetween(*earlier))
         rows = self.rows.withColumn(name, in_slice)
         if self.has_cuts:
             totals = (
@@ -152,6 +164,10 @@ class Timeline:
         return replace(self, rows=rows.withColumn(name, running).drop("_carried"))
 
 
+def _uncut(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({_SLICE: F.lit(0), _IS_CUT: F.lit(False)})
+
+
 def _draw_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame | None, int]:
@@ -188,7 +204,7 @@ def _assign_slices(
     all but certain to be drawn as a cut, so its copies never reach the shuffle.
     """
     position = F.struct(*order)
-    marks = cuts.groupBy(*keys).agg(F.array_sort(F.collect_list(position)).alias("_marks"))
+    marks = cuts.groupBy(*keys).agg(F.sort_array(F.collect_list(position)).alias("_marks"))
     others = (
         rows.join(F.broadcast(cuts.select(*keys, *order)), [*keys, *order], "left_anti")
         .join(F.broadcast(marks), list(keys), "left")

@@ -61,7 +61,7 @@ def hour_trends(minute_counts: DataFrame, now: Column) -> DataFrame:
         .groupBy("ad_id")
         .agg(
             F.sum("click_count").alias("click_count"),
-            counts_json(F.array_sort(F.collect_list(minute)), "label", "click_count").alias("trend"),
+            counts_json(F.sort_array(F.collect_list(minute)), "label", "click_count").alias("trend"),
         )
     )
 

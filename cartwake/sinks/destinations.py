@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwake.files import Folder
@@ -116,6 +117,28 @@ class FolderDestination(Destination):
     def recreate(self, name: str, rows: DataFrame) -> DataFrame:
         return self._write(name, rows, "overwrite")
 
+    def append_new(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        filed_by: str,
+        partitioned_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Append the rows whose ``key`` is not stored yet, so that a rerun adds nothing twice.
+
+        Equal keys must agree on the column ``filed_by``, such as a load date. Only the stored rows
+        within its range in ``rows`` are compared.
+        """
+        if self.exists(name):
+            low, high = (rows.agg(bound(filed_by)).scalar() for bound in (F.min, F.max))
+            stored = self.read(name, rows.schema).where(F.col(filed_by).between(low, high))
+            rows = rows.join(stored, list(key), "left_anti").select(*rows.columns)
+        rows.hint("rebalance", *partitioned_by).write.parquet(
+            self.path(name), mode="append", partitionBy=list(partitioned_by)
+        )
+        return self.read(name, rows.schema)
+
     def replace_partitions(
         self, name: str, rows: DataFrame, *columns: str, partitions: DataFrame | None = None
     ) -> DataFrame:
@@ -136,7 +159,7 @@ class FolderDestination(Destination):
         return self.read(name, rows.schema, partitioned_by=columns)
 
     def read(
-        self, name: str, schema: StructType | None = None, partitioned_by: tuple[str, ...] = ()
+        self, name: str, schema: StructType | None = None, partitioned_by: Sequence[str] = ()
     ) -> DataFrame:
         if schema is None:
             stored = self.spark.read.parquet(self.path(name))

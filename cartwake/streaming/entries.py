@@ -59,7 +59,7 @@ def sharing_a_field(totals: DataFrame, changed: DataFrame, key: Sequence[str]) -
 
 def ranking_entries(ranked: DataFrame) -> DataFrame:
     """Ranked ads as one JSON list per area, under their day's key."""
-    ads = F.array_sort(F.collect_list(F.struct(RANK, "ad_id", "click_count")))
+    ads = F.sort_array(F.collect_list(F.struct(RANK, "ad_id", "click_count")))
     lists = ranked.groupBy(*DAY_AREA).agg(counts_json(ads, "ad_id", "click_count").alias("ads"))
     store_key = F.concat(F.lit(RANKING_KEY_PREFIX), F.col("click_day").cast("string"))
     return _entries(lists, store_key, "area", F.col("ads"))
