@@ -1,4 +1,4 @@
-"""Top-n selections. None of them sends a whole group to one task."""
+"""Rankings and top-n selections. None of them sends a whole group to one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwake.operators.timeline import Timeline
+
 RANK = "rank_no"
 
 
@@ -52,3 +54,10 @@ def top_ranks_per_group(
         .where(F.col(RANK) <= n)
     )
     return rows.select("*", level).join(levels, "_level").drop("_level")
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number all rows of each group from 1 in ``rank_no``, by ascending ``order`` without ties."""
+    timeline = Timeline.of(rows.withColumn("_all", F.lit(0)), ["_all", *keys], order)
+    numbered = timeline.with_sum_before(RANK, F.lit(1)).frame()
+    return numbered.withColumn(RANK, F.col(RANK) + 1).select(*rows.columns, RANK)

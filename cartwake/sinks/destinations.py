@@ -187,10 +187,14 @@ def open_folder(spark: SparkSession, folder: str | None = None) -> FolderDestina
     return FolderDestination(spark, folder or new_folder(spark, "results"))
 
 
-def open_destination(spark: SparkSession, target: Destination | str | None = None) -> Destination:
+def open_destination(
+    spark: SparkSession,
+    target: Destination | str | None = None,
+    jdbc_options: Mapping[str, str] | None = None,
+) -> Destination:
     """The destination that a JDBC URL or a folder path stands for; by default a new folder."""
     if isinstance(target, Destination):
         return target
     if target and target.startswith("jdbc:"):
-        return JdbcDestination(spark, target)
+        return JdbcDestination(spark, target, jdbc_options)
     return open_folder(spark, target)

@@ -17,7 +17,16 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
 
 
+def specified_names() -> set[str]:
+    return set(_files())
+
+
 def specification(name: str) -> str:
     """The complete statement of ``name.sql``, over views named like the input tables."""
-    template = Template(_files()[name].read_text(encoding="utf-8"))
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    """Replace every ``$name`` in ``statement`` by that specification."""
+    template = Template(statement)
     return template.substitute({part: specification(part) for part in template.get_identifiers()})

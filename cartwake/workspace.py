@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cartwake.files import Folder
 
@@ -44,10 +44,9 @@ def _write_scratch(rows: DataFrame) -> tuple[DataFrame, Folder]:
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 
-def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.observe(observation, *named), observation
+def _measured(saved: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    (values,) = saved.agg(*(measure.alias(name) for name, measure in measures.items())).collect()
+    return saved, values.asDict()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,9 +55,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, evaluating the aggregates ``measures`` during the same pass."""
-    observed, observation = _observed(rows, measures)
-    return materialize(observed), observation.get
+    """:func:`materialize`, also returning the values of the aggregates ``measures``."""
+    return _measured(materialize(rows), measures)
 
 
 class LoopState:
@@ -77,9 +75,8 @@ class LoopState:
     def save_measured(
         self, rows: DataFrame, **measures: Column
     ) -> tuple[DataFrame, dict[str, Any]]:
-        """:meth:`save`, evaluating the aggregates ``measures`` during the same pass."""
-        observed, observation = _observed(rows, measures)
-        return self.save(observed), observation.get
+        """:meth:`save`, also returning the values of the aggregates ``measures``."""
+        return _measured(self.save(rows), measures)
 
     def discard(self) -> None:
         """Free the last state as well. Frames returned by :meth:`save` become unreadable."""

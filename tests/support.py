@@ -2,15 +2,51 @@
 
 from __future__ import annotations
 
+import importlib
 import math
+import pkgutil
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from inspect import getmembers, isfunction, signature
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from cartwake import plans, streaming
 from cartwake.sources.tables import SCHEMAS, table_path
-from cartwake.specs import specification
+from cartwake.specs import expand, specification
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The library's public functions that need only a session and a data folder."""
+    jobs = {}
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for name, function in getmembers(importlib.import_module(module.name), isfunction):
+                parameters = signature(function).parameters.values()
+                required = [each.name for each in parameters if each.default is each.empty]
+                is_public = function.__module__ == module.name and not name.startswith("_")
+                if is_public and required == ["spark", "data_dir"]:
+                    jobs[name] = function
+    return jobs
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -48,7 +84,8 @@ def ordered(*expected: tuple) -> list[tuple]:
 
 
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
-    return _tuples(connect(data_dir).sql(statement).to_arrow_table())
+    """The rows of a statement, in which ``$name`` stands for one of the library's statements."""
+    return _tuples(connect(data_dir).sql(expand(statement)).to_arrow_table())
 
 
 def _same(actual, expected) -> bool:
