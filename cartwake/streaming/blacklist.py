@@ -7,11 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cartwake.concurrency import in_parallel
 from cartwake.functions.utc import time_bucket
-from cartwake.operators.joins import lookup_join, with_membership
+from cartwake.operators.joins import with_membership
 from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
 from cartwake.plans.ads.counts import USER_DAY_AD, click_counts
 from cartwake.sinks.batch_tables import SEED_BATCH, BatchTable, TotalsTable, UpsertTable
@@ -166,11 +165,10 @@ class BlacklistDetection(BatchedJob):
             combine={"was_stored": F.max, "first_offence_day": F.min},
         )
 
-    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
+    def prepare(self) -> None:
         if self.blacklist.last_batch() is None:
             marks = {"was_stored": F.lit(True), "first_offence_day": F.lit(None)}
             self.blacklist.write(self._initial.withColumns(marks), SEED_BATCH)
-        return super().writers(*streams)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         counters = click_counts(parse_clicks(stream), USER_DAY_AD)

@@ -39,6 +39,9 @@ class _Crashing(BatchedJob):
         self.is_armed = False
         self.has_crashed = False
 
+    def prepare(self) -> None:
+        self._job.prepare()
+
     def plan(self, stream: DataFrame) -> DataFrame:
         return self._job.plan(stream)
 

@@ -71,10 +71,14 @@ class StreamJob(ABC):
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries by name, ready to be started."""
 
+    def prepare(self) -> None:
+        """Set up whatever has to exist before the first batch. Called on every start."""
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def start(self, *streams: DataFrame, trigger: str = DEFAULT_TRIGGER) -> RunningJob:
+        self.prepare()
         running = RunningJob()
         try:
             for name, writer in self.writers(*streams).items():

@@ -1,14 +1,17 @@
-"""Helpers for comparing Spark results with SQL run by DuckDB."""
+"""Helpers for running jobs and for comparing their results with SQL run by DuckDB."""
 
 from __future__ import annotations
 
 import importlib
+import io
 import math
 import pkgutil
+import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from inspect import getmembers, isfunction, signature
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -49,6 +52,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def embedded_database() -> str:
+    """The URL of a new in-memory Derby database inside the test's own JVM. It opens no port."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run ``frame`` and return the physical plan that adaptive execution settled on."""
+    frame.toArrow()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def stored_files(folder: Path) -> set[str]:
+    return {str(path) for path in folder.rglob("*.parquet")}
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table in ``data_dir``."""
     connection = duckdb.connect()
