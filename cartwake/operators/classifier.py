@@ -23,7 +23,9 @@ def fit_on_categories(
     examples: DataFrame, features: Sequence[str], label: str, penalty: float = 10.0
 ) -> PipelineModel:
     """Logistic regression on text features. ``penalty`` shrinks rare values' weights towards 0."""
-    encoder = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    encoder = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     return _fit(examples.select(*features, label), encoder, label, penalty, standardization=False)
 
 

@@ -23,7 +23,8 @@ def louvain_communities(edges: DataFrame, sweeps_per_level: tuple[int, ...] = (6
 
     ``edges`` has ``src``, ``dst`` and an integer ``weight``. Direction is ignored.
     """
-    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    backwards = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    ends = F.array(F.struct("src", "dst"), backwards)
     links, graph = materialize_measured(
         _summed(edges.select(F.inline(ends), "weight")), total=F.sum("weight")
     )
@@ -41,7 +42,8 @@ def louvain_communities(edges: DataFrame, sweeps_per_level: tuple[int, ...] = (6
                 nodes = state.save(_sweep(nodes, incoming, graph["total"], sweep))
         members = materialize(_relabelled(members, "community", nodes))
         if level < len(sweeps_per_level):
-            links = materialize(_summed(_relabelled(_relabelled(links, "src", nodes), "dst", nodes)))
+            contracted = _relabelled(_relabelled(links, "src", nodes), "dst", nodes)
+            links = materialize(_summed(contracted))
         state.discard()
     names = members.groupBy("community").agg(F.min("node")).toDF("node", "community")
     return _relabelled(members, "community", names)
@@ -55,10 +57,13 @@ def _summed(links: DataFrame) -> DataFrame:
 def _relabelled(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its community."""
     labels = nodes.select(F.col("node").alias(column), F.col("community").alias("label"))
-    return lookup_join(rows, labels, [column]).withColumn(column, F.col("label")).select(*rows.columns)
+    labelled = lookup_join(rows, labels, [column])
+    return labelled.withColumn(column, F.col("label")).select(*rows.columns)
 
 
-def _sweep(nodes: DataFrame, incoming: Adjacency, total_strength: int | None, sweep: int) -> DataFrame:
+def _sweep(
+    nodes: DataFrame, incoming: Adjacency, total_strength: int | None, sweep: int
+) -> DataFrame:
     """Let a share of the nodes each pick the best community among its neighbours' and its own."""
     labels = nodes.select(F.col("node").alias("dst"), F.col("community").alias("option"))
     ties = (

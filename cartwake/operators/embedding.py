@@ -30,7 +30,8 @@ def _unit_vectors(nodes: DataFrame, centre: Sequence[float]) -> DataFrame:
     """Each ``vector`` as a direction from ``centre``; a random one if it lies right on it."""
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     direction = F.when(
-        F.col("length") > _SHORTEST_LENGTH, F.transform("vector", lambda value: value / F.col("length"))
+        F.col("length") > _SHORTEST_LENGTH,
+        F.transform("vector", lambda value: value / F.col("length")),
     ).otherwise(_random_vector(len(centre)))
     return (
         nodes.withColumn("vector", F.zip_with("vector", F.lit(list(centre)), lambda a, b: a - b))

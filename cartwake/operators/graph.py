@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links, step = state.save_measured(links.distinct(), moved=F.count("*"))
     while step["moved"]:
-        links, step = state.save_measured(_small_star(_large_star(links)), moved=F.count_if("moved"))
+        flatter = _small_star(_large_star(links))
+        links, step = state.save_measured(flatter, moved=F.count_if("moved"))
     roots = links.select("low", F.col("low").alias("component")).distinct()
     return links.select("high", "low").union(roots).toDF("node", "component")
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartwake.operators.spreading import spread
@@ -23,7 +23,9 @@ MAX_CELLS = 4096
 TILE_ROWS = 2048
 
 
-def nearest_neighbours(vectors: DataFrame, tolerance: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, tolerance: float, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """For materialized rows of a bigint ``node`` and a unit ``vector``: ``node`` and ``neighbour``.
 
     No other node's cosine exceeds the neighbour's by more than ``tolerance``.
@@ -92,11 +94,12 @@ def _search(queries: DataFrame, members: DataFrame, cells: DataFrame, tile_rows:
     )
     tile = ["cell", "query_tile", "member_tile"]
 
-    def tiled(rows: DataFrame, side: str, other_side: str):
+    def tiled(rows: DataFrame, side: str, other_side: str) -> GroupedData:
+        other_tiles = F.sequence(F.lit(0), F.col(f"{other_side}_tiles") - 1)
         placed = rows.join(grid, "cell").select(
             F.col("cell").alias("cell"),
             F.pmod(F.xxhash64("node"), F.col(f"{side}_tiles")).alias(f"{side}_tile"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_tiles") - 1)).alias(f"{other_side}_tile"),
+            F.explode(other_tiles).alias(f"{other_side}_tile"),
             F.col("node").alias(side),
             F.col("vector").alias(f"{side}_vector"),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.joins import lookup_join
-from cartwake.operators.spreading import spread, tiled_join
+from cartwake.operators.spreading import tiled_join
 from cartwake.workspace import materialize
 
 # A pair with similarity 0.7 shares at least one of these bands with a chance of 99.6%.
@@ -26,7 +26,7 @@ def shared_counts(pairs: DataFrame, elements: DataFrame) -> DataFrame:
     ``owner`` and ``element``. The smaller set is looked up in the larger, so a huge set costs no
     more than its partners do.
     """
-    oriented = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    oriented = pairs.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
     of_smaller = lookup_join(oriented.withColumn("owner", F.col("a.owner")), elements, ["owner"])
     return (
         of_smaller.withColumn("owner", F.col("b.owner"))

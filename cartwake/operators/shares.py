@@ -37,7 +37,7 @@ def _remark_sql(cities: str) -> str:
 
 
 def city_breakdown(clicks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum ``click_count`` per ``keys`` and describe its spread over ``city_name`` in ``city_remark``.
+    """Sum ``click_count`` per ``keys``, with its spread over ``city_name`` as ``city_remark``.
 
     Clicks are summed per city first, so a group gathers one entry per name on the city list.
     """

@@ -50,4 +50,6 @@ def tiled_join(
     tiles = F.ceil(F.col(right_size) / tile_size)
     on = [*keys, right_size, "_tile"]
     copies = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return spread(copies, *on).join(right.withColumn("_tile", F.pmod(F.xxhash64(right_id), tiles)), on)
+    dealt = right.withColumn("_tile", F.pmod(F.xxhash64(right_id), tiles))
+    # Spark doesn't see how much larger the copies are than `left`, and might broadcast them.
+    return spread(copies, *on).join(dealt.hint("merge"), on)

@@ -1,9 +1,9 @@
 """Looking along the ordered rows of a key, when a key can be too large for one task.
 
 ``Window.partitionBy("session_id")`` sorts a crawler's endless session in a single task. A
-:class:`Timeline` draws a thin sample first. Keys that stand out in it are cut, at sampled rows, into
-consecutive slices of about equal size; all other keys remain one slice. Windows then run per slice,
-and what a slice needs to know about its neighbours comes from a table with one row per slice.
+:class:`Timeline` draws a thin sample first. Keys that stand out in it are cut, at sampled rows,
+into consecutive slices of about equal size; all other keys remain one slice. Windows then run per
+slice, and what a slice needs to know of its neighbours comes from a table with one row per slice.
 
 Cuts follow the rows rather than the clock, so a burst or a stuck clock is divided as evenly as
 steady traffic. The sample only decides where work runs: results are the same for any sample.
@@ -13,21 +13,38 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartwake.operators.spreading import shuffle_partitions
 from cartwake.workspace import cached
 
 SAMPLE_RATE_SETTING = "spark.cartwake.timeline.sampleRate"
 DEFAULT_SAMPLE_RATE = 0.002
 SAMPLES_PER_SLICE = 16
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 # Bounds the table of cuts and the per-slice tables, which are all that is collected or broadcast.
 MAX_CUTS = 32_768
 
+# The slices of cut keys are numbered from 1, in order. Any other key has a negative hash here,
+# which lets the sort tell keys apart without comparing them.
 _SLICE = "_slice"
-_IS_CUT = "_is_cut"
+
+
+class _Cuts(NamedTuple):
+    """One row per cut key, with the number of its first slice and the sorted ``_cuts`` rows."""
+
+    per_key: DataFrame
+    most_per_key: int
+
+    def rows(self) -> DataFrame:
+        """The rows at which keys are cut. Each is the first of its slice."""
+        return self.per_key.select(F.inline("_cuts"))
 
 
 @dataclass(frozen=True)
@@ -53,39 +70,39 @@ class Timeline:
         count once. If ``look_ahead`` names columns, each row gets the struct ``next`` with their
         values in the following row; it is null in a key's last row.
         """
-        keys, order = tuple(keys), tuple(order)
-        cuts, cut_count = _draw_cuts(rows, keys, order)
-        sliced = _uncut(rows) if cuts is None else _assign_slices(rows, cuts, cut_count, keys, order)
-        timeline = cls(sliced, keys, order, cuts is not None)._without_copies()
-        return timeline._with_next(F.struct(*look_ahead), cuts) if look_ahead else timeline
+        cuts = _draw_cuts(rows, keys, order)
+        if cuts is None:
+            sliced = rows.withColumn(_SLICE, _whole_key_slice(keys))
+        else:
+            sliced = _assign_slices(rows, cuts, keys, order)
+        timeline = cls(sliced, tuple(keys), tuple(order), cuts is not None)
+        return timeline._distinct_with_next(look_ahead, cuts)
 
     def frame(self) -> DataFrame:
-        return self.rows.drop(_SLICE, _IS_CUT)
+        return self.rows.drop(_SLICE)
 
     def where(self, condition: Column) -> Timeline:
         return replace(self, rows=self.rows.where(condition))
 
-    def with_column(self, name: str, value: Column) -> Timeline:
-        return replace(self, rows=self.rows.withColumn(name, value))
+    def with_columns(self, **values: Column) -> Timeline:
+        return replace(self, rows=self.rows.withColumns(values))
 
     def in_slice(self, *within: str) -> WindowSpec:
         """A window over each slice's rows, or over their groups ``within``. It needs no shuffle."""
-        return Window.partitionBy(*self.keys, _SLICE, _IS_CUT, *within).orderBy(*self.order)
+        return Window.partitionBy(_SLICE, *self.keys, *within).orderBy(*self.order)
 
     def summarize_slices(self, name: str, summary: Column) -> DataFrame:
         """One row per key, with an array of the aggregate ``summary`` of its slices, in order."""
-        return (
-            self.rows.groupBy(*self.keys, _SLICE, _IS_CUT)
-            .agg(summary.alias(name))
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list(F.struct(_SLICE, name)))[name].alias(name))
-        )
+        slices = self.rows.groupBy(_SLICE, *self.keys).agg(summary.alias(name))
+        if not self.has_cuts:
+            return slices.select(*self.keys, F.array(name).alias(name))
+        in_order = F.sort_array(F.collect_list(F.struct(_SLICE, name)))
+        return slices.groupBy(*self.keys).agg(in_order[name].alias(name))
 
     def rejoined(self) -> Timeline:
         """Each key as one slice again, for use once filtering has made the large keys small."""
-        if not self.has_cuts:
-            return self
-        return replace(self, rows=_uncut(self.rows), has_cuts=False)
+        rows = self.rows.withColumn(_SLICE, _whole_key_slice(self.keys))
+        return replace(self, rows=rows, has_cuts=False)
 
     def with_sum_before(self, name: str, value: Column) -> Timeline:
         """Add the sum of ``value`` over the key's earlier rows, 0 if there are none."""
@@ -99,46 +116,50 @@ class Timeline:
 
     def with_following(self, name: str, column: str, count: int) -> Timeline:
         """Add an array with the non-null ``column`` of the key's next ``count`` rows, or fewer."""
-        leads = (F.lead(column, step).over(self.in_slice()) for step in range(1, count + 1))
-        rows = self.rows.withColumn(name, F.array_compact(F.array(*leads)))
-        if not self.has_cuts:
-            return replace(self, rows=rows)
-        heads = (
-            self.rows.where(_IS_CUT)
-            .withColumn("_number", F.row_number().over(self.in_slice()))
-            .where(F.col("_number") <= count)
-            .groupBy(*self.keys, _SLICE)
-            .agg(F.sort_array(F.collect_list(F.struct("_number", column)))[column].alias("_head"))
-        )
-        beyond = F.flatten(F.collect_list("_head").over(self._over_slices().rowsBetween(1, count)))
-        following = F.concat(name, F.coalesce("_carried", F.array()))
-        rows = self._carry(rows, heads, beyond).withColumn(name, F.slice(following, 1, count))
-        return replace(self, rows=rows.drop("_carried"))
+        leads = {
+            f"_lead_{step}": F.lead(column, step).over(self.in_slice())
+            for step in range(1, count + 1)
+        }
+        found = sum(F.col(lead).isNotNull().cast("int") for lead in leads)
+        rows, following = self.rows.withColumns(leads), F.slice(F.array(*leads), 1, found)
+        if self.has_cuts:
+            head = F.sort_array(F.collect_list(F.struct("_number", column)))[column]
+            heads = (
+                self._cut_rows()
+                .withColumn("_number", F.row_number().over(self.in_slice()))
+                .where(F.col("_number") <= count)
+                .groupBy(_SLICE, *self.keys)
+                .agg(head.alias("_head"))
+            )
+            beyond = F.collect_list("_head").over(self._over_slices().rowsBetween(1, count))
+            rows = _carry(rows, heads, F.flatten(beyond))
+            following = F.coalesce(F.slice(F.concat(following, "_carried"), 1, count), following)
+        return replace(self, rows=rows.select(*self.rows.columns, following.alias(name)))
+
+    def _cut_rows(self) -> DataFrame:
+        return self.rows.where(F.col(_SLICE) > 0)
 
     def _over_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
-    def _carry(self, rows: DataFrame, per_slice: DataFrame, value: Column) -> DataFrame:
-        """Hand every row the ``value`` of its slice's row in ``per_slice``, as ``_carried``."""
-        carried = per_slice.select(*self.keys, _SLICE, value.alias("_carried"))
-        return rows.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
-
-    def _without_copies(self) -> Timeline:
-        position = F.struct(*self.order)
-        is_copy = F.lag(position).over(self.in_slice()).eqNullSafe(position)
-        rows = self.rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy"))
-        return replace(self, rows=rows.drop("_is_copy"))
-
-    def _with_next(self, values: Column, cuts: DataFrame | None) -> Timeline:
-        rows = self.rows.withColumn("next", F.lead(values).over(self.in_slice()))
+    def _distinct_with_next(self, look_ahead: Sequence[str], cuts: _Cuts | None) -> Timeline:
+        """Keep the last copy of each row, since the row after that one is the true successor."""
+        leads = {column: f"_next_{column}" for column in (*self.order, *look_ahead)}
+        is_copy = reduce(and_, (F.col(name).eqNullSafe(F.col(leads[name])) for name in self.order))
+        rows = self.rows.withColumns(
+            {lead: F.lead(column).over(self.in_slice()) for column, lead in leads.items()}
+        ).where(~is_copy)
+        if not look_ahead:
+            return replace(self, rows=rows.select(*self.rows.columns))
+        following = F.when(
+            F.col(leads[self.order[0]]).isNotNull(),
+            F.struct(*(F.col(leads[column]).alias(column) for column in look_ahead)),
+        )
         if cuts is not None:
-            # A cut is the first row of its slice, so it follows the last row of the slice before.
-            rows = (
-                self._carry(rows, cuts.withColumn(_SLICE, F.col(_SLICE) - 1), values)
-                .withColumn("next", F.coalesce("next", "_carried"))
-                .drop("_carried")
-            )
-        return replace(self, rows=rows)
+            after_slice = cuts.rows().withColumn(_SLICE, F.col(_SLICE) - 1)
+            rows = _carry(rows, after_slice, F.struct(*look_ahead))
+            following = following.otherwise(F.col("_carried"))
+        return replace(self, rows=rows.select(*self.rows.columns, following.alias("next")))
 
     def _with_running(
         self,
@@ -149,70 +170,82 @@ class Timeline:
     ) -> Timeline:
         earlier = (Window.unboundedPreceding, -1)
         in_slice = aggregate(value).over(self.in_slice().rowsBetween(*earlier))
-        rows = self.rows.withColumn(name, in_slice)
+        rows, carried = self.rows.withColumn(name, in_slice), F.lit(None)
         if self.has_cuts:
-            totals = (
-                self.rows.where(_IS_CUT)
-                .groupBy(*self.keys, _SLICE)
-                .agg(aggregate(value).alias("_total"))
-            )
+            slices = self._cut_rows().groupBy(_SLICE, *self.keys)
+            totals = slices.agg(aggregate(value).alias("_total"))
             before = aggregate(F.col("_total")).over(self._over_slices().rowsBetween(*earlier))
-            rows = self._carry(rows, totals, before)
-        else:
-            rows = rows.withColumn("_carried", F.lit(None))
-        running = combine(F.col(name), F.col("_carried"))
-        return replace(self, rows=rows.withColumn(name, running).drop("_carried"))
+            rows, carried = _carry(rows, totals, before), F.col("_carried")
+        running = combine(F.col(name), carried).alias(name)
+        return replace(self, rows=rows.select(*self.rows.columns, running))
 
 
-def _uncut(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({_SLICE: F.lit(0), _IS_CUT: F.lit(False)})
+def _whole_key_slice(keys: Sequence[str]) -> Column:
+    return F.bitwise_not(F.shiftrightunsigned(F.hash(*keys), 1))
 
 
-def _draw_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame | None, int]:
-    """The rows at which large keys are cut, numbered from 1 per key, and how many there are."""
+def _carry(rows: DataFrame, per_slice: DataFrame, value: Column) -> DataFrame:
+    """Hand every row the ``value`` of its slice's row in ``per_slice``, as ``_carried``."""
+    return rows.join(F.broadcast(per_slice.select(_SLICE, value.alias("_carried"))), _SLICE, "left")
+
+
+def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Cut each key at every ``SAMPLES_PER_SLICE``-th row of a sample of bounded size."""
     spark = rows.sparkSession
     rate = float(spark.conf.get(SAMPLE_RATE_SETTING, str(DEFAULT_SAMPLE_RATE)))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = SAMPLES_PER_SLICE * min(SLICES_PER_PARTITION * partitions, MAX_CUTS)
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    wanted = SAMPLES_PER_SLICE * min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)
+    in_key = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Each key uses up one extra number, for the slice before its first cut.
+    slice_no = F.row_number().over(Window.orderBy(*keys, *order)) + F.dense_rank().over(
+        Window.orderBy(*keys)
+    )
     with cached(rows.sample(rate, seed=1)) as sample:
         size = sample.count()
         if size < SAMPLES_PER_SLICE:
-            return None, 0
-        # Collected so that every later use sees the same cuts, even if the sample gets recomputed.
-        cuts = (
+            return None
+        per_key = (
             sample.sample(min(1.0, wanted / size), seed=2)
-            .withColumn(_SLICE, number)
+            .repartition(1)
+            .withColumn(_SLICE, in_key)
             .where(F.col(_SLICE) % SAMPLES_PER_SLICE == 0)
             .dropDuplicates([*keys, *order])
-            .withColumn(_SLICE, number)
+            .withColumn(_SLICE, slice_no)
+            .groupBy(*keys)
+            .agg(
+                (F.min(_SLICE) - 1).alias("_first_slice"),
+                F.sort_array(F.collect_list(F.struct(_SLICE, *rows.columns))).alias("_cuts"),
+            )
         )
-        table = cuts.toArrow()
+        # Collected so that every later use sees the same cuts, even if the sample gets recomputed.
+        table = per_key.toArrow()
     if table.num_rows == 0:
-        return None, 0
-    return spark.createDataFrame(table, cuts.schema), table.num_rows
+        return None
+    most_per_key = pc.max(pc.list_value_length(table["_cuts"])).as_py()
+    return _Cuts(spark.createDataFrame(table, per_key.schema), most_per_key)
 
 
 def _assign_slices(
-    rows: DataFrame, cuts: DataFrame, cut_count: int, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, cuts: _Cuts, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Give each row the number of its key's cuts that come before it.
+    """Put each row into the slice that starts at the last cut before it.
 
     The cuts stand in for all their copies. A row that is copied often enough to overload a task is
     all but certain to be drawn as a cut, so its copies never reach the shuffle.
     """
-    position = F.struct(*order)
-    marks = cuts.groupBy(*keys).agg(F.sort_array(F.collect_list(position)).alias("_marks"))
-    others = (
-        rows.join(F.broadcast(cuts.select(*keys, *order)), [*keys, *order], "left_anti")
-        .join(F.broadcast(marks), list(keys), "left")
-        .withColumns({_SLICE: F.lit(0), _IS_CUT: F.col("_marks").isNotNull()})
+    marks = F.transform("_cuts", lambda cut: F.struct(*(cut[name].alias(name) for name in order)))
+    bounds = cuts.per_key.select(*keys, "_first_slice", marks.alias("_marks"))
+    passed, position = F.col("_passed"), F.col("_position")
+    searched = rows.join(F.broadcast(bounds), list(keys), "left").withColumns(
+        {"_passed": F.lit(0), "_position": F.struct(*order)}
     )
     # A binary search, unrolled because array lambdas would take the stage out of generated code.
-    for power in reversed(range(cut_count.bit_length())):
+    for power in reversed(range(cuts.most_per_key.bit_length())):
         step = 1 << power
-        is_past = F.get("_marks", F.col(_SLICE) + (step - 1)) < position
-        others = others.withColumn(_SLICE, F.col(_SLICE) + F.when(is_past, step).otherwise(0))
-    return others.drop("_marks").unionByName(cuts.withColumn(_IS_CUT, F.lit(True)))
+        is_past = F.get("_marks", passed + (step - 1)) < position
+        searched = searched.withColumn("_passed", passed + F.when(is_past, step).otherwise(0))
+    # Rows are dropped by exploding nothing. Spark would push a filter through the search, doubling
+    # its size at every step.
+    slice_no = F.coalesce(F.col("_first_slice") + passed, _whole_key_slice(keys))
+    unless_cut = F.when(F.get("_marks", passed) == position, None).otherwise(F.array(slice_no))
+    others = searched.select(*rows.columns, F.explode(unless_cut).alias(_SLICE))
+    return others.unionByName(cuts.rows())

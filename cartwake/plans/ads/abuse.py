@@ -1,4 +1,4 @@
-"""Looking back at abusive clicking: whom the limit catches, whom it misses, and what is billable."""
+"""Abusive clicking in hindsight: whom the limit catches, whom it misses, and what is billable."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.utc import DAY, shift_time
-from cartwake.operators.joins import lookup_join, with_membership
+from cartwake.operators.joins import with_membership
 from cartwake.operators.timeline import Timeline
 from cartwake.plans.ads.counts import USER_DAY_AD, click_counts
 from cartwake.sources.clicks import CLICK_FIELDS, read_clicks
@@ -55,7 +55,7 @@ def billable_clicks(
 def limit_sweep(
     clicks: DataFrame, blacklist: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS
 ) -> DataFrame:
-    """For each candidate limit, the users whose busiest ad and day reach it and all their clicks."""
+    """For each candidate limit, the users who reach it on some ad and day, and all their clicks."""
     users = (
         click_counts(clicks, USER_DAY_AD)
         .groupBy("user_id")
@@ -86,7 +86,7 @@ def rolling_day_abusers(clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT) -> Da
     """
     pair = ["user_id", "ad_id"]
     two_days = Window.partitionBy(*pair).orderBy(F.unix_date("click_day")).rangeBetween(-1, 0)
-    suspects = (
+    suspects = materialize(
         click_counts(clicks, USER_DAY_AD)
         .withColumn("in_two_days", F.sum("click_count").over(two_days))
         .where(F.col("in_two_days") >= limit)
@@ -96,7 +96,7 @@ def rolling_day_abusers(clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT) -> Da
     enters = F.struct(F.col("ts").alias("at"), F.lit(1).alias("change"))
     leaves = F.struct(shift_time("ts", DAY).alias("at"), F.lit(-1).alias("change"))
     changes = materialize(
-        lookup_join(clicks, suspects, pair)
+        clicks.join(suspects, pair)
         .select(*pair, "caught_by_day_rule", F.inline(F.array(enters, leaves)))
         .groupBy(*pair, "caught_by_day_rule", "at")
         .agg(F.sum("change").alias("change"))

@@ -54,14 +54,15 @@ def first_trend_minute(now: Column) -> Column:
 
 
 def hour_trends(minute_counts: DataFrame, now: Column) -> DataFrame:
-    """Each ad's clicks in the hour up to ``now``, with its non-empty minutes as JSON in ``trend``."""
+    """Each ad's clicks in the hour up to ``now``, and its non-empty minutes as a JSON ``trend``."""
     minute = F.struct("click_minute", clock_label("click_minute").alias("label"), "click_count")
+    minutes = F.sort_array(F.collect_list(minute))
     return (
         minute_counts.where(F.col("click_minute").between(first_trend_minute(now), now))
         .groupBy("ad_id")
         .agg(
             F.sum("click_count").alias("click_count"),
-            counts_json(F.sort_array(F.collect_list(minute)), "label", "click_count").alias("trend"),
+            counts_json(minutes, "label", "click_count").alias("trend"),
         )
     )
 

@@ -5,7 +5,7 @@ WITH RECURSIVE first_orders AS (
     FROM ($placed_orders) GROUP BY ALL
 ), journeys AS MATERIALIZED (
     SELECT user_id, ad_id, row_number() OVER in_order AS click_no,
-           coalesce(lead(ad_id) OVER in_order, if(ordered_at IS NULL, ',lost', ',won')) AS next_state
+           lead(ad_id, 1, if(ordered_at IS NULL, ',lost', ',won')) OVER in_order AS next_state
     FROM ($parsed_clicks) LEFT JOIN first_orders USING (user_id)
     WHERE ordered_at IS NULL OR ts <= ordered_at
     WINDOW in_order AS (PARTITION BY user_id ORDER BY ts, record_id)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cartwake.functions.actions import is_click, is_order
 from cartwake.functions.text import list_elements
 from cartwake.operators.patterns import frequent_patterns
-from cartwake.operators.spreading import spread
 from cartwake.operators.timeline import Timeline
 from cartwake.plans.facts import SESSION_ORDER, session_timeline
 from cartwake.sources.tables import ACTIONS, read_table
@@ -99,13 +98,14 @@ def _decisive_clicks(clicks: Timeline) -> Timeline:
     new. That bounds a trail by its number of categories, however many clicks it has.
     """
     same_category = clicks.in_slice("category")
-    is_new = (F.row_number().over(same_category) == 1).cast("int")
+    place, previous = F.struct(*SESSION_ORDER), F.col("previous")
     return (
-        clicks.with_column("is_new", is_new)
-        .with_column("is_last", F.lead("category").over(same_category).isNull())
-        .with_column("known", F.sum("is_new").over(clicks.in_slice()))
-        .with_column("is_fresh", F.row_number().over(clicks.in_slice("known", "category")) == 1)
-        .where(F.col("is_fresh") | F.col("is_last"))
+        clicks.with_columns(
+            previous=F.lag(place).over(same_category),
+            is_last=F.lead("category").over(same_category).isNull(),
+        )
+        .with_columns(last_new=F.max(F.when(previous.isNull(), place)).over(clicks.in_slice()))
+        .where(previous.isNull() | (previous < F.col("last_new")) | F.col("is_last"))
     )
 
 
@@ -113,15 +113,16 @@ def frequent_sequences(
     actions: DataFrame, min_count: int = 5, min_support: float = 0.0005
 ) -> DataFrame:
     """The lists of two or three different categories that enough sessions click in that order."""
-    clicks = session_timeline(actions.where(is_click()), F.col("click_category_id").alias("category"))
+    category = F.col("click_category_id").alias("category")
+    clicks = session_timeline(actions.where(is_click()), category)
     if clicks.has_cuts:
         clicks = _decisive_clicks(clicks).rejoined()
-    steps = F.collect_list(F.struct(*SESSION_ORDER, F.array("category").alias("step")))
+    trail = F.sort_array(F.collect_list(F.struct(*SESSION_ORDER, "category")))["category"]
     trails = (
         _decisive_clicks(clicks)
-        .frame()
-        .groupBy(F.col("session_id").alias("id"))
-        .agg(F.sort_array(steps)["step"].alias("sequence"))
+        .summarize_slices("trail", trail)
+        .select("session_id", F.transform(F.flatten("trail"), lambda clicked: F.array(clicked)))
+        .toDF("id", "sequence")
     )
     categories = F.flatten("pattern")
     length = F.size(categories)

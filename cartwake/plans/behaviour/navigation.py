@@ -25,13 +25,13 @@ def funnel_progress(actions: DataFrame, path: Sequence[int]) -> DataFrame:
     """
     timeline = page_timeline(actions.where(F.col("page_id").isin(list(path))))
     earlier_rows = timeline.in_slice().rowsBetween(Window.unboundedPreceding, -1)
-    timeline = timeline.with_column("needed_0", F.lit(0))
+    timeline = timeline.with_columns(needed_0=F.lit(0))
     needed_on_entry = []
     for step, page in enumerate(path, start=1):
         taken_here = F.when(F.col("page_id") == page, F.col(f"needed_{step - 1}"))
         needed_on_entry.append(F.least(F.lit(step), F.min(taken_here)))
         before_row = F.least(F.lit(step), F.min(taken_here).over(earlier_rows))
-        timeline = timeline.with_column(f"needed_{step}", before_row)
+        timeline = timeline.with_columns(**{f"needed_{step}": before_row})
     steps = F.aggregate(
         "slices", F.lit(0), lambda done, needs: F.size(F.filter(needs, lambda need: need <= done))
     )
@@ -45,12 +45,13 @@ def funnel(actions: DataFrame, path: Sequence[int] = PURCHASE_PATH) -> DataFrame
     if not path:
         raise ValueError("a funnel needs at least one page")
     reached = [F.count_if(F.col("steps") > index) for index in range(len(path))]
+    reached_before = [F.lit(None), *reached]
     rows = (
         F.struct(
             F.lit(index + 1).cast("long").alias("step_no"),
             F.lit(page).cast("long").alias("page_id"),
             reached[index].alias("session_count"),
-            F.try_divide(reached[index], reached[index - 1] if index else F.lit(0)).alias("step_rate"),
+            F.try_divide(reached[index], reached_before[index]).alias("step_rate"),
             F.try_divide(reached[index], reached[0]).alias("overall_rate"),
         )
         for index, page in enumerate(path)
@@ -59,7 +60,7 @@ def funnel(actions: DataFrame, path: Sequence[int] = PURCHASE_PATH) -> DataFrame
 
 
 def common_routes(actions: DataFrame, length: int = 4, n: int = 100) -> DataFrame:
-    """The ``n`` routes of ``length`` consecutive pages that most sessions take, ignoring reloads."""
+    """The ``n`` routes of ``length`` pages in a row that most sessions take, ignoring reloads."""
     leaves_page = ~F.col("next.page_id").eqNullSafe(F.col("page_id"))
     routes = (
         page_timeline(actions, look_ahead=["page_id"])
@@ -109,7 +110,7 @@ def page_engagement(actions: DataFrame, max_dwell: int = 30 * MINUTE) -> DataFra
 def order_chances(actions: DataFrame) -> DataFrame:
     """For each page, the chance of going on to order when following observed page transitions.
 
-    A session counts up to its first order. A session's last row, if it isn't an order, is a failure.
+    A session counts up to its first order. Its last row, if that isn't an order, is a failure.
     """
     outcome = F.when(F.col("is_order"), SUCCESS).otherwise(
         F.coalesce(state_of("next.page_id"), F.lit(FAILURE))

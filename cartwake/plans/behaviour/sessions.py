@@ -146,7 +146,7 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 def session_sample_by_hour(
     spark: SparkSession, data_dir: str, *, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable sample of sessions, in proportion to each hour's traffic, for inspection."""
+    """Draw a repeatable sample of sessions for inspection, in proportion to each hour's traffic."""
     return sample_sessions(read_table(spark, data_dir, ACTIONS), fraction, seed)
 
 

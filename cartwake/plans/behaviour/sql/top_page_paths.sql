@@ -1,6 +1,7 @@
 WITH routes AS (
     SELECT session_id,
-           page_id || '->' || lead(page_id, 1) OVER in_order || '->' || lead(page_id, 2) OVER in_order
+           page_id || '->' || lead(page_id, 1) OVER in_order
+                   || '->' || lead(page_id, 2) OVER in_order
                    || '->' || lead(page_id, 3) OVER in_order AS route
     FROM ($page_visits)
     WHERE next_page_id IS DISTINCT FROM page_id

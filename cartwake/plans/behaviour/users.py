@@ -27,7 +27,8 @@ def retention_cohorts(actions: DataFrame) -> DataFrame:
     )
     cohort_size = F.max("active_users").over(Window.partitionBy("cohort_week"))
     return (
-        weeks.groupBy("cohort_week", floor_div(F.datediff("week", "cohort_week"), 7).alias("week_offset"))
+        weeks.withColumn("week_offset", floor_div(F.datediff("week", "cohort_week"), 7))
+        .groupBy("cohort_week", "week_offset")
         .agg(F.count("*").alias("active_users"))
         .withColumn("cohort_users", cohort_size)
         .withColumn("retention", F.col("active_users") / F.col("cohort_users"))

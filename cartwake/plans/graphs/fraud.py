@@ -41,7 +41,8 @@ def _telling_slots(seats: DataFrame, min_slots: int) -> DataFrame:
 
 def _links(pairs: DataFrame, seats: DataFrame, min_slots: int) -> DataFrame:
     counted = shared_counts(pairs, seats.select("owner", "element"))
-    return counted.where(F.col("shared_count") >= min_slots).select("a.owner", "b.owner").toDF("src", "dst")
+    linked = counted.where(F.col("shared_count") >= min_slots)
+    return linked.select(F.col("a.owner").alias("src"), F.col("b.owner").alias("dst"))
 
 
 def _pairs_between_rings(slots: DataFrame, rings: DataFrame) -> DataFrame:
@@ -57,7 +58,10 @@ def _pairs_between_rings(slots: DataFrame, rings: DataFrame) -> DataFrame:
         placed.groupBy("element", "ring")
         .count()
         .groupBy("element")
-        .agg(F.max(F.struct("count", "ring"))["ring"].alias("largest"), F.sum("count").alias("crowd"))
+        .agg(
+            F.max_by("ring", F.struct("count", "ring")).alias("largest"),
+            F.sum("count").alias("crowd"),
+        )
         # The only pair of a crowd of two has been checked already.
         .where(F.col("crowd") > 2)
     )

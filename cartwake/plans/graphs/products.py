@@ -23,7 +23,10 @@ def next_products(actions: DataFrame, products: DataFrame, n: int = 5) -> DataFr
     """For each product, the ``n`` products that most sessions click right after it."""
     moves = product_moves(actions).groupBy(*_MOVE)
     sessions = moves.agg(F.count_distinct("session_id").alias("session_count"))
-    names = products.select("product_id", "product_name").toDF("next_product_id", "next_product_name")
+    names = products.select(
+        F.col("product_id").alias("next_product_id"),
+        F.col("product_name").alias("next_product_name"),
+    )
     return (
         top_n_per_group(sessions, ["product_id"], [F.desc("session_count"), "next_product_id"], n)
         .join(names, "next_product_id", "left")
@@ -59,7 +62,8 @@ def browsing_communities(actions: DataFrame) -> DataFrame:
 
 def next_clicked_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for each product the five products that visitors most often click next."""
-    return next_products(read_table(spark, data_dir, ACTIONS), read_table(spark, data_dir, PRODUCTS))
+    actions = read_table(spark, data_dir, ACTIONS)
+    return next_products(actions, read_table(spark, data_dir, PRODUCTS))
 
 
 def product_click_rank(spark: SparkSession, data_dir: str) -> DataFrame:

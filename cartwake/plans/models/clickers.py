@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
 from cartwake.functions.utc import HOUR, MINUTE, time_bucket
-from cartwake.operators.classifier import SCORE_DECIMALS, fit_on_numbers, ranking_quality, with_score
+from cartwake.operators.classifier import (
+    SCORE_DECIMALS,
+    fit_on_numbers,
+    ranking_quality,
+    with_score,
+)
 from cartwake.operators.frames import union_all
 from cartwake.operators.joins import with_membership
 from cartwake.operators.ranking import RANK, number_rows
@@ -75,7 +80,8 @@ def clicker_traits(clicks: DataFrame) -> DataFrame:
 
 def abuse_scores(clicks: DataFrame, blacklist: DataFrame, folds: int = 3) -> DataFrame:
     """Each user's chance of being listed, judged by a model trained on the other folds of users."""
-    users = materialize(with_membership(clicker_traits(clicks), blacklist, ["user_id"], "is_listed"))
+    traits = clicker_traits(clicks)
+    users = materialize(with_membership(traits, blacklist, ["user_id"], "is_listed"))
 
     def scored(fold: int) -> DataFrame:
         held_out = F.pmod(F.xxhash64("user_id"), F.lit(folds)) == fold
@@ -105,7 +111,10 @@ def unusual_clickers(clicks: DataFrame) -> DataFrame:
     }
     score = F.round(F.sqrt(sum(excess**2 for excess in excesses.values())), SCORE_DECIMALS)
     largest = F.greatest(
-        *(F.struct(excess.alias("excess"), F.lit(name).alias("trait")) for name, excess in excesses.items())
+        *(
+            F.struct(excess.alias("excess"), F.lit(trait).alias("trait"))
+            for trait, excess in excesses.items()
+        )
     )
     scored = users.withColumn("score", score).select(
         "user_id",

@@ -35,19 +35,26 @@ def _total(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def _error(guess: Column) -> Column:
+    return F.sqrt(F.avg((F.col("actual_count") - guess) ** 2))
+
+
 def _usual_traffic(recent: DataFrame, first_hour: int, hours: int) -> DataFrame:
     """The ``traffic`` that is expected over all ads in each coming ``hour``."""
     hour = F.col("hour")
     hour_of_day, day = (hour % DAY_HOURS).alias("hour_of_day"), floor_div(hour, DAY_HOURS)
     weekday = (day % 7).alias("weekday")
     # One row per hour of the history, so all that follows is small.
-    shop = materialize(recent.groupBy("hour").agg(F.sum("users").alias("users"), F.sum("clicks").alias("clicks")))
+    shop = materialize(
+        recent.groupBy("hour").agg(F.sum("users").alias("users"), F.sum("clicks").alias("clicks"))
+    )
     days = shop.groupBy(day, weekday).agg(F.sum("users").alias("users"))
     weekdays = days.groupBy("weekday").agg(F.median("users").alias("users"))
     rhythm = (
         shop.groupBy(hour_of_day)
         .agg(F.sum("users").alias("users"))
-        .select("hour_of_day", (F.col("users") / F.sum("users").over(Window.partitionBy())).alias("share"))
+        .withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy()))
+        .drop("users")
     )
     traffic = (
         F.coalesce("users", _total(days, F.median("users")))
@@ -94,15 +101,20 @@ def ad_click_forecast(
     """
     key = ["ad_id", "hour"]
     hourly = materialize(hourly_clicks(read_clicks(spark, data_dir)))
-    week_before = hourly.select("ad_id", F.col("hour") + WEEK_HOURS, "clicks").toDF(*key, "week_before")
+    week_before = hourly.select(
+        "ad_id", (F.col("hour") + WEEK_HOURS).alias("hour"), F.col("clicks").alias("week_before")
+    )
     compared = materialize(
         forecast_clicks(hourly, int(cutoff.timestamp()) // HOUR, hours)
         .join(hourly.select(*key, F.col("clicks").alias("actual_count")), key, "left")
         .join(week_before, key, "left")
         .fillna(0)
     )
-    guesses = {"error": F.col("forecast"), "zero_error": F.lit(0), "week_before_error": F.col("week_before")}
-    errors = (F.sqrt(F.avg((F.col("actual_count") - guess) ** 2)).alias(name) for name, guess in guesses.items())
+    errors = (
+        _error(F.col("forecast")).alias("error"),
+        _error(F.lit(0)).alias("zero_error"),
+        _error(F.col("week_before")).alias("week_before_error"),
+    )
     report_quality(open_folder(spark, destination), MODEL, compared.agg(*errors))
     click_hour = F.timestamp_seconds(F.col("hour") * HOUR).alias("click_hour")
     return compared.select("ad_id", click_hour, "actual_count", "forecast")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.actions import is_click
+from cartwake.functions.actions import NOT_CLICKED, is_click
 from cartwake.sinks.destinations import open_folder
 from cartwake.sources.tables import ACTIONS, read_table
 from cartwake.workspace import materialize
@@ -26,7 +26,8 @@ def user_profiles(actions: DataFrame, min_clicks: int = 5) -> DataFrame:
         .agg(F.count_distinct("action_id").alias("clicks"))
         .withColumn("click_count", F.sum("clicks").over(Window.partitionBy("user_id")))
         .where(F.col("click_count") >= min_clicks)
-        .select("user_id", "click_count", "category_id", (F.col("clicks") / F.col("click_count")).alias("share"))
+        .withColumn("share", F.col("clicks") / F.col("click_count"))
+        .drop("clicks")
     )
 
 
@@ -36,14 +37,17 @@ def assign_groups(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
     axes = common.limit(MAX_AXES).toArrow()["category_id"].to_pylist()
     if not axes:
         return profiles.select("user_id", F.lit(0).alias("cluster_id"))
-    shares = F.map_from_entries(F.collect_list(F.struct("category_id", "share")))
-    on_axes = F.transform(F.lit(axes).cast("array<long>"), lambda axis: F.coalesce(F.col("shares")[axis], F.lit(0.0)))
-    elsewhere = F.sum(F.when(F.col("category_id").isin(axes), 0.0).otherwise(F.col("share")))
+    axis = F.when(F.col("category_id").isin(axes), F.col("category_id")).otherwise(NOT_CLICKED)
+    shares = (
+        profiles.withColumn("axis", axis)
+        .groupBy("user_id")
+        .pivot("axis", [*axes, NOT_CLICKED])
+        .sum("share")
+        .fillna(0.0)
+    )
+    assembler = VectorAssembler(inputCols=shares.columns[1:], outputCol="features")
     points = materialize(
-        profiles.groupBy("user_id")
-        .agg(shares.alias("shares"), elsewhere.alias("elsewhere"))
-        .select("user_id", array_to_vector(F.array_append(on_axes, F.col("elsewhere"))).alias("features"))
-        .sortWithinPartitions("user_id")
+        assembler.transform(shares).select("user_id", "features").sortWithinPartitions("user_id")
     )
     model = KMeans(k=groups, seed=seed, predictionCol="cluster_id").fit(points)
     return model.transform(points).select("user_id", "cluster_id")
@@ -61,9 +65,10 @@ def group_profiles(members: DataFrame) -> DataFrame:
 
 
 def distances_to_group(members: DataFrame, means: DataFrame) -> DataFrame:
-    """Each user's squared distance from the group's mean, touching only the user's own categories."""
+    """Each user's squared distance from the group's mean, reading only their own categories."""
     share, mean = F.col("share"), F.col("mean_share")
-    from_origin = means.withColumn("from_origin", F.sum(mean**2).over(Window.partitionBy("cluster_id")))
+    group = Window.partitionBy("cluster_id")
+    from_origin = means.withColumn("from_origin", F.sum(mean**2).over(group))
     distance = F.max("from_origin") + F.sum((share - mean) ** 2 - mean**2)
     return (
         members.join(from_origin, ["cluster_id", "category_id"])

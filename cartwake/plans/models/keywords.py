@@ -30,17 +30,19 @@ def search_examples(actions: DataFrame) -> DataFrame:
         session_timeline(actions, keyword, category, look_ahead=["category"])
         .frame()
         .where((F.trim("search_keyword") != "") & F.col("next.category").isNotNull())
-        .select("action_id", "action_time", "search_keyword", F.col("next.category").alias("clicked_category_id"))
+        .withColumn("clicked_category_id", F.col("next.category"))
+        .select("action_id", "action_time", "search_keyword", "clicked_category_id")
     )
 
 
 def _with_clues(texts: DataFrame) -> DataFrame:
     """One row for each ``kind`` and ``clue`` of a row's ``text``."""
     text = F.col("text")
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
     clues = {
         "text": F.array(text),
         "word": F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}\p{N}]+)")),
-        "triple": F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(r"(?=(.\S.))")),
+        "triple": F.regexp_extract_all(padded, F.lit(r"(?=(.\S.))")),
         "any": F.array(F.lit("")),
     }
     return (
@@ -60,9 +62,13 @@ def fit_keyword_model(examples: DataFrame) -> DataFrame:
     texts = examples.groupBy(
         normalized_keyword().alias("text"), F.col("clicked_category_id").alias("category_id")
     ).count()
-    counts = materialize(_with_clues(texts).groupBy(*clue, "category_id").agg(F.sum("count").alias("count")))
+    counts = materialize(
+        _with_clues(texts).groupBy(*clue, "category_id").agg(F.sum("count").alias("count"))
+    )
     totals = counts.groupBy(*clue).agg(F.sum("count").alias("total"))
-    weight = F.coalesce(*(F.when(F.col("kind") == kind, votes) for kind, votes in CLUE_VOTES.items()))
+    weight = F.coalesce(
+        *(F.when(F.col("kind") == kind, votes) for kind, votes in CLUE_VOTES.items())
+    )
     votes = F.ceil(weight * (F.col("count") / (F.col("total") + 1)) ** 2)
     return lookup_join(counts, totals, clue).select(*clue, "category_id", votes.alias("votes"))
 
@@ -93,7 +99,8 @@ def keyword_category_prediction(
     examples = materialize(search_examples(read_table(spark, data_dir, ACTIONS)))
     is_training = F.col("action_time") < cutoff
     model = tables.recreate(MODEL, fit_keyword_model(examples.where(is_training)))
-    predicted = materialize(predict_categories(examples.where(~is_training).drop("action_time"), model))
+    held_out = examples.where(~is_training).drop("action_time")
+    predicted = materialize(predict_categories(held_out, model))
     is_right = F.col("predicted_category_id") == F.col("clicked_category_id")
     report_quality(tables, MODEL, predicted.agg(F.avg(is_right.cast("int")).alias("accuracy")))
     return predicted

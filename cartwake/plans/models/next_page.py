@@ -35,13 +35,14 @@ def fit_next_page(steps: DataFrame, cutoff: datetime) -> DataFrame:
     """
     jumps = steps.where(F.col("next_time") < cutoff).select("page_id", "next_page_id")
     visits = steps.where(F.col("action_time") < cutoff).select(F.lit(None), "page_id")
+    commonest = F.min_by("next_page_id", F.struct(-F.col("count"), "next_page_id"))
     return (
         jumps.union(visits)
         .groupBy("page_id", "next_page_id")
         .count()
         .groupBy("page_id")
         .agg(
-            F.min_by("next_page_id", F.struct(-F.col("count"), "next_page_id")).alias("predicted_page_id"),
+            commonest.alias("predicted_page_id"),
             (F.max("count") / (F.sum("count") + 1)).alias("confidence"),
         )
     )

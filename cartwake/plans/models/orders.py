@@ -30,6 +30,7 @@ def session_openings(actions: DataFrame, users: DataFrame) -> DataFrame:
     searching = F.when(F.col("search_keyword").isNotNull(), "search").otherwise("view")
     activity = F.coalesce(action_kind(), searching).alias("activity")
     rows = session_rows(actions, "user_id", "page_id", activity).distinct()
+    position = F.struct(*SESSION_ORDER)
     places = range(1, OPENING_ROWS + 1)
     features = {
         f"{column}_{place}": F.max(F.when(F.col(RANK) == place, F.col(column)))
@@ -45,7 +46,7 @@ def session_openings(actions: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("session_id")
         .agg(
             F.min("action_time").alias("started_at"),
-            F.max(F.when(F.col(RANK) == OPENING_ROWS, F.struct(*SESSION_ORDER))).alias("opening_end"),
+            F.max(F.when(F.col(RANK) == OPENING_ROWS, position)).alias("opening_end"),
             F.max_by("user_id", F.when(F.col("user_id").isNotNull(), F.col(RANK))).alias("user_id"),
             *(feature.alias(name) for name, feature in features.items()),
         )
@@ -54,7 +55,7 @@ def session_openings(actions: DataFrame, users: DataFrame) -> DataFrame:
     last_orders = (
         session_rows(actions.where(is_order()))
         .groupBy("session_id")
-        .agg(F.max(F.struct(*SESSION_ORDER)).alias("last_order"))
+        .agg(F.max(position).alias("last_order"))
     )
     values = {name: F.col(name) for name in features} | {
         "age_band": age_band(),
@@ -67,7 +68,10 @@ def session_openings(actions: DataFrame, users: DataFrame) -> DataFrame:
             "session_id",
             "started_at",
             (F.col("last_order") > F.col("opening_end")).eqNullSafe(True).alias("ordered_later"),
-            *(F.ifnull(value.cast("string"), F.lit("")).alias(name) for name, value in values.items()),
+            *(
+                F.ifnull(value.cast("string"), F.lit("")).alias(name)
+                for name, value in values.items()
+            ),
         )
     )
 

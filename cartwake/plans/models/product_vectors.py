@@ -34,11 +34,13 @@ def learn_product_vectors(actions: DataFrame, min_clicks: int = 20) -> DataFrame
         .groupBy("src", "dst")
         .agg(F.count("*").alias("weight"))
     )
-    products = counts.where(F.col("dst").isNull()).select("src", "weight").toDF("node", "click_count")
+    products = counts.where(F.col("dst").isNull()).drop("dst").toDF("node", "click_count")
     links = counts.where(F.col("src") != F.col("dst"))
-    edges = links.union(links.select("dst", "src", "weight")).union(products.select("node", "node", F.lit(1)))
+    loops = products.select("node", "node", F.lit(1))
+    edges = links.union(links.select("dst", "src", "weight")).union(loops)
     frequent = products.where(F.col("click_count") >= min_clicks)
-    return frequent.join(embed_nodes(edges, DIMENSIONS), "node").withColumnRenamed("node", "product_id")
+    vectors = embed_nodes(edges, DIMENSIONS)
+    return frequent.join(vectors, "node").withColumnRenamed("node", "product_id")
 
 
 def similar_product_vectors(

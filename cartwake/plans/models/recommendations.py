@@ -19,7 +19,7 @@ from cartwake.plans.facts import product_clicks
 from cartwake.plans.models.evaluation import DEFAULT_CUTOFF, report_quality
 from cartwake.sinks.destinations import open_folder
 from cartwake.sources.tables import ACTIONS, read_table
-from cartwake.workspace import materialize, materialize_measured
+from cartwake.workspace import materialize
 
 TABLE = "product_recommendations"
 # Popularity alone weighs as much as this many of a user's own products.
@@ -29,6 +29,31 @@ _PAIR = ("user_id", "product_id")
 _WHOLE_SHOP = "all"
 
 
+def _shelves(seen: DataFrame) -> DataFrame:
+    """Each product with its ``popularity``, on its usual category's ``shelf`` and on the shop's."""
+    usual_category = F.ifnull(F.mode("category", deterministic=True), F.lit(NOT_CLICKED))
+    return (
+        seen.groupBy("product_id")
+        .agg(F.count("*").alias("popularity"), usual_category.cast("string").alias("shelf"))
+        .withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
+    )
+
+
+def _appetites(seen: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Per user and shelf, the products ``clicked`` and the score per unit of popularity."""
+    on_shelves = lookup_join(seen, shelves, ["product_id"]).groupBy("user_id", "shelf")
+    interests = materialize(on_shelves.agg(F.count("*").alias("clicked")))
+    is_whole_shop = F.col("shelf") == _WHOLE_SHOP
+    picks = (F.col("clicked") + POPULARITY_WEIGHT).alias("picks")
+    users = interests.where(is_whole_shop).select("user_id", picks)
+    traffic = shelves.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"))
+    own_taste = F.when(is_whole_shop, 0).otherwise(F.col("clicked") / F.col("shelf_popularity"))
+    appetite = (own_taste + POPULARITY_WEIGHT / max(seen.count(), 1)) / F.col("picks")
+    return lookup_join(interests.join(users, "user_id"), traffic, ["shelf"]).select(
+        "user_id", "shelf", "clicked", appetite.alias("appetite")
+    )
+
+
 def scored_candidates(clicks: DataFrame, n: int) -> DataFrame:
     """Products that each user has not clicked, with their ``score`` and ``popularity``.
 
@@ -38,36 +63,29 @@ def scored_candidates(clicks: DataFrame, n: int) -> DataFrame:
     user with every product.
     """
     category = F.max(F.when(is_click(), F.col("click_category_id"))).alias("category")
-    seen, size = materialize_measured(clicks.groupBy(*_PAIR).agg(category), pairs=F.count("*"))
-    usual_category = F.ifnull(F.mode("category", deterministic=True), F.lit(NOT_CLICKED))
-    shelved = materialize(
-        seen.groupBy("product_id")
-        .agg(F.count("*").alias("popularity"), usual_category.cast("string").alias("category"))
-        .select("product_id", "popularity", F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("shelf"))
-    )
-    shelves = number_rows(shelved.withColumn("rarity", -F.col("popularity")), ["shelf"], ["rarity", "product_id"])
-
-    interests = materialize(
-        lookup_join(seen, shelved, ["product_id"]).groupBy("user_id", "shelf").agg(F.count("*").alias("clicked"))
-    )
-    is_whole_shop = F.col("shelf") == _WHOLE_SHOP
-    users = interests.where(is_whole_shop).select("user_id", (F.col("clicked") + POPULARITY_WEIGHT).alias("picks"))
-    traffic = shelved.groupBy("shelf").agg(F.sum("popularity").alias("shelf_popularity"))
-    own_taste = F.when(is_whole_shop, 0).otherwise(F.col("clicked") / F.col("shelf_popularity"))
-    appetites = lookup_join(interests.join(users, "user_id"), traffic, ["shelf"]).select(
-        "user_id",
-        "shelf",
-        "clicked",
-        ((own_taste + POPULARITY_WEIGHT / max(size["pairs"], 1)) / F.col("picks")).alias("appetite"),
+    seen = materialize(clicks.groupBy(*_PAIR).agg(category))
+    shelves = materialize(_shelves(seen))
+    places = number_rows(
+        shelves.withColumn("rarity", -F.col("popularity")), ["shelf"], ["rarity", "product_id"]
     )
+    wanted = repeat_numbered(_appetites(seen, shelves), F.col("clicked") + n, RANK)
+    score = F.max(F.col("appetite") * F.col("popularity"))
     return (
-        lookup_join(repeat_numbered(appetites, F.col("clicked") + n, RANK), shelves, ["shelf", RANK])
+        lookup_join(wanted, materialize(places), ["shelf", RANK])
         .groupBy(*_PAIR)
-        .agg(F.max(F.col("appetite") * F.col("popularity")).alias("score"), F.max("popularity").alias("popularity"))
+        .agg(score.alias("score"), F.max("popularity").alias("popularity"))
         .join(seen, list(_PAIR), "left_anti")
     )
 
 
+def count_hits(recommended: DataFrame, popular: DataFrame, later_clicks: DataFrame) -> DataFrame:
+    """One row with how many products of either list their user went on to click."""
+    both_lists = recommended.unionByName(popular, allowMissingColumns=True)
+    return both_lists.join(later_clicks.select(*_PAIR).distinct(), list(_PAIR)).agg(
+        F.count("score").alias("hits"), F.count("popularity").alias("popularity_hits")
+    )
+
+
 def best_candidates(candidates: DataFrame, by: str, n: int) -> DataFrame:
     """Each user's first ``n`` candidates by ``score`` or by ``popularity``."""
     ranked = top_n_per_group(candidates, ["user_id"], [F.desc(by), "product_id"], n)
@@ -92,9 +110,7 @@ def product_recommendations(
     candidates = materialize(scored_candidates(clicks.where(F.col("action_time") < cutoff), n))
     recommended = tables.replace(TABLE, best_candidates(candidates, "score", n))
 
-    both_lists = recommended.unionByName(best_candidates(candidates, "popularity", n), allowMissingColumns=True)
-    hits = both_lists.join(clicks.where(F.col("action_time") >= cutoff).select(*_PAIR).distinct(), list(_PAIR))
-    report_quality(
-        tables, TABLE, hits.agg(F.count("score").alias("hits"), F.count("popularity").alias("popularity_hits"))
-    )
+    popular = best_candidates(candidates, "popularity", n)
+    later_clicks = clicks.where(F.col("action_time") >= cutoff)
+    report_quality(tables, TABLE, count_hits(recommended, popular, later_clicks))
     return recommended

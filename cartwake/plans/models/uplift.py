@@ -1,9 +1,9 @@
 """Estimating the orders that ads cause, by matching clickers with similar non-clickers.
 
-Keen shoppers both click and order more, so a plain comparison flatters every ad. Users are therefore
-put into strata by age band, gender and what they did before the campaign, and an ad's clickers are
-compared only with the rest of their own stratum. Differences that these traits don't capture remain,
-as in any study without a randomised control group.
+Keen shoppers both click and order more, so a plain comparison flatters every ad. Users are
+therefore put into strata by age band, gender and what they did before the campaign, and an ad's
+clickers are compared only with the rest of their own stratum. Differences that these traits don't
+capture remain, as in any study without a randomised control group.
 """
 
 from __future__ import annotations
@@ -56,7 +56,8 @@ def user_strata(
         users.join(shopping, "user_id", "left")
         .withColumn("user_id", F.col("user_id").cast("string"))
         .join(click_counts(clicks.where(F.col("ts") < start), ["user_id"]), "user_id", "left")
-        .select("user_id", stratum.alias("stratum"), F.zeroifnull("orders").cast("double").alias("orders"))
+        .withColumns({"stratum": stratum, "orders": F.zeroifnull("orders").cast("double")})
+        .select("user_id", "stratum", "orders")
     )
 
 
@@ -68,7 +69,7 @@ def order_uplift(
     exposure: timedelta = WEEK,
     follow_up: timedelta = WEEK,
 ) -> DataFrame:
-    """Per ad clicked during ``exposure``: its clickers' extra orders until ``follow_up`` after that.
+    """Per ad clicked during ``exposure``: its clickers' extra orders then and in ``follow_up``.
 
     ``matched_count`` is the clickers who have someone to be compared with. ``expected_orders`` is
     what they would have ordered at their strata's rates, and ``standard_error`` is that of
@@ -90,11 +91,12 @@ def order_uplift(
     )
     clickers, orders = F.col("clickers"), F.col("orders")
     others = F.col("all_users") - clickers
+    others_rate = F.try_divide(F.col("all_orders") - orders, others)
+    variance = F.col("variance") * clickers * F.try_divide("all_users", others)
 
     def matched(value: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(others > 0, value)))
 
-    extra = F.col("order_count") - F.col("expected_orders")
     return (
         lookup_join(exposed, strata, ["stratum"])
         .groupBy("ad_id")
@@ -102,10 +104,11 @@ def order_uplift(
             F.sum(clickers).alias("clicker_count"),
             matched(clickers).alias("matched_count"),
             matched(orders).cast("long").alias("order_count"),
-            matched(clickers * F.try_divide(F.col("all_orders") - orders, others)).alias("expected_orders"),
-            F.sqrt(matched(F.col("variance") * clickers * F.try_divide("all_users", others))).alias("standard_error"),
+            matched(clickers * others_rate).alias("expected_orders"),
+            F.sqrt(matched(variance)).alias("standard_error"),
         )
-        .withColumns({"extra_orders": extra, "uplift_per_clicker": F.try_divide(extra, "matched_count")})
+        .withColumn("extra_orders", F.col("order_count") - F.col("expected_orders"))
+        .withColumn("uplift_per_clicker", F.try_divide("extra_orders", "matched_count"))
     )
 
 

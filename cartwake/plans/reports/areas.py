@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.actions import NOT_CLICKED
-from cartwake.operators.ranking import top_ranks_per_group
+from cartwake.operators.ranking import RANK, top_ranks_per_group
 from cartwake.operators.shares import NAMELESS_CITY, city_breakdown, register_city_remark
 from cartwake.plans.facts import KIND_COUNTS, category_counts, product_clicks
 from cartwake.sinks.destinations import Destination, open_destination
@@ -15,6 +15,8 @@ from cartwake.sources.tables import ACTIONS, CITIES, PRODUCTS, read_table
 AREA_TABLE = "area_top_products"
 UNKNOWN_AREA = "unknown"
 
+_AREA_PRODUCT = ("area", "product_name")
+
 CATEGORY_CITY_SHARES = f"""
     SELECT category_id,
            sum(clicks) AS click_count,
@@ -34,26 +36,40 @@ def city_areas(cities: DataFrame) -> DataFrame:
     return cities.dropna(subset=["area"]).groupBy("city_id").agg(F.min("area").alias("area"))
 
 
-def ranked_area_products(
-    actions: DataFrame, cities: DataFrame, products: DataFrame, n: int = 3, ascending: bool = False
-) -> DataFrame:
-    """Each area's product names of rank ``n`` or better by clicks, with their cities' shares.
+def located_product_clicks(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
+    """Click counts with their ``area``, ``city_name`` and ``product_name``.
 
-    Products that share a name merge, and ties stay. Clicks in unknown cities or on unknown products
-    drop out; a city that is listed twice counts twice. Clicks are counted before the joins, so
-    even the most clicked product reaches them as one row per city.
+    Clicks in unknown cities or on unknown products drop out; a city that is listed twice counts
+    twice. Clicks are counted before the joins, so even the most clicked product reaches them as one
+    row per city.
     """
-    clicks = (
+    return (
         product_clicks(actions)
         .groupBy("city_id", "product_id")
         .agg(F.count("*").alias("click_count"))
         .join(products, "product_id")
         .join(cities, "city_id")
     )
-    totals = city_breakdown(clicks, ["area", "product_name"])
+
+
+def rank_area_products(clicks: DataFrame, n: int = 3, ascending: bool = False) -> DataFrame:
+    """Each area's product names of rank ``n`` or better. Namesake products merge, and ties stay."""
+    totals = clicks.groupBy(*_AREA_PRODUCT).agg(F.sum("click_count").alias("click_count"))
     return top_ranks_per_group(totals, ["area"], "click_count", n, ascending)
 
 
+def area_product_report(
+    actions: DataFrame, cities: DataFrame, products: DataFrame, n: int = 3, ascending: bool = False
+) -> DataFrame:
+    """:func:`rank_area_products`, with the cities' shares worked out for the ranked names only."""
+    clicks = located_product_clicks(actions, cities, products)
+    # Joining on a struct lets a null area or name match itself.
+    entry = F.struct(*_AREA_PRODUCT).alias("entry")
+    ranked = rank_area_products(clicks, n, ascending).select(entry, RANK)
+    described = city_breakdown(clicks.select("*", entry).join(ranked, "entry"), ["entry", RANK])
+    return described.select("entry.*", "click_count", "city_remark", RANK)
+
+
 def conversion_cube(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Clicks, orders, payments and the rates between them by area and category, with subtotals."""
     grain = F.array(*map(F.lit, ("area_category", "area", "category", "total")))[F.grouping_id()]
@@ -93,13 +109,14 @@ def area_top_products(
     destination: Destination | str | None = None,
 ) -> DataFrame:
     """Report each area's three most clicked products and recreate their report table."""
-    report = ranked_area_products(*_area_inputs(spark, data_dir))
+    report = area_product_report(*_area_inputs(spark, data_dir))
     return open_destination(spark, destination).recreate(table, report)
 
 
 def area_least_clicked_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each area's least clicked products, with all their ties."""
-    return ranked_area_products(*_area_inputs(spark, data_dir), ascending=True).drop("city_remark")
+    clicks = located_product_clicks(*_area_inputs(spark, data_dir))
+    return rank_area_products(clicks, ascending=True)
 
 
 def category_city_shares_sql(spark: SparkSession, data_dir: str) -> DataFrame:

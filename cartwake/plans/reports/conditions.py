@@ -54,7 +54,8 @@ class Conditions:
         limits = {name: F.lit(getattr(self, name)) for name in DATE_LIMITS}
         limits |= {name: F.lit(getattr(self, name)).cast("int") for name in NUMBER_LIMITS}
         for name in LIST_LIMITS:
-            limits[name] = F.lit([str(value) for value in getattr(self, name)]).cast("array<string>")
+            texts = [str(value) for value in getattr(self, name)]
+            limits[name] = F.lit([text for text in texts if text]).cast("array<string>")
         return limits
 
 

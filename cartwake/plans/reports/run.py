@@ -12,7 +12,7 @@ from cartwake.concurrency import in_parallel
 from cartwake.functions.text import joined
 from cartwake.operators.frames import union_all
 from cartwake.plans.reports import DEFAULT_RUN_ID, PURCHASE_PATH
-from cartwake.plans.reports.areas import AREA_TABLE, ranked_area_products
+from cartwake.plans.reports.areas import AREA_TABLE, area_product_report
 from cartwake.plans.reports.categories import (
     CATEGORY_TABLE,
     SESSION_TABLE,
@@ -54,7 +54,7 @@ def compute_reports(
         actions.sparkSession,
         categories_and_sessions,
         lambda: materialize(page_conversion(actions, path)),
-        lambda: materialize(ranked_area_products(actions, cities, products)),
+        lambda: materialize(area_product_report(actions, cities, products)),
     )
     return Reports(categories, sessions, conversion, areas)
 
@@ -107,7 +107,7 @@ def offline_report_run(
     task_id: str = DEFAULT_RUN_ID,
     destination: Destination | str | None = None,
 ) -> DataFrame:
-    """Apply one set of conditions to the action log, and store all four reports under one run id."""
+    """Apply one set of conditions to the action log and store all four reports under one run id."""
     tables = open_destination(spark, destination)
     return report_overview(
         run_reports(folder_tables(spark, data_dir), conditions, path, task_id, tables)

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.operators.joins import lookup_join
 from cartwake.operators.overlap import similar_sets
 from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
 from cartwake.plans.ads.counts import USER_DAY_AD, click_counts
@@ -37,9 +36,9 @@ def abuse_candidates(
     counters = max(1, 3 * expected_clicks // limit)
     hashed = clicks.withColumn("counter", F.pmod(F.xxhash64(*USER_DAY_AD), F.lit(counters)))
     is_full = F.col("click_count") >= limit
-    suspects = lookup_join(hashed, click_counts(hashed, ["counter"]).where(is_full), ["counter"], "left_semi")
+    full_counters = materialize(click_counts(hashed, ["counter"]).where(is_full))
     return (
-        click_counts(suspects, USER_DAY_AD)
+        click_counts(hashed.join(full_counters, "counter", "left_semi"), USER_DAY_AD)
         .where(is_full)
         .withColumnRenamed("click_count", "click_estimate")
     )
@@ -79,7 +78,8 @@ def scripted_sessions(
 ) -> DataFrame:
     """Pairs of sessions whose sets of clicked products are nearly the same."""
     products = product_clicks(actions).select("session_id", "product_id").dropna().distinct()
-    pairs = similar_sets(materialize(products.toDF("owner", "element")), min_products, min_similarity)
+    elements = materialize(products.toDF("owner", "element"))
+    pairs = similar_sets(elements, min_products, min_similarity)
     return pairs.withColumnsRenamed({"owner_a": "session_a", "owner_b": "session_b"})
 
 

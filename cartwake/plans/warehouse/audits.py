@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.actions import is_product_click
 from cartwake.operators.frames import union_all
-from cartwake.operators.joins import with_membership
 from cartwake.sources.clicks import read_clicks
 from cartwake.sources.tables import ACTIONS, CITIES, PRODUCTS, USERS, read_table
 
@@ -52,7 +51,7 @@ def reported_locations(clicks: DataFrame, cities: DataFrame) -> DataFrame:
     places = clicks.groupBy("area", "city").agg(
         F.count("*").alias("click_count"), F.count_distinct("user_id").alias("user_count")
     )
-    listed = cities.groupBy(F.col("city_name").alias("city")).agg(F.collect_set("area").alias("areas"))
+    listed = cities.groupBy("city_name").agg(F.collect_set("area")).toDF("city", "areas")
     status = (
         F.when(F.col("areas").isNull(), "unknown_city")
         .when(F.array_contains("areas", F.col("area")), "ok")

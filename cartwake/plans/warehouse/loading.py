@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,7 @@ def load_actions(actions: DataFrame, tables: FolderDestination) -> DataFrame:
         .withColumn("action_day", utc_day("action_time"))
         .withColumn("status", _status())
     )
+    append_new = partial(tables.append_new, filed_by="log_date")
     with cached(distinct):
         is_valid = F.col("status") == LOADED
         valid = distinct.where(is_valid).drop("repeats", "status")
@@ -55,8 +58,8 @@ def load_actions(actions: DataFrame, tables: FolderDestination) -> DataFrame:
         )
         loaded, quarantined = in_parallel(
             actions.sparkSession,
-            lambda: tables.append_new(LOADED_TABLE, valid, ["action_id"], "log_date", ["action_day"]),
-            lambda: tables.append_new(ACTION_QUARANTINE, invalid, ["action_id", "copy_no"], "log_date"),
+            lambda: append_new(LOADED_TABLE, valid, ["action_id"], partitioned_by=["action_day"]),
+            lambda: append_new(ACTION_QUARANTINE, invalid, ["action_id", "copy_no"]),
         )
     return (
         loaded.select("action_day", F.lit(LOADED).alias("status"))

@@ -84,7 +84,8 @@ class BatchTable:
             self._free_parts_covered_by(parts)
 
     def _to_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._stored_schema))
+        fields = self._stored_schema
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
 
     def _merged(self, stored: DataFrame) -> DataFrame:
         return stored

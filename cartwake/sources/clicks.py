@@ -14,47 +14,62 @@ from cartwake.sources.tables import AD_LOG, read_table
 
 TEXT_FIELDS = ("area", "city", "user_id", "ad_id")
 CLICK_FIELDS = ("ts", *TEXT_FIELDS)
+EPOCH_MILLIS = r"\A[0-9]{1,13}\z"
 
-_TIME_FIELD = r"\A[0-9]{1,13},"
-_FIVE_FIELDS = r"\A(?:[^,]*+,){4}"
-_CLICK = _TIME_FIELD + r"[^,]*+,[^,]*+,[^,]*+,[^,]"
 
+def _field(name: str) -> Column:
+    return F.get("fields", CLICK_FIELDS.index(name))
 
-def is_click_record() -> Column:
-    return F.col("value").isNotNull() & F.col("value").rlike(_CLICK)
 
+def _reject_reason() -> Column:
+    """The first reason why a record is not a click; null if it is one."""
+    return (
+        F.when(F.col("value").isNull() | (F.col("value") == ""), "empty")
+        .when(F.size("fields") < len(CLICK_FIELDS), "too_few_fields")
+        .when(~_field("ts").rlike(EPOCH_MILLIS), "bad_time")
+        .when(_field("ad_id") == "", "no_ad")
+    )
 
-def parse_clicks(records: DataFrame) -> DataFrame:
-    """One typed row per record that is a click, with its UTC day and its minute."""
-    fields = F.col("fields")
-    time = F.timestamp_millis(F.get(fields, 0).try_cast("long"))
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Every record with its click columns, or else with a ``reason`` and its raw ``value``."""
+    # As a plain column, the split would be inlined into every filter that follows and run again.
+    fields = F.explode(F.array(F.split("value", ",", len(CLICK_FIELDS) + 1)))
+    is_click = F.col("reason").isNull()
     return (
-        records.where(is_click_record())
-        .withColumn("fields", F.split("value", ",", len(CLICK_FIELDS) + 1))
-        .withColumn("ts", time)
+        records.withColumn("fields", fields)
+        .withColumn("reason", F.explode(F.array(_reject_reason())))
+        .withColumn("ts", F.timestamp_millis(F.when(is_click, _field("ts").cast("long"))))
         .select(
             "record_id",
             "arrived_at",
             "ts",
             utc_day("ts").alias("click_day"),
             floor_time("ts", MINUTE).alias("click_minute"),
-            *(F.get(fields, index).alias(name) for index, name in enumerate(TEXT_FIELDS, start=1)),
+            *(_field(name).alias(name) for name in TEXT_FIELDS),
+            F.when(~is_click, F.col("value")).alias("value"),
+            "reason",
         )
     )
 
 
+def only_clicks(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNull()).drop("value", "reason")
+
+
+def only_rejects(parsed: DataFrame) -> DataFrame:
+    rejects = parsed.where(F.col("reason").isNotNull())
+    return rejects.select("record_id", "arrived_at", "value", "reason")
+
+
+def parse_clicks(records: DataFrame) -> DataFrame:
+    """One typed row per record that is a click, with its UTC day and its minute."""
+    return only_clicks(parse_records(records))
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
-    """The records that are not clicks, unchanged, each with the first reason that applies."""
-    value = F.col("value")
-    reason = (
-        F.when(value.isNull() | (value == ""), "empty")
-        .when(~value.rlike(_FIVE_FIELDS), "too_few_fields")
-        .when(~value.rlike(_TIME_FIELD), "bad_time")
-        .otherwise("no_ad")
-    )
-    return records.where(~is_click_record()).select(
-        "record_id", "arrived_at", "value", reason.alias("reason")
-    )
+    """The records that are not clicks, unchanged, each with its ``reason``."""
+    return only_rejects(parse_records(records))
 
 
 def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:

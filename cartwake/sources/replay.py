@@ -1,4 +1,4 @@
-"""Playing an archived log through a streaming job, to backfill its results or rehearse an outage."""
+"""Playing an archived log through a streaming job, to backfill results or rehearse an outage."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwake.files import Folder
 from cartwake.functions.utc import day_start
+from cartwake.operators.spreading import shuffle_partitions
 from cartwake.sources.tables import ACTIONS, AD_LOG, read_table
 from cartwake.workspace import new_folder
 
@@ -20,6 +21,7 @@ MIN_DELIVERIES_SETTING = "spark.cartwake.replay.minDeliveries"
 DEFAULT_MIN_DELIVERIES = 3
 MAX_DELIVERIES = 720
 ROWS_PER_PARTITION = 2_000_000
+MIN_ROWS_PER_FILE = 10_000
 
 _DELIVERY = "delivery"
 
@@ -38,14 +40,19 @@ class Replay:
         self._schema = log.schema
         second = F.unix_seconds(clock)
         self._pauses = {pause: int(pause.timestamp()) for pause in pauses}
-        self._cuts = sorted({*_even_cuts(log, second), *self._pauses.values()})
+        size, cuts = _even_cuts(log, second)
+        self._cuts = sorted({*cuts, *self._pauses.values()})
 
         root = Folder(self._spark, new_folder(self._spark, "replay"))
         self._staged, self._topic = root / "staged", root / "topic"
         self._topic.create()
         root.remove_on_exit()
         numbered = log.withColumn(_DELIVERY, _cuts_passed(second, self._cuts))
-        numbered.write.parquet(self._staged.path, partitionBy=_DELIVERY)
+        # Enough files per delivery to keep every task of a batch busy.
+        file_rows = size // (len(cuts) + 1) // shuffle_partitions(self._spark)
+        numbered.write.option("maxRecordsPerFile", max(file_rows, MIN_ROWS_PER_FILE)).parquet(
+            self._staged.path, partitionBy=_DELIVERY
+        )
         self._waiting = deque(sorted(int(name.split("=")[1]) for name in self._staged.names()))
 
     @classmethod
@@ -82,17 +89,18 @@ class Replay:
             (self._staged / f"{_DELIVERY}={number}").move_to(self._topic / f"{number:04}")
 
 
-def _even_cuts(log: DataFrame, second: Column) -> list[int]:
-    """Seconds that divide the log into deliveries which the cluster can take as one batch each."""
-    settings = log.sparkSession.conf
+def _even_cuts(log: DataFrame, second: Column) -> tuple[int, list[int]]:
+    """The log's size, and seconds that divide it into deliveries of one batch each."""
+    spark = log.sparkSession
     grid = [step / MAX_DELIVERIES for step in range(MAX_DELIVERIES)]
     size, quantiles = log.agg(F.count("*"), F.percentile_approx(second, grid, 2000)).first()
     if size == 0:
-        return []
-    capacity = ROWS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    at_least = int(settings.get(MIN_DELIVERIES_SETTING, str(DEFAULT_MIN_DELIVERIES)))
+        return 0, []
+    capacity = ROWS_PER_PARTITION * shuffle_partitions(spark)
+    at_least = int(spark.conf.get(MIN_DELIVERIES_SETTING, str(DEFAULT_MIN_DELIVERIES)))
     deliveries = min(MAX_DELIVERIES, max(at_least, math.ceil(size / capacity)))
-    return [quantiles[step * MAX_DELIVERIES // deliveries] + 1 for step in range(1, deliveries)]
+    ends = (quantiles[step * MAX_DELIVERIES // deliveries] for step in range(1, deliveries))
+    return size, [end + 1 for end in ends]
 
 
 def _cuts_passed(second: Column, cuts: Sequence[int], passed: int = 0) -> Column:

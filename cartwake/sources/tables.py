@@ -82,7 +82,7 @@ def folder_tables(
 
 
 def catalog_tables(spark: SparkSession, database: str) -> TableReader:
-    """A reader of the tables of a catalog database, such as a Hive one, that checks their columns."""
+    """A reader of a catalog database, such as a Hive one, that checks its tables' columns."""
 
     def read(name: str) -> DataFrame:
         table = spark.table(f"{database}.{name}")

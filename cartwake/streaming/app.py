@@ -18,7 +18,7 @@ from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
 from cartwake.plans.ads.counts import DAY_AREA_CITY_AD, USER_DAY_AD, click_counts, top_ads
 from cartwake.sinks.batch_tables import BatchTable, TotalsTable, UpsertTable
 from cartwake.sinks.stores import FolderStore, KeyedStore
-from cartwake.sources.clicks import rejected_records
+from cartwake.sources.clicks import only_rejects
 from cartwake.sources.replay import Replay
 from cartwake.sources.tables import BLACKLIST, read_table
 from cartwake.sources.topics import FolderTopic, Topic
@@ -31,11 +31,10 @@ from cartwake.streaming.job import (
     BatchedJob,
     RunningJob,
     distinct_days,
-    latest_arrival,
 )
 from cartwake.streaming.totals import CITY_TOTALS_SCHEMA
 from cartwake.streaming.windows import TrendWindow
-from cartwake.workspace import cached, new_folder
+from cartwake.workspace import new_folder
 
 
 class RealtimeApp(BatchedJob):
@@ -66,19 +65,15 @@ class RealtimeApp(BatchedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         screened = self._gate.screen(batch, batch_id)
-        changes = [entries.blacklist_entries(screened.new_bans)]
-        if (now := latest_arrival(screened.records)) is not None:
-            with cached(screened.accepted.select(*DAY_AREA_CITY_AD, "click_minute")) as accepted:
-                *figures, _ = in_parallel(
-                    self.spark,
-                    lambda: self._user_entries(screened.changed_counters, batch_id),
-                    lambda: self._place_entries(accepted, batch_id),
-                    lambda: self._trend.advance(accepted, now, batch_id),
-                    lambda: self.quarantine.write(rejected_records(screened.records), batch_id),
-                )
-                self._store.publish(union_all([*changes, *figures]), batch_id)
-        else:
-            self._store.publish(changes[0], batch_id)
+        *figures, _ = in_parallel(
+            self.spark,
+            lambda: self._user_entries(screened.changed_counters, batch_id),
+            lambda: self._place_entries(screened.accepted, batch_id),
+            lambda: self._trend.advance(screened.records, screened.accepted, batch_id),
+            lambda: self.quarantine.write(only_rejects(screened.records), batch_id),
+        )
+        changes = union_all([entries.blacklist_entries(screened.new_bans), *figures])
+        self._store.publish(changes, batch_id)
 
     def _user_entries(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """Entries for the changed counters.
@@ -86,15 +81,17 @@ class RealtimeApp(BatchedJob):
         Only keys with a colon in them can share a field, so only those few are also kept in a table
         in which their namesakes can be looked up.
         """
+        store_key = entries.USER_COUNTS_KEY
         has_colon = F.concat("user_id", "ad_id").contains(":")
-        ambiguous = changed.where(has_colon)
-        self._ambiguous_counters.write(ambiguous, batch_id)
+        plain = entries.counter_entries(store_key, changed.where(~has_colon), USER_DAY_AD)
+        if changed.where(has_colon).count() == 0:
+            return plain
+        self._ambiguous_counters.write(changed.where(has_colon), batch_id)
         stored = self._ambiguous_counters.changed_in(batch_id)
         namesakes = self._ambiguous_counters.read(
             narrow=lambda counters: entries.sharing_a_field(counters, stored, USER_DAY_AD)
         )
-        counters = changed.where(~has_colon).unionByName(namesakes)
-        return entries.count_entries(entries.USER_COUNTS_KEY, counters, USER_DAY_AD)
+        return plain.unionByName(entries.summed_entries(store_key, namesakes, USER_DAY_AD))
 
     def _place_entries(self, accepted: DataFrame, batch_id: int) -> DataFrame:
         """Entries for the changed city totals, and for the rankings of the days they are in."""
@@ -103,7 +100,7 @@ class RealtimeApp(BatchedJob):
         touched = F.col("click_day").isin(distinct_days(accepted, "click_day"))
         totals = self._city_totals.read(narrow=lambda stored: stored.where(touched))
         changed = entries.sharing_a_field(totals, added, DAY_AREA_CITY_AD)
-        counts = entries.count_entries(entries.CITY_COUNTS_KEY, changed, DAY_AREA_CITY_AD)
+        counts = entries.summed_entries(entries.CITY_COUNTS_KEY, changed, DAY_AREA_CITY_AD)
         return counts.unionByName(entries.ranking_entries(top_ads(totals)))
 
 

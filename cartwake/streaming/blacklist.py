@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
 from cartwake.functions.utc import time_bucket
 from cartwake.operators.joins import with_membership
 from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
-from cartwake.plans.ads.counts import USER_DAY_AD, click_counts
+from cartwake.plans.ads.counts import USER_DAY_AD, click_counts, without_blacklisted
 from cartwake.sinks.batch_tables import SEED_BATCH, BatchTable, TotalsTable, UpsertTable
-from cartwake.sources.clicks import parse_clicks
+from cartwake.sources.clicks import only_clicks, parse_clicks, parse_records
 from cartwake.sources.replay import Replay
 from cartwake.sources.tables import BLACKLIST, read_table
 from cartwake.streaming.ingest import TEXT_COLUMNS
@@ -28,7 +28,7 @@ ListedUsers = Callable[[], DataFrame]
 
 
 class Screened(NamedTuple):
-    """What a :class:`ClickGate` made of one batch."""
+    """What a :class:`ClickGate` made of one batch. ``records`` has all of it, parsed."""
 
     records: DataFrame
     accepted: DataFrame
@@ -56,63 +56,67 @@ class ClickGate:
         self.bans = BatchTable(spark, path, "user_id STRING, offence_slot BIGINT, batch_id BIGINT")
 
     def plan(self, records: DataFrame) -> DataFrame:
-        return bundle(records=records, counters=click_counts(parse_clicks(records), USER_DAY_AD))
+        parsed = parse_records(records)
+        return bundle(records=parsed, counters=click_counts(only_clicks(parsed), USER_DAY_AD))
 
     def screen(self, batch: DataFrame, batch_id: int) -> Screened:
         """Store the batch's bans, then judge its clicks by the stored bans alone.
 
         A repeated batch therefore gets the same verdicts even if operators changed their list.
         """
-        records, counters = unbundle(batch, "records"), unbundle(batch, "counters")
-        clicks = parse_clicks(records).withColumn("slot", time_bucket("arrived_at", SLOT_SECONDS))
+        records = unbundle(batch, "records")
+        clicks = only_clicks(records).withColumn("slot", time_bucket("arrived_at", SLOT_SECONDS))
+        counters = unbundle(batch, "counters")
         self.bans.write(self._new_bans(clicks, counters, batch_id), batch_id)
 
         bans = self.bans.read()
-        in_time = F.coalesce(F.col("slot") <= F.col("offence_slot"), F.lit(False))
-        judged = clicks.join(bans, "user_id", "left").withColumn(
-            "is_accepted", F.col("batch_id").isNull() | in_time
-        )
+        judged = clicks.join(bans, "user_id", "left")
         return Screened(
             records,
-            judged.where("is_accepted").select(*clicks.columns),
-            _accepted_counters(judged, counters),
+            judged.where(F.col("batch_id").isNull() | _precedes_ban()).select(*clicks.columns),
+            _accepted_counters(clicks, counters, bans),
             bans.where(F.col("batch_id") == batch_id),
         )
 
     def _new_bans(self, clicks: DataFrame, counters: DataFrame, batch_id: int) -> DataFrame:
+        """The users that operators have added, and those who reach the limit in this batch."""
         full = counters.where(F.col("click_count") >= self._limit).toDF(*USER_DAY_AD, "total")
-        per_slot = click_counts(clicks.join(full, list(USER_DAY_AD)), [*USER_DAY_AD, "total", "slot"])
+        suspects = clicks.join(full, list(USER_DAY_AD))
         latest_first = Window.partitionBy(*USER_DAY_AD).orderBy(F.desc("slot"))
         in_later_slots = F.sum("click_count").over(latest_first) - F.col("click_count")
         offences = (
-            per_slot.withColumn("reached", F.col("total") - in_later_slots)
+            click_counts(suspects, [*USER_DAY_AD, "total", "slot"])
+            .withColumn("reached", F.col("total") - in_later_slots)
             .where(F.col("reached") >= self._limit)
             .select("user_id", "slot")
         )
+        reported = offences.unionByName(self._listed().select("user_id"), allowMissingColumns=True)
         first_offence = F.when(F.every(F.col("slot").isNotNull()), F.min("slot"))
         return (
-            offences.unionByName(self._listed().select("user_id"), allowMissingColumns=True)
-            .join(self.bans.read(before=batch_id), "user_id", "left_anti")
+            without_blacklisted(reported, self.bans.read(before=batch_id))
             .groupBy("user_id")
             .agg(first_offence.alias("offence_slot"), F.lit(batch_id).alias("batch_id"))
         )
 
 
-def _accepted_counters(judged: DataFrame, counters: DataFrame) -> DataFrame:
+def _precedes_ban() -> Column:
+    return F.col("slot") <= F.col("offence_slot")
+
+
+def _accepted_counters(clicks: DataFrame, counters: DataFrame, bans: DataFrame) -> DataFrame:
     """The running count of accepted clicks for each key that had one in this batch.
 
-    Such a key's user was not banned before the batch, so all its dropped clicks are in the batch.
+    If such a key's user is banned, the ban is new, so all its dropped clicks are in the batch.
     """
-    verdicts = judged.select(
-        *USER_DAY_AD, "is_accepted", F.when(~F.col("is_accepted"), -1).alias("click_count")
-    )
-    return (
-        counters.unionByName(verdicts, allowMissingColumns=True)
+    cut_short = (
+        clicks.join(bans.where(F.col("offence_slot").isNotNull()), "user_id")
         .groupBy(*USER_DAY_AD)
-        .agg(F.sum("click_count").alias("click_count"), F.bool_or("is_accepted").alias("changed"))
-        .where("changed")
-        .drop("changed")
+        .agg(F.count_if(_precedes_ban()).alias("kept"), F.count_if(~_precedes_ban()).alias("lost"))
+        .where(F.col("kept") > 0)
+        .join(counters, list(USER_DAY_AD))
+        .select(*USER_DAY_AD, (F.col("click_count") - F.col("lost")).alias("click_count"))
     )
+    return without_blacklisted(counters, bans).unionByName(cut_short)
 
 
 class BlacklistFilter(BatchedJob):

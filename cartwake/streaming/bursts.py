@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.utc import MINUTE, shift_time, time_bucket
@@ -22,7 +22,11 @@ class ClickBursts(BatchedJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, gap: int = MINUTE, min_clicks: int = 10
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        gap: int = MINUTE,
+        min_clicks: int = 10,
     ):
         super().__init__(spark, folder)
         self._gap = gap
@@ -66,7 +70,7 @@ class ClickBursts(BatchedJob):
         runs = self._runs.read(narrow=lambda stored: stored.where(self._is_burst()))
         return runs.withColumn("ad_count", F.size("ads").cast("long")).drop("ads")
 
-    def _is_burst(self):
+    def _is_burst(self) -> Column:
         return F.col("click_count") >= self._min_clicks
 
     def _merge(self, pieces: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def play_until_crash(job: BatchedJob, replay: Replay, deliveries: int) -> None:
 def realtime_restart_recovery(
     spark: SparkSession, data_dir: str, *, crash_at: datetime = CRASH_AT
 ) -> DataFrame:
-    """Crash the click filter mid-batch, restart it, and compare its counters then and at the end."""
+    """Crash the click filter mid-batch, restart it, and show its counters then and at the end."""
 
     def listed() -> DataFrame:
         return read_table(spark, data_dir, BLACKLIST)

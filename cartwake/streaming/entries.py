@@ -40,14 +40,19 @@ def blacklist_entries(users: DataFrame) -> DataFrame:
     return _entries(users, F.lit(BLACKLIST_KEY), "user_id", F.lit(None))
 
 
-def count_entries(store_key: str, totals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Running totals as fields of ``store_key``.
+def counter_entries(store_key: str, totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Running totals as fields of ``store_key``, for keys that are known to have no colons."""
+    fields = totals.select(store_field(key), "click_count")
+    return _entries(fields, F.lit(store_key), "store_field", F.col("click_count"))
+
+
+def summed_entries(store_key: str, totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Running totals as fields of ``store_key``, for any keys.
 
     Colons inside values can give different keys the same field, which then holds their sum. So
     ``totals`` has to have every key of the fields that it mentions.
     """
-    per_field = summed_counts(totals, [store_field(key)])
-    return _entries(per_field, F.lit(store_key), "store_field", F.col("click_count"))
+    return counter_entries(store_key, summed_counts(totals, [store_field(key)]), ["store_field"])
 
 
 def sharing_a_field(totals: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:

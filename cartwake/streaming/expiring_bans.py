@@ -75,7 +75,8 @@ class ExpiringBans(BatchedJob):
         next_ban = F.lead("ban").over(Window.partitionBy("user_id").orderBy("ban"))
         terms = bans.select("user_id", "ban", next_ban.alias("next_ban"))
         since_ban = lookup_join(clicks, terms, ["user_id"]).where(
-            (_as_ban() >= F.col("ban")) & (F.col("next_ban").isNull() | (_as_ban() < F.col("next_ban")))
+            (_as_ban() >= F.col("ban"))
+            & (F.col("next_ban").isNull() | (_as_ban() < F.col("next_ban")))
         )
         dropped = (
             since_ban.where(~self._is_free())

@@ -34,7 +34,8 @@ def plausible_clicks(records: DataFrame) -> DataFrame:
 class ClickIngest(StreamJob):
     """Appends clicks to a table divided by day, and all other records to a quarantine table."""
 
-    SCHEMA = f"record_id BIGINT, ts TIMESTAMP, click_day DATE, click_minute TIMESTAMP, {TEXT_COLUMNS}"
+    SCHEMA = f"""record_id BIGINT, ts TIMESTAMP, click_day DATE, click_minute TIMESTAMP,
+                 {TEXT_COLUMNS}"""
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
         writers = {

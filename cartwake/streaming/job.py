@@ -17,6 +17,8 @@ from cartwake.workspace import cached, new_folder
 
 DEFAULT_TRIGGER = "3 seconds"
 WITHOUT_PAUSE = "0 seconds"
+# A quiet batch would otherwise write a tiny file for every partition of the state store.
+MIN_ROWS_PER_TASK = 10_000
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _PART = "_part"
@@ -40,7 +42,7 @@ class RunningJob:
             query.processAllAvailable()
 
     def play(self, *replays: Replay, until: datetime | None = None) -> None:
-        """Feed the job one delivery of each replay per batch, to their end or the pause ``until``."""
+        """Feed in one delivery of each replay per batch, to their end or the pause ``until``."""
         self.catch_up()
         while unfinished := [replay for replay in replays if replay.waiting(until)]:
             for replay in unfinished:
@@ -114,9 +116,9 @@ class BatchedJob(StreamJob):
         with cached(batch):
             # The state store only commits if the whole batch is computed, and `process` skips its
             # writes when a batch is repeated.
-            batch.count()
+            tasks = 1 + batch.count() // MIN_ROWS_PER_TASK
             with _adaptive_execution(batch.sparkSession):
-                self.process(batch, batch_id)
+                self.process(batch.coalesce(tasks), batch_id)
 
 
 @contextmanager

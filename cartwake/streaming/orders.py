@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartwake.functions.actions import in_session, is_order, is_payment
-from cartwake.functions.utc import DAY, HOUR, MINUTE, millis_between, shift_time, time_bucket, utc_day
+from cartwake.functions.utc import (
+    DAY,
+    HOUR,
+    MINUTE,
+    millis_between,
+    shift_time,
+    time_bucket,
+    utc_day,
+)
 from cartwake.plans.facts import placed_orders
 from cartwake.sinks.batch_tables import REMOVED, UpsertTable
 from cartwake.sources.replay import Replay
@@ -66,7 +74,7 @@ class ClickOrderJoin(StreamJob):
 
     @staticmethod
     def _distinct_orders(actions: DataFrame) -> DataFrame:
-        """Each order once. Copies are first dropped per input partition, so no flood meets whole."""
+        """Each order once. A flood of copies is first thinned to one per input partition."""
         return (
             placed_orders(actions)
             .where(utc_day("action_time") == F.col("log_date"))
@@ -117,7 +125,8 @@ class UnpaidOrderAlerts(BatchedJob):
                 F.min(F.when(back == 1, shift_time(paid_at, -self._deadline))).alias("paid_from"),
             )
         )
-        return bundle(orders=actions.where(is_order()).select(*self.alerts.schema.names), cover=cover)
+        orders = actions.where(is_order()).select(*self.alerts.schema.names)
+        return bundle(orders=orders, cover=cover)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         time = F.col("action_time")
@@ -146,7 +155,7 @@ def stream_click_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unpaid_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on each order not paid within 30 minutes; withdraw the alert if its payment turns up."""
+    """Alert on each order not paid within 30 minutes, until a payment for it turns up."""
     job = UnpaidOrderAlerts(spark)
     job.play(Replay.of_actions(spark, data_dir))
     return job.alerts.read()

@@ -14,7 +14,7 @@ from cartwake.sinks.stores import FolderStore, KeyedStore
 from cartwake.sources.clicks import parse_clicks
 from cartwake.sources.replay import Replay
 from cartwake.sources.tables import USERS, read_table
-from cartwake.streaming.entries import CITY_COUNTS_KEY, count_entries, sharing_a_field, store_field
+from cartwake.streaming.entries import CITY_COUNTS_KEY, summed_entries, sharing_a_field, store_field
 from cartwake.streaming.job import BatchedJob, distinct_days
 from cartwake.workspace import new_folder
 
@@ -53,7 +53,7 @@ class DailyCityTotals(BatchedJob):
         totals = self.totals.read(
             narrow=lambda stored: sharing_a_field(stored.where(touched), batch, DAY_AREA_CITY_AD)
         )
-        self._store.publish(count_entries(CITY_COUNTS_KEY, totals, DAY_AREA_CITY_AD), batch_id)
+        self._store.publish(summed_entries(CITY_COUNTS_KEY, totals, DAY_AREA_CITY_AD), batch_id)
 
 
 class AudienceTotals(BatchedJob):
@@ -65,7 +65,8 @@ class AudienceTotals(BatchedJob):
         super().__init__(spark, folder)
         self._users = users
         schema = "ad_id STRING, age_band INT, gender INT, click_count BIGINT"
-        self.totals = UpsertTable(spark, self.path("totals"), schema, ["ad_id", "age_band", "gender"])
+        key = ["ad_id", "age_band", "gender"]
+        self.totals = UpsertTable(spark, self.path("totals"), schema, key)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return parse_clicks(stream).select("user_id", "ad_id")

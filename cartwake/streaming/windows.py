@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
 from cartwake.functions.utc import HOUR, MINUTE, clock_label, shift_time
+from cartwake.operators.frames import empty_frame
 from cartwake.plans.ads.counts import click_counts, first_trend_minute, hour_trends, summed_counts
 from cartwake.sinks.batch_tables import BatchTable, TotalsTable, UpsertTable
 from cartwake.sinks.stores import FolderStore, KeyedStore
@@ -31,8 +32,10 @@ class TrendWindow:
         schema = "ad_id STRING, click_minute TIMESTAMP, click_count BIGINT"
         self.minutes = BatchTable(spark, path, schema)
 
-    def advance(self, clicks: DataFrame, now: Column, batch_id: int) -> DataFrame:
-        """Take in a batch's clicks and return the store entries that bring the trends up to date."""
+    def advance(self, records: DataFrame, clicks: DataFrame, batch_id: int) -> DataFrame:
+        """Move on to the last of a batch's ``records``, count ``clicks``, return store entries."""
+        if (now := latest_arrival(records)) is None:
+            return trend_entries(empty_frame(records.sparkSession, "ad_id STRING, trend STRING"))
         earlier = self.minutes.read(before=batch_id)
         added = clicks.select(*self._KEY, F.lit(1).alias("click_count"))
         kept = added.unionByName(earlier).where(F.col("click_minute") >= first_trend_minute(now))
@@ -53,12 +56,11 @@ class LastHourTrend(BatchedJob):
         return stream
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if (now := latest_arrival(batch)) is not None:
-            self._store.publish(self.window.advance(parse_clicks(batch), now, batch_id), batch_id)
+        self._store.publish(self.window.advance(batch, parse_clicks(batch), batch_id), batch_id)
 
 
 class ArrivalHourTrend(BatchedJob):
-    """Counts the clicks that arrived in the last hour by ad and by the minute on their own clock."""
+    """Counts the clicks that arrived in the last hour, by ad and by their own clock's minute."""
 
     _KEY = ("ad_id", "minute_label")
 

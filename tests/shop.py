@@ -25,7 +25,7 @@ NOON = instant("2019-03-21 12:00")
 
 
 def arrow_table(name: str, rows: list) -> pa.Table:
-    """Rows, given as tuples or dicts, as the input table ``name``. Missing log ids are filled in."""
+    """Rows, as tuples or dicts, as the input table ``name``. Missing log ids are filled in."""
     columns = [column.split() for column in SCHEMAS[name].split(",")]
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in columns])
     records = [

@@ -153,7 +153,9 @@ class FailingDestination(FolderDestination):
 def test_a_rerun_after_a_failure_leaves_one_run(spark, shop, tmp_path):
     def run(task_id, tables):
         today = Conditions(TODAY, TODAY)
-        return offline_report_run(spark, shop, conditions=today, task_id=task_id, destination=tables)
+        return offline_report_run(
+            spark, shop, conditions=today, task_id=task_id, destination=tables
+        )
 
     with pytest.raises(OSError, match="disk full"):
         run("failed", FailingDestination(spark, str(tmp_path)))

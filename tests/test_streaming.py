@@ -188,7 +188,8 @@ def test_an_expired_ban_starts_all_counts_afresh(spark, ad_feed):
     ("job_class", "rows_per_click"), [(ClickDeduplication, 1), (SlidingHourCounts, 6)]
 )
 def test_state_that_cannot_change_is_forgotten(spark, ad_feed, job_class, rows_per_click):
-    with ad_feed.into(job_class(spark)) as send:
+    count_rows = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    with settings(spark, count_rows), ad_feed.into(job_class(spark)) as send:
         send(click(ad="1"), click(ad="2"))
         progress = send(click(second=3 * DAY))
     assert progress["stateOperators"][0]["numRowsTotal"] == rows_per_click
