@@ -17,6 +17,7 @@ from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
 from cartwake.plans.reports import PURCHASE_PATH
 from cartwake.plans.reports.conditions import LIST_LIMITS, NUMBER_LIMITS, Conditions
 from cartwake.plans.reports.run import run_reports
+from cartwake.plans.reports.tasks import stored_task
 from cartwake.plans.warehouse.loading import action_log_load
 from cartwake.session import build_session
 from cartwake.sinks.destinations import open_destination
@@ -27,6 +28,7 @@ from cartwake.sources.tables import (
     AD_LOG,
     BLACKLIST,
     SCHEMAS,
+    TASKS,
     catalog_tables,
     folder_tables,
 )
@@ -65,10 +67,11 @@ def build_parser() -> argparse.ArgumentParser:
     inputs.add_argument("--database", help="catalog database of the input tables")
     report.add_argument("--actions", help="path of the action log, if it is not in --data")
     report.add_argument("--destination", required=True, help="JDBC URL or folder")
-    report.add_argument("--run-id", default=str(uuid.uuid4()), help="default: a new UUID")
+    report.add_argument("--run-id", help="default: the task's id, or else a new UUID")
+    report.add_argument("--task", help="use this stored task instead of the options below")
     report.add_argument("--path", type=_pages, default=PURCHASE_PATH, help="pages, like 1,2,3")
-    report.add_argument("--start-date", type=date.fromisoformat, required=True)
-    report.add_argument("--end-date", type=date.fromisoformat, required=True)
+    report.add_argument("--start-date", type=date.fromisoformat, help="needed without a task")
+    report.add_argument("--end-date", type=date.fromisoformat, help="needed without a task")
     for name in NUMBER_LIMITS:
         report.add_argument(f"--{name.replace('_', '-')}", type=int)
     for name in LIST_LIMITS:
@@ -89,6 +92,12 @@ def build_parser() -> argparse.ArgumentParser:
     realtime.add_argument("--restart-folder", required=True, help="folder for progress and state")
     realtime.add_argument("--blacklist", help="Parquet table of the users banned by operators")
     realtime.add_argument("--limit", type=int, default=DAILY_CLICK_LIMIT, help="daily click limit")
+    realtime.add_argument(
+        "--keep-days",
+        type=int,
+        help="leave clicks dated further from their arrival out of the users' counters, "
+        "so that old counters can be dropped (default: keep all)",
+    )
     realtime.add_argument("--trigger", default=DEFAULT_TRIGGER, help="default: %(default)s")
     realtime.add_argument("--catch-up", action="store_true", help="stop when no record is waiting")
     return parser
@@ -100,14 +109,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    conditions = Conditions(*(getattr(args, field.name) for field in fields(Conditions)))
     if args.database:
         read = catalog_tables(spark, args.database)
     else:
         read = folder_tables(spark, args.data, {ACTIONS: args.actions})
+    if args.task:
+        conditions, path = stored_task(read(TASKS), args.task)
+    else:
+        conditions = Conditions(*(getattr(args, field.name) for field in fields(Conditions)))
+        path = args.path
+    run_id = args.run_id or args.task or str(uuid.uuid4())
     login = {key: os.environ[name] for key, name in JDBC_VARIABLES.items() if name in os.environ}
     destination = open_destination(spark, args.destination, login)
-    for report in run_reports(read, conditions, args.path, args.run_id, destination):
+    for report in run_reports(read, conditions, path, run_id, destination):
         report.show(SHOWN_ROWS, truncate=False)
 
 
@@ -130,7 +144,7 @@ def _realtime(spark: SparkSession, args: argparse.Namespace) -> None:
     store = open_store(spark, args.store)
     listed = _listed_users(spark, args.blacklist, store)
     with start_realtime_app(
-        spark, source, store, args.restart_folder, listed, args.trigger, args.limit
+        spark, source, store, args.restart_folder, listed, args.trigger, args.limit, args.keep_days
     ) as running:
         if args.catch_up:
             running.catch_up()
@@ -139,7 +153,11 @@ def _realtime(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cartwake").setLevel(logging.INFO)
-    args.run(spark or build_session(f"cartwake {args.command}"), args)
+    try:
+        args.run(spark or build_session(f"cartwake {args.command}"), args)
+    except ValueError as error:
+        parser.error(str(error))

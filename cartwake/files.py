@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -24,12 +26,11 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._handle)
 
-    def names(self) -> list[str]:
+    def names(self) -> Iterator[str]:
         """Names of the entries directly inside, without those that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._handle))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        entries = self._files.listStatus(self._handle) if self.exists() else ()
+        found = (entry.getPath().getName() for entry in entries)
+        return (name for name in found if not name.startswith(("_", ".")))
 
     def is_complete(self) -> bool:
         """Whether a Spark write into this folder has finished."""
@@ -42,6 +43,7 @@ class Folder:
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller itself made during this run."""
         self._files.delete(self._handle, True)
+        self._files.cancelDeleteOnExit(self._handle)
 
     def remove_on_exit(self) -> None:
         """Like :meth:`remove`, but when the application ends."""

@@ -26,12 +26,12 @@ class Adjacency:
     def with_values(self, values: DataFrame) -> DataFrame:
         """Each edge joined to the rows that ``values`` has for its node. Edges don't move."""
         if self.hubs is None:
-            return self.edges.join(values, self.node)
+            return self.edges.join(values.hint("merge"), self.node)
         shards = F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1)
         copies = values.join(F.broadcast(self.hubs), self.node, "left").select(
             *values.columns, F.explode(shards).alias("_shard")
         )
-        return self.edges.join(copies, [self.node, "_shard"]).drop("_shard")
+        return self.edges.join(copies.hint("merge"), [self.node, "_shard"]).drop("_shard")
 
 
 @contextmanager

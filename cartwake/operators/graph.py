@@ -1,19 +1,24 @@
 """Graph algorithms as loops of joins. Edges go from ``src`` to ``dst``.
 
-Every loop writes its state to the shared folder, so plans stay short and a lost executor costs one
-step at most.
+Every loop writes its state to the shared folder, so plans stay short and a lost executor costs a
+few steps at most.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.adjacency import adjacency
+from cartwake.operators.frames import literal_frame
 from cartwake.operators.joins import lookup_join
-from cartwake.workspace import LoopState, materialize, materialize_measured
+from cartwake.workspace import STEPS_PER_SAVE, LoopState, materialize, materialize_measured
+
+_POOL = -1
+_SCORES = "src BIGINT, score DOUBLE"
+_REACHED = ("src", "hops", "via")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -59,30 +64,51 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """Each ``node`` with its PageRank ``score`` over distinct edges that have a ``weight``.
+    """Each ``node`` with its PageRank ``score``, over distinct edges that have a ``weight``.
 
-    Scores sum to 1, so whatever does not flow along edges, from damping and from nodes without
-    a way out, is known from a single sum and is shared evenly.
+    Nodes are numbers from 0 up. Each iteration is one join and one sum.
     """
     edges = materialize(edges)
-    outflows = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = materialize(
-        lookup_join(edges, outflows, ["src"]).select(
-            "src", "dst", (damping * F.col("weight") / F.col("outflow")).alias("share")
-        )
+    ends = edges.select("src", "weight").union(edges.select("dst", F.lit(0)))
+    # What a node doesn't pass along its edges is shared evenly among all nodes.
+    nodes, graph = materialize_measured(
+        ends.groupBy("src")
+        .agg(F.sum("weight").alias("outflow"))
+        .withColumn("leak", F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0)),
+        size=F.greatest(F.count("*"), F.lit(1)),
+        leak=F.zeroifnull(F.avg("leak")),
     )
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("src"), F.lit(0.0).alias("inflow"))
-    nodes, graph = materialize_measured(ends.distinct(), size=F.count("*"))
-    size = max(graph["size"], 1)
+    size = graph["size"]
+    pool = literal_frame(edges.sparkSession, [(_POOL, graph["leak"] / size)], _SCORES)
+    scores = nodes.select("src", F.lit(1 / size).alias("score")).union(pool)
 
-    state, inflows, score = LoopState(), nodes, F.lit(1 / size)
-    with adjacency(shares, "src") as outgoing:
-        for _ in range(iterations):
-            flows = outgoing.with_values(inflows).select("dst", score * F.col("share"))
-            summed = nodes.union(flows).groupBy("src").agg(F.sum("inflow").alias("inflow"))
-            inflows, step = state.save_measured(summed, total=F.zeroifnull(F.sum("inflow")))
-            score = F.col("inflow") + (1 - step["total"]) / size
-    return inflows.select(F.col("src").alias("node"), score.alias("score"))
+    state = LoopState()
+    with adjacency(materialize(_rank_flows(edges, nodes, damping, size)), "src") as outgoing:
+        for steps in batched(range(iterations), STEPS_PER_SAVE):
+            for _ in steps:
+                inflow = F.sum(F.col("score") * F.col("share"))
+                scores = outgoing.with_values(scores).groupBy("dst").agg(inflow)
+                scores = scores.toDF("src", "score")
+            scores = state.save(scores)
+    return scores.where(F.col("src") != _POOL).toDF("node", "score")
+
+
+def _rank_flows(edges: DataFrame, nodes: DataFrame, damping: float, size: int) -> DataFrame:
+    """The ``share`` of its score that each ``src`` hands to each ``dst`` in one iteration.
+
+    An extra node, the pool, holds what every node will get from the even sharing. Each flow feeds
+    it, one iteration ahead, the part that its target is going to leak. So no iteration has to wait
+    for a sum over all nodes.
+    """
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    along_edges = edges.join(nodes, "src").select("src", "dst", share)
+    flows = along_edges.union(nodes.select(F.lit(_POOL), "src", F.lit(1.0)))
+    into_pool = (
+        flows.join(nodes.select(F.col("src").alias("dst"), "leak"), "dst")
+        .groupBy("src")
+        .agg(F.lit(_POOL), F.sum(F.col("share") * F.col("leak")) / size)
+    )
+    return flows.union(into_pool)
 
 
 def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -92,18 +118,21 @@ def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     state = LoopState()
     no_node = F.lit(None).cast(sources.schema["node"].dataType)
-    reached = state.save(sources.withColumns({"hops": F.lit(0).cast("long"), "via": no_node}))
-    with adjacency(materialize(edges.select("src", "dst")), "src") as outgoing:
-        for hops in count(1):
-            frontier = reached.where(F.col("hops") == hops - 1).select(F.col("node").alias("src"))
-            found = (
-                outgoing.with_values(frontier)
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.lit(hops).alias("hops"), F.min("src").alias("via"))
-                .join(reached, "node", "left_anti")
-            )
-            reached, step = state.save_measured(
-                reached.unionByName(found), found=F.count_if(F.col("hops") == hops)
-            )
-            if not step["found"]:
-                return reached
+    reached = state.save(sources.select("node", F.lit(0).cast("long"), no_node).toDF(*_REACHED))
+    # A loop at every node carries what is known about it into the next step.
+    loops = edges.select("dst").union(reached.select("src")).distinct().select("dst", "dst")
+    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").union(loops)
+    is_loop = F.col("src") == F.col("dst")
+    onward = F.struct((F.col("hops") + 1).alias("hops"), F.col("src").alias("via"))
+    best = F.min(F.when(is_loop, F.struct("hops", "via")).otherwise(onward))
+
+    depth = 0
+    with adjacency(materialize(links), "src") as outgoing:
+        while True:
+            for _ in range(STEPS_PER_SAVE):
+                offers = outgoing.with_values(reached).where(is_loop | (F.col("hops") == depth))
+                reached = offers.groupBy("dst").agg(best["hops"], best["via"]).toDF(*_REACHED)
+                depth += 1
+            reached, found = state.save_measured(reached, depth=F.max("hops"))
+            if found["depth"] != depth:
+                return reached.withColumnRenamed("src", "node")

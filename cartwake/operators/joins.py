@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+_EXTRA_KEY = "_extra_key"
 
 
 def lookup_join(
@@ -18,14 +18,15 @@ def lookup_join(
     Adaptive execution splits a skewed join partition only if both sides come straight from a
     shuffle and nothing downstream relies on the join's partitioning. A ``lookup`` that was just
     aggregated on ``keys`` breaks the first rule, and a later aggregation on ``keys`` the second.
-    Joining on the keys' hash as well changes no result but gives the join a partitioning of its
-    own. A ``lookup`` that turns out to be small is broadcast as usual.
+    An extra key that is always zero changes no result but gives the join a partitioning of its own.
+    A ``lookup`` that turns out to be small is broadcast as usual.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    # A literal would be optimized away.
+    zero = F.hash(keys[0]) % 1
     return (
-        facts.withColumn(_KEY_HASH, key_hash)
-        .join(lookup.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
-        .drop(_KEY_HASH)
+        facts.withColumn(_EXTRA_KEY, zero)
+        .join(lookup.withColumn(_EXTRA_KEY, zero), [*keys, _EXTRA_KEY], how)
+        .drop(_EXTRA_KEY)
     )
 
 

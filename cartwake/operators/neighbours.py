@@ -1,8 +1,9 @@
 """Each vector's nearest neighbour by cosine, to within a guaranteed tolerance.
 
-Vectors are grouped into cells around sampled pivots and first searched within their own cell. The
-triangle inequality then tells which other cells could still hold a clearly better neighbour, and
-only those are searched as well. Large cells are split into tiles of bounded size.
+Vectors are grouped into cells around sampled pivots, and large cells are split into tiles of
+bounded size. A vector is first compared with its own tile. The triangle inequality then tells which
+cells could still hold a clearly better neighbour, and only those are searched. So a dense cluster
+is settled in the first pass, however large it is.
 """
 
 from __future__ import annotations
@@ -12,16 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.operators.frames import union_all
 from cartwake.operators.spreading import spread
 from cartwake.workspace import materialize
 
-# Bounds the pivots and the cells' radii, which are all that is collected and sent to every task.
-MAX_CELLS = 4096
+# Bounds the pivots and the table of cells, which are all that is collected or broadcast.
+MAX_CELLS = 2048
 TILE_ROWS = 2048
 
+_TILE = ("cell", "query_tile", "member_tile")
+
 
 def nearest_neighbours(
     vectors: DataFrame, tolerance: float, tile_rows: int = TILE_ROWS
@@ -38,21 +42,33 @@ def nearest_neighbours(
 
     members = materialize(_assign_cells(vectors, pivots))
     cells = materialize(
-        members.groupBy("cell").agg(F.max("angle").alias("radius"), F.count("*").alias("members"))
+        members.groupBy("cell").agg(
+            F.max("angle").alias("radius"), F.ceil(F.count("*") / tile_rows).alias("member_tiles")
+        )
     )
     radii = np.full(len(pivots), -np.inf)
     known = cells.toArrow()
     radii[known["cell"].to_numpy()] = known["radius"].to_numpy()
 
-    at_home = materialize(_best(_search(members, members, cells, tile_rows)))
-    searched = members.join(at_home, "node", "left").fillna({"cosine": -math.inf})
+    own_tile = _tile_of_node("member_tiles")
+    at_home = members.join(cells, "cell").withColumns(dict.fromkeys(_TILE[1:], own_tile))
+    nearby = materialize(_compare_tiles(at_home, at_home))
+    searched = members.join(nearby, "node", "left").fillna({"cosine": -math.inf})
     visitors = materialize(_promising_cells(searched, pivots, radii, tolerance))
-    return _best(at_home.unionByName(_search(visitors, members, cells, tile_rows))).drop("cosine")
+    farther = _search_cells(visitors, members, cells, tile_rows)
+    return (
+        nearby.unionByName(farther)
+        .groupBy("node")
+        .agg(F.max_by("neighbour", F.struct("cosine", "neighbour")).alias("neighbour"))
+    )
 
 
-def _best(matches: DataFrame) -> DataFrame:
-    best = F.max(F.struct("cosine", "neighbour")).alias("best")
-    return matches.groupBy("node").agg(best).select("node", "best.*")
+def _tile_of_node(tiles: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(tiles))
+
+
+def _every_tile(tiles: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
 
 
 def _assign_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -69,14 +85,13 @@ def _assign_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 def _promising_cells(
     searched: DataFrame, pivots: np.ndarray, radii: np.ndarray, tolerance: float
 ) -> DataFrame:
-    """Each vector once for every other cell that could beat its best ``cosine`` so far."""
+    """Each vector once for every cell that could beat its best ``cosine`` so far."""
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             angles = np.arccos((np.stack(batch["vector"]) @ pivots.T).clip(-1, 1))
             best_possible = np.cos((angles - radii).clip(0, np.pi))
             promising = best_possible > batch[["cosine"]].to_numpy() + tolerance
-            promising[np.arange(len(batch)), batch["cell"]] = False
             cells = pd.Series([np.flatnonzero(row) for row in promising], index=batch.index)
             yield batch[["node", "vector"]].assign(cells=cells)
 
@@ -84,40 +99,41 @@ def _promising_cells(
     return routed.select("node", "vector", F.explode("cells").alias("cell"))
 
 
-def _search(queries: DataFrame, members: DataFrame, cells: DataFrame, tile_rows: int) -> DataFrame:
-    """Each query's best other member in every tile of the cell that it was sent to."""
+def _search_cells(
+    queries: DataFrame, members: DataFrame, cells: DataFrame, tile_rows: int
+) -> DataFrame:
+    """Compare each query with all members of the cell that it was sent to."""
     grid = (
         queries.groupBy("cell")
         .agg(F.ceil(F.count("*") / tile_rows).alias("query_tiles"))
         .join(cells, "cell")
-        .select("cell", "query_tiles", F.ceil(F.col("members") / tile_rows).alias("member_tiles"))
     )
-    tile = ["cell", "query_tile", "member_tile"]
-
-    def tiled(rows: DataFrame, side: str, other_side: str) -> GroupedData:
-        other_tiles = F.sequence(F.lit(0), F.col(f"{other_side}_tiles") - 1)
-        placed = rows.join(grid, "cell").select(
-            F.col("cell").alias("cell"),
-            F.pmod(F.xxhash64("node"), F.col(f"{side}_tiles")).alias(f"{side}_tile"),
-            F.explode(other_tiles).alias(f"{other_side}_tile"),
-            F.col("node").alias(side),
-            F.col("vector").alias(f"{side}_vector"),
-        )
-        return spread(placed, *tile).groupBy(*tile)
+    return _compare_tiles(
+        queries.join(F.broadcast(grid), "cell").withColumns(
+            {"query_tile": _tile_of_node("query_tiles"), "member_tile": _every_tile("member_tiles")}
+        ),
+        members.join(F.broadcast(grid), "cell").withColumns(
+            {"query_tile": _every_tile("query_tiles"), "member_tile": _tile_of_node("member_tiles")}
+        ),
+    )
+
 
-    def compare(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+def _compare_tiles(queries: DataFrame, members: DataFrame) -> DataFrame:
+    """Each query's best ``neighbour`` other than itself, per tile, with their ``cosine``."""
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        asking, offered = tile[tile["is_query"]], tile[~tile["is_query"]].sort_values("node")
         if asking.empty or offered.empty:
             return pd.DataFrame()
-        nodes, candidates = asking["query"].to_numpy(), offered["member"].to_numpy()
-        order = np.argsort(-candidates)
-        cosines = np.stack(asking["query_vector"]) @ np.stack(offered["member_vector"])[order].T
-        cosines[nodes[:, None] == candidates[order]] = -np.inf
-        found = {
-            "node": nodes,
-            "cosine": cosines.max(axis=1),
-            "neighbour": candidates[order][cosines.argmax(axis=1)],
-        }
-        return pd.DataFrame(found)[np.isfinite(found["cosine"])]
-
-    pairs = tiled(queries, "query", "member").cogroup(tiled(members, "member", "query"))
-    return pairs.applyInPandas(compare, "node BIGINT, cosine DOUBLE, neighbour BIGINT")
+        nodes, candidates = asking["node"].to_numpy(), offered["node"].to_numpy()
+        cosines = np.stack(asking["vector"]) @ np.stack(offered["vector"]).T
+        cosines[nodes[:, None] == candidates] = -np.inf
+        best = {"cosine": cosines.max(axis=1), "neighbour": candidates[cosines.argmax(axis=1)]}
+        return pd.DataFrame({"node": nodes, **best})[np.isfinite(best["cosine"])]
+
+    sides = (
+        rows.select(*_TILE, "node", "vector", F.lit(is_query).alias("is_query"))
+        for rows, is_query in ((queries, True), (members, False))
+    )
+    tiles = spread(union_all(sides), *_TILE).groupBy(*_TILE)
+    return tiles.applyInPandas(compare, "node BIGINT, cosine DOUBLE, neighbour BIGINT")

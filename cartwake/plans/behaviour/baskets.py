@@ -24,8 +24,8 @@ def order_baskets(actions: DataFrame) -> DataFrame:
 def basket_rules(actions: DataFrame, min_count: int = 3) -> DataFrame:
     """Confidence and lift, both ways, of the category pairs that share ``min_count`` baskets.
 
-    Equal baskets are merged and rare categories removed before pairs are formed. What remains of
-    a basket after each of its categories is then paired with that category in a task of its own.
+    Equal baskets are merged and rare categories removed first. Each category is then paired with
+    the distinct remainders of the baskets after it, which spreads a long basket over many tasks.
     """
     baskets, seen = materialize_measured(
         order_baskets(actions)

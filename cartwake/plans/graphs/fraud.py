@@ -14,7 +14,7 @@ from cartwake.operators.spreading import tiled_join
 from cartwake.plans.ads.counts import click_counts, summed_counts
 from cartwake.sources.clicks import read_clicks
 from cartwake.sources.tables import BLACKLIST, read_table
-from cartwake.workspace import LoopState, materialize, materialize_measured
+from cartwake.workspace import STEPS_PER_SAVE, LoopState, materialize, materialize_measured
 
 
 def _shared_slots(clicks: DataFrame) -> DataFrame:
@@ -109,23 +109,21 @@ def propagated_risk(clicks: DataFrame, blacklist: DataFrame, iterations: int = 1
     A placement is an ad and a city. In each iteration, placements take the mean risk of their
     clicks' users, and unlisted users the mean of their clicks' placements.
     """
-    weights = materialize(
-        click_counts(clicks, ["user_id", F.concat_ws(",", "ad_id", "city").alias("placement")])
-    )
-    weights = materialize(with_membership(weights, blacklist, ["user_id"], "is_listed"))
+    counts = click_counts(clicks, ["user_id", F.concat_ws(",", "ad_id", "city").alias("placement")])
+    weights = materialize(with_membership(counts, blacklist, ["user_id"], "is_listed"))
     user = ["user_id", "is_listed"]
     mean_risk = F.sum(F.col("risk") * F.col("click_count")) / F.sum("click_count")
 
     state = LoopState()
     users = summed_counts(weights, user).withColumn("risk", F.col("is_listed").cast("double"))
     with adjacency(weights, "user_id") as by_user, adjacency(weights, "placement") as by_placement:
-        for _ in range(iterations):
+        for step in range(1, iterations + 1):
             placements = (
                 by_user.with_values(users.select("user_id", "risk"))
                 .groupBy("placement")
                 .agg(mean_risk.alias("risk"))
             )
-            users = state.save(
+            users = (
                 by_placement.with_values(placements)
                 .groupBy(*user)
                 .agg(
@@ -133,6 +131,8 @@ def propagated_risk(clicks: DataFrame, blacklist: DataFrame, iterations: int = 1
                     F.when(F.col("is_listed"), 1.0).otherwise(mean_risk).alias("risk"),
                 )
             )
+            if step % STEPS_PER_SAVE == 0 or step == iterations:
+                users = state.save(users)
     return users
 
 

@@ -7,6 +7,7 @@ tasks than for one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from cartwake.plans.facts import category_counts, leading_first
 from cartwake.plans.reports.conditions import (
     LIST_LIMITS,
     NUMBER_LIMITS,
+    Conditions,
     actions_between,
     meets_action_limits,
     meets_user_limits,
@@ -35,6 +37,16 @@ def is_valid_task() -> Column:
     return F.coalesce(F.col("start_date") <= F.col("end_date"), F.lit(False))
 
 
+def stored_task(tasks: DataFrame, task_id: str) -> tuple[Conditions, list[int]]:
+    """One stored task's conditions and page path. Raises ``ValueError`` if they are unusable."""
+    lists = {name: list_elements(name) for name in (*LIST_LIMITS, "target_page_flow")}
+    task = tasks.where(F.col("task_id") == task_id).fillna("").withColumns(lists).first()
+    if task is None:
+        raise ValueError(f"there is no task {task_id!r}")
+    conditions = Conditions(*(task[field.name] for field in fields(Conditions)))
+    return conditions, [int(page) for page in task["target_page_flow"]]
+
+
 def task_actions(tasks: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:
     """Every action once for each valid task that selects it, with that ``task_id``."""
     tasks = tasks.where(is_valid_task())
@@ -105,6 +117,12 @@ def task_page_conversion(tasks: DataFrame, actions: DataFrame, users: DataFrame)
     )
 
 
+def _task_folder() -> Column:
+    """A task's partition: its id, or a hash of it if the id is no good as a folder name."""
+    task_id = F.col("task_id")
+    return F.when(task_id.rlike(r"\A[a-z0-9-]{1,63}\z"), task_id).otherwise(F.sha2(task_id, 256))
+
+
 def _task_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in (TASKS, ACTIONS, USERS)]
 
@@ -129,10 +147,12 @@ def tasks_category_top10(
     if task_ids is not None:
         tasks = tasks.where(F.col("task_id").isin(list(task_ids)))
     stored = open_folder(spark, destination).replace_partitions(
-        TASK_CATEGORY_TABLE, task_top_categories(tasks, actions, users), "task_id", partitions=tasks
+        TASK_CATEGORY_TABLE,
+        task_top_categories(tasks, actions, users).withColumn("task", _task_folder()),
+        "task",
+        partitions=tasks.withColumn("task", _task_folder()),
     )
-    # A partition named by the empty text reads back as null.
-    return stored.fillna({"task_id": ""})
+    return stored.drop("task")
 
 
 def tasks_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 from cartwake.files import Folder
 from cartwake.operators.frames import empty_frame
 from cartwake.sources.tables import SchemaError, check_columns
-from cartwake.workspace import new_folder
+from cartwake.workspace import materialize, new_folder
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
+_TABLE_FILE = re.compile(r"part-.*\.parquet")
 
 
 def _checked(name: str) -> str:
@@ -87,6 +88,9 @@ class JdbcDestination(Destination):
 
     def _write(self, name: str, rows: DataFrame, mode: str, **options: str) -> DataFrame:
         options = {**self._options, **options, "dbtable": _checked(name)}
+        if mode == "overwrite":
+            # Otherwise the table would stand empty while the rows are computed, or if that fails.
+            rows = materialize(rows)
         rows.write.save(format="jdbc", mode=mode, **options)
         return self.read(name)
 
@@ -102,7 +106,7 @@ class FolderDestination(Destination):
         return f"{self.root}/{_checked(name)}"
 
     def exists(self, name: str) -> bool:
-        return bool(Folder(self.spark, self.path(name)).names())
+        return any(Folder(self.spark, self.path(name)).names())
 
     def create(self, name: str, schema: StructType | str) -> None:
         if not self.exists(name):
@@ -178,6 +182,8 @@ class FolderDestination(Destination):
         return rows.to(stored)
 
     def _write(self, name: str, rows: DataFrame, mode: str) -> DataFrame:
+        if not all(map(_TABLE_FILE.fullmatch, Folder(self.spark, self.path(name)).names())):
+            raise FileExistsError(f"{self.path(name)} holds something other than a result table")
         rows.write.parquet(self.path(name), mode=mode)
         return self.read(name, rows.schema)
 

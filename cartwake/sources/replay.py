@@ -92,7 +92,8 @@ class Replay:
 def _even_cuts(log: DataFrame, second: Column) -> tuple[int, list[int]]:
     """The log's size, and seconds that divide it into deliveries of one batch each."""
     spark = log.sparkSession
-    grid = [step / MAX_DELIVERIES for step in range(MAX_DELIVERIES)]
+    fractions = ", ".join(f"{step} / {MAX_DELIVERIES}" for step in range(MAX_DELIVERIES))
+    grid = F.expr(f"array({fractions})")
     size, quantiles = log.agg(F.count("*"), F.percentile_approx(second, grid, 2000)).first()
     if size == 0:
         return 0, []

@@ -47,10 +47,11 @@ class RealtimeApp(BatchedJob):
         listed: ListedUsers,
         folder: str | None = None,
         limit: int = DAILY_CLICK_LIMIT,
+        keep_days: int | None = None,
     ):
         super().__init__(spark, folder)
         self._store = store
-        self._gate = ClickGate(spark, self.path("bans"), listed, limit)
+        self._gate = ClickGate(spark, self.path("bans"), listed, limit, keep_days)
         self._trend = TrendWindow(spark, self.path("minutes"))
         self._city_totals = TotalsTable(
             spark, self.path("city_totals"), CITY_TOTALS_SCHEMA, DAY_AREA_CITY_AD
@@ -112,9 +113,10 @@ def start_realtime_app(
     listed: ListedUsers,
     trigger: str = DEFAULT_TRIGGER,
     limit: int = DAILY_CLICK_LIMIT,
+    keep_days: int | None = None,
 ) -> RunningJob:
     """Start the app on a Kafka topic or a folder, or resume it from ``restart_folder``."""
-    app = RealtimeApp(spark, store, listed, restart_folder, limit)
+    app = RealtimeApp(spark, store, listed, restart_folder, limit, keep_days)
     return app.start(source.stream(spark, restart_folder), trigger=trigger)
 
 

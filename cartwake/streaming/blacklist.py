@@ -19,6 +19,7 @@ from cartwake.sources.replay import Replay
 from cartwake.sources.tables import BLACKLIST, read_table
 from cartwake.streaming.ingest import TEXT_COLUMNS
 from cartwake.streaming.job import BatchedJob, bundle, unbundle
+from cartwake.streaming.totals import running_day_counts
 
 SLOT_SECONDS = 3
 COUNTER_SCHEMA = "user_id STRING, click_day DATE, ad_id STRING, click_count BIGINT"
@@ -45,19 +46,27 @@ class ClickGate:
     A streaming plan cannot feed its output back into its input, and here it doesn't need to. Until
     the ban, all of a user's clicks are accepted, so counters of unfiltered clicks reach the limit
     at the same moment. These live in Spark's state store; only the bans are kept in a table.
+    ``keep_days`` lets old counters expire, as :func:`running_day_counts` describes.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, listed: ListedUsers, limit: int = DAILY_CLICK_LIMIT
+        self,
+        spark: SparkSession,
+        path: str,
+        listed: ListedUsers,
+        limit: int = DAILY_CLICK_LIMIT,
+        keep_days: int | None = None,
     ):
         self._listed = listed
         self._limit = limit
+        self._keep_days = keep_days
         # `offence_slot` is null for users who were banned by operators.
         self.bans = BatchTable(spark, path, "user_id STRING, offence_slot BIGINT, batch_id BIGINT")
 
     def plan(self, records: DataFrame) -> DataFrame:
         parsed = parse_records(records)
-        return bundle(records=parsed, counters=click_counts(only_clicks(parsed), USER_DAY_AD))
+        counters = running_day_counts(only_clicks(parsed), USER_DAY_AD, self._keep_days)
+        return bundle(records=parsed, counters=counters)
 
     def screen(self, batch: DataFrame, batch_id: int) -> Screened:
         """Store the batch's bans, then judge its clicks by the stored bans alone.

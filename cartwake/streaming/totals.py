@@ -1,13 +1,14 @@
-"""Running click totals. They never expire, so a late click always raises its own day's total."""
+"""Running click totals. By default they never expire, so any late click raises its own day's."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.users import age_band, known_gender
+from cartwake.functions.utc import day_start, utc_day
 from cartwake.plans.ads.counts import DAY_AREA_CITY_AD, click_counts
 from cartwake.sinks.batch_tables import UpsertTable
 from cartwake.sinks.stores import FolderStore, KeyedStore
@@ -21,6 +22,24 @@ from cartwake.workspace import new_folder
 CITY_TOTALS_SCHEMA = "click_day DATE, area STRING, city STRING, ad_id STRING, click_count BIGINT"
 
 
+def running_day_counts(
+    clicks: DataFrame, keys: Sequence[str], keep_days: int | None = None
+) -> DataFrame:
+    """Running click counts for ``keys``, one of which is ``click_day``.
+
+    With ``keep_days``, clicks dated further than that from their arrival are not counted, which
+    lets Spark drop the state of old days.
+    """
+    if keep_days is None:
+        return click_counts(clicks, keys)
+    recent = (
+        clicks.where(F.abs(F.datediff(utc_day("arrived_at"), "click_day")) <= keep_days)
+        .withColumn("day_start", day_start("click_day"))
+        .withWatermark("day_start", f"{2 * keep_days + 1} days")
+    )
+    return click_counts(recent, [*keys, "day_start"]).drop("day_start")
+
+
 class DailyAdTotals(BatchedJob):
     """Keeps each ad's clicks per day."""
 
@@ -39,13 +58,20 @@ class DailyAdTotals(BatchedJob):
 class DailyCityTotals(BatchedJob):
     """Keeps clicks per day, area, city and ad, and publishes the totals that a batch changed."""
 
-    def __init__(self, spark: SparkSession, store: KeyedStore, folder: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: KeyedStore,
+        folder: str | None = None,
+        keep_days: int | None = None,
+    ):
         super().__init__(spark, folder)
         self._store = store
+        self._keep_days = keep_days
         self.totals = UpsertTable(spark, self.path("totals"), CITY_TOTALS_SCHEMA, DAY_AREA_CITY_AD)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return click_counts(parse_clicks(stream), DAY_AREA_CITY_AD)
+        return running_day_counts(parse_clicks(stream), DAY_AREA_CITY_AD, self._keep_days)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.write(batch, batch_id)

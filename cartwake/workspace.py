@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cartwake.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Loops whose step reads the state only once can chain this many steps in one plan.
+STEPS_PER_SAVE = 5
 
 
 def shared_folder(spark: SparkSession) -> str:

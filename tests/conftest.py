@@ -19,7 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "tests",
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "2",
             # Not UTC and not a whole hour off, so that any use of the session's zone shows.
@@ -27,6 +27,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
+            # The tables are too small for the JVM's optimizing compiler to pay off.
+            "spark.driver.defaultJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.executorEnv.PYTHONPATH": str(Path(cartwake.__file__).parents[1]),
             "spark.ui.showConsoleProgress": "false",

@@ -8,7 +8,7 @@ from cartwake.cli import main
 from cartwake.sinks.stores import FolderStore
 from cartwake.sources.tables import AD_LOG, BLACKLIST, read_table, table_path
 from tests.shop import DAY, action, write_shop
-from tests.support import assert_matches_specification, rows
+from tests.support import assert_matches_specification, rows, sql_rows
 
 
 def test_reports_can_read_what_was_loaded(spark, tmp_path, capsys):
@@ -25,6 +25,12 @@ def test_reports_can_read_what_was_loaded(spark, tmp_path, capsys):
     assert "nightly" in capsys.readouterr().out
 
 
+def test_a_report_can_take_its_conditions_from_a_stored_task(spark, awkward_shop, tmp_path):
+    main(f"report --data {awkward_shop} --task words --destination {tmp_path}".split(), spark)
+    expected = sql_rows(awkward_shop, "FROM ($tasks_category_top10) WHERE task_id = 'words'")
+    assert rows(spark.read.parquet(f"{tmp_path}/category_top10")) == expected != []
+
+
 def test_a_report_without_an_end_date_writes_nothing(spark, awkward_shop, tmp_path):
     report = f"report --data {awkward_shop} --start-date 2019-03-21 --destination {tmp_path}"
     with pytest.raises(SystemExit):

@@ -169,7 +169,7 @@ def test_rerunning_a_task_replaces_only_its_rows(spark, tmp_path):
     tables = tmp_path / "tables"
     first = small_shop(tmp_path / "first", analysis_task=[task("a", TODAY), task("b", TODAY)])
     tasks_category_top10(spark, first, destination=str(tables))
-    files_of_b = {path for path in stored_files(tables) if "task_id=b" in path}
+    files_of_b = {path for path in stored_files(tables) if "task=b" in path}
 
     second = small_shop(tmp_path / "second", analysis_task=[task("a", None), task("b", None)])
     stored = tasks_category_top10(spark, second, task_ids=["a"], destination=str(tables))

@@ -64,6 +64,14 @@ def test_table_names_must_be_plain(destination, totals, name):
         destination.recreate(name, totals())
 
 
+def test_a_folder_that_is_no_result_table_is_never_overwritten(spark, tmp_path, totals):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "plan.txt").touch()
+    with pytest.raises(FileExistsError):
+        open_destination(spark, str(tmp_path)).recreate("notes", totals())
+    assert (tmp_path / "notes" / "plan.txt").exists()
+
+
 def test_a_database_table_keeps_its_column_types(spark, totals):
     url = embedded_database()
     JdbcDestination(spark, url, {"createTableColumnTypes": "name VARCHAR(2)"}).create("t", SCHEMA)

@@ -2,33 +2,53 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
+from cartwake.operators.timeline import SAMPLE_RATE_SETTING
 from cartwake.specs import specified_names
-from tests.support import all_jobs, assert_matches_specification
+from tests.support import all_jobs, assert_matches_specification, settings
 
 JOBS = all_jobs()
 SPECIFIED = [name for name in JOBS if name in specified_names()]
-ENTRY_POINTS = ["offline_report_run", "realtime_app_run", "action_log_load"]
+CASES = [
+    *(("awkward", name) for name in SPECIFIED),
+    *(("sample", name) for name in ("offline_report_run", "realtime_app_run", "action_log_load")),
+    *(("empty", name) for name in JOBS),
+]
+
+
+@pytest.fixture(scope="module")
+def shops(awkward_shop, empty_shop, data_root):
+    return {"awkward": awkward_shop, "empty": empty_shop, "sample": f"{data_root}/sf0.001"}
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_rows(spark, awkward_shop, sliced, name):
-    result = JOBS[name](spark, awkward_shop).toArrow()
-    assert result.num_rows > 0
-    assert_matches_specification(result, name, awkward_shop)
+@pytest.fixture(scope="module")
+def results(request, spark, shops):
+    """The selected cases' results. Jobs this small mostly wait, so several run at a time."""
 
+    def run(shop: str, name: str):
+        return JOBS[name](spark, shops[shop]).toArrow()
 
-@pytest.mark.parametrize("name", ENTRY_POINTS)
-def test_on_the_sample_shop(spark, data_root, name):
-    shop = f"{data_root}/sf0.001"
-    assert_matches_specification(JOBS[name](spark, shop), name, shop)
+    tests = (test for test in request.session.items if test.function is test_result)
+    selected = [(test.callspec.params["shop"], test.callspec.params["name"]) for test in tests]
+    with settings(spark, {SAMPLE_RATE_SETTING: "1.0"}), ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_shop, name):
-    result = JOBS[name](spark, empty_shop)
+@pytest.mark.parametrize(("shop", "name"), CASES)
+def test_result(results, shops, shop, name):
+    result = results[shop, name].result()
     if name in SPECIFIED:
-        assert_matches_specification(result, name, empty_shop)
+        assert_matches_specification(result, name, shops[shop])
+        assert result.num_rows > 0 or shop == "empty"
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0
+
+
+def test_every_job_is_in_the_catalogue():
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in catalogue] == []
