@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from cartwake.operators.frames import empty_frame, union_all
 from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
+from cartwake.plans.ads.entries import BLACKLIST_KEY
 from cartwake.plans.reports import PURCHASE_PATH
 from cartwake.plans.reports.conditions import LIST_LIMITS, NUMBER_LIMITS, Conditions
 from cartwake.plans.reports.run import run_reports
@@ -35,7 +36,6 @@ from cartwake.sources.tables import (
 from cartwake.sources.topics import FolderTopic, KafkaTopic
 from cartwake.streaming.app import start_realtime_app
 from cartwake.streaming.blacklist import ListedUsers
-from cartwake.streaming.entries import BLACKLIST_KEY
 from cartwake.streaming.job import DEFAULT_TRIGGER
 
 # Credentials come from the environment, so that they don't show in process lists.

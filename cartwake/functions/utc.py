@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,13 @@ def instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def from_micros(micros: int | None) -> datetime | None:
+    """A collected ``unix_micros`` value as a time. Collecting times would give naive local ones."""
+    if micros is None:
+        return None
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+
+
 def floor_div(number: Column, divisor: Column | int) -> Column:
     """Exact integer division that rounds down, also below zero."""
     divisor = F.lit(divisor)

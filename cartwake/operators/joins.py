@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EXTRA_KEY = "_extra_key"
 
 
+def opaque_zero(column: str) -> Column:
+    """Zero in every row. Unlike a literal, it isn't optimized away when used as a join key."""
+    return F.hash(column) % 1
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -21,8 +26,7 @@ def lookup_join(
     An extra key that is always zero changes no result but gives the join a partitioning of its own.
     A ``lookup`` that turns out to be small is broadcast as usual.
     """
-    # A literal would be optimized away.
-    zero = F.hash(keys[0]) % 1
+    zero = opaque_zero(keys[0])
     return (
         facts.withColumn(_EXTRA_KEY, zero)
         .join(lookup.withColumn(_EXTRA_KEY, zero), [*keys, _EXTRA_KEY], how)

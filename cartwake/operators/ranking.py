@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwake.operators.joins import opaque_zero
 from cartwake.operators.timeline import Timeline
 
 RANK = "rank_no"
@@ -58,6 +59,6 @@ def top_ranks_per_group(
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number all rows of each group from 1 in ``rank_no``, by ascending ``order`` without ties."""
-    timeline = Timeline.of(rows.withColumn("_all", F.lit(0)), ["_all", *keys], order)
+    timeline = Timeline.of(rows.withColumn("_all", opaque_zero(order[0])), ["_all", *keys], order)
     numbered = timeline.with_sum_before(RANK, F.lit(1)).frame()
     return numbered.withColumn(RANK, F.col(RANK) + 1).select(*rows.columns, RANK)

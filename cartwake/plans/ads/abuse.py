@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.utc import DAY, shift_time
+from cartwake.functions.utc import DAY, shift_time, time_bucket
 from cartwake.operators.joins import with_membership
+from cartwake.operators.ranking import RANK, top_n_per_group
 from cartwake.operators.timeline import Timeline
 from cartwake.plans.ads.counts import USER_DAY_AD, click_counts
 from cartwake.sources.clicks import CLICK_FIELDS, read_clicks
@@ -17,9 +18,27 @@ from cartwake.workspace import materialize
 
 # This many clicks by one user on one ad in one day get the user banned.
 DAILY_CLICK_LIMIT = 100
+# A ban takes effect when the next slot of arrival time begins.
+SLOT_SECONDS = 3
 CANDIDATE_LIMITS = (5, 10, 20, 50, 100, 200)
 
 
+def arrival_slot() -> Column:
+    return time_bucket("arrived_at", SLOT_SECONDS)
+
+
+def first_offences(clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT) -> DataFrame:
+    """The users who reach ``limit`` on some ad and day, and the ``offence_slot`` when they do."""
+    full = materialize(click_counts(clicks, USER_DAY_AD).where(F.col("click_count") >= limit))
+    suspects = clicks.join(full, list(USER_DAY_AD), "left_semi")
+    return (
+        top_n_per_group(suspects, USER_DAY_AD, ["arrived_at"], limit)
+        .where(F.col(RANK) == limit)
+        .groupBy("user_id")
+        .agg(F.min(arrival_slot()).alias("offence_slot"))
+    )
+
+
 def billable_clicks(
     clicks: DataFrame, blacklist: DataFrame, limit: int = DAILY_CLICK_LIMIT
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.utc import utc_day
+from cartwake.operators.joins import lookup_join
 from cartwake.operators.spreading import shuffle_partitions
 from cartwake.plans.facts import product_clicks
 from cartwake.plans.reports.areas import city_areas
@@ -42,8 +43,7 @@ def heavy_products(actions: DataFrame, cities: DataFrame, min_share: float = 0.0
     sketch = F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS})")
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {reported})")
     return (
-        product_clicks(actions)
-        .join(city_areas(cities), "city_id")
+        lookup_join(product_clicks(actions), city_areas(cities), ["city_id"])
         .withColumn("branch", branch)
         .groupBy("area", "branch")
         .agg(F.count("*").alias("clicks"), sketch.alias("sketch"))

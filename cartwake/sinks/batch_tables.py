@@ -25,6 +25,8 @@ MERGE_SPANS = (4096, 256, 16)
 REMOVED = "removed"
 
 _BATCH = "batch_id"
+# Some clusters turn these markers off, which would make every batch look unfinished.
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -84,8 +86,8 @@ class BatchTable:
             self._free_parts_covered_by(parts)
 
     def _to_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        fields = self._stored_schema
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        types = {field.name: field.dataType.simpleString() for field in self._stored_schema}
+        return rows.selectExpr(*(f"CAST({name} AS {to}) AS {name}" for name, to in types.items()))
 
     def _merged(self, stored: DataFrame) -> DataFrame:
         return stored
@@ -123,7 +125,8 @@ class BatchTable:
 
     def _commit(self, stored: DataFrame, first: int, last: int) -> None:
         part = _Part(first, last, f"batches_{first}_{last}_{uuid.uuid4().hex[:8]}")
-        self._laid_out(stored).write.parquet(f"{self._folder.path}/{part.name}")
+        writer = self._laid_out(stored).write.option(_MARK_COMPLETE, "true")
+        writer.parquet(f"{self._folder.path}/{part.name}")
         self._own_parts.append(part)
 
     def _free_parts_covered_by(self, earlier_parts: Sequence[_Part]) -> None:

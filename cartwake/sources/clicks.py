@@ -6,10 +6,12 @@ unquoting, and further fields are ignored.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.utc import MINUTE, floor_time, utc_day
+from cartwake.functions.utc import MINUTE, floor_time, from_micros, utc_day
 from cartwake.sources.tables import AD_LOG, read_table
 
 TEXT_FIELDS = ("area", "city", "user_id", "ad_id")
@@ -72,6 +74,11 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return only_rejects(parse_records(records))
 
 
+def latest_arrival(records: DataFrame) -> datetime | None:
+    """The broker's time of the last record, which serves as "now"; None without records."""
+    return from_micros(records.agg(F.max(F.unix_micros("arrived_at"))).first()[0])
+
+
 def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clicks of the archived ad log."""
     return parse_clicks(read_table(spark, data_dir, AD_LOG))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.sinks.batch_tables import SEED_BATCH, BatchTable
+from cartwake.sources.clicks import latest_arrival
 from cartwake.sources.tables import AD_LOG, SCHEMAS
 
 Start = Literal["earliest", "latest"]
@@ -71,10 +72,10 @@ class FolderTopic:
         if self.start == "earliest":
             return records
         newest = self._newest_at_first_start(spark, restart_folder)
-        since = newest.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+        since = latest_arrival(newest)
         if since is None:
             return records
-        recent = records.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(since)))
+        recent = records.where(F.col("arrived_at") >= since)
         return recent.join(newest.select("record_id"), "record_id", "left_anti")
 
     def _newest_at_first_start(self, spark: SparkSession, restart_folder: str) -> DataFrame:
@@ -84,6 +85,6 @@ class FolderTopic:
         )
         if saved.last_batch() is None:
             history = spark.read.schema(saved.schema).parquet(self.path, recursiveFileLookup=True)
-            latest = history.agg(F.max("arrived_at")).scalar()
+            latest = F.lit(latest_arrival(history))
             saved.write(history.where(F.col("arrived_at") == latest), SEED_BATCH)
         return saved.read()

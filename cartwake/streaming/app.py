@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
 from cartwake.operators.frames import union_all
+from cartwake.plans.ads import entries
 from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
 from cartwake.plans.ads.counts import DAY_AREA_CITY_AD, USER_DAY_AD, click_counts, top_ads
 from cartwake.sinks.batch_tables import BatchTable, TotalsTable, UpsertTable
@@ -22,7 +23,6 @@ from cartwake.sources.clicks import only_rejects
 from cartwake.sources.replay import Replay
 from cartwake.sources.tables import BLACKLIST, read_table
 from cartwake.sources.topics import FolderTopic, Topic
-from cartwake.streaming import entries
 from cartwake.streaming.blacklist import COUNTER_SCHEMA, ClickGate, ListedUsers
 from cartwake.streaming.ingest import REJECT_SCHEMA
 from cartwake.streaming.job import (

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
-from cartwake.functions.utc import time_bucket
 from cartwake.operators.joins import with_membership
-from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
+from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT, arrival_slot
 from cartwake.plans.ads.counts import USER_DAY_AD, click_counts, without_blacklisted
 from cartwake.sinks.batch_tables import SEED_BATCH, BatchTable, TotalsTable, UpsertTable
 from cartwake.sources.clicks import only_clicks, parse_clicks, parse_records
@@ -21,7 +20,6 @@ from cartwake.streaming.ingest import TEXT_COLUMNS
 from cartwake.streaming.job import BatchedJob, bundle, unbundle
 from cartwake.streaming.totals import running_day_counts
 
-SLOT_SECONDS = 3
 COUNTER_SCHEMA = "user_id STRING, click_day DATE, ad_id STRING, click_count BIGINT"
 
 # Returns the distinct users whom operators have banned, as the list stands when it is called.
@@ -74,7 +72,7 @@ class ClickGate:
         A repeated batch therefore gets the same verdicts even if operators changed their list.
         """
         records = unbundle(batch, "records")
-        clicks = only_clicks(records).withColumn("slot", time_bucket("arrived_at", SLOT_SECONDS))
+        clicks = only_clicks(records).withColumn("slot", arrival_slot())
         counters = unbundle(batch, "counters")
         self.bans.write(self._new_bans(clicks, counters, batch_id), batch_id)
 

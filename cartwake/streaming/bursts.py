@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.utc import MINUTE, shift_time, time_bucket
+from cartwake.functions.utc import MINUTE, from_micros, shift_time, time_bucket
 from cartwake.operators.intervals import number_runs
 from cartwake.sinks.batch_tables import REMOVED, UpsertTable
 from cartwake.sources.replay import Replay
@@ -46,7 +46,7 @@ class ClickBursts(BatchedJob):
         bounds = batch.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("arrived_at"))).first()
         if bounds[0] is None:
             return
-        earliest, now = (F.timestamp_micros(F.lit(micros)) for micros in bounds)
+        earliest, now = (F.lit(from_micros(micros)) for micros in bounds)
 
         # Clicks within one span of `gap` seconds always share a run, so even the busiest user is
         # down to one piece per span before anything is sorted.

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -150,16 +150,10 @@ def unbundle(batch: DataFrame, name: str) -> DataFrame:
     """The rows that the stream ``name`` contributed to a batch of a :func:`bundle`."""
     prefix = f"{name}__"
     columns = [column for column in batch.columns if column.startswith(prefix)]
-    rows = batch.where(F.col(_PART) == name).select(*columns)
+    rows = batch.where(f"{_PART} = '{name}'").selectExpr(*columns)
     return rows.toDF(*(column.removeprefix(prefix) for column in columns))
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The days that a batch touches, so that reads of stored totals can skip all others."""
     return rows.agg(F.collect_set(column)).first()[0]
-
-
-def latest_arrival(records: DataFrame) -> Column | None:
-    """A batch's last ``arrived_at`` as a literal, which serves as "now"; None if it is empty."""
-    micros = records.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
-    return None if micros is None else F.timestamp_micros(F.lit(micros))

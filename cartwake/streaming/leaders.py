@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from cartwake.functions.utc import HOUR, floor_time
 from cartwake.operators.ranking import RANK, top_n_per_group
 from cartwake.plans.ads.counts import DAY_AREA, TOP_ADS, click_counts, most_clicked_first
+from cartwake.plans.ads.entries import RANKING_KEY_PREFIX, ranking_entries
 from cartwake.plans.facts import category_counts, leading_first
 from cartwake.sinks.batch_tables import UpsertTable
 from cartwake.sinks.stores import FolderStore, KeyedStore
 from cartwake.sources.clicks import parse_clicks
 from cartwake.sources.replay import Replay
-from cartwake.streaming.entries import RANKING_KEY_PREFIX, ranking_entries
 from cartwake.streaming.job import BatchedJob
 from cartwake.workspace import new_folder
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from cartwake.functions.users import age_band, known_gender
 from cartwake.functions.utc import day_start, utc_day
 from cartwake.plans.ads.counts import DAY_AREA_CITY_AD, click_counts
+from cartwake.plans.ads.entries import CITY_COUNTS_KEY, summed_entries, sharing_a_field, store_field
 from cartwake.sinks.batch_tables import UpsertTable
 from cartwake.sinks.stores import FolderStore, KeyedStore
 from cartwake.sources.clicks import parse_clicks
 from cartwake.sources.replay import Replay
 from cartwake.sources.tables import USERS, read_table
-from cartwake.streaming.entries import CITY_COUNTS_KEY, summed_entries, sharing_a_field, store_field
 from cartwake.streaming.job import BatchedJob, distinct_days
 from cartwake.workspace import new_folder
 

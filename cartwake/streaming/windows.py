@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
 from cartwake.functions.utc import HOUR, MINUTE, clock_label, shift_time
-from cartwake.operators.frames import empty_frame
+from cartwake.operators.frames import empty_frame, union_all
 from cartwake.plans.ads.counts import click_counts, first_trend_minute, hour_trends, summed_counts
+from cartwake.plans.ads.entries import trend_entries
 from cartwake.sinks.batch_tables import BatchTable, TotalsTable, UpsertTable
 from cartwake.sinks.stores import FolderStore, KeyedStore
-from cartwake.sources.clicks import parse_clicks
+from cartwake.sources.clicks import latest_arrival, parse_clicks
 from cartwake.sources.replay import Replay
-from cartwake.streaming.entries import trend_entries
 from cartwake.streaming.ingest import CLICK_WATERMARK, TEXT_COLUMNS, plausible_clicks
-from cartwake.streaming.job import BatchedJob, latest_arrival
+from cartwake.streaming.job import BatchedJob
 from cartwake.workspace import new_folder
 
 
@@ -34,8 +36,9 @@ class TrendWindow:
 
     def advance(self, records: DataFrame, clicks: DataFrame, batch_id: int) -> DataFrame:
         """Move on to the last of a batch's ``records``, count ``clicks``, return store entries."""
-        if (now := latest_arrival(records)) is None:
+        if (arrival := latest_arrival(records)) is None:
             return trend_entries(empty_frame(records.sparkSession, "ad_id STRING, trend STRING"))
+        now = F.lit(arrival)
         earlier = self.minutes.read(before=batch_id)
         added = clicks.select(*self._KEY, F.lit(1).alias("click_count"))
         kept = added.unionByName(earlier).where(F.col("click_minute") >= first_trend_minute(now))
@@ -60,15 +63,20 @@ class LastHourTrend(BatchedJob):
 
 
 class ArrivalHourTrend(BatchedJob):
-    """Counts the clicks that arrived in the last hour, by ad and by their own clock's minute."""
+    """Counts the clicks that arrived in the last hour, by ad and by their own clock's minute.
+
+    A batch adds the clicks that entered the window and subtracts those that left it, instead of
+    recounting the hour. Arrivals that have left are cleared out once per clock hour.
+    """
 
     _KEY = ("ad_id", "minute_label")
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        schema = "ad_id STRING, minute_label STRING, click_count BIGINT"
-        self.counts = BatchTable(spark, self.path("counts"), schema)
-        self.window = BatchTable(spark, self.path("window"), f"{schema}, arrived_at TIMESTAMP")
+        schema = "ad_id STRING, minute_label STRING, click_count BIGINT, arrived_at TIMESTAMP"
+        self.arrivals = BatchTable(spark, self.path("arrivals"), schema)
+        # Here `arrived_at` is the end of the window, the same in all rows.
+        self._counts = BatchTable(spark, self.path("counts"), schema)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -76,17 +84,30 @@ class ArrivalHourTrend(BatchedJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if (now := latest_arrival(batch)) is None:
             return
-        added = parse_clicks(batch).select(
-            "ad_id",
-            clock_label("ts").alias("minute_label"),
-            F.lit(1).alias("click_count"),
-            "arrived_at",
-        )
-        kept = added.unionByName(self.window.read(before=batch_id)).where(
-            F.col("arrived_at") > shift_time(now, -HOUR)
-        )
-        self.window.replace(summed_counts(kept, [*self._KEY, "arrived_at"]), batch_id)
-        self.counts.replace(summed_counts(self.window.read(), self._KEY), batch_id)
+        counts = self._counts.read(before=batch_id)
+        then = latest_arrival(counts)
+        now = max(now, then or now)
+        clicks = parse_clicks(batch.where(self._in_hour_until(now)))
+        label = clock_label("ts").alias("minute_label")
+        entered = click_counts(clicks, ["ad_id", label, "arrived_at"])
+        counted = self.arrivals.read(before=batch_id).where(self._in_hour_until(then))
+        left = counted.where(~self._in_hour_until(now))
+        changes = [counts, entered, left.withColumn("click_count", -F.col("click_count"))]
+        totals = summed_counts(union_all(changes), self._KEY).where(F.col("click_count") > 0)
+        self._counts.replace(totals.withColumn("arrived_at", F.lit(now)), batch_id)
+
+        if then is not None and then.timestamp() // HOUR == now.timestamp() // HOUR:
+            self.arrivals.write(entered, batch_id)
+        else:
+            staying = counted.where(self._in_hour_until(now))
+            self.arrivals.replace(entered.unionByName(staying), batch_id)
+
+    def counts(self) -> DataFrame:
+        return self._counts.read().drop("arrived_at")
+
+    @staticmethod
+    def _in_hour_until(end: datetime | None) -> Column:
+        return F.col("arrived_at") > end - timedelta(hours=1) if end else F.lit(False)
 
 
 class SlidingHourCounts(BatchedJob):
@@ -168,7 +189,7 @@ def ad_arrival_hour_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clicks that arrived in the last 60 minutes, late ones included."""
     job = ArrivalHourTrend(spark)
     job.play(Replay.of_ad_log(spark, data_dir))
-    return job.counts.read()
+    return job.counts()
 
 
 def stream_sliding_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from cartwake.sinks.destinations import JdbcDestination, open_destination
 from cartwake.sinks.stores import ENTRY_SCHEMA, FolderStore, RedisStore
 from cartwake.sources.tables import SchemaError
 from cartwake.workspace import LoopState, materialize, shared_folder
-from tests.support import embedded_database, ordered, rows
+from tests.support import embedded_database, ordered, rows, settings
 
 SCHEMA = "name STRING, total BIGINT"
 
@@ -88,6 +88,13 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path, totals):
     assert rows(table.read(before=1)) == ordered(("a", 1), (None, 2))
 
 
+def test_batches_count_even_where_success_markers_are_turned_off(spark, tmp_path, totals):
+    table = BatchTable(spark, str(tmp_path), SCHEMA)
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.write(totals(("a", 1)), 0)
+    assert rows(table.read()) == [("a", 1)]
+
+
 def test_a_table_of_another_run_is_refused(spark, tmp_path, totals):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     table.write(totals(), 5)

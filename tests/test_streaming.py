@@ -167,6 +167,17 @@ def test_trends_drop_quiet_ads_and_wait_for_early_clicks(spark, ad_feed, store):
         assert rows(store.read().drop("store_key")) == [("early", '[{"12:10":1}]')]
 
 
+def test_clicks_leave_the_arrival_hour_exactly_once(spark, ad_feed):
+    job = ArrivalHourTrend(spark)
+    arrivals = [0, 100, 200, 3600, 3700, 3750, 3801, 9000]
+    with ad_feed.into(job) as send:
+        for now in arrivals:
+            send(click(second=-DAY, arrives=now))
+            in_window = sum(now - 3600 < arrival <= now for arrival in arrivals)
+            assert rows(job.counts()) == [("1", "12:00", in_window)]
+    assert job.arrivals.read().count() == 1
+
+
 def test_a_late_click_joins_two_bursts(spark, ad_feed):
     job = ClickBursts(spark, min_clicks=2)
     with ad_feed.into(job) as send:
@@ -288,7 +299,7 @@ def job_and_result(name: str, spark, shop: str, folder: str):
             job = AudienceTotals(spark, lambda: read_table(spark, shop, USERS), folder)
             return job, job.totals.read
         case "ad_arrival_hour_trend":
-            return (job := ArrivalHourTrend(spark, folder)), job.counts.read
+            return (job := ArrivalHourTrend(spark, folder)), job.counts
         case "stream_click_dedup":
             return (job := ClickDeduplication(spark, folder)), job.clicks.read
         case "stream_click_bursts":
