@@ -7,12 +7,14 @@ import logging
 import os
 import uuid
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from cartwake.operators.frames import empty_frame, union_all
+from cartwake.operators.ranking import RANK
 from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
 from cartwake.plans.ads.entries import BLACKLIST_KEY
 from cartwake.plans.reports import PURCHASE_PATH
@@ -121,7 +123,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     run_id = args.run_id or args.task or str(uuid.uuid4())
     login = {key: os.environ[name] for key, name in JDBC_VARIABLES.items() if name in os.environ}
     destination = open_destination(spark, args.destination, login)
-    for report in run_reports(read, conditions, path, run_id, destination):
+    reports = run_reports(read, conditions, path, run_id, destination)
+    for report in (
+        reports.categories.orderBy(RANK),
+        reports.sessions.orderBy("category_id", RANK),
+        reports.conversion.orderBy("flow"),
+        reports.areas.orderBy("area", RANK),
+    ):
         report.show(SHOWN_ROWS, truncate=False)
 
 
@@ -157,7 +165,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cartwake").setLevel(logging.INFO)
-    try:
-        args.run(spark or build_session(f"cartwake {args.command}"), args)
-    except ValueError as error:
-        parser.error(str(error))
+    with nullcontext(spark) if spark else build_session(f"cartwake {args.command}") as session:
+        try:
+            args.run(session, args)
+        except ValueError as error:
+            parser.error(str(error))

@@ -11,24 +11,34 @@ SQL_DEFAULTS = {
     # One account or session can own a third of a log, so splitting its join partition is always
     # worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Counters per user, day and ad outgrow the executors' heaps.
+    # Parquet keeps no statistics for the legacy INT96 type, so time filters couldn't skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The plan is described anew after every stage, which adds up over a stream's batches.
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# Counters per user, day and ad outgrow the executors' heaps. A local session keeps them on the heap
+# even so, because open RocksDB instances can abort its JVM on the way out.
+CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows costs a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Parquet keeps no statistics for the legacy INT96 type, so time filters couldn't skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def build_session(
     app_name: str = "cartwake",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session. ``settings`` and ``spark-submit --conf`` both win over ``SQL_DEFAULTS``."""
+    """Start a session. ``settings`` and the launcher's settings win over the defaults above."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
@@ -38,8 +48,10 @@ def build_session(
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
+    local_defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = SQL_DEFAULTS | (local_defaults if is_local(spark) else CLUSTER_DEFAULTS)
     launched_with = spark.sparkContext.getConf()
-    for name, value in SQL_DEFAULTS.items():
+    for name, value in defaults.items():
         if not launched_with.contains(name):
             spark.conf.set(name, value)
     return spark

@@ -58,7 +58,7 @@ class Destination(ABC):
 class JdbcDestination(Destination):
     """Tables in a database such as MySQL. Executors write in parallel, one transaction per task."""
 
-    # At most this many connections at a time, and this many rows per round trip.
+    # At most this many connections at a time, and this many rows per statement batch.
     DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "5000"}
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):

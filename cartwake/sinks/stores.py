@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from cartwake.sinks.batch_tables import REMOVED, UpsertTable
 
 ENTRY_SCHEMA = "store_key STRING, field STRING, value STRING"
-COMMANDS_PER_ROUND_TRIP = 1000
+COMMANDS_PER_PIPELINE = 1000
 
 
 class KeyedStore(ABC):
@@ -73,7 +73,7 @@ class RedisStore(KeyedStore):
 
 def _send(connect: Callable[[], Any], entries: Iterator[Row]) -> None:
     with closing(connect()) as client:
-        for chunk in batched(entries, COMMANDS_PER_ROUND_TRIP):
+        for chunk in batched(entries, COMMANDS_PER_PIPELINE):
             commands = client.pipeline(transaction=False)
             for store_key, field, value, removed in chunk:
                 if removed:
@@ -89,8 +89,8 @@ def _scan_members(
     connect: Callable[[], Any], store_key: str, column: str, _: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     with closing(connect()) as client:
-        members = client.sscan_iter(store_key, count=COMMANDS_PER_ROUND_TRIP)
-        for chunk in batched(members, COMMANDS_PER_ROUND_TRIP):
+        members = client.sscan_iter(store_key, count=COMMANDS_PER_PIPELINE)
+        for chunk in batched(members, COMMANDS_PER_PIPELINE):
             yield pa.record_batch({column: pa.array(chunk, pa.string())})
 
 

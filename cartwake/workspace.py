@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cartwake.files import Folder
+from cartwake.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Loops whose step reads the state only once can chain this many steps in one plan.
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cartwake-"))
     return context.getCheckpointDir()

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cartwake.session import CLUSTER_DEFAULTS
 from cartwake.sinks.stores import FolderStore
 from cartwake.sources.blacklist import OperatorBlacklist
 from cartwake.sources.replay import MIN_DELIVERIES_SETTING, Replay
@@ -36,7 +37,6 @@ from tests.shop import DAY, action, arrow_table, click, write_shop
 from tests.support import assert_matches_specification, ordered, rows, settings, sql_rows
 
 TODAY = date(2019, 3, 21)
-COUNT_STATE_ROWS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
 
 
 class Feed:
@@ -200,7 +200,7 @@ def test_an_expired_ban_starts_all_counts_afresh(spark, ad_feed):
     ("job_class", "rows_per_click"), [(ClickDeduplication, 1), (SlidingHourCounts, 6)]
 )
 def test_state_that_cannot_change_is_forgotten(spark, ad_feed, job_class, rows_per_click):
-    with settings(spark, COUNT_STATE_ROWS), ad_feed.into(job_class(spark)) as send:
+    with ad_feed.into(job_class(spark)) as send:
         send(click(ad="1"), click(ad="2"))
         progress = send(click(second=3 * DAY))
     assert progress["stateOperators"][0]["numRowsTotal"] == rows_per_click
@@ -208,7 +208,7 @@ def test_state_that_cannot_change_is_forgotten(spark, ad_feed, job_class, rows_p
 
 def test_the_app_can_let_old_counters_expire(spark, ad_feed, store, listed):
     app = RealtimeApp(spark, store, listed.read, limit=2, keep_days=1)
-    with settings(spark, COUNT_STATE_ROWS), ad_feed.into(app) as send:
+    with ad_feed.into(app) as send:
         send(click("late"), click("too late"))
         send(click("early", 2 * DAY, arrives=DAY))
         send(click("late", arrives=DAY))
@@ -225,9 +225,11 @@ class ForgetfulFilter(BlacklistFilter):
         super().process(batch, batch_id)
 
 
-def test_recomputing_a_lost_batch_counts_nothing_twice(spark, awkward_shop):
+@pytest.mark.parametrize("state_store", [{}, CLUSTER_DEFAULTS], ids=["heap", "rocksdb"])
+def test_recomputing_a_lost_batch_counts_nothing_twice(spark, awkward_shop, state_store):
     job = ForgetfulFilter(spark, lambda: read_table(spark, awkward_shop, BLACKLIST))
-    job.play(Replay.of_ad_log(spark, awkward_shop))
+    with settings(spark, state_store):
+        job.play(Replay.of_ad_log(spark, awkward_shop))
     assert_matches_specification(job.accepted.read(), "ad_blacklist_feedback_filter", awkward_shop)
     counters = "SELECT user_id, click_day, ad_id, count(*) FROM ($accepted_clicks) GROUP BY ALL"
     assert rows(job.counters.read()) == sql_rows(awkward_shop, counters)
