@@ -1,4 +1,4 @@
-"""Rankings and top-n selections. None of them sends a whole group to one task."""
+"""Rankings, top-n selections and medians. None of them sends a whole group to one task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.operators.joins import opaque_zero
+from cartwake.operators.joins import lookup_join, opaque_zero
 from cartwake.operators.timeline import Timeline
 
 RANK = "rank_no"
@@ -62,3 +62,19 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     timeline = Timeline.of(rows.withColumn("_all", opaque_zero(order[0])), ["_all", *keys], order)
     numbered = timeline.with_sum_before(RANK, F.lit(1)).frame()
     return numbered.withColumn(RANK, F.col(RANK) + 1).select(*rows.columns, RANK)
+
+
+def exact_medians(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Each group's ``median``, from one row per distinct ``value`` that occurs ``weight`` times.
+
+    The middle of a group lies within one value or between two, whose mean is then the median.
+    """
+    totals = counts.groupBy(*keys).agg(F.sum(weight).alias("_total"))
+    placed = Timeline.of(counts, keys, [value]).with_sum_before("_below", F.col(weight)).frame()
+    below = F.col("_below")
+    return (
+        lookup_join(placed, totals, keys)
+        .where(F.col("_total").between(2 * below, 2 * (below + F.col(weight))))
+        .groupBy(*keys)
+        .agg(F.avg(value).alias("median"))
+    )

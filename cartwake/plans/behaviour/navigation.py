@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cartwake.functions.actions import is_order
 from cartwake.functions.utc import MICROS_PER_SECOND, MINUTE, micros_between
 from cartwake.operators.markov import FAILURE, SUCCESS, AbsorbingChain, state_of, value_of
-from cartwake.operators.ranking import top_n
+from cartwake.operators.ranking import exact_medians, top_n
 from cartwake.plans.facts import page_timeline
 from cartwake.plans.reports import PURCHASE_PATH
 from cartwake.sources.tables import ACTIONS, read_table
+from cartwake.workspace import materialize
 
 
 def funnel_progress(actions: DataFrame, path: Sequence[int]) -> DataFrame:
@@ -80,8 +81,7 @@ def common_routes(actions: DataFrame, length: int = 4, n: int = 100) -> DataFram
 def page_engagement(actions: DataFrame, max_dwell: int = 30 * MINUTE) -> DataFrame:
     """Each page's visits, entries, exits, bounces, and exact mean and median dwell in seconds.
 
-    Dwell is the time until the session's next row, if that is at most ``max_dwell``. The median is
-    taken from the counts per distinct dwell, of which whole-second clocks allow only a few.
+    Dwell is the time until the session's next row, if that is at most ``max_dwell``.
     """
     gap = micros_between("action_time", "next.action_time") / MICROS_PER_SECOND
     is_entry, is_exit = F.col("earlier_rows") == 0, F.col("next").isNull()
@@ -91,19 +91,23 @@ def page_engagement(actions: DataFrame, max_dwell: int = 30 * MINUTE) -> DataFra
         "exit_count": F.count_if(is_exit),
         "bounce_count": F.count_if(is_entry & is_exit),
     }
-    timed_visits = F.sum(F.when(F.col("dwell").isNotNull(), F.col("visit_count")))
-    return (
+    per_dwell = materialize(
         page_timeline(actions, look_ahead=["action_time"])
         .with_sum_before("earlier_rows", F.lit(1))
         .frame()
         .groupBy("page_id", F.when(gap <= max_dwell, gap).alias("dwell"))
         .agg(*(count.alias(name) for name, count in counts.items()))
-        .groupBy("page_id")
+    )
+    dwells = per_dwell.select("page_id", "dwell", "visit_count").dropna()
+    medians = exact_medians(dwells, ["page_id"], "dwell", "visit_count")
+    timed_visits = F.sum(F.when(F.col("dwell").isNotNull(), F.col("visit_count")))
+    return (
+        per_dwell.groupBy("page_id")
         .agg(
             *(F.sum(name).alias(name) for name in counts),
             (F.sum(F.col("dwell") * F.col("visit_count")) / timed_visits).alias("mean_dwell"),
-            F.percentile("dwell", 0.5, F.col("visit_count")).alias("median_dwell"),
         )
+        .join(medians.withColumnRenamed("median", "median_dwell"), "page_id", "left")
     )
 
 

@@ -35,8 +35,6 @@ def assign_groups(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
     """Each user with a ``cluster_id`` from k-means."""
     common = profiles.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
     axes = common.limit(MAX_AXES).toArrow()["category_id"].to_pylist()
-    if not axes:
-        return profiles.select("user_id", F.lit(0).alias("cluster_id"))
     axis = F.when(F.col("category_id").isin(axes), F.col("category_id")).otherwise(NOT_CLICKED)
     shares = (
         profiles.withColumn("axis", axis)
@@ -49,6 +47,10 @@ def assign_groups(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
     points = materialize(
         assembler.transform(shares).select("user_id", "features").sortWithinPartitions("user_id")
     )
+    # MLlib's k-means fails unless there are two different points.
+    fingerprint = F.xxhash64("features")
+    if not points.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
+        return points.select("user_id", F.lit(0).alias("cluster_id"))
     model = KMeans(k=groups, seed=seed, predictionCol="cluster_id").fit(points)
     return model.transform(points).select("user_id", "cluster_id")
 

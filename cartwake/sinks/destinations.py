@@ -150,7 +150,7 @@ class FolderDestination(Destination):
 
         These are the distinct ``partitions`` if given, else the ones that occur in ``rows``. Spark
         only replaces a partition that it has a row for, so one that is left without rows keeps a
-        single row of nulls, which :meth:`read` skips.
+        single row of nulls, which :meth:`read` skips when it is given ``partitioned_by``.
         """
         written = rows
         if partitions is not None:

@@ -183,6 +183,23 @@ def test_interest_clusters(spark, shop, has_signal, tmp_path):
     assert distances.sum() <= 0.85 * as_one_group.sum() or not has_signal
 
 
+@pytest.mark.parametrize("tastes", [1, 2])
+def test_interest_clusters_with_fewer_tastes_than_groups(spark, tmp_path, tastes):
+    log = [action(user_id=user, click_category_id=user % tastes) for user in range(4)] * 5
+    found = rows(user_interest_clusters(spark, write_shop(tmp_path, user_visit_action=log)))
+    assert [distance for *_, distance in found] == [0.0] * 4
+    assert len({group for _, _, group, _ in found}) == tastes
+
+
+def test_predictions_without_any_training_data(spark, tmp_path):
+    log = [action(second=LATER, search_keyword="tea")]
+    log += [action(second=LATER + step, click_category_id=4) for step in (1, 2)]
+    shop = write_shop(tmp_path, user_visit_action=log)
+    assert rows(session_order_propensity(spark, shop)) == [("s", False, 0.0)]
+    assert rows(keyword_category_prediction(spark, shop)) == [(1, "tea", 4, None)]
+    assert rows(next_page_prediction(spark, shop)) == [(1, 1, 1, None, 0.0), (2, 1, 1, None, 0.0)]
+
+
 def test_forecast(spark, shop, has_signal, tmp_path):
     found = rows(ad_click_forecast(spark, shop, destination=str(tmp_path)))
     exact = """WITH clicks AS ($parsed_clicks)

@@ -18,7 +18,12 @@ from cartwake.operators.joins import lookup_join
 from cartwake.operators.markov import FAILURE, START, SUCCESS, AbsorbingChain
 from cartwake.operators.neighbours import nearest_neighbours
 from cartwake.operators.overlap import similar_sets
-from cartwake.operators.ranking import number_rows, top_n_per_group, top_ranks_per_group
+from cartwake.operators.ranking import (
+    exact_medians,
+    number_rows,
+    top_n_per_group,
+    top_ranks_per_group,
+)
 from cartwake.operators.spreading import repeat_numbered, tiled_join
 from tests.support import assert_same_rows, executed_plan, ordered, rows, settings
 
@@ -41,6 +46,16 @@ def test_numbering_runs_across_slices(spark, sliced):
     assert rows(numbered) == ordered(*((number, number + 1) for number in range(500)))
 
 
+def test_medians_run_across_slices(spark, sliced):
+    draw = random.Random(1)
+    counts = [("many", value / 4, draw.randint(1, 5)) for value in range(300)]
+    counts += [("even", 1.0, 2), ("even", 4.0, 1), ("even", 9.0, 1), ("one", 7.0, 1)]
+    frame = literal_frame(spark, counts, "key STRING, value DOUBLE, times BIGINT")
+    many = [value for key, value, times in counts if key == "many" for _ in range(times)]
+    expected = {"many": np.median(many), "even": 2.5, "one": 7.0}
+    assert dict(rows(exact_medians(frame, ["key"], "value", "times"))) == expected
+
+
 def test_lookup_join_lets_spark_split_a_hot_key_against_an_aggregate(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
     facts = spark.range(0, 120_000, numPartitions=8).select(key, F.sha1(F.bin("id")).alias("load"))
