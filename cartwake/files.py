@@ -36,6 +36,19 @@ class Folder:
         """Whether a Spark write into this folder has finished."""
         return self._files.exists(self._path_class(self._handle, "_SUCCESS"))
 
+    def changed_at(self) -> int:
+        """When the folder, or the file at this path, was last modified, in epoch milliseconds."""
+        return self._files.getFileStatus(self._handle).getModificationTime()
+
+    def add_file(self, name: str, contents: bytes) -> str:
+        """Write a small new file into the folder, and return its path."""
+        stream = self._files.create((self / name)._handle, False)
+        try:
+            stream.write(contents)
+        finally:
+            stream.close()
+        return (self / name).path
+
     def move_to(self, target: Folder) -> None:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")

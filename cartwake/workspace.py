@@ -6,11 +6,15 @@ executor, and their true size is known when Spark chooses a join strategy for th
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
+from zipfile import ZipFile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -21,6 +25,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Loops whose step reads the state only once can chain this many steps in one plan.
 STEPS_PER_SAVE = 5
 
+_ARCHIVE = "cartwake-modules.zip"
+_SHARING = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
@@ -39,6 +46,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import this package even where it isn't installed. Once is enough."""
+    package = Path(__file__).parent
+    with _SHARING:
+        is_shared = any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles)
+        # A package that is no folder came in an archive, which the launcher has shared already.
+        if is_shared or not package.is_dir():
+            return
+        contents = io.BytesIO()
+        with ZipFile(contents, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        folder = Folder(spark, new_folder(spark, "library"))
+        spark.sparkContext.addPyFile(folder.add_file(_ARCHIVE, contents.getvalue()))
+        folder.remove_on_exit()
+
+
 def _write_scratch(rows: DataFrame) -> tuple[DataFrame, Folder]:
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "scratch"))
