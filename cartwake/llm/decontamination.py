@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartwake.llm.arrays import Words, bounds_of, text_slices
 from cartwake.llm.columns import readable, set_aside
 from cartwake.llm.edit_index import EditIndex
-from cartwake.workspace import LoopState
+from cartwake.workspace import LoopState, share_library
 
 EDIT_PERCENT = 20
 RECALL = 0.99
@@ -62,6 +62,7 @@ def find_leaks(
     """
     if not 0 <= edit_percent < 50:
         raise ValueError("fewer than half of an item's words may be edited")
+    share_library(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"))
     items = items.distinct()
     ((size,),) = items.agg(F.zeroifnull(F.sum(F.octet_length("text") + _ITEM_OVERHEAD))).collect()

@@ -23,6 +23,7 @@ from cartwake.llm.exchange import settle
 from cartwake.llm.html_lines import Line, read_lines
 from cartwake.llm.urls import host_of, path_of
 from cartwake.operators.joins import lookup_join
+from cartwake.workspace import share_library
 
 # A page is compared with the nearest two of the pages so many places before and after it.
 NEIGHBOURS = 2
@@ -48,6 +49,7 @@ def extract_main_text(
     by its markup only. Pages with one URL are ordered by a hash of their html, and repeated rows
     get the same text. An empty table gives an empty result.
     """
+    share_library(pages.sparkSession)
     url, html = readable(url_column), readable(html_column)
     key = ["host", "path", "digest"]
     rows, restore = set_aside(

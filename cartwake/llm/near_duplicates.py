@@ -31,7 +31,7 @@ from cartwake.llm.shingles import CELL_BITS, Threshold, cells, shingle_sets
 from cartwake.llm.skip_join import Sets, similar_sets
 from cartwake.operators.graph import connected_components
 from cartwake.operators.joins import lookup_join
-from cartwake.workspace import materialize
+from cartwake.workspace import materialize, share_library
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -119,6 +119,7 @@ def _text_classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """For each distinct text: its node, the ``links`` of one of its rows, and its ``component``."""
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity must be from 1 to 100 percent")
+    share_library(rows.sparkSession)
     texts = rows.where("has_words").select("id", "key", "digest", "text")
     nodes = materialize(
         texts.groupBy("digest", "key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))

@@ -29,6 +29,7 @@ from cartwake.llm.pii_candidates import (
     propose,
 )
 from cartwake.llm.pii_examples import SPANS
+from cartwake.workspace import share_library
 
 MAX_EXAMPLES = 200_000
 PRECISION = 0.97
@@ -67,6 +68,7 @@ def fit_span_model(
                 names = ["kind", "features", "held_out", "is_true"]
                 yield pa.record_batch(list(map(list, zip(*found, strict=True))), names)
 
+    share_library(annotated.sparkSession)
     text = readable("text")
     texts = annotated.select(text, F.array_compact("spans"), F.pmod(F.hash(text), F.lit(4)) == 0)
     tallies = (
@@ -113,6 +115,7 @@ def find_personal_data(
                 spans[row] = found
         return pa.array(spans, SPANS)
 
+    share_library(docs.sparkSession)
     text = readable(text_column)
     rows, restore = set_aside(docs, text=text, spans=search(text))
     redacted = F.arrow_udf(_redact, "string")("text", "spans")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.llm.pii_candidates import CUES, KEY_PREFIXES, iban_remainder, passes_luhn
+from cartwake.workspace import share_library
 
 # What the placeholders in a format stand for.
 _ALPHABETS = {
@@ -73,6 +74,7 @@ def invented_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) -
         examples = [_example(Random(f"{seed}:{number}")) for number in numbers.to_pylist()]
         return pa.array(examples, pa.struct([("text", pa.string()), ("spans", SPANS)]))
 
+    share_library(spark)
     return spark.range(count).select(invent("id").alias("example")).select("example.*")
 
 

@@ -19,7 +19,7 @@ from cartwake.llm.columns import or_empty, set_aside
 from cartwake.llm.exchange import sum_over_batches
 from cartwake.llm.text_statistics import STATISTICS, text_statistics
 from cartwake.operators.joins import lookup_join
-from cartwake.workspace import materialize_measured
+from cartwake.workspace import materialize_measured, share_library
 
 FEATURES = 384
 FOLDS = 4
@@ -81,6 +81,7 @@ def fit_quality_model(
     Null ids and other labels are ignored, and an id with several labels gets their mean. A null
     text is empty. Without any labelled text, the model scores one half.
     """
+    share_library(docs.sparkSession)
     label = F.col(label_column).cast("double")
     targets = labels.where(label.isin(0, 1)).groupBy(F.col(id_column).alias("id"))
     measure = F.arrow_udf(_statistics_lists, "array<double>")(or_empty(text_column))
@@ -115,6 +116,7 @@ def score_quality(
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts).round(6))
 
+    share_library(docs.sparkSession)
     rows, restore = set_aside(docs, score=score(or_empty(text_column)))
     return restore(rows, score=F.col("score"), predicted=(F.col("score") >= min_score).cast("int"))
 
@@ -142,7 +144,16 @@ def _normal_equations(examples: DataFrame, fourier: FourierMap) -> np.ndarray:
 
 
 def _solve(equations: np.ndarray, ridge: float) -> np.ndarray:
-    return np.linalg.solve(equations[:, :-1] + ridge * np.eye(len(equations)), equations[:, -1])
+    """The ridge weights, by elimination; a positive definite matrix needs no pivoting.
+
+    LAPACK's solver is avoided because its thread pool can deadlock in a process that has forked.
+    """
+    rows = equations + ridge * np.eye(*equations.shape)
+    for at in range(len(rows)):
+        pivot = rows[at, at:] / rows[at, at]
+        rows[:, at:] -= np.outer(rows[:, at], pivot)
+        rows[at, at:] = pivot
+    return rows[:, -1]
 
 
 def _calibrate(examples: DataFrame, fourier: FourierMap, weights: np.ndarray) -> Isotonic:

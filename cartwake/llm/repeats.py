@@ -21,6 +21,7 @@ from cartwake.llm.columns import nulls_last, set_aside, shuffle_partitions, utf8
 from cartwake.llm.exchange import PARCELS, pack, settle, unpack
 from cartwake.llm.suffix_sort import SPAN, Windows, merge_spans, multikey_quicksort
 from cartwake.operators.joins import lookup_join
+from cartwake.workspace import share_library
 
 MIN_BYTES = 100
 # The text behind one bucket. Sorting it takes about thirty times as much memory.
@@ -53,6 +54,7 @@ def remove_repeats(
     document and get the same result; other rows with one id are ordered by a hash of their texts.
     Texts of any length are scanned in full. An empty table gives an empty result.
     """
+    share_library(docs.sparkSession)
     text = utf8(text_column)
     rows, restore = set_aside(docs, doc=nulls_last(id_column), variant=F.hash(text), text=text)
     spans = _repeated_spans(rows.select("doc", "variant", "text"), Windows(min_bytes), bucket_bytes)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import owners_of, ranges
 from cartwake.llm.columns import quotient, shuffle_partitions
+from cartwake.workspace import share_library
 
 # The most components in a block or a shard: 16 MB as doubles.
 BLOCK_VALUES = 2_000_000
@@ -61,6 +62,7 @@ def top_inner_products(
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1, and lists must be merged at least two at a time")
+    share_library(corpus.sparkSession)
     queries = _usable(queries, id_column, vector_column).distinct()
     corpus = _usable(corpus, id_column, vector_column)
     (query_rows, query_width), (rows, width) = _extent(queries), _extent(corpus)
