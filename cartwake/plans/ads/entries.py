@@ -36,8 +36,8 @@ def store_field(key: Sequence[str]) -> Column:
     return joined(":", *key).alias("store_field")
 
 
-def blacklist_entries(users: DataFrame) -> DataFrame:
-    return _entries(users, F.lit(BLACKLIST_KEY), "user_id", F.lit(None))
+def blacklist_entries(users: DataFrame, removed: bool = False) -> DataFrame:
+    return _entries(users, F.lit(BLACKLIST_KEY), "user_id", F.lit(None), F.lit(removed))
 
 
 def counter_entries(store_key: str, totals: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -72,4 +72,5 @@ def ranking_entries(ranked: DataFrame) -> DataFrame:
 
 def trend_entries(trends: DataFrame) -> DataFrame:
     """Each ad's ``trend``; a null one removes the ad."""
-    return _entries(trends, F.lit(TREND_KEY), "ad_id", F.col("trend"), F.col("trend").isNull())
+    value = F.coalesce("trend", F.lit(""))
+    return _entries(trends, F.lit(TREND_KEY), "ad_id", value, F.col("trend").isNull())

@@ -3,13 +3,14 @@
 Each batch goes to a new subfolder, which counts only once Spark has marked it complete. So a failed
 write is invisible, a repeated batch is recognised and skipped, and a job that repeats a batch can
 read the table as it was ``before`` it. Writing costs as much as the batch, not the table; to keep
-reads short, every sixteen folders of one size are merged into one.
+reads short, every sixteen folders of one size are merged into one. A merged folder is laid out by
+the table's divisions, such as days, so a batch can leave most of the history unread.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +22,11 @@ from cartwake.operators.frames import as_struct, empty_frame
 
 # The batch that holds a table's initial rows. Streams count theirs from 0.
 SEED_BATCH = -1
-MERGE_SPANS = (4096, 256, 16)
+MERGE_FACTOR = 16
 REMOVED = "removed"
 
 _BATCH = "batch_id"
+_DIVISION = "division"
 # Some clusters turn these markers off, which would make every batch look unfinished.
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -37,45 +39,88 @@ class _Part(NamedTuple):
     first: int
     last: int
     name: str
+    divisions: set[int]
 
     def covers(self, other: _Part) -> bool:
         return self.first <= other.first and other.last < self.last
 
 
+def _due_for_merging(parts: list[_Part], batch_id: int) -> list[_Part]:
+    """The parts of the longest run of 16, 256, ... batches that has ended since the last write."""
+    last, span = parts[-1].last if parts else batch_id, 1
+    while (batch_id + 1) // (span * MERGE_FACTOR) > (last + 1) // (span * MERGE_FACTOR):
+        span *= MERGE_FACTOR
+    return [part for part in parts if part.first >= (last + 1) // span * span]
+
+
+def hash_bucket(key: Column | str, buckets: int) -> Column:
+    """A division for tables that are looked up by ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def day_bucket(day: str, key: Column | str, buckets: int) -> Column:
+    """A division for tables that are looked up by a day and ``key``."""
+    return F.unix_date(day).cast("long") * buckets + hash_bucket(key, buckets)
+
+
 class BatchTable:
-    """A table to which each batch appends rows. It has one writer at a time."""
+    """A table to which each batch appends rows. It has one writer at a time.
+
+    ``division`` is a whole number computed from a row, the same for every version of a key. It
+    should take few values in a batch.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        division: Column | None = None,
+    ):
         self.spark = spark
         self.schema = as_struct(schema)
         self._stored_schema = self.schema
+        self._division = division
         self._folder = Folder(spark, path)
-        self._complete: set[str] = set()
+        # The divisions in each complete subfolder; none if it isn't laid out by them.
+        self._complete: dict[str, set[int]] = {}
         self._own_parts: list[_Part] = []
 
     def last_batch(self) -> int | None:
         return max((part.last for part in self._parts()), default=None)
 
-    def read(self, before: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
+    def touched(self) -> Column:
+        """An aggregate of the divisions that some rows fall into, to be passed to :meth:`read`."""
+        return F.collect_set(self._division)
+
+    def read(
+        self,
+        before: int | None = None,
+        narrow: Narrowing | None = None,
+        divisions: Collection[int] | None = None,
+    ) -> DataFrame:
         """The table's rows, now or as they were ``before`` the current batch.
 
         ``narrow`` picks the rows of interest ahead of any shuffle. In a keyed table it sees every
-        stored version of a key, so it must not keep an older version and drop a newer one.
+        stored version of a key, so it must not keep an older version and drop a newer one. If
+        those rows all lie in certain ``divisions``, naming them spares reading the others.
         """
-        stored = self._scan(self._parts(before))
+        stored = self._scan(self._parts(before), divisions)
         return self._visible(self._merged(narrow(stored) if narrow else stored))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply a batch, unless the table already has it."""
+        """Apply a batch, unless the table already has it. Batches may be left out."""
         parts = self._parts()
         if self._has(parts, batch_id):
             return
         stored = self._to_stored(rows, batch_id)
-        span = next((span for span in MERGE_SPANS if batch_id % span == span - 1), 1)
-        absorbed = [part for part in parts if part.first > batch_id - span]
+        absorbed = _due_for_merging(parts, batch_id)
         if absorbed:
             stored = self._merged(self._scan(absorbed).unionByName(stored))
-        self._commit(stored, min((part.first for part in absorbed), default=batch_id), batch_id)
+            if absorbed == parts:
+                stored = self._purged(stored)
+        first = absorbed[0].first if absorbed else batch_id
+        self._commit(stored, first, batch_id, self._division if absorbed else None)
         self._free_parts_covered_by(parts)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
@@ -95,8 +140,12 @@ class BatchTable:
     def _visible(self, merged: DataFrame) -> DataFrame:
         return merged
 
-    def _laid_out(self, stored: DataFrame) -> DataFrame:
-        return stored
+    def _purged(self, merged: DataFrame) -> DataFrame:
+        """``merged`` without the rows that only serve to hide older ones."""
+        return merged
+
+    def _file_order(self) -> list[str]:
+        return []
 
     def _has(self, parts: Sequence[_Part], batch_id: int) -> bool:
         if parts and parts[-1].last > batch_id:
@@ -108,24 +157,43 @@ class BatchTable:
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The complete subfolders that together hold each batch once, oldest first."""
-        self._complete = {
-            name
+        known = self._complete
+        self._complete = complete = {
+            name: known[name] if name in known else self._divisions_in(name)
             for name in self._folder.names()
-            if name in self._complete or (self._folder / name).is_complete()
+            if name in known or (self._folder / name).is_complete()
         }
-        parts = [_Part(*map(int, name.split("_")[1:3]), name) for name in self._complete]
+        parts = [_Part(*map(int, name.split("_")[1:3]), name, complete[name]) for name in complete]
         parts = [part for part in parts if before is None or part.last < before]
         return sorted(part for part in parts if not any(other.covers(part) for other in parts))
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
+    def _divisions_in(self, name: str) -> set[int]:
+        entries = (entry.partition("=") for entry in (self._folder / name).names())
+        return {int(number) for label, _, number in entries if label == _DIVISION}
+
+    def _scan(self, parts: Sequence[_Part], divisions: Collection[int] | None = None) -> DataFrame:
+        paths = []
+        for part in parts:
+            path = f"{self._folder.path}/{part.name}"
+            if divisions is None or not part.divisions:
+                paths.append(path)
+            else:
+                paths += (f"{path}/{_DIVISION}={each}" for each in part.divisions & set(divisions))
+        if not paths:
             return empty_frame(self.spark, self._stored_schema)
-        paths = (f"{self._folder.path}/{part.name}" for part in parts)
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
-
-    def _commit(self, stored: DataFrame, first: int, last: int) -> None:
-        part = _Part(first, last, f"batches_{first}_{last}_{uuid.uuid4().hex[:8]}")
-        writer = self._laid_out(stored).write.option(_MARK_COMPLETE, "true")
+        return self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _commit(
+        self, stored: DataFrame, first: int, last: int, division: Column | None = None
+    ) -> None:
+        part = _Part(first, last, f"batches_{first}_{last}_{uuid.uuid4().hex[:8]}", set())
+        folders = []
+        if division is not None:
+            folders = [_DIVISION]
+            stored = stored.withColumn(_DIVISION, division).hint("rebalance", _DIVISION)
+        if order := self._file_order():
+            stored = stored.sortWithinPartitions(*folders, *order)
+        writer = stored.write.option(_MARK_COMPLETE, "true").partitionBy(*folders)
         writer.parquet(f"{self._folder.path}/{part.name}")
         self._own_parts.append(part)
 
@@ -142,15 +210,20 @@ class BatchTable:
 
 class _KeyedTable(BatchTable):
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        division: Column | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, division)
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in keys]
 
-    def _laid_out(self, stored: DataFrame) -> DataFrame:
+    def _file_order(self) -> list[str]:
         # Lets Parquet skip most of a file when a read is narrowed on the first key.
-        return stored.sortWithinPartitions(self.keys[0])
+        return self.keys[:1]
 
 
 class UpsertTable(_KeyedTable):
@@ -160,9 +233,14 @@ class UpsertTable(_KeyedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        division: Column | None = None,
     ):
-        super().__init__(spark, path, schema, keys)
+        super().__init__(spark, path, schema, keys, division)
         self._stored_schema = (
             StructType(list(self.schema)).add(REMOVED, BooleanType()).add(_BATCH, LongType())
         )
@@ -181,7 +259,10 @@ class UpsertTable(_KeyedTable):
         return stored.groupBy(*self.keys).agg(*latest)
 
     def _visible(self, merged: DataFrame) -> DataFrame:
-        return merged.where(~F.col(REMOVED)).select(*self.schema.names)
+        return self._purged(merged).select(*self.schema.names)
+
+    def _purged(self, merged: DataFrame) -> DataFrame:
+        return merged.where(~F.col(REMOVED))
 
 
 class TotalsTable(_KeyedTable):
@@ -196,11 +277,45 @@ class TotalsTable(_KeyedTable):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
+        division: Column | None = None,
         combine: Mapping[str, Callable[[str], Column]] | None = None,
     ):
-        super().__init__(spark, path, schema, keys)
+        super().__init__(spark, path, schema, keys, division)
         self._combine = dict.fromkeys(self.values, F.sum) | dict(combine or {})
 
     def _merged(self, stored: DataFrame) -> DataFrame:
         totals = (combine(name).alias(name) for name, combine in self._combine.items())
         return stored.groupBy(*self.keys).agg(*totals).select(*self.schema.names)
+
+
+class SavedNumber:
+    """A number that a job carries from batch to batch. It is kept in a folder's name, so saving
+    and reading it start no Spark job."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._own: list[Folder] = []
+
+    def before(self, batch_id: int) -> int | None:
+        """The number of the latest earlier batch that saved one."""
+        earlier = [entry for entry in self._saved().items() if entry[0] < batch_id]
+        return max(earlier)[1] if earlier else None
+
+    def settle(self, number: int, batch_id: int) -> int:
+        """Save and return ``number``; a repeated batch gets the one that it saved before."""
+        saved = self._saved()
+        if batch_id in saved:
+            return saved[batch_id]
+        self._own.append(self._folder / f"{batch_id}_{number}")
+        self._own[-1].add_file("saved", b"")
+        while len(self._own) > 2:
+            self._own.pop(0).remove()
+        return number
+
+    def raise_to(self, number: int, batch_id: int) -> int:
+        """:meth:`settle` for a number that never falls, such as a clock."""
+        earlier = self.before(batch_id)
+        return self.settle(number if earlier is None else max(number, earlier), batch_id)
+
+    def _saved(self) -> dict[int, int]:
+        return dict(map(int, name.split("_")) for name in self._folder.names())

@@ -1,8 +1,8 @@
 """Keyed stores, from which dashboards and ad servers read the streams' results.
 
 A store maps a ``store_key`` and a ``field`` to a text ``value``. A field with a null value is a
-member of a set. Streams publish absolute values, never increments, so publishing a batch twice
-changes nothing.
+member of a set, also when it is being removed. Streams publish absolute values, never increments,
+so publishing a batch twice changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cartwake.sinks.batch_tables import REMOVED, UpsertTable
+from cartwake.workspace import share_library
 
 ENTRY_SCHEMA = "store_key STRING, field STRING, value STRING"
 COMMANDS_PER_PIPELINE = 1000
@@ -62,13 +63,15 @@ class RedisStore(KeyedStore):
         return cls(partial(redis.Redis.from_url, url, decode_responses=True))
 
     def publish(self, entries: DataFrame, batch_id: int) -> None:
+        share_library(entries.sparkSession)
         rows = entries.select("store_key", "field", "value", REMOVED)
         rows.repartition(self._connections, "field").foreachPartition(partial(_send, self._connect))
 
-    def members(self, spark: SparkSession, store_key: str, column: str) -> DataFrame:
-        """The members of a set. Redis offers one cursor per set, so one task streams them in."""
-        scan = partial(_scan_members, self._connect, store_key, column)
-        return spark.range(1, numPartitions=1).mapInArrow(scan, f"{column} STRING").distinct()
+    def members_among(self, store_key: str, candidates: DataFrame) -> DataFrame:
+        """Those of a column of texts that are in a set. Each task asks about its own."""
+        share_library(candidates.sparkSession)
+        lookup = partial(_keep_members, self._connect, store_key)
+        return candidates.coalesce(self._connections).mapInArrow(lookup, candidates.schema)
 
 
 def _send(connect: Callable[[], Any], entries: Iterator[Row]) -> None:
@@ -76,22 +79,24 @@ def _send(connect: Callable[[], Any], entries: Iterator[Row]) -> None:
         for chunk in batched(entries, COMMANDS_PER_PIPELINE):
             commands = client.pipeline(transaction=False)
             for store_key, field, value, removed in chunk:
-                if removed:
+                if value is None:
+                    (commands.srem if removed else commands.sadd)(store_key, field)
+                elif removed:
                     commands.hdel(store_key, field)
-                elif value is None:
-                    commands.sadd(store_key, field)
                 else:
                     commands.hset(store_key, field, value)
             commands.execute()
 
 
-def _scan_members(
-    connect: Callable[[], Any], store_key: str, column: str, _: Iterator[pa.RecordBatch]
+def _keep_members(
+    connect: Callable[[], Any], store_key: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     with closing(connect()) as client:
-        members = client.sscan_iter(store_key, count=COMMANDS_PER_PIPELINE)
-        for chunk in batched(members, COMMANDS_PER_PIPELINE):
-            yield pa.record_batch({column: pa.array(chunk, pa.string())})
+        for batch in batches:
+            commands = client.pipeline(transaction=False)
+            for chunk in batched(batch.column(0).to_pylist(), COMMANDS_PER_PIPELINE):
+                commands.smismember(store_key, chunk)
+            yield batch.filter([bool(found) for answer in commands.execute() for found in answer])
 
 
 def open_store(spark: SparkSession, target: str) -> KeyedStore:
