@@ -13,10 +13,9 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from cartwake.operators.frames import empty_frame, union_all
+from cartwake.operators.frames import empty_frame
 from cartwake.operators.ranking import RANK
 from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
-from cartwake.plans.ads.entries import BLACKLIST_KEY
 from cartwake.plans.reports import PURCHASE_PATH
 from cartwake.plans.reports.conditions import LIST_LIMITS, NUMBER_LIMITS, Conditions
 from cartwake.plans.reports.run import run_reports
@@ -24,7 +23,7 @@ from cartwake.plans.reports.tasks import stored_task
 from cartwake.plans.warehouse.loading import action_log_load
 from cartwake.session import build_session
 from cartwake.sinks.destinations import open_destination
-from cartwake.sinks.stores import KeyedStore, RedisStore, open_store
+from cartwake.sinks.stores import open_store
 from cartwake.sources.blacklist import OperatorBlacklist
 from cartwake.sources.tables import (
     ACTIONS,
@@ -49,8 +48,13 @@ def _texts(value: str) -> list[str]:
     return [element for element in value.split(",") if element]
 
 
-def _pages(value: str) -> list[int]:
-    return [int(page) for page in value.split(",")]
+def _pages(value: str) -> list[str]:
+    return value.split(",")
+
+
+def _setting(value: str) -> tuple[str, str]:
+    name, setting = value.split("=", 1)
+    return name, setting
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -95,10 +99,13 @@ def build_parser() -> argparse.ArgumentParser:
     realtime.add_argument("--blacklist", help="Parquet table of the users banned by operators")
     realtime.add_argument("--limit", type=int, default=DAILY_CLICK_LIMIT, help="daily click limit")
     realtime.add_argument(
-        "--keep-days",
-        type=int,
-        help="leave clicks dated further from their arrival out of the users' counters, "
-        "so that old counters can be dropped (default: keep all)",
+        "--option",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a consumer setting, such as maxOffsetsPerTrigger or, for a folder, "
+        "maxFilesPerTrigger; may be repeated",
     )
     realtime.add_argument("--trigger", default=DEFAULT_TRIGGER, help="default: %(default)s")
     realtime.add_argument("--catch-up", action="store_true", help="stop when no record is waiting")
@@ -133,26 +140,22 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         report.show(SHOWN_ROWS, truncate=False)
 
 
-def _listed_users(spark: SparkSession, path: str | None, store: KeyedStore) -> ListedUsers:
-    """Operators ban users in a Parquet table, or by adding them to the set in Redis."""
-    lists = [lambda: empty_frame(spark, SCHEMAS[BLACKLIST])]
+def _listed_users(spark: SparkSession, path: str | None) -> ListedUsers:
     if path:
-        lists.append(OperatorBlacklist(spark, path).read)
-    if isinstance(store, RedisStore):
-        lists.append(lambda: store.members(spark, BLACKLIST_KEY, "user_id"))
-    return lambda: union_all(read() for read in lists).distinct()
+        return OperatorBlacklist(spark, path).read
+    return lambda: empty_frame(spark, SCHEMAS[BLACKLIST])
 
 
 def _realtime(spark: SparkSession, args: argparse.Namespace) -> None:
     start = {"start": args.start} if args.start else {}
     if args.kafka:
-        source = KafkaTopic(args.kafka, args.topic, **start)
+        source = KafkaTopic(args.kafka, args.topic, options=dict(args.option), **start)
     else:
-        source = FolderTopic(args.folder, **start)
+        source = FolderTopic(args.folder, options=dict(args.option), **start)
     store = open_store(spark, args.store)
-    listed = _listed_users(spark, args.blacklist, store)
+    listed = _listed_users(spark, args.blacklist)
     with start_realtime_app(
-        spark, source, store, args.restart_folder, listed, args.trigger, args.limit, args.keep_days
+        spark, source, store, args.restart_folder, listed, args.trigger, args.limit
     ) as running:
         if args.catch_up:
             running.catch_up()

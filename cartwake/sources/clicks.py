@@ -74,9 +74,14 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return only_rejects(parse_records(records))
 
 
+def last_arrival() -> Column:
+    """An aggregate of the broker's time of the last record, in epoch microseconds."""
+    return F.max(F.unix_micros("arrived_at"))
+
+
 def latest_arrival(records: DataFrame) -> datetime | None:
     """The broker's time of the last record, which serves as "now"; None without records."""
-    return from_micros(records.agg(F.max(F.unix_micros("arrived_at"))).first()[0])
+    return from_micros(records.agg(last_arrival()).first()[0])
 
 
 def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,11 +64,11 @@ class FolderTopic:
 
     path: str
     start: Start = "earliest"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, restart_folder: str) -> DataFrame:
-        records = spark.readStream.schema(SCHEMAS[AD_LOG]).parquet(
-            self.path, recursiveFileLookup=True
-        )
+        reader = spark.readStream.schema(SCHEMAS[AD_LOG]).options(**self.options)
+        records = reader.parquet(self.path, recursiveFileLookup=True)
         if self.start == "earliest":
             return records
         newest = self._newest_at_first_start(spark, restart_folder)

@@ -9,19 +9,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from functools import partial
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
+from cartwake.files import Folder
 from cartwake.operators.frames import union_all
+from cartwake.operators.ranking import RANK
 from cartwake.plans.ads import entries
 from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
-from cartwake.plans.ads.counts import DAY_AREA_CITY_AD, USER_DAY_AD, click_counts, top_ads
-from cartwake.sinks.batch_tables import BatchTable, TotalsTable, UpsertTable
-from cartwake.sinks.stores import FolderStore, KeyedStore
-from cartwake.sources.clicks import only_rejects
+from cartwake.plans.ads.counts import (
+    DAY_AREA,
+    DAY_AREA_CITY_AD,
+    TOP_ADS,
+    USER_DAY_AD,
+    click_counts,
+    most_clicked_first,
+    summed_counts,
+    without_blacklisted,
+)
+from cartwake.sinks.batch_tables import (
+    BatchTable,
+    SavedNumber,
+    TotalsTable,
+    UpsertTable,
+    day_bucket,
+)
+from cartwake.sinks.stores import FolderStore, KeyedStore, RedisStore
+from cartwake.sources.clicks import last_arrival, only_clicks, only_rejects, parse_records
 from cartwake.sources.replay import Replay
-from cartwake.sources.tables import BLACKLIST, read_table
+from cartwake.sources.tables import BLACKLIST, SCHEMAS, read_table
 from cartwake.sources.topics import FolderTopic, Topic
 from cartwake.streaming.blacklist import COUNTER_SCHEMA, ClickGate, ListedUsers
 from cartwake.streaming.ingest import REJECT_SCHEMA
@@ -30,15 +51,75 @@ from cartwake.streaming.job import (
     WITHOUT_PAUSE,
     BatchedJob,
     RunningJob,
-    distinct_days,
+    matching,
+    measure,
 )
-from cartwake.streaming.totals import CITY_TOTALS_SCHEMA
+from cartwake.streaming.leaders import AD_LEADERS, update_leaders
+from cartwake.streaming.totals import CITY_TOTALS_SCHEMA, CounterFields
 from cartwake.streaming.windows import TrendWindow
-from cartwake.workspace import new_folder
+from cartwake.workspace import cached, new_folder
+
+AD_BUCKETS = 4
+
+
+class _PlaceTotals:
+    """Clicks per day, area, city and ad, and the rankings that follow from them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        # Keys that share a store field agree on what follows its last colon.
+        by_ad = day_bucket("click_day", F.substring_index("ad_id", ":", -1), AD_BUCKETS)
+        self.totals = TotalsTable(
+            spark, f"{path}/totals", CITY_TOTALS_SCHEMA, DAY_AREA_CITY_AD, by_ad
+        )
+        self.leaders = UpsertTable(
+            spark, f"{path}/leaders", AD_LEADERS, [*DAY_AREA, RANK], F.unix_date("click_day")
+        )
+
+    def add(self, clicks: DataFrame, measured: Row, batch_id: int) -> DataFrame:
+        """Count ``clicks``, and return entries for the totals and rankings that they change."""
+        self.totals.write(added := click_counts(clicks, DAY_AREA_CITY_AD), batch_id)
+        read = partial(self.totals.read, divisions=measured.place_divisions)
+        ads = summed_counts(read(narrow=matching(added, *DAY_AREA, "ad_id")), [*DAY_AREA, "ad_id"])
+        order = most_clicked_first()
+        update_leaders(self.leaders, ads, "ad_id", order, TOP_ADS, batch_id, measured.days)
+        changed = read(narrow=lambda rows: entries.sharing_a_field(rows, added, DAY_AREA_CITY_AD))
+        counts = entries.summed_entries(entries.CITY_COUNTS_KEY, changed, DAY_AREA_CITY_AD)
+        return counts.unionByName(entries.ranking_entries(self.leaders.changed_in(batch_id)))
+
+
+class _ListMirror:
+    """Keeps the operators' list in the store. It is compared only when its files have changed."""
+
+    def __init__(self, spark: SparkSession, path: str, listed: ListedUsers):
+        self._spark, self._listed = spark, listed
+        self._copy = BatchTable(spark, f"{path}/users", SCHEMAS[BLACKLIST])
+        self._version = SavedNumber(spark, f"{path}/version")
+
+    def changes(self, offenders: DataFrame, batch_id: int) -> list[DataFrame]:
+        """Entries for the users put on or taken off the list. ``offenders`` stay in the store."""
+        listed = self._listed()
+        version = self._version.settle(self._fingerprint(listed) or batch_id, batch_id)
+        if version == self._version.before(batch_id):
+            return []
+        self._copy.replace(listed, batch_id)
+        now, before = self._copy.read(), self._copy.read(before=batch_id)
+        return [
+            entries.blacklist_entries(without_blacklisted(users, offenders), removed)
+            for users, removed in ((now.subtract(before), False), (before.subtract(now), True))
+        ]
+
+    def _fingerprint(self, listed: DataFrame) -> int | None:
+        """A hash of the list's files and their times; None if it doesn't come from files."""
+        files = sorted(map(unquote, listed.inputFiles()))
+        stamps = repr([(file, Folder(self._spark, file).changed_at()) for file in files])
+        return int.from_bytes(hashlib.sha256(stamps.encode()).digest()[:8]) if files else None
 
 
 class RealtimeApp(BatchedJob):
-    """Updates all five outputs from the same accepted clicks, with one write to the store."""
+    """Updates all five outputs from the same accepted clicks, with one write to the store.
+
+    Operators ban users on the ``listed`` table or, with Redis, by adding them to the store's set.
+    """
 
     def __init__(
         self,
@@ -47,62 +128,51 @@ class RealtimeApp(BatchedJob):
         listed: ListedUsers,
         folder: str | None = None,
         limit: int = DAILY_CLICK_LIMIT,
-        keep_days: int | None = None,
     ):
         super().__init__(spark, folder)
+        published = None
+        if isinstance(store, RedisStore):
+            published = partial(store.members_among, entries.BLACKLIST_KEY)
         self._store = store
-        self._gate = ClickGate(spark, self.path("bans"), listed, limit, keep_days)
-        self._trend = TrendWindow(spark, self.path("minutes"))
-        self._city_totals = TotalsTable(
-            spark, self.path("city_totals"), CITY_TOTALS_SCHEMA, DAY_AREA_CITY_AD
-        )
-        self._ambiguous_counters = UpsertTable(
-            spark, self.path("ambiguous_counters"), COUNTER_SCHEMA, USER_DAY_AD
+        self.gate = ClickGate(spark, self.path("gate"), listed, limit, published)
+        self._mirror = _ListMirror(spark, self.path("listed"), listed)
+        self._places = _PlaceTotals(spark, self.path("places"))
+        self._trend = TrendWindow(spark, self.path("trend"))
+        self._user_fields = CounterFields(
+            spark, self.path("ambiguous"), COUNTER_SCHEMA, USER_DAY_AD, entries.USER_COUNTS_KEY
         )
         self.quarantine = BatchTable(spark, self.path("quarantine"), REJECT_SCHEMA)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return self._gate.plan(stream)
+        return parse_records(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        screened = self._gate.screen(batch, batch_id)
-        *figures, _ = in_parallel(
-            self.spark,
-            lambda: self._user_entries(screened.changed_counters, batch_id),
-            lambda: self._place_entries(screened.accepted, batch_id),
-            lambda: self._trend.advance(screened.records, screened.accepted, batch_id),
-            lambda: self.quarantine.write(only_rejects(screened.records), batch_id),
+        measured = measure(
+            batch,
+            arrival=last_arrival(),
+            rejects=F.count("reason"),
+            any_ambiguous=F.bool_or(self._user_fields.is_ambiguous),
+            place_divisions=self._places.totals.touched(),
+            days=self._places.leaders.touched(),
+            **self.gate.measures(),
         )
-        changes = union_all([entries.blacklist_entries(screened.new_bans), *figures])
-        self._store.publish(changes, batch_id)
-
-    def _user_entries(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Entries for the changed counters.
-
-        Only keys with a colon in them can share a field, so only those few are also kept in a table
-        in which their namesakes can be looked up.
-        """
-        store_key = entries.USER_COUNTS_KEY
-        has_colon = F.concat("user_id", "ad_id").contains(":")
-        plain = entries.counter_entries(store_key, changed.where(~has_colon), USER_DAY_AD)
-        if changed.where(has_colon).count() == 0:
-            return plain
-        self._ambiguous_counters.write(changed.where(has_colon), batch_id)
-        stored = self._ambiguous_counters.changed_in(batch_id)
-        namesakes = self._ambiguous_counters.read(
-            narrow=lambda counters: entries.sharing_a_field(counters, stored, USER_DAY_AD)
+        accepted, counters, new_bans, writes = self.gate.screen(
+            only_clicks(batch), measured, batch_id
         )
-        return plain.unionByName(entries.summed_entries(store_key, namesakes, USER_DAY_AD))
-
-    def _place_entries(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """Entries for the changed city totals, and for the rankings of the days they are in."""
-        added = click_counts(accepted, DAY_AREA_CITY_AD)
-        self._city_totals.write(added, batch_id)
-        touched = F.col("click_day").isin(distinct_days(accepted, "click_day"))
-        totals = self._city_totals.read(narrow=lambda stored: stored.where(touched))
-        changed = entries.sharing_a_field(totals, added, DAY_AREA_CITY_AD)
-        counts = entries.summed_entries(entries.CITY_COUNTS_KEY, changed, DAY_AREA_CITY_AD)
-        return counts.unionByName(entries.ranking_entries(top_ads(totals)))
+        offenders = new_bans.union(self.gate.bans.read(before=batch_id))
+        if measured.rejects:
+            writes += (partial(self.quarantine.write, only_rejects(batch), batch_id),)
+        with cached(accepted.select(*DAY_AREA_CITY_AD, "click_minute")) as clicks:
+            users, places, trends, listed, *_ = in_parallel(
+                self.spark,
+                lambda: self._user_fields.entries(counters, measured.any_ambiguous, batch_id),
+                lambda: self._places.add(clicks, measured, batch_id),
+                lambda: self._trend.advance(measured.arrival, clicks, batch_id),
+                lambda: self._mirror.changes(offenders, batch_id),
+                *writes,
+            )
+            changes = [entries.blacklist_entries(new_bans), users, places, trends, *listed]
+            self._store.publish(union_all(changes), batch_id)
 
 
 def start_realtime_app(
@@ -113,10 +183,9 @@ def start_realtime_app(
     listed: ListedUsers,
     trigger: str = DEFAULT_TRIGGER,
     limit: int = DAILY_CLICK_LIMIT,
-    keep_days: int | None = None,
 ) -> RunningJob:
     """Start the app on a Kafka topic or a folder, or resume it from ``restart_folder``."""
-    app = RealtimeApp(spark, store, listed, restart_folder, limit, keep_days)
+    app = RealtimeApp(spark, store, listed, restart_folder, limit)
     return app.start(source.stream(spark, restart_folder), trigger=trigger)
 
 

@@ -3,48 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
-from cartwake.operators.joins import with_membership
+from cartwake.operators.joins import lookup_join, with_membership
 from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT, arrival_slot
-from cartwake.plans.ads.counts import USER_DAY_AD, click_counts, without_blacklisted
-from cartwake.sinks.batch_tables import SEED_BATCH, BatchTable, TotalsTable, UpsertTable
-from cartwake.sources.clicks import only_clicks, parse_clicks, parse_records
+from cartwake.plans.ads.counts import USER_DAY_AD, click_counts
+from cartwake.sinks.batch_tables import (
+    SEED_BATCH,
+    BatchTable,
+    TotalsTable,
+    UpsertTable,
+    day_bucket,
+    hash_bucket,
+)
+from cartwake.sources.clicks import parse_clicks
 from cartwake.sources.replay import Replay
 from cartwake.sources.tables import BLACKLIST, read_table
 from cartwake.streaming.ingest import TEXT_COLUMNS
-from cartwake.streaming.job import BatchedJob, bundle, unbundle
-from cartwake.streaming.totals import running_day_counts
+from cartwake.streaming.job import BatchedJob, matching, measure
 
 COUNTER_SCHEMA = "user_id STRING, click_day DATE, ad_id STRING, click_count BIGINT"
+USER_BUCKETS = 16
 
 # Returns the distinct users whom operators have banned, as the list stands when it is called.
 ListedUsers = Callable[[], DataFrame]
+# Returns those of the given users who are on a list that cannot be read as a table.
+UserLookup = Callable[[DataFrame], DataFrame]
+
+# The last slot in which a listed user's clicks would be accepted.
+_NEVER = -(2**63)
 
 
 class Screened(NamedTuple):
-    """What a :class:`ClickGate` made of one batch. ``records`` has all of it, parsed."""
+    """What a :class:`ClickGate` made of one batch. ``writes`` must run before the batch ends."""
 
-    records: DataFrame
     accepted: DataFrame
     changed_counters: DataFrame
     new_bans: DataFrame
+    writes: tuple[Callable[[], None], ...]
 
 
 class ClickGate:
     """Drops banned users' clicks from a stream whose own clicks lead to the bans.
 
-    Arrival time is cut into slots of three seconds. A user who reaches ``limit`` clicks on one ad
-    and day is banned for good from the next slot on, so batch sizes don't affect the outcome.
+    Arrival time is cut into slots of three seconds. The accepted click that brings a user's count
+    on one ad and day to ``limit`` bans the user for good from the next slot on. So batch sizes
+    don't matter, and a click that a lagging partition delivers after the ban passes if it arrived
+    before. Operators' bans hold for as long as the user is on their list.
+
+    Clicks are filtered before they are counted, so a banned user adds nothing to the counters. A
+    batch reads only the counters of its own days and buckets of users.
 
-    A streaming plan cannot feed its output back into its input, and here it doesn't need to. Until
-    the ban, all of a user's clicks are accepted, so counters of unfiltered clicks reach the limit
-    at the same moment. These live in Spark's state store; only the bans are kept in a table.
-    ``keep_days`` lets old counters expire, as :func:`running_day_counts` describes.
+    ``published`` looks users up in the set that the bans are published to, where operators may add
+    to it. A user who is there because of the gate's own ban is judged by that ban.
     """
 
     def __init__(
@@ -53,79 +69,79 @@ class ClickGate:
         path: str,
         listed: ListedUsers,
         limit: int = DAILY_CLICK_LIMIT,
-        keep_days: int | None = None,
+        published: UserLookup | None = None,
     ):
         self._listed = listed
         self._limit = limit
-        self._keep_days = keep_days
-        # `offence_slot` is null for users who were banned by operators.
-        self.bans = BatchTable(spark, path, "user_id STRING, offence_slot BIGINT, batch_id BIGINT")
+        self._published = published
+        self.bans = TotalsTable(
+            spark,
+            f"{path}/bans",
+            "user_id STRING, offence_slot BIGINT",
+            ["user_id"],
+            hash_bucket("user_id", USER_BUCKETS),
+            combine={"offence_slot": F.min},
+        )
+        by_day = day_bucket("click_day", "user_id", USER_BUCKETS)
+        self.counters = UpsertTable(spark, f"{path}/counters", COUNTER_SCHEMA, USER_DAY_AD, by_day)
+        self._verdicts = BatchTable(
+            spark, f"{path}/verdicts", f"{COUNTER_SCHEMA}, last_slot BIGINT, offence_slot BIGINT"
+        )
 
-    def plan(self, records: DataFrame) -> DataFrame:
-        parsed = parse_records(records)
-        counters = running_day_counts(only_clicks(parsed), USER_DAY_AD, self._keep_days)
-        return bundle(records=parsed, counters=counters)
+    def measures(self) -> dict[str, Column]:
+        """What :meth:`screen` has to be told about a batch."""
+        return {"ban_divisions": self.bans.touched(), "counter_divisions": self.counters.touched()}
 
-    def screen(self, batch: DataFrame, batch_id: int) -> Screened:
-        """Store the batch's bans, then judge its clicks by the stored bans alone.
+    def screen(self, clicks: DataFrame, measured: Row, batch_id: int) -> Screened:
+        """Store the batch's verdicts, then filter its clicks by the stored verdicts alone.
 
-        A repeated batch therefore gets the same verdicts even if operators changed their list.
+        A repeated batch therefore has the same outcome even if operators changed their list.
         """
-        records = unbundle(batch, "records")
-        clicks = only_clicks(records).withColumn("slot", arrival_slot())
-        counters = unbundle(batch, "counters")
-        self.bans.write(self._new_bans(clicks, counters, batch_id), batch_id)
-
-        bans = self.bans.read()
-        judged = clicks.join(bans, "user_id", "left")
-        return Screened(
-            records,
-            judged.where(F.col("batch_id").isNull() | _precedes_ban()).select(*clicks.columns),
-            _accepted_counters(clicks, counters, bans),
-            bans.where(F.col("batch_id") == batch_id),
+        clicks = clicks.withColumn("slot", arrival_slot())
+        self._verdicts.replace(self._judge(self._evidence(clicks, measured, batch_id)), batch_id)
+        verdicts = self._verdicts.read()
+        new_bans = verdicts.select("user_id", "offence_slot").dropna().distinct()
+        judged = lookup_join(clicks, verdicts.select(*USER_DAY_AD, "last_slot"), USER_DAY_AD)
+        writes = (
+            partial(self.counters.write, verdicts, batch_id),
+            partial(self.bans.write, new_bans, batch_id),
         )
-
-    def _new_bans(self, clicks: DataFrame, counters: DataFrame, batch_id: int) -> DataFrame:
-        """The users that operators have added, and those who reach the limit in this batch."""
-        full = counters.where(F.col("click_count") >= self._limit).toDF(*USER_DAY_AD, "total")
-        suspects = clicks.join(full, list(USER_DAY_AD))
-        latest_first = Window.partitionBy(*USER_DAY_AD).orderBy(F.desc("slot"))
-        in_later_slots = F.sum("click_count").over(latest_first) - F.col("click_count")
-        offences = (
-            click_counts(suspects, [*USER_DAY_AD, "total", "slot"])
-            .withColumn("reached", F.col("total") - in_later_slots)
-            .where(F.col("reached") >= self._limit)
-            .select("user_id", "slot")
+        return Screened(judged.where("slot <= last_slot"), verdicts, new_bans, writes)
+
+    def _evidence(self, clicks: DataFrame, measured: Row, batch_id: int) -> DataFrame:
+        """The batch's clicks per key and slot, its keys' earlier counts, and its users' bans."""
+        of_users = matching(clicks, "user_id")
+        bans = self.bans.read(batch_id, of_users, measured.ban_divisions)
+        listed = of_users(self._listed().select("user_id"))
+        if self._published is not None:
+            others = clicks.select("user_id").distinct().join(bans, "user_id", "left_anti")
+            listed = listed.union(self._published(others))
+        parts = (
+            click_counts(clicks, [*USER_DAY_AD, "slot"]),
+            self.counters.read(batch_id, of_users, measured.counter_divisions),
+            bans.withColumnRenamed("offence_slot", "banned_after"),
+            listed.withColumn("banned_after", F.lit(_NEVER)),
         )
-        reported = offences.unionByName(self._listed().select("user_id"), allowMissingColumns=True)
-        first_offence = F.when(F.every(F.col("slot").isNotNull()), F.min("slot"))
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+    def _judge(self, evidence: DataFrame) -> DataFrame:
+        """Each key with accepted clicks: its new count, their last slot, and any offence."""
+        user = Window.partitionBy("user_id")
+        slot, total = F.col("slot"), F.col("total")
+        reaches_limit = (total >= self._limit) & (total - F.col("click_count") < self._limit)
         return (
-            without_blacklisted(reported, self.bans.read(before=batch_id))
-            .groupBy("user_id")
-            .agg(first_offence.alias("offence_slot"), F.lit(batch_id).alias("batch_id"))
+            evidence.withColumn("banned_after", F.min("banned_after").over(user))
+            .where(F.coalesce(slot <= F.col("banned_after"), F.lit(True)))
+            .withColumn(
+                "total", F.sum("click_count").over(Window.partitionBy(*USER_DAY_AD).orderBy(slot))
+            )
+            .withColumn("offence_slot", F.min(F.when(reaches_limit, slot)).over(user))
+            .where(slot <= F.coalesce("offence_slot", slot))
+            .groupBy(*USER_DAY_AD, "offence_slot")
+            .agg(F.max(total).alias("click_count"), F.max(slot).alias("last_slot"))
         )
 
 
-def _precedes_ban() -> Column:
-    return F.col("slot") <= F.col("offence_slot")
-
-
-def _accepted_counters(clicks: DataFrame, counters: DataFrame, bans: DataFrame) -> DataFrame:
-    """The running count of accepted clicks for each key that had one in this batch.
-
-    If such a key's user is banned, the ban is new, so all its dropped clicks are in the batch.
-    """
-    cut_short = (
-        clicks.join(bans.where(F.col("offence_slot").isNotNull()), "user_id")
-        .groupBy(*USER_DAY_AD)
-        .agg(F.count_if(_precedes_ban()).alias("kept"), F.count_if(~_precedes_ban()).alias("lost"))
-        .where(F.col("kept") > 0)
-        .join(counters, list(USER_DAY_AD))
-        .select(*USER_DAY_AD, (F.col("click_count") - F.col("lost")).alias("click_count"))
-    )
-    return without_blacklisted(counters, bans).unionByName(cut_short)
-
-
 class BlacklistFilter(BatchedJob):
     """Runs a :class:`ClickGate`, storing the accepted clicks and their counters."""
 
@@ -137,21 +153,19 @@ class BlacklistFilter(BatchedJob):
         limit: int = DAILY_CLICK_LIMIT,
     ):
         super().__init__(spark, folder)
-        self.gate = ClickGate(spark, self.path("bans"), listed, limit)
-        self.counters = UpsertTable(spark, self.path("counters"), COUNTER_SCHEMA, USER_DAY_AD)
+        self.gate = ClickGate(spark, self.path("gate"), listed, limit)
+        self.counters = self.gate.counters
         self.accepted = BatchTable(
             spark, self.path("accepted"), f"record_id BIGINT, ts TIMESTAMP, {TEXT_COLUMNS}"
         )
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return self.gate.plan(stream)
+        return parse_clicks(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        screened = self.gate.screen(batch, batch_id)
+        screened = self.gate.screen(batch, measure(batch, **self.gate.measures()), batch_id)
         in_parallel(
-            self.spark,
-            lambda: self.accepted.write(screened.accepted, batch_id),
-            lambda: self.counters.write(screened.changed_counters, batch_id),
+            self.spark, partial(self.accepted.write, screened.accepted, batch_id), *screened.writes
         )
 
 

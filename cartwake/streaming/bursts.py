@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.utc import MINUTE, from_micros, shift_time, time_bucket
+from cartwake.functions.utc import HOUR, MINUTE, from_micros, shift_time, time_bucket
 from cartwake.operators.intervals import number_runs
-from cartwake.sinks.batch_tables import REMOVED, UpsertTable
+from cartwake.sinks.batch_tables import REMOVED, BatchTable, SavedNumber, UpsertTable
 from cartwake.sources.replay import Replay
 from cartwake.streaming.ingest import CLOCK_TOLERANCE, plausible_clicks
-from cartwake.streaming.job import BatchedJob
+from cartwake.streaming.job import BatchedJob, matching, measure
+from cartwake.workspace import cached
+
+SWEEP_EVERY = 6 * HOUR
+_RUNS = """user_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, click_count BIGINT,
+           ads ARRAY<STRING>"""
 
 
 class ClickBursts(BatchedJob):
@@ -18,7 +23,8 @@ class ClickBursts(BatchedJob):
 
     Spark's session windows would report a run only after the watermark, two days later. This job
     instead merges each batch into the stored runs that it can reach, so a late click can also join
-    two runs into one.
+    two runs into one. Every few hours, runs that no click can reach any more leave that state:
+    bursts are appended to a table that batches never read, and shorter runs are forgotten.
     """
 
     def __init__(
@@ -31,22 +37,20 @@ class ClickBursts(BatchedJob):
         super().__init__(spark, folder)
         self._gap = gap
         self._min_clicks = min_clicks
-        self._runs = UpsertTable(
-            spark,
-            self.path("runs"),
-            """user_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, click_count BIGINT,
-               ads ARRAY<STRING>""",
-            ["started_at", "user_id"],
-        )
+        self.open_runs = UpsertTable(spark, self.path("open"), _RUNS, ["started_at", "user_id"])
+        self._closed = BatchTable(spark, self.path("closed"), _RUNS)
+        self._now = SavedNumber(spark, self.path("now"))
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return plausible_clicks(stream).select("user_id", "ts", "ad_id", "arrived_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        bounds = batch.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("arrived_at"))).first()
-        if bounds[0] is None:
+        earliest, arrival = measure(
+            batch, earliest=F.unix_micros(F.min("ts")), arrival=F.unix_seconds(F.max("arrived_at"))
+        )
+        if arrival is None:
             return
-        earliest, now = (F.lit(from_micros(micros)) for micros in bounds)
+        then, now = self._now.before(batch_id), self._now.raise_to(arrival, batch_id)
 
         # Clicks within one span of `gap` seconds always share a run, so even the busiest user is
         # down to one piece per span before anything is sorted.
@@ -56,25 +60,32 @@ class ClickBursts(BatchedJob):
             F.count("*").alias("click_count"),
             F.collect_set("ad_id").alias("ads"),
         )
-        in_reach = F.col("ended_at") >= shift_time(earliest, -self._gap)
-        stored = self._runs.read(
-            before=batch_id,
-            narrow=lambda runs: runs.where(in_reach).join(pieces, "user_id", "left_semi"),
-        )
-        changes = self._merge(pieces.unionByName(stored, allowMissingColumns=True))
-        can_grow = F.col("ended_at") >= shift_time(now, -CLOCK_TOLERANCE - self._gap)
-        self._runs.write(changes.where(can_grow | self._is_burst()), batch_id)
+        if then is None or then // SWEEP_EVERY < now // SWEEP_EVERY:
+            self._sweep(self._merge(pieces, self.open_runs.read(before=batch_id)), now, batch_id)
+        else:
+            in_reach = F.col("ended_at") >= shift_time(F.lit(from_micros(earliest)), -self._gap)
+            of_users = matching(batch, "user_id")
+            stored = self.open_runs.read(batch_id, lambda runs: of_users(runs.where(in_reach)))
+            self.open_runs.write(self._merge(pieces, stored), batch_id)
 
     def bursts(self) -> DataFrame:
         """The runs of at least ``min_clicks`` clicks, open ones included."""
-        runs = self._runs.read(narrow=lambda stored: stored.where(self._is_burst()))
+        runs = self.open_runs.read(narrow=lambda stored: stored.where(self._is_burst()))
+        runs = runs.unionByName(self._closed.read())
         return runs.withColumn("ad_count", F.size("ads").cast("long")).drop("ads")
 
+    def _sweep(self, all_runs: DataFrame, now: int, batch_id: int) -> None:
+        can_grow = F.unix_seconds("ended_at") >= now - CLOCK_TOLERANCE - self._gap
+        with cached(all_runs.where(~F.col(REMOVED))) as runs:
+            self._closed.write(runs.where(~can_grow & self._is_burst()), batch_id)
+            self.open_runs.replace(runs.where(can_grow), batch_id)
+
     def _is_burst(self) -> Column:
         return F.col("click_count") >= self._min_clicks
 
-    def _merge(self, pieces: DataFrame) -> DataFrame:
-        """The runs that the pieces form, and a removal for each stored run that got a new start."""
+    def _merge(self, pieces: DataFrame, stored: DataFrame) -> DataFrame:
+        """The runs that these form, and a removal for each stored run that got a new start."""
+        pieces = pieces.unionByName(stored, allowMissingColumns=True)
         stored_start = F.when(F.col("span").isNull(), F.col("started_at"))
         runs = (
             number_runs(pieces, ["user_id"], self._gap, "run_no")

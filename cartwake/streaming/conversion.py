@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
-from cartwake.functions.utc import utc_day
+from cartwake.functions.utc import HOUR, MINUTE, time_bucket, utc_day
 from cartwake.operators.frames import literal_frame
-from cartwake.operators.joins import lookup_join
 from cartwake.operators.timeline import Timeline
 from cartwake.plans.facts import SESSION_ORDER, session_rows
 from cartwake.plans.reports import PURCHASE_PATH
 from cartwake.plans.reports.pages import flow_label, path_steps
-from cartwake.sinks.batch_tables import BatchTable, TotalsTable
+from cartwake.sinks.batch_tables import BatchTable, TotalsTable, hash_bucket
 from cartwake.sources.replay import Replay
-from cartwake.streaming.job import BatchedJob, distinct_days
+from cartwake.streaming.job import BatchedJob, matching, measure
 
-_SESSION_DAY = ("session_id", "action_day")
+SPAN = 10 * MINUTE
+SESSION_BUCKETS = 256
+_SESSION_SPAN = ("session_id", "span")
 _VISIT = (*SESSION_ORDER, "page_id")
 
 
@@ -28,8 +29,9 @@ class DailyPageConversion(BatchedJob):
 
     A late row can fall between two others and undo their jump. So a batch counts its sessions'
     nearby rows with and without its own, and adds the difference to the totals. Nearby are the
-    rows of the days on which the session has a new row, and only the first and last row of its
-    other days: whatever is miscounted between those two is the same in both counts.
+    rows of the ten-minute spans in which the session has a new row, and only the first and last
+    row of its other spans: whatever is miscounted between those two is the same in both counts.
+    Rows are stored by hour and the spans' ends by bucket of sessions; a batch reads only its own.
     """
 
     def __init__(
@@ -37,14 +39,17 @@ class DailyPageConversion(BatchedJob):
     ):
         super().__init__(spark, folder)
         self._steps = literal_frame(spark, path_steps(path), "from_page BIGINT, to_page BIGINT")
-        session_day = "session_id STRING, action_day DATE"
+        session_span = "session_id STRING, span BIGINT"
         visit = "action_time TIMESTAMP, action_id BIGINT, page_id BIGINT"
-        self._visits = BatchTable(spark, self.path("visits"), f"{session_day}, {visit}")
-        self._day_ends = TotalsTable(
+        self._visits = BatchTable(
+            spark, self.path("visits"), f"{session_span}, {visit}", time_bucket("action_time", HOUR)
+        )
+        self._span_ends = TotalsTable(
             spark,
-            self.path("day_ends"),
-            f"{session_day}, first STRUCT<{visit}>, last STRUCT<{visit}>",
-            _SESSION_DAY,
+            self.path("span_ends"),
+            f"{session_span}, first STRUCT<{visit}>, last STRUCT<{visit}>",
+            _SESSION_SPAN,
+            hash_bucket("session_id", SESSION_BUCKETS),
             combine={"first": F.min, "last": F.max},
         )
         self._totals = TotalsTable(
@@ -56,11 +61,11 @@ class DailyPageConversion(BatchedJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         on_page = stream.where(F.col("page_id").isNotNull())
-        return session_rows(on_page, "page_id", utc_day("action_time").alias("action_day"))
+        return session_rows(on_page, "page_id", time_bucket("action_time", SPAN).alias("span"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         visit = F.struct(*_VISIT)
-        day_ends = batch.groupBy(*_SESSION_DAY).agg(
+        span_ends = batch.groupBy(*_SESSION_SPAN).agg(
             F.min(visit).alias("first"), F.max(visit).alias("last")
         )
         nearby = self._nearby_visits(batch, batch_id)
@@ -68,22 +73,19 @@ class DailyPageConversion(BatchedJob):
             self.spark,
             lambda: self._totals.write(self._difference(batch, nearby), batch_id),
             lambda: self._visits.write(batch, batch_id),
-            lambda: self._day_ends.write(day_ends, batch_id),
+            lambda: self._span_ends.write(span_ends, batch_id),
         )
 
     def conversion(self) -> DataFrame:
         return self._totals.read().withColumn("rate", F.col("jump_count") / F.col("visit_count"))
 
     def _nearby_visits(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        touched = batch.select(*_SESSION_DAY).distinct()
-        on_touched_days = self._visits.read(before=batch_id).where(
-            F.col("action_day").isin(distinct_days(batch, "action_day"))
-        )
-        ends = self._day_ends.read(
-            before=batch_id, narrow=lambda stored: stored.join(touched, "session_id", "left_semi")
+        hours, buckets = measure(
+            batch, hours=self._visits.touched(), buckets=self._span_ends.touched()
         )
-        return lookup_join(on_touched_days, touched, _SESSION_DAY, "left_semi").unionByName(
-            ends.select(*_SESSION_DAY, F.inline(F.array("first", "last")))
+        ends = self._span_ends.read(batch_id, matching(batch, "session_id"), buckets)
+        return self._visits.read(batch_id, matching(batch, *_SESSION_SPAN), hours).unionByName(
+            ends.select(*_SESSION_SPAN, F.inline(F.array("first", "last")))
         )
 
     def _difference(self, batch: DataFrame, nearby: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ class DailyPageConversion(BatchedJob):
         jump = F.when(F.col("next.page_id") == F.col("to_page"), sign).otherwise(0)
         return (
             visits.join(self._steps, F.col("page_id") == F.col("from_page"))
-            .groupBy("action_day", flow_label())
+            .groupBy(utc_day("action_time").alias("action_day"), flow_label())
             .agg(F.sum(sign).alias("visit_count"), F.sum(jump).alias("jump_count"))
         )
 

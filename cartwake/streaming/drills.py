@@ -1,4 +1,4 @@
-"""Rehearsals of operational events on the archived ad log: a crash, downtime, a changed list.
+"""Rehearsals of operational events on the archived ad log: crashes, downtime, lag, list changes.
 
 Each runs a production job unchanged, so running one on a new cluster or file system shows whether
 the job survives that event there.
@@ -6,19 +6,22 @@ the job survives that event there.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.utc import instant
+from cartwake.functions.utc import from_micros, instant
 from cartwake.operators.joins import with_membership
 from cartwake.plans.ads.counts import USER_DAY_AD
+from cartwake.sinks.stores import FolderStore
 from cartwake.sources.blacklist import OperatorBlacklist
 from cartwake.sources.replay import Replay
-from cartwake.sources.tables import BLACKLIST, read_table
+from cartwake.sources.tables import AD_LOG, BLACKLIST, read_table
 from cartwake.sources.topics import FolderTopic
+from cartwake.streaming.app import RealtimeApp
 from cartwake.streaming.blacklist import BlacklistFilter, ListedClickFilter
 from cartwake.streaming.job import WITHOUT_PAUSE, BatchedJob
 from cartwake.streaming.totals import DailyAdTotals
@@ -28,6 +31,7 @@ CRASH_AT = instant("2019-03-18 12:00")
 LIST_CHANGED_AT = instant("2019-03-18")
 FIRST_START_AT = instant("2019-03-11")
 DOWNTIME = (instant("2019-03-20"), instant("2019-03-21"))
+LAG_PERIODS_END_AT = (instant("2019-03-18 12:00"), instant("2019-03-31 23:50"))
 
 
 class _Crashing(BatchedJob):
@@ -84,8 +88,7 @@ def realtime_restart_recovery(
     restarted.play(replay)
 
     counters = restarted.counters.read().join(at_stop, list(USER_DAY_AD), "left")
-    offenders = restarted.gate.bans.read().where(F.col("offence_slot").isNotNull())
-    return with_membership(counters, offenders, ["user_id"], "is_banned").select(
+    return with_membership(counters, restarted.gate.bans.read(), ["user_id"], "is_banned").select(
         *USER_DAY_AD,
         F.zeroifnull("count_at_stop").alias("count_at_stop"),
         "click_count",
@@ -125,3 +128,23 @@ def ad_blacklist_live_reload(
         blacklist.add(read_table(spark, data_dir, BLACKLIST))
         running.play(replay)
     return job.totals.read()
+
+
+def realtime_partitioned_topic(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    partitions: int = 3,
+    period_ends: Sequence[datetime] = LAG_PERIODS_END_AT,
+) -> DataFrame:
+    """Run the live app on a topic each of whose partitions is a period behind the one before.
+
+    Batches then overlap in arrival time. Returns the final contents of the store.
+    """
+    period = sum((F.col("arrived_at") >= end).cast("int") for end in period_ends)
+    turn = period + F.pmod("record_id", F.lit(partitions))
+    turns = [from_micros(number * 1_000_000) for number in range(len(period_ends) + partitions)]
+    replay = Replay(read_table(spark, data_dir, AD_LOG), F.timestamp_seconds(turn), turns)
+    store = FolderStore(spark, new_folder(spark, "store"))
+    RealtimeApp(spark, store, lambda: read_table(spark, data_dir, BLACKLIST)).play(replay)
+    return store.read()

@@ -11,10 +11,11 @@ from cartwake.operators.joins import lookup_join
 from cartwake.operators.ranking import RANK, top_n_per_group
 from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
 from cartwake.plans.ads.counts import USER_DAY_AD, click_counts
-from cartwake.sinks.batch_tables import TotalsTable
+from cartwake.sinks.batch_tables import TotalsTable, day_bucket, hash_bucket
 from cartwake.sources.clicks import parse_clicks
 from cartwake.sources.replay import Replay
-from cartwake.streaming.job import BatchedJob, bundle, unbundle
+from cartwake.streaming.blacklist import USER_BUCKETS
+from cartwake.streaming.job import BatchedJob, bundle, matching, measure, unbundle
 from cartwake.workspace import LoopState, cached
 
 _ARRIVAL_ORDER = ("arrived_at", "record_id")
@@ -34,7 +35,8 @@ class ExpiringBans(BatchedJob):
     two steps at most. No user's clicks are ever gathered in one task.
 
     Counts of users who were never banned are plain running totals in Spark's state store. Only the
-    counts since a ban are kept in a table.
+    counts since a ban are kept in a table. A batch reads the bans of its own users alone, and the
+    counts of its own days.
     """
 
     def __init__(
@@ -52,12 +54,14 @@ class ExpiringBans(BatchedJob):
             self.path("bans"),
             f"user_id STRING, ban {_BAN_TYPE}, dropped_count BIGINT",
             ["user_id", "ban"],
+            hash_bucket("user_id", USER_BUCKETS),
         )
         self._counts_since_ban = TotalsTable(
             spark,
             self.path("counts_since_ban"),
             f"user_id STRING, click_day DATE, ad_id STRING, ban {_BAN_TYPE}, click_count BIGINT",
             [*USER_DAY_AD, "ban"],
+            day_bucket("click_day", "user_id", USER_BUCKETS),
         )
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -67,10 +71,16 @@ class ExpiringBans(BatchedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clicks = unbundle(batch, "clicks")
+        users, days = measure(
+            clicks, users=self._bans.touched(), days=self._counts_since_ban.touched()
+        )
+        of_users = matching(clicks, "user_id")
+        earlier_bans = self._bans.read(batch_id, of_users, users)
+        earlier_counts = self._counts_since_ban.read(batch_id, of_users, days)
         state = LoopState()
         # A count since a ban cannot exceed the key's total, so only these clicks can start a ban.
-        with cached(clicks.join(unbundle(batch, "full"), list(USER_DAY_AD))) as suspects:
-            bans = self._bans_in_force(suspects, state, batch_id)
+        with cached(lookup_join(clicks, unbundle(batch, "full"), USER_DAY_AD)) as suspects:
+            bans = self._bans_in_force(suspects, earlier_bans, earlier_counts, state)
 
         next_ban = F.lead("ban").over(Window.partitionBy("user_id").orderBy("ban"))
         terms = bans.select("user_id", "ban", next_ban.alias("next_ban"))
@@ -106,25 +116,26 @@ class ExpiringBans(BatchedJob):
         expiry = shift_time("ban.arrived_at", self._duration)
         return F.col("ban").isNull() | (F.col("arrived_at") >= expiry)
 
-    def _bans_in_force(self, suspects: DataFrame, state: LoopState, batch_id: int) -> DataFrame:
+    def _bans_in_force(
+        self, suspects: DataFrame, earlier: DataFrame, since_ban: DataFrame, state: LoopState
+    ) -> DataFrame:
         """Each user's latest ban from before the batch, and all bans that start within it."""
-        latest = self._bans.read(before=batch_id).groupBy("user_id").agg(F.max("ban").alias("ban"))
+        latest = earlier.groupBy("user_id").agg(F.max("ban").alias("ban"))
         pending = lookup_join(suspects, latest, ["user_id"], "left")
-        found = self._next_bans(pending, self._carried_counts(pending, batch_id))
+        found = self._next_bans(pending, self._carried_counts(pending, since_ban))
         bans = latest
         while True:
             marked = bans.withColumn("is_new", F.lit(False)).unionByName(found)
             bans, step = state.save_measured(marked, found=F.count_if("is_new"))
             if not step["found"]:
                 return bans
-            found = self._next_bans(suspects.join(bans.where("is_new"), "user_id"))
+            found = self._next_bans(lookup_join(suspects, bans.where("is_new"), ["user_id"]))
 
-    def _carried_counts(self, pending: DataFrame, batch_id: int) -> DataFrame:
+    def _carried_counts(self, pending: DataFrame, since_ban: DataFrame) -> DataFrame:
         """What each suspect key's count stood at when the batch began."""
         keys = pending.groupBy(*USER_DAY_AD, "ban").agg(
             (F.max("click_count") - F.count("*")).alias("earlier_total")
         )
-        since_ban = self._counts_since_ban.read(before=batch_id)
         carried = F.when(F.col("ban").isNull(), F.col("earlier_total")).otherwise(
             F.zeroifnull("click_count")
         )

@@ -5,13 +5,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartwake.operators.joins import lookup_join
+from cartwake.sinks.batch_tables import Narrowing
 from cartwake.sources.replay import Replay
 from cartwake.workspace import cached, new_folder
 
@@ -154,6 +156,13 @@ def unbundle(batch: DataFrame, name: str) -> DataFrame:
     return rows.toDF(*(column.removeprefix(prefix) for column in columns))
 
 
-def distinct_days(rows: DataFrame, column: str) -> list[date]:
-    """The days that a batch touches, so that reads of stored totals can skip all others."""
-    return rows.agg(F.collect_set(column)).first()[0]
+def measure(rows: DataFrame, **aggregates: Column) -> Row:
+    """All that a job has to know about a batch in order to plan its reads, in one pass."""
+    (values,) = rows.agg(*(value.alias(name) for name, value in aggregates.items())).collect()
+    return values
+
+
+def matching(rows: DataFrame, *keys: str) -> Narrowing:
+    """Narrows a stored table to the ``keys`` that occur in ``rows``."""
+    wanted = rows.select(*keys).distinct()
+    return lambda stored: lookup_join(stored, wanted, keys, "left_semi")

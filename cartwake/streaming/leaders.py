@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,11 @@ from cartwake.sinks.batch_tables import UpsertTable
 from cartwake.sinks.stores import FolderStore, KeyedStore
 from cartwake.sources.clicks import parse_clicks
 from cartwake.sources.replay import Replay
-from cartwake.streaming.job import BatchedJob
+from cartwake.streaming.job import BatchedJob, matching
 from cartwake.workspace import new_folder
 
+AD_LEADERS = "click_day DATE, area STRING, rank_no BIGINT, ad_id STRING, click_count BIGINT"
+
 
 def update_leaders(
     leaders: UpsertTable,
@@ -27,6 +29,7 @@ def update_leaders(
     order: Sequence[Column],
     n: int,
     batch_id: int,
+    divisions: Collection[int] | None = None,
 ) -> None:
     """Re-rank the groups that a batch touched, in a table keyed by group and ``rank_no``.
 
@@ -34,9 +37,7 @@ def update_leaders(
     changed. The totals of all other items need not be read.
     """
     group = [key for key in leaders.keys if key != RANK]
-    standing = leaders.read(
-        before=batch_id, narrow=lambda stored: stored.join(changed_totals, group, "left_semi")
-    )
+    standing = leaders.read(batch_id, matching(changed_totals, *group), divisions)
     contenders = (
         changed_totals.unionByName(standing.drop(RANK))
         .groupBy(*group, item)
@@ -54,12 +55,7 @@ class AreaTopAds(BatchedJob):
         super().__init__(spark, folder)
         self._store = store
         self._n = n
-        self.leaders = UpsertTable(
-            spark,
-            self.path("leaders"),
-            "click_day DATE, area STRING, rank_no BIGINT, ad_id STRING, click_count BIGINT",
-            [*DAY_AREA, RANK],
-        )
+        self.leaders = UpsertTable(spark, self.path("leaders"), AD_LEADERS, [*DAY_AREA, RANK])
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return click_counts(parse_clicks(stream), [*DAY_AREA, "ad_id"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,11 +18,13 @@ from cartwake.functions.utc import (
     time_bucket,
     utc_day,
 )
+from cartwake.operators.joins import lookup_join
+from cartwake.operators.spreading import shuffle_partitions
 from cartwake.plans.facts import placed_orders
-from cartwake.sinks.batch_tables import REMOVED, UpsertTable
+from cartwake.sinks.batch_tables import REMOVED, SEED_BATCH, SavedNumber, UpsertTable
 from cartwake.sources.replay import Replay
 from cartwake.streaming.ingest import CLICK_WATERMARK, plausible_clicks
-from cartwake.streaming.job import BatchedJob, StreamJob, bundle, unbundle
+from cartwake.streaming.job import BatchedJob, StreamJob, bundle, measure, unbundle
 
 # Orders count only if they were filed on their own day, so none is a whole day behind another.
 ORDER_WATERMARK = f"{DAY + 1} seconds"
@@ -32,14 +36,17 @@ class ClickOrderJoin(StreamJob):
     Both sides are watermarked, so Spark forgets rows that can no longer match. Stateful operators
     get no adaptive skew handling. The join therefore spreads a user's clicks over their hours and
     over ``salts`` shares of each hour, and sends each order, of which there are far fewer, to all
-    the shares that it can match.
+    the shares that it can match. More salts thin a hot user out but copy every order more often,
+    so their number goes with the root of the partition count. It is fixed at the first start,
+    since the stored rows carry their salts.
     """
 
     SCHEMA = "record_id BIGINT, action_id BIGINT, user_id BIGINT, ad_id STRING, lag_ms BIGINT"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, salts: int = 4):
+    def __init__(self, spark: SparkSession, folder: str | None = None, salts: int | None = None):
         super().__init__(spark, folder)
-        self._salts = salts
+        salts = salts or 2 * math.isqrt(shuffle_partitions(spark))
+        self.salts = SavedNumber(spark, self.path("salts")).settle(salts, SEED_BATCH)
 
     def writers(self, records: DataFrame, actions: DataFrame) -> dict[str, DataStreamWriter]:
         clicks = (
@@ -51,7 +58,7 @@ class ClickOrderJoin(StreamJob):
                 "ad_id",
                 F.col("user_id").alias("clicker"),
                 time_bucket("ts", HOUR).alias("hour"),
-                F.pmod(F.hash("record_id"), F.lit(self._salts)).alias("salt"),
+                F.pmod(F.hash("record_id"), F.lit(self.salts)).alias("salt"),
             )
         )
         hour = time_bucket("action_time", HOUR)
@@ -59,7 +66,7 @@ class ClickOrderJoin(StreamJob):
             self._distinct_orders(actions)
             .withColumn("clicker", F.col("user_id").cast("string"))
             .withColumn("hour", F.explode(F.array(hour - 1, hour)))
-            .withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
+            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
         )
         pairs = (
             clicks.join(orders, ["clicker", "hour", "salt"])
@@ -92,6 +99,7 @@ class UnpaidOrderAlerts(BatchedJob):
     Time is cut into spans as long as the deadline. An order is paid if the last payment of its own
     span isn't before it, or the first payment of the next span is in time. So two running times per
     session, list and span, held in the state store, settle all its orders in any arrival order.
+    A batch reads only the alerts of the spans that it touches.
     """
 
     _KEY = ("session_id", "order_category_ids", "span")
@@ -105,6 +113,7 @@ class UnpaidOrderAlerts(BatchedJob):
             """action_id BIGINT, session_id STRING, user_id BIGINT, action_time TIMESTAMP,
                order_category_ids STRING""",
             ["action_id"],
+            time_bucket("action_time", deadline),
         )
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -129,18 +138,17 @@ class UnpaidOrderAlerts(BatchedJob):
         return bundle(orders=orders, cover=cover)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        time = F.col("action_time")
+        time, cover = F.col("action_time"), unbundle(batch, "cover")
         is_paid = (time <= F.col("paid_until")) | (time >= F.col("paid_from"))
 
         def judged(orders: DataFrame) -> DataFrame:
             spans = orders.withColumn("span", time_bucket(time, self._deadline))
-            covered = spans.join(unbundle(batch, "cover"), list(self._KEY))
+            covered = lookup_join(spans, cover, self._KEY)
             return covered.select(*orders.columns, is_paid.eqNullSafe(True).alias("is_paid"))
 
         raised = judged(unbundle(batch, "orders").distinct()).where(~F.col("is_paid"))
-        withdrawn = self.alerts.read(
-            before=batch_id, narrow=lambda alerts: judged(alerts).where("is_paid")
-        )
+        (touched,) = measure(cover, spans=F.collect_set("span"))
+        withdrawn = self.alerts.read(batch_id, lambda rows: judged(rows).where("is_paid"), touched)
         changes = raised.withColumnRenamed("is_paid", REMOVED).unionByName(
             withdrawn.withColumn(REMOVED, F.lit(True))
         )

@@ -1,4 +1,4 @@
-"""Running click totals. By default they never expire, so any late click raises its own day's."""
+"""Running click totals. They never expire, so any late click raises its own day's."""
 
 from __future__ import annotations
 
@@ -7,37 +7,51 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwake.concurrency import in_parallel
 from cartwake.functions.users import age_band, known_gender
-from cartwake.functions.utc import day_start, utc_day
 from cartwake.plans.ads.counts import DAY_AREA_CITY_AD, click_counts
-from cartwake.plans.ads.entries import CITY_COUNTS_KEY, summed_entries, sharing_a_field, store_field
+from cartwake.plans.ads.entries import (
+    CITY_COUNTS_KEY,
+    counter_entries,
+    sharing_a_field,
+    store_field,
+    summed_entries,
+)
 from cartwake.sinks.batch_tables import UpsertTable
 from cartwake.sinks.stores import FolderStore, KeyedStore
 from cartwake.sources.clicks import parse_clicks
 from cartwake.sources.replay import Replay
 from cartwake.sources.tables import USERS, read_table
-from cartwake.streaming.job import BatchedJob, distinct_days
+from cartwake.streaming.job import BatchedJob, measure
 from cartwake.workspace import new_folder
 
 CITY_TOTALS_SCHEMA = "click_day DATE, area STRING, city STRING, ad_id STRING, click_count BIGINT"
 
 
-def running_day_counts(
-    clicks: DataFrame, keys: Sequence[str], keep_days: int | None = None
-) -> DataFrame:
-    """Running click counts for ``keys``, one of which is ``click_day``.
+class CounterFields:
+    """Turns changed running totals into entries under one store key.
 
-    With ``keep_days``, clicks dated further than that from their arrival are not counted, which
-    lets Spark drop the state of old days.
+    Only keys with a colon in them can share a field, so only those few are also kept in a table in
+    which their namesakes can be looked up.
     """
-    if keep_days is None:
-        return click_counts(clicks, keys)
-    recent = (
-        clicks.where(F.abs(F.datediff(utc_day("arrived_at"), "click_day")) <= keep_days)
-        .withColumn("day_start", day_start("click_day"))
-        .withWatermark("day_start", f"{2 * keep_days + 1} days")
-    )
-    return click_counts(recent, [*keys, "day_start"]).drop("day_start")
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], store_key: str
+    ):
+        self._keys, self._store_key = keys, store_key
+        self._ambiguous = UpsertTable(spark, path, schema, keys)
+        self.is_ambiguous = F.concat_ws("", *keys).contains(":")
+
+    def entries(self, changed: DataFrame, any_ambiguous: bool, batch_id: int) -> DataFrame:
+        plain = counter_entries(self._store_key, changed.where(~self.is_ambiguous), self._keys)
+        if not any_ambiguous:
+            return plain
+        self._ambiguous.write(changed.where(self.is_ambiguous), batch_id)
+        stored = self._ambiguous.changed_in(batch_id)
+        namesakes = self._ambiguous.read(
+            narrow=lambda counters: sharing_a_field(counters, stored, self._keys)
+        )
+        return plain.unionByName(summed_entries(self._store_key, namesakes, self._keys))
 
 
 class DailyAdTotals(BatchedJob):
@@ -58,28 +72,23 @@ class DailyAdTotals(BatchedJob):
 class DailyCityTotals(BatchedJob):
     """Keeps clicks per day, area, city and ad, and publishes the totals that a batch changed."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        store: KeyedStore,
-        folder: str | None = None,
-        keep_days: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, store: KeyedStore, folder: str | None = None):
         super().__init__(spark, folder)
         self._store = store
-        self._keep_days = keep_days
         self.totals = UpsertTable(spark, self.path("totals"), CITY_TOTALS_SCHEMA, DAY_AREA_CITY_AD)
+        self._fields = CounterFields(
+            spark, self.path("ambiguous"), CITY_TOTALS_SCHEMA, DAY_AREA_CITY_AD, CITY_COUNTS_KEY
+        )
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return running_day_counts(parse_clicks(stream), DAY_AREA_CITY_AD, self._keep_days)
+        return click_counts(parse_clicks(stream), DAY_AREA_CITY_AD)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.write(batch, batch_id)
-        touched = F.col("click_day").isin(distinct_days(batch, "click_day"))
-        totals = self.totals.read(
-            narrow=lambda stored: sharing_a_field(stored.where(touched), batch, DAY_AREA_CITY_AD)
-        )
-        self._store.publish(summed_entries(CITY_COUNTS_KEY, totals, DAY_AREA_CITY_AD), batch_id)
+        def publish() -> None:
+            (any_ambiguous,) = measure(batch, found=F.bool_or(self._fields.is_ambiguous))
+            self._store.publish(self._fields.entries(batch, any_ambiguous, batch_id), batch_id)
+
+        in_parallel(self.spark, publish, lambda: self.totals.write(batch, batch_id))
 
 
 class AudienceTotals(BatchedJob):

@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
-from cartwake.functions.utc import HOUR, MINUTE, clock_label, shift_time
+from cartwake.functions.utc import HOUR, MINUTE, clock_label, from_micros, shift_time
 from cartwake.operators.frames import empty_frame, union_all
 from cartwake.plans.ads.counts import click_counts, first_trend_minute, hour_trends, summed_counts
 from cartwake.plans.ads.entries import trend_entries
-from cartwake.sinks.batch_tables import BatchTable, TotalsTable, UpsertTable
+from cartwake.sinks.batch_tables import BatchTable, SavedNumber, TotalsTable, UpsertTable
 from cartwake.sinks.stores import FolderStore, KeyedStore
-from cartwake.sources.clicks import latest_arrival, parse_clicks
+from cartwake.sources.clicks import last_arrival, latest_arrival, parse_clicks
 from cartwake.sources.replay import Replay
 from cartwake.streaming.ingest import CLICK_WATERMARK, TEXT_COLUMNS, plausible_clicks
-from cartwake.streaming.job import BatchedJob
+from cartwake.streaming.job import BatchedJob, measure
 from cartwake.workspace import new_folder
 
 
@@ -25,20 +25,22 @@ class TrendWindow:
     """Clicks per ad and minute, from the start of the current hour on.
 
     The hour ends at the broker's clock, so that a device whose clock is a year ahead cannot move
-    it. Minutes that are still in the future are kept until their turn comes.
+    it, and a batch from a lagging partition cannot move it back. Minutes that are still in the
+    future are kept until their turn comes.
     """
 
     _KEY = ("ad_id", "click_minute")
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "ad_id STRING, click_minute TIMESTAMP, click_count BIGINT"
-        self.minutes = BatchTable(spark, path, schema)
-
-    def advance(self, records: DataFrame, clicks: DataFrame, batch_id: int) -> DataFrame:
-        """Move on to the last of a batch's ``records``, count ``clicks``, return store entries."""
-        if (arrival := latest_arrival(records)) is None:
-            return trend_entries(empty_frame(records.sparkSession, "ad_id STRING, trend STRING"))
-        now = F.lit(arrival)
+        self.minutes = BatchTable(spark, f"{path}/minutes", schema)
+        self._now = SavedNumber(spark, f"{path}/now")
+
+    def advance(self, arrival: int | None, clicks: DataFrame, batch_id: int) -> DataFrame:
+        """Move on to a batch's :func:`last_arrival`, count ``clicks``, and return store entries."""
+        if arrival is None:
+            return trend_entries(empty_frame(clicks.sparkSession, "ad_id STRING, trend STRING"))
+        now = F.lit(from_micros(self._now.raise_to(arrival, batch_id)))
         earlier = self.minutes.read(before=batch_id)
         added = clicks.select(*self._KEY, F.lit(1).alias("click_count"))
         kept = added.unionByName(earlier).where(F.col("click_minute") >= first_trend_minute(now))
@@ -53,13 +55,14 @@ class LastHourTrend(BatchedJob):
     def __init__(self, spark: SparkSession, store: KeyedStore, folder: str | None = None):
         super().__init__(spark, folder)
         self._store = store
-        self.window = TrendWindow(spark, self.path("minutes"))
+        self.window = TrendWindow(spark, self.path("trend"))
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._store.publish(self.window.advance(batch, parse_clicks(batch), batch_id), batch_id)
+        (arrival,) = measure(batch, arrival=last_arrival())
+        self._store.publish(self.window.advance(arrival, parse_clicks(batch), batch_id), batch_id)
 
 
 class ArrivalHourTrend(BatchedJob):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date
 from itertools import count
@@ -17,10 +19,10 @@ from cartwake.sources.replay import MIN_DELIVERIES_SETTING, Replay
 from cartwake.sources.tables import ACTIONS, AD_LOG, BLACKLIST, SCHEMAS, USERS, read_table
 from cartwake.sources.topics import FolderTopic
 from cartwake.streaming.app import RealtimeApp
-from cartwake.streaming.blacklist import BlacklistDetection, BlacklistFilter
+from cartwake.streaming.blacklist import BlacklistDetection, BlacklistFilter, ClickGate
 from cartwake.streaming.bursts import ClickBursts
 from cartwake.streaming.conversion import DailyPageConversion
-from cartwake.streaming.drills import play_until_crash
+from cartwake.streaming.drills import play_until_crash, realtime_partitioned_topic
 from cartwake.streaming.expiring_bans import ExpiringBans
 from cartwake.streaming.ingest import ClickDeduplication, ClickIngest
 from cartwake.streaming.job import WITHOUT_PAUSE
@@ -33,7 +35,7 @@ from cartwake.streaming.windows import (
     LastHourTrend,
     SlidingHourCounts,
 )
-from tests.shop import DAY, action, arrow_table, click, write_shop
+from tests.shop import DAY, action, arrow_table, at, click, write_shop
 from tests.support import assert_matches_specification, ordered, rows, settings, sql_rows
 
 TODAY = date(2019, 3, 21)
@@ -206,15 +208,101 @@ def test_state_that_cannot_change_is_forgotten(spark, ad_feed, job_class, rows_p
     assert progress["stateOperators"][0]["numRowsTotal"] == rows_per_click
 
 
-def test_the_app_can_let_old_counters_expire(spark, ad_feed, store, listed):
-    app = RealtimeApp(spark, store, listed.read, limit=2, keep_days=1)
+def counts_in(store) -> list[tuple]:
+    return rows(store.read().where("store_key LIKE '%day:%'").select("field", "value"))
+
+
+def test_overlapping_batches_keep_both_count_keys_equal(spark, ad_feed, store, listed):
+    with ad_feed.into(RealtimeApp(spark, store, listed.read)) as send:
+        send(*[click(second=0)] * 100)
+        send(*[click(second=10)] * 40)
+        send(click(second=1))
+    assert counts_in(store) == [("2019-03-21:north:A:1", "101"), ("u:2019-03-21:1", "101")]
+
+
+def test_a_listed_user_reaches_no_counter_until_taken_off(spark, ad_feed, store, tmp_path):
+    def list_users(*users: str) -> str:
+        return write_shop(tmp_path / "shop", ad_blacklist=[(user,) for user in users])
+
+    shop = list_users("u", "idle")
+    app = RealtimeApp(spark, store, lambda: read_table(spark, shop, BLACKLIST))
     with ad_feed.into(app) as send:
-        send(click("late"), click("too late"))
-        send(click("early", 2 * DAY, arrives=DAY))
-        send(click("late", arrives=DAY))
-        progress = send(click("too late", arrives=9 * DAY), click("new", 9 * DAY))
-    assert progress["stateOperators"][0]["numRowsTotal"] == 1
-    assert rows(store.read().where("store_key = 'blacklist'")) == [("blacklist", "late", None)]
+        send(*(click(ad=str(ad)) for ad in range(50)))
+        assert rows(app.gate.counters.read()) == counts_in(store) == []
+        list_users("idle")
+        send(click(second=-5 * DAY, arrives=9))
+    assert counts_in(store) == [("2019-03-16:north:A:1", "1"), ("u:2019-03-16:1", "1")]
+    assert rows(store.read().where("store_key = 'blacklist'").select("field")) == [("idle",)]
+
+
+def test_the_gate_tells_its_own_bans_from_others_in_a_shared_set(spark, ad_feed, listed):
+    members = ["barred"]
+    job = BlacklistFilter(spark, listed.read)
+    job.gate = ClickGate(
+        spark, job.path("gate"), listed.read, 1, lambda users: users[users.user_id.isin(members)]
+    )
+    with ad_feed.into(job) as send:
+        send(click("u"), click("barred"))
+        members.append("u")
+        send(click("u", 2), click("u", 3))
+    assert rows(job.accepted.read().select("record_id")) == [(1,), (3,)]
+
+
+def test_a_lagging_batch_does_not_turn_the_clock_back(spark, ad_feed, store):
+    with ad_feed.into(LastHourTrend(spark, store)) as send:
+        send(click(ad="first", second=61))
+        send(click(ad="second", second=59))
+    expected = [("first", '[{"12:01":1}]'), ("second", '[{"12:00":1}]')]
+    assert rows(store.read().drop("store_key")) == expected
+
+
+def test_lagging_partitions_against_judging_one_click_at_a_time(spark, tmp_path):
+    draw = random.Random(3)
+    log = [click(draw.choice("aab"), arrives=draw.randrange(90)) for _ in range(420)]
+    turns = sorted(
+        (arrival // 30 + number % 3, arrival, number, record["value"].split(",")[3])
+        for number, record in enumerate(log, start=1)
+        for arrival in [(record["arrived_at"] - at(0)).seconds]
+    )
+    accepted, banned_after = Counter(), {}
+    for _, arrival, _, user in turns:
+        if arrival // 3 <= banned_after.get(user, arrival):
+            accepted[user] += 1
+            if accepted[user] == 100:
+                banned_after[user] = arrival // 3
+    shop = write_shop(tmp_path, ads_log=log)
+    found = realtime_partitioned_topic(spark, shop, period_ends=[at(30), at(60)])
+    values = dict(rows(found.where("store_key LIKE '%day:%'").select("field", "value")))
+    assert values.pop("2019-03-21:north:A:1") == str(accepted.total())
+    assert values == {f"{user}:2019-03-21:1": str(clicks) for user, clicks in accepted.items()}
+
+
+def test_closed_runs_leave_the_state_and_only_bursts_are_kept(spark, ad_feed):
+    job = ClickBursts(spark, min_clicks=2)
+    with ad_feed.into(job) as send:
+        send(*(click(str(user)) for user in range(200)), click("0", 60))
+        send(click("later", 20 * DAY))
+    assert rows(job.open_runs.read().select("user_id")) == [("later",)]
+    assert rows(job.bursts().select("user_id", "click_count")) == [("0", 2)]
+
+
+def test_the_salts_follow_the_partitions_of_the_first_start(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        first = ClickOrderJoin(spark)
+    assert first.salts == ClickOrderJoin(spark, first.folder).salts == 40
+
+
+def test_the_join_forgets_rows_that_can_no_longer_match(spark, ad_feed, tmp_path_factory):
+    feeds = ad_feed, Feed(spark, tmp_path_factory.mktemp("actions"), ACTIONS)
+    streams = (spark.readStream.schema(SCHEMAS[f.table]).parquet(str(f.folder)) for f in feeds)
+    with ClickOrderJoin(spark, salts=1).start(*streams, trigger=WITHOUT_PAUSE) as running:
+        for second in (0, 10 * DAY):
+            feeds[0].write(click("1", second))
+            feeds[1].write(action(second=second, user_id=1, order_category_ids="1"))
+            running.catch_up()
+        states = running.queries[0].lastProgress["stateOperators"]
+    # The later click, and the later order once for each of its two hours.
+    assert [state["numRowsTotal"] for state in states if "Join" in state["operatorName"]] == [3]
 
 
 class ForgetfulFilter(BlacklistFilter):
@@ -302,6 +390,10 @@ def job_and_result(name: str, spark, shop: str, folder: str):
             return job, job.totals.read
         case "ad_arrival_hour_trend":
             return (job := ArrivalHourTrend(spark, folder)), job.counts
+        case "stream_sliding_hour_counts":
+            return (job := SlidingHourCounts(spark, folder)), job.windows.read
+        case "stream_minute_counts_with_lateness":
+            return (job := ClosingMinuteCounts(spark, folder)), job.counts.read
         case "stream_click_dedup":
             return (job := ClickDeduplication(spark, folder)), job.clicks.read
         case "stream_click_bursts":
@@ -323,6 +415,8 @@ def job_and_result(name: str, spark, shop: str, folder: str):
         ("ad_blacklist_detection", Replay.of_ad_log),
         ("stream_ad_audience_segments", Replay.of_ad_log),
         ("ad_arrival_hour_trend", Replay.of_ad_log),
+        ("stream_sliding_hour_counts", Replay.of_ad_log),
+        ("stream_minute_counts_with_lateness", Replay.of_ad_log),
         ("stream_click_dedup", Replay.of_ad_log),
         ("stream_click_bursts", Replay.of_ad_log),
         ("stream_expiring_bans", Replay.of_ad_log),
@@ -343,6 +437,22 @@ def test_neither_a_crash_nor_batch_sizes_change_the_result(
     assert_matches_specification(result(), name, awkward_shop)
 
 
+@pytest.mark.parametrize(
+    ("job_class", "entries"),
+    [
+        (DailyCityTotals, "store_field, sum(click_count)::TEXT FROM ($ad_daily_city_counts) GROUP BY 1"),
+        (AreaTopAds, "area, top_ads FROM ($ad_area_top3)"),
+        (LastHourTrend, "ad_id, trend FROM ($ad_last_hour_trend)"),
+    ],
+    ids=["totals", "ranking", "trend"],
+)
+def test_publishing_resumes_after_a_crash(spark, awkward_shop, store, job_class, entries):
+    replay, crashed = Replay.of_ad_log(spark, awkward_shop), job_class(spark, store)
+    play_until_crash(crashed, replay, 2)
+    job_class(spark, store, crashed.folder).play(replay)
+    assert rows(store.read().drop("store_key")) == sql_rows(awkward_shop, f"SELECT {entries}")
+
+
 def restart_for_every_delivery(job, *replays: Replay) -> None:
     """Deliver all replays but the last whole, and then the last one piece by piece."""
     while waiting := [replay for replay in replays if replay.waiting()]:
