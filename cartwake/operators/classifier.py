@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from cartwake.workspace import cached
 
 HASHED_FEATURES = 1 << 13
-MAX_ITERATIONS = 25
+# A fit ends when its loss stops falling by this share. The limit only keeps it from never ending.
+TOLERANCE = 1e-6
+ITERATION_LIMIT = 10_000
 # Floating-point sums depend on the order in which tasks finish; rounding hides that noise.
 SCORE_DECIMALS = 5
 
@@ -50,9 +52,13 @@ def _fit(
             labelCol=label,
             regParam=penalty / size,
             standardization=standardization,
-            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+            maxIter=ITERATION_LIMIT,
         )
-        return PipelineModel([encoder, learner.fit(encoder.transform(training))])
+        model = learner.fit(encoder.transform(training))
+        if model.summary.totalIterations >= ITERATION_LIMIT:
+            raise ArithmeticError(f"the fit did not converge in {ITERATION_LIMIT} iterations")
+        return PipelineModel([encoder, model])
 
 
 def with_score(rows: DataFrame, model: PipelineModel) -> DataFrame:

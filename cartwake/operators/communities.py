@@ -1,8 +1,8 @@
 """Communities of high modularity, by the Louvain method of Blondel et al. (2008).
 
 Nodes move to the neighbouring community that gains most; communities then become the nodes of a
-smaller graph, and the process repeats. Moves are decided by hashes and integer sums, so the result
-doesn't depend on partitioning or on the order of rows.
+smaller graph, and the process repeats until modularity stops rising. Moves are decided by hashes
+and integer sums, so the result doesn't depend on partitioning or on the order of rows.
 """
 
 from __future__ import annotations
@@ -16,9 +16,13 @@ from cartwake.workspace import LoopState, materialize, materialize_measured
 
 # If all nodes moved at once, neighbours would keep trading places.
 MOVING_PERCENT = 60
+# A smaller rise in modularity counts as none.
+TOLERANCE = 1e-3
+# Moves made at once can cancel out, so a level ends only after so many sweeps without a rise.
+PATIENCE = 3
 
 
-def louvain_communities(edges: DataFrame, sweeps_per_level: tuple[int, ...] = (6, 4)) -> DataFrame:
+def louvain_communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each ``node`` with its ``strength`` and the smallest node of its ``community``.
 
     ``edges`` has ``src``, ``dst`` and an integer ``weight``. Direction is ignored.
@@ -33,22 +37,41 @@ def louvain_communities(edges: DataFrame, sweeps_per_level: tuple[int, ...] = (6
         .agg(F.sum("weight").alias("strength"))
         .withColumn("community", F.col("node"))
     )
-    for level, sweeps in enumerate(sweeps_per_level, start=1):
+    while graph["total"]:
         nodes = members.groupBy("community").agg(F.sum("strength").alias("strength"))
-        nodes = nodes.withColumn("node", F.col("community"))
         state = LoopState()
         with adjacency(links, "dst") as incoming:
-            for sweep in range(sweeps):
-                nodes = state.save(_sweep(nodes, incoming, graph["total"], sweep))
+            nodes, rise = _settle(nodes, incoming, graph["total"], tolerance, state)
+        if rise < tolerance:
+            state.discard()
+            break
         members = materialize(_relabelled(members, "community", nodes))
-        if level < len(sweeps_per_level):
-            contracted = _relabelled(_relabelled(links, "src", nodes), "dst", nodes)
-            links = materialize(_summed(contracted))
+        links = materialize(_summed(_relabelled(_relabelled(links, "src", nodes), "dst", nodes)))
         state.discard()
     names = members.groupBy("community").agg(F.min("node")).toDF("node", "community")
     return _relabelled(members, "community", names)
 
 
+def _settle(
+    nodes: DataFrame, incoming: Adjacency, total_strength: int, tolerance: float, state: LoopState
+) -> tuple[DataFrame, float]:
+    """Sweep until nothing is left to gain. Returns the best grouping seen, and its rise."""
+    nodes = nodes.withColumns(dict.fromkeys(("node", "best"), F.col("community")))
+    merits: list[float] = []
+    while len(merits) <= PATIENCE or max(merits) - max(merits[:-PATIENCE]) >= tolerance * PATIENCE:
+        nodes, found = state.save_measured(
+            _sweep(nodes, incoming, total_strength, len(merits)),
+            merit=F.round(F.sum("merit") / total_strength, 9),
+            chance=F.round(2 * F.sum("chance") / total_strength, 9),
+        )
+        merits.append(found["merit"])
+        if found["merit"] == max(merits):
+            nodes = nodes.withColumn("best", F.col("before"))
+        if found["chance"] < tolerance:
+            break
+    return nodes.select("node", F.col("best").alias("community")), max(merits) - merits[0]
+
+
 def _summed(links: DataFrame) -> DataFrame:
     between_nodes = links.where(F.col("src") != F.col("dst"))
     return between_nodes.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
@@ -61,10 +84,12 @@ def _relabelled(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.col("label")).select(*rows.columns)
 
 
-def _sweep(
-    nodes: DataFrame, incoming: Adjacency, total_strength: int | None, sweep: int
-) -> DataFrame:
-    """Let a share of the nodes each pick the best community among its neighbours' and its own."""
+def _sweep(nodes: DataFrame, incoming: Adjacency, total_strength: int, sweep: int) -> DataFrame:
+    """Let a share of the nodes each pick the best community among its neighbours' and its own.
+
+    The grouping ``before`` is rated on the way: the nodes' ``merit`` sums to its modularity, up to
+    a constant and a factor, and ``chance`` is what a node could gain by moving.
+    """
     labels = nodes.select(F.col("node").alias("dst"), F.col("community").alias("option"))
     ties = (
         incoming.with_values(labels)
@@ -79,10 +104,14 @@ def _sweep(
     may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < MOVING_PERCENT
     others = F.col("size") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * (others / F.lit(total_strength))
+    preference, merit = F.struct(gain, stays, "option"), F.max(F.when(stays, gain))
     return (
         lookup_join(ties, sizes, ["option"])
         .join(nodes, "node")
-        .where(stays | may_move)
-        .groupBy("node", "strength")
-        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))
+        .groupBy("node", "strength", "best", F.col("community").alias("before"))
+        .agg(
+            F.max_by("option", F.when(stays | may_move, preference)).alias("community"),
+            merit.alias("merit"),
+            (F.max(gain) - merit).alias("chance"),
+        )
     )

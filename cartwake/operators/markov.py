@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -9,17 +11,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.operators.adjacency import adjacency
-from cartwake.operators.frames import literal_frame
-from cartwake.workspace import LoopState, materialize, materialize_measured
+from cartwake.operators.frames import literal_frame, union_all
+from cartwake.operators.joins import lookup_join
+from cartwake.operators.ranking import RANK, number_rows
+from cartwake.operators.spreading import spread
+from cartwake.workspace import LoopState, materialize, materialize_measured, share_library
 
 START, SUCCESS, FAILURE = "start", "success", "failure"
-# Up to this many states, the chain's matrix takes at most 8 MB and is solved exactly.
-MAX_DENSE_STATES = 1000
-TOLERANCE = 1e-13
+# The side of a tile of the chain's matrix, which then takes 2 MB.
+TILE_STATES = 512
 
+_START_NO, _SUCCESS_NO = 0, 1
+_TILES = "down BIGINT, across BIGINT, cells BINARY"
 _NAME_PREFIX = "="
-_CHANCES = "state STRING, chance DOUBLE"
 
 
 def state_of(value: Column | str) -> Column:
@@ -44,76 +48,121 @@ def _expected_visits(shares: np.ndarray) -> np.ndarray:
     return np.eye(len(walks)) + walks
 
 
+def _matrix(cells: bytes) -> np.ndarray:
+    values = np.frombuffer(cells)
+    return values.reshape(math.isqrt(len(values)), -1)
+
+
+def _tiled(steps: DataFrame, side: int) -> DataFrame:
+    """The ``share`` from each ``origin`` to each ``target``, as the tiles that aren't all zero."""
+
+    def fill(place: tuple, steps: pd.DataFrame) -> pd.DataFrame:
+        tile = np.zeros((side, side))
+        tile[steps["origin"] % side, steps["target"] % side] = steps["share"]
+        return pd.DataFrame([(*place, tile.tobytes())])
+
+    placed = steps.selectExpr("*", f"origin div {side} AS down", f"target div {side} AS across")
+    return placed.groupBy("down", "across").applyInPandas(fill, _TILES)
+
+
+def _through_block(tiles: DataFrame, block: int, blocks: int) -> DataFrame:
+    """Add the walks that enter ``block``, stay there for any number of steps, and leave it."""
+
+    def linger(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            visits = [_expected_visits(_matrix(cells)).tobytes() for cells in batch["cells"]]
+            yield batch.assign(cells=visits)
+
+    def extend(place: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        tile = dict(zip(parts["role"], map(_matrix, parts["cells"]), strict=True))
+        walks = [tile["known"]] if "known" in tile else []
+        if "enter" in tile and "leave" in tile:
+            stay = tile.get("stay", np.eye(len(tile["enter"])))
+            walks.append(tile["enter"] @ stay @ tile["leave"])
+        return pd.DataFrame([(*place, sum(walks).tobytes())] if walks else [])
+
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
+    enters, leaves = F.col("across") == block, F.col("down") == block
+    inside = tiles.where(enters & leaves).mapInPandas(linger, _TILES)
+    roles = {
+        "known": tiles,
+        "enter": tiles.where(enters).withColumn("across", every),
+        "leave": tiles.where(leaves).withColumn("down", every),
+        "stay": spread(inside.withColumn("down", every), "down").withColumn("across", every),
+    }
+    parts = union_all(rows.withColumn("role", F.lit(role)) for role, rows in roles.items())
+    return spread(parts, "down", "across").groupBy("down", "across").applyInPandas(extend, _TILES)
+
+
+def _read_off(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The three lines of the matrix of walks that the chances follow from."""
+    for batch in batches:
+        for down, across, cells in batch.itertuples(index=False):
+            walks = _matrix(cells)
+            lines = (
+                ("from_start", down == 0, across, walks[_START_NO]),
+                ("to_success", across == 0, down, walks[:, _SUCCESS_NO]),
+                ("returns", down == across, down, walks.diagonal()),
+            )
+            for line, is_here, block, values in lines:
+                if is_here:
+                    numbers = block * len(walks) + np.arange(len(walks))
+                    yield pd.DataFrame({"number": numbers, "line": line, "value": values})
+
+
 class AbsorbingChain:
     """The first-order chain of some ``moves``, each from a ``state`` to a ``next_state``.
 
-    The moves are counted on the cluster. The counts of a small chain are then solved as a linear
-    system; a larger chain is iterated with joins until its chances stop changing.
+    The chain is solved exactly by block elimination on the cluster, whatever its size. Its matrix
+    is cut into tiles, and each step lets walks pass through one more block of states. So there is
+    one step for every ``tile_states`` states, however long the walks are.
     """
 
-    def __init__(self, moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES):
+    def __init__(self, moves: DataFrame, tile_states: int = TILE_STATES):
         self._spark = moves.sparkSession
-        counts = materialize(moves.groupBy("state", "next_state").count())
+        self._counts = materialize(moves.groupBy("state", "next_state").count())
         self.visits, seen = materialize_measured(
-            counts.groupBy("state").agg(F.sum("count").alias("visit_count")), states=F.count("*")
+            self._counts.groupBy("state").agg(F.sum("count").alias("visit_count")),
+            states=F.count("*") + 2,
         )
-        self._steps = counts.join(self.visits, "state").select(
-            "state", "next_state", (F.col("count") / F.col("visit_count")).alias("share")
-        )
-        self._is_dense = seen["states"] <= max_dense_states
+        self._blocks = math.ceil(seen["states"] / tile_states)
+        self._side = max(math.ceil(seen["states"] / self._blocks), 2)
 
     def success_chances(self) -> DataFrame:
         """For each ``state``, the ``chance`` that a walk from there ends in success."""
-        if self._is_dense:
-            states, expected_visits, to_success = self._solved
-            return self._frame(states, expected_visits @ to_success)
-        goal = literal_frame(self._spark, [(SUCCESS,)], "state STRING")
-        return self._for_all_states(self._reach(goal).select("state", "chance"))
+        return self._chances(F.col("to_success"))
 
     def visit_chances(self) -> DataFrame:
         """For each ``state``, the ``chance`` that a walk from the start ever gets there."""
-        if self._is_dense:
-            states, expected_visits, _ = self._solved
-            from_start = (states == START) @ expected_visits
-            return self._frame(states, from_start / expected_visits.diagonal())
-        from_start = self._reach(self.visits).where(F.col("state") == START)
-        return self._for_all_states(from_start.select(F.col("goal").alias("state"), "chance"))
-
-    @cached_property
-    def _solved(self) -> tuple[pd.Index, np.ndarray, np.ndarray]:
-        """The states, the expected visits from each to each, and their one-step success rates."""
-        steps = self._steps.toArrow().to_pandas()
-        states = pd.Index(sorted(set(steps["state"])))
-        shares = steps.pivot(index="state", columns="next_state", values="share")
-        shares = shares.reindex(index=states, columns=[*states, SUCCESS]).fillna(0).to_numpy(float)
-        return states, _expected_visits(shares[:, :-1]), shares[:, -1]
-
-    def _frame(self, states: pd.Index, chances: np.ndarray) -> DataFrame:
-        return literal_frame(self._spark, zip(states, chances.clip(0, 1), strict=True), _CHANCES)
+        first_visits = F.col("from_start") / (1 + F.col("returns"))
+        return self._chances(F.when(F.col("state") == START, 1.0).otherwise(first_visits))
 
-    def _for_all_states(self, chances: DataFrame) -> DataFrame:
-        return self.visits.select("state").join(chances, "state", "left").fillna(0.0)
+    def _chances(self, chance: Column) -> DataFrame:
+        known = self.visits.join(self._solved, "state", "left").fillna(0.0)
+        return known.select("state", F.least(chance, F.lit(1.0)).alias("chance"))
 
-    def _reach(self, goals: DataFrame) -> DataFrame:
-        """The ``chance`` of getting from a ``state`` to a ``goal``, wherever it is above zero.
+    @cached_property
+    def _solved(self) -> DataFrame:
+        """Each state's expected visits ``from_start``, ``to_success``, and its own ``returns``."""
+        share_library(self._spark)
+        fixed = [(START, _START_NO), (SUCCESS, _SUCCESS_NO)]
+        others = number_rows(self.visits.where(F.col("state") != START), [], ["state"])
+        numbers = materialize(
+            literal_frame(self._spark, fixed, "state STRING, number BIGINT").union(
+                others.select("state", F.col(RANK) + 1)
+            )
+        )
+        origins = self.visits.join(numbers.toDF("state", "origin"), "state")
+        steps = lookup_join(self._counts, numbers.toDF("next_state", "target"), ["next_state"])
+        share = F.col("count") / F.col("visit_count")
+        steps = lookup_join(steps, origins, ["state"]).withColumn("share", share)
 
-        ``gain`` is the chance of first getting there in exactly the number of steps taken so far.
-        """
         state = LoopState()
-        chances = goals.select("state", F.col("state").alias("goal"), F.lit(1.0).alias("gain"))
-        chances = chances.withColumn("chance", F.col("gain"))
-        with adjacency(materialize(self._steps), "next_state") as incoming:
-            while True:
-                gains = chances.where(F.col("gain") > 0).withColumnRenamed("state", "next_state")
-                gain = F.col("gain") * F.col("share")
-                summed = (
-                    incoming.with_values(gains)
-                    .where(F.col("state") != F.col("goal"))
-                    .select("state", "goal", gain.alias("gain"), gain.alias("chance"))
-                    .unionByName(chances.withColumn("gain", F.lit(0.0)))
-                    .groupBy("state", "goal")
-                    .agg(F.sum("gain").alias("gain"), F.sum("chance").alias("chance"))
-                )
-                chances, step = state.save_measured(summed, gain=F.zeroifnull(F.max("gain")))
-                if step["gain"] < TOLERANCE:
-                    return chances
+        tiles = state.save(_tiled(steps.select("origin", "target", "share"), self._side))
+        for block in range(self._blocks):
+            tiles = state.save(_through_block(tiles, block, self._blocks))
+        lines = tiles.mapInPandas(_read_off, "number BIGINT, line STRING, value DOUBLE")
+        by_state = lines.groupBy("number").pivot("line", ["from_start", "to_success", "returns"])
+        solved = materialize(by_state.sum("value").join(numbers, "number"))
+        state.discard()
+        return solved

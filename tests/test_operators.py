@@ -111,12 +111,31 @@ def test_communities_find_loosely_joined_cliques(spark):
     assert all(community == node // 10 * 10 for node, _, community in found)
 
 
-@pytest.mark.parametrize("max_dense_states", [1000, 0], ids=["solved", "iterated"])
-def test_chain_with_a_loop(spark, max_dense_states):
+def test_a_long_random_walk_has_the_gamblers_chances(spark):
+    size = 1500
+    names = [FAILURE, *map(str, range(1, size)), SUCCESS]
+    moves = [(START, "1"), *((names[at], names[at + way]) for at in range(1, size) for way in (-1, 1))]
+    chain = AbsorbingChain(literal_frame(spark, moves, "state STRING, next_state STRING"))
+    wins = {START: 1 / size, **{str(at): at / size for at in range(1, size)}}
+    assert dict(rows(chain.success_chances())) == pytest.approx(wins, rel=1e-8)
+    visits = {START: 1, **{str(at): 1 / at for at in range(1, size)}}
+    assert dict(rows(chain.visit_chances())) == pytest.approx(visits, rel=1e-8)
+
+
+def test_communities_keep_merging_while_modularity_rises(spark):
+    ring = [(node, (node + 1) % 256, 1) for node in range(256)]
+    found = rows(louvain_communities(literal_frame(spark, ring, "src BIGINT, dst BIGINT, weight INT")))
+    sizes = np.unique([community for *_, community in found], return_counts=True)[1]
+    # The best division of this ring is into 16 arcs, with modularity 0.875.
+    assert 1 - len(sizes) / 256 - ((sizes / 256) ** 2).sum() > 0.86
+
+
+@pytest.mark.parametrize("tile_states", [512, 2])
+def test_chain_with_a_loop(spark, tile_states):
     moves = [(START, "a"), (START, "c"), ("c", FAILURE), ("a", "b"), ("b", "a")]
     moves += [("a", FAILURE)] * 99 + [("b", SUCCESS)] * 99
     chain = AbsorbingChain(
-        literal_frame(spark, moves, "state STRING, next_state STRING"), max_dense_states
+        literal_frame(spark, moves, "state STRING, next_state STRING"), tile_states
     )
     from_a = 0.01 * 0.99 / (1 - 0.01 * 0.01)
     assert_same_rows(
@@ -170,3 +189,12 @@ def test_classifier_is_constant_with_one_class(spark, label):
     examples = spark.range(5).withColumn("label", F.lit(label))
     scored = with_score(examples, fit_on_numbers(examples, ["id"], "label"))
     assert {score for *_, score in rows(scored)} == {float(label)}
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch):
+    examples = spark.range(200).selectExpr("id", "id % 7 AS noise", "id + id % 50 > 120 AS label")
+    model = fit_on_numbers(examples, ["id", "noise"], "label").stages[-1]
+    monkeypatch.setattr("cartwake.operators.classifier.ITERATION_LIMIT", 2)
+    assert 2 < model.summary.totalIterations < 100
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_on_numbers(examples, ["id", "noise"], "label")
