@@ -46,12 +46,9 @@ def _flag(number: Column) -> Column:
 def clicker_traits(clicks: DataFrame) -> DataFrame:
     """Each user's ``click_count`` and ``TRAITS``, which are logarithms that rise with suspicion.
 
-    Variety is measured by setting bits in a word rather than by counting distinct values, so the
-    state per user has a fixed size.
+    The seconds and minutes that a user clicks in are 60 each, so they are kept as bits of a word.
     """
     varieties = {
-        "ads": F.hash("ad_id"),
-        "places": F.hash("city"),
         "seconds": F.unix_seconds("ts") % 60,
         "minutes": time_bucket("ts", MINUTE) % 60,
     }
@@ -65,14 +62,18 @@ def clicker_traits(clicks: DataFrame) -> DataFrame:
     traits = (
         total,
         F.max("clicks"),
-        total / F.count("*"),
+        total / F.count("hour"),
         total / F.sum(F.bit_count("minutes")),
-        total / F.bit_count(F.bit_or("ads")),
-        F.bit_count(F.bit_or("places")),
+        total / F.max("ads"),
+        F.max("places"),
         1 + at_night,
         seconds_by_chance / F.bit_count(F.bit_or("seconds")),
     )
-    return hours.groupBy("user_id").agg(
+    targets = clicks.groupBy("user_id").agg(
+        F.count_distinct("ad_id").alias("ads"), F.count_distinct("city").alias("places")
+    )
+    evidence = hours.unionByName(targets, allowMissingColumns=True)
+    return evidence.groupBy("user_id").agg(
         total.alias("click_count"),
         *(F.log(trait).alias(name) for name, trait in zip(TRAITS, traits, strict=True)),
     )

@@ -2,6 +2,7 @@
 
 The forecast is the shop's usual traffic for the weekday and hour, times the ad's recent share of
 it. Both are measured in distinct users per hour, so that one abuser's burst is not projected ahead.
+All history counts, but less the older it is.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from cartwake.workspace import materialize
 MODEL = "ad_click_forecast"
 DAY_HOURS = 24
 WEEK_HOURS = 7 * DAY_HOURS
-HISTORY_HOURS = 3 * WEEK_HOURS
+TRAFFIC_HALF_LIFE_HOURS = 4 * WEEK_HOURS
 SHARE_HALF_LIFE_HOURS = WEEK_HOURS
 
 
@@ -39,29 +40,37 @@ def _error(guess: Column) -> Column:
     return F.sqrt(F.avg((F.col("actual_count") - guess) ** 2))
 
 
-def _usual_traffic(recent: DataFrame, first_hour: int, hours: int) -> DataFrame:
+def _decay(half_life: int) -> Column:
+    return F.pow(F.lit(0.5), F.col("age") / half_life)
+
+
+def _recent_median(value: Column | str) -> Column:
+    """A median in which older rows weigh less. Spark takes the weights as whole numbers."""
+    return F.percentile(value, 0.5, F.ceil(_decay(TRAFFIC_HALF_LIFE_HOURS) * 1_000_000))
+
+
+def _usual_traffic(history: DataFrame, first_hour: int, hours: int) -> DataFrame:
     """The ``traffic`` that is expected over all ads in each coming ``hour``."""
     hour = F.col("hour")
     hour_of_day, day = (hour % DAY_HOURS).alias("hour_of_day"), floor_div(hour, DAY_HOURS)
     weekday = (day % 7).alias("weekday")
     # One row per hour of the history, so all that follows is small.
-    shop = materialize(
-        recent.groupBy("hour").agg(F.sum("users").alias("users"), F.sum("clicks").alias("clicks"))
-    )
-    days = shop.groupBy(day, weekday).agg(F.sum("users").alias("users"))
-    weekdays = days.groupBy("weekday").agg(F.median("users").alias("users"))
+    totals = (F.sum(name).alias(name) for name in ("users", "clicks"))
+    shop = materialize(history.groupBy("hour", "age").agg(*totals))
+    days = shop.groupBy(day, weekday).agg(F.sum("users").alias("users"), F.min("age").alias("age"))
+    weekdays = days.groupBy("weekday").agg(_recent_median("users").alias("users"))
     rhythm = (
         shop.groupBy(hour_of_day)
-        .agg(F.sum("users").alias("users"))
+        .agg(F.sum(F.col("users") * _decay(TRAFFIC_HALF_LIFE_HOURS)).alias("users"))
         .withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy()))
         .drop("users")
     )
     traffic = (
-        F.coalesce("users", _total(days, F.median("users")))
+        F.coalesce("users", _total(days, _recent_median("users")))
         * F.col("share")
-        * _total(shop, F.median(F.col("clicks") / F.col("users")))
+        * _total(shop, _recent_median(F.col("clicks") / F.col("users")))
     )
-    coming = recent.sparkSession.range(first_hour, first_hour + hours, numPartitions=1).toDF("hour")
+    coming = shop.sparkSession.range(first_hour, first_hour + hours, numPartitions=1).toDF("hour")
     return (
         coming.select("hour", hour_of_day, weekday)
         .join(weekdays, "weekday", "left")
@@ -72,16 +81,17 @@ def _usual_traffic(recent: DataFrame, first_hour: int, hours: int) -> DataFrame:
 
 def forecast_clicks(hourly: DataFrame, first_hour: int, hours: int) -> DataFrame:
     """A ``forecast`` for ``hours`` hours from ``first_hour``, for each ad with earlier clicks."""
-    age = first_hour - F.col("hour")
-    history = hourly.where(age > 0)
-    is_recent = age <= HISTORY_HOURS
-    weight = F.when(is_recent, F.col("users") * F.pow(F.lit(0.5), age / SHARE_HALF_LIFE_HOURS))
+    history = hourly.where(F.col("hour") < first_hour)
+    # Ages count from the last hour with clicks, so a long pause can't round all weights to 0.
+    ((last_hour,),) = history.agg(F.zeroifnull(F.max("hour"))).collect()
+    history = history.withColumn("age", last_hour - F.col("hour"))
+    weight = F.col("users") * _decay(SHARE_HALF_LIFE_HOURS)
     ads = history.groupBy("ad_id").agg(F.sum(weight).alias("weight"))
     coming = F.sequence(F.lit(first_hour).cast("long"), F.lit(first_hour + hours - 1))
     return (
         ads.select("ad_id", (F.col("weight") / _total(ads, F.sum("weight"))).alias("share"))
         .withColumn("hour", F.explode(coming))
-        .join(_usual_traffic(history.where(is_recent), first_hour, hours), "hour", "left")
+        .join(_usual_traffic(history, first_hour, hours), "hour", "left")
         .select("ad_id", "hour", F.zeroifnull(F.col("share") * F.col("traffic")).alias("forecast"))
     )
 

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cartwake.functions.actions import NOT_CLICKED, is_click
+from cartwake.functions.actions import is_click
+from cartwake.operators.joins import lookup_join
+from cartwake.operators.ranking import RANK, number_rows
 from cartwake.sinks.destinations import open_folder
 from cartwake.sources.tables import ACTIONS, read_table
-from cartwake.workspace import materialize
+from cartwake.workspace import materialize, materialize_measured
 
 PROFILE_TABLE = "interest_group_profiles"
-# K-means works on dense vectors. Each of the commonest categories gets an axis and any others share
-# one; the reported profiles and distances are exact over all categories.
-MAX_AXES = 256
 
 
 def user_profiles(actions: DataFrame, min_clicks: int = 5) -> DataFrame:
@@ -31,22 +31,30 @@ def user_profiles(actions: DataFrame, min_clicks: int = 5) -> DataFrame:
     )
 
 
-def assign_groups(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
-    """Each user with a ``cluster_id`` from k-means."""
-    common = profiles.groupBy("category_id").count().orderBy(F.desc("count"), "category_id")
-    axes = common.limit(MAX_AXES).toArrow()["category_id"].to_pylist()
-    axis = F.when(F.col("category_id").isin(axes), F.col("category_id")).otherwise(NOT_CLICKED)
-    shares = (
-        profiles.withColumn("axis", axis)
-        .groupBy("user_id")
-        .pivot("axis", [*axes, NOT_CLICKED])
-        .sum("share")
-        .fillna(0.0)
+def _sparse_points(profiles: DataFrame) -> DataFrame:
+    """Each user's shares as sparse ``features``, with an axis for every category."""
+    categories = materialize(profiles.select("category_id").distinct())
+    axes, space = materialize_measured(
+        number_rows(categories, [], ["category_id"]), size=F.count("*")
     )
-    assembler = VectorAssembler(inputCols=shares.columns[1:], outputCol="features")
-    points = materialize(
-        assembler.transform(shares).select("user_id", "features").sortWithinPartitions("user_id")
+    entry = F.struct((F.col(RANK) - 1).alias("axis"), "share")
+    entries = F.sort_array(F.collect_list(entry))
+    # This is how MLlib stores a sparse vector. Reading it as one from JSON needs no Python.
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(space["size"]).alias("size"),
+        entries["axis"].alias("indices"),
+        entries["share"].alias("values"),
     )
+    as_vector = StructType().add("features", VectorUDT())
+    point = F.from_json(F.to_json(F.struct(stored.alias("features"))), as_vector)
+    users = lookup_join(profiles, axes, ["category_id"]).groupBy("user_id")
+    return users.agg(point["features"].alias("features"))
+
+
+def assign_groups(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
+    """Each user with a ``cluster_id`` from k-means."""
+    points = materialize(_sparse_points(profiles).sortWithinPartitions("user_id"))
     # MLlib's k-means fails unless there are two different points.
     fingerprint = F.xxhash64("features")
     if not points.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:

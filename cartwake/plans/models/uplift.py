@@ -1,111 +1,125 @@
 """Estimating the orders that ads cause, by matching clickers with similar non-clickers.
 
-Keen shoppers both click and order more, so a plain comparison flatters every ad. Users are
-therefore put into strata by age band, gender and what they did before the campaign, and an ad's
-clickers are compared only with the rest of their own stratum. Differences that these traits don't
-capture remain, as in any study without a randomised control group.
+Every calendar week with clicks is a small study, whose outcome is the orders of that week and the
+next. Keen shoppers both click and order more, so a plain comparison flatters every ad. Users are
+therefore put into strata by age band, gender and what they did outside those two weeks, and an ad's
+clickers are compared only with the rest of their own stratum. The weeks are then pooled.
+Differences that these traits don't capture remain, as in any study without a randomised control
+group.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.actions import is_order
 from cartwake.functions.users import age_band, known_gender
-from cartwake.functions.utc import instant
+from cartwake.functions.utc import DAY, shift_time, time_bucket
 from cartwake.operators.joins import lookup_join
 from cartwake.plans.ads.counts import click_counts
 from cartwake.sources.clicks import read_clicks
 from cartwake.sources.tables import ACTIONS, USERS, read_table
 from cartwake.workspace import materialize
 
-CAMPAIGN_START = instant("2019-03-18")
-WEEK = timedelta(days=7)
+_ACTIVITY = ("actions", "orders", "click_count")
+_STUDY = ("week", "stratum")
 
 
-def _magnitude(count: str) -> Column:
-    """0 for none, then one step for each fourfold increase."""
-    return F.ceil(F.log2(1 + F.zeroifnull(count)) / 2).alias(count)
+def _week(time: str) -> Column:
+    """Weeks are numbered so that they begin on Mondays; the epoch was a Thursday."""
+    return time_bucket(shift_time(time, 3 * DAY), 7 * DAY).alias("week")
 
 
-def user_strata(
-    clicks: DataFrame, actions: DataFrame, users: DataFrame, start: datetime, end: datetime
-) -> DataFrame:
-    """Each account's ``stratum`` as of ``start``, and its ``orders`` from then until ``end``."""
-    is_before = F.col("action_time") < start
+def _stratum(*activity: Column) -> Column:
+    """Age band, gender and each activity's magnitude: 0 for none, then a step per fourfold."""
+    magnitudes = F.array(*(F.ceil(F.log2(1 + count) / 2) for count in activity))
+    return F.struct(age_band().alias("age"), known_gender().alias("gender"), magnitudes.alias("use"))
+
+
+def _sums(prefix: str = "") -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(prefix + name) for name in _ACTIVITY]
+
+
+def _panel(
+    exposures: DataFrame, actions: DataFrame, users: DataFrame, follow_up_weeks: int
+) -> tuple[DataFrame, DataFrame]:
+    """The accounts that are active in each week's study, and the totals of its strata.
+
+    An idle account is in its usual stratum and orders nothing. So strata are counted once over all
+    accounts and corrected for the active ones, rather than listing every account in every week.
+    """
     shopping = (
-        actions.where(F.col("user_id").isNotNull() & (F.col("action_time") < end))
-        .select("action_id", "user_id", is_before.alias("is_before"), is_order().alias("is_order"))
+        actions.dropna(subset=["user_id", "action_time"])
+        .select("action_id", "user_id", _week("action_time"), is_order().alias("is_order"))
         .distinct()
-        .groupBy("user_id")
-        .agg(
-            F.count_if("is_before").alias("earlier_actions"),
-            F.count_if(F.col("is_before") & F.col("is_order")).alias("earlier_orders"),
-            F.count_if(~F.col("is_before") & F.col("is_order")).alias("orders"),
-        )
+        .groupBy(F.col("user_id").cast("string").alias("user_id"), "week")
+        .agg(F.count("*").alias("actions"), F.count_if("is_order").alias("orders"))
     )
-    stratum = F.struct(
-        age_band().alias("age_band"),
-        known_gender().alias("gender"),
-        *map(_magnitude, ("earlier_actions", "earlier_orders", "click_count")),
+    weekly = materialize(shopping).unionByName(exposures, allowMissingColumns=True)
+    overall = [F.zeroifnull(f"all_{name}") for name in _ACTIVITY]
+    accounts = materialize(
+        users.withColumn("user_id", F.col("user_id").cast("string"))
+        .join(weekly.groupBy("user_id").agg(*_sums("all_")), "user_id", "left")
+        .withColumn("usual", _stratum(*overall))
     )
-    return (
-        users.join(shopping, "user_id", "left")
-        .withColumn("user_id", F.col("user_id").cast("string"))
-        .join(click_counts(clicks.where(F.col("ts") < start), ["user_id"]), "user_id", "left")
-        .withColumns({"stratum": stratum, "orders": F.zeroifnull("orders").cast("double")})
-        .select("user_id", "stratum", "orders")
+    outside = (total - F.col(name) for total, name in zip(overall, _ACTIVITY, strict=True))
+    active = materialize(
+        weekly.withColumn("week", F.explode(F.sequence(F.col("week") - follow_up_weeks, "week")))
+        .groupBy("user_id", "week")
+        .agg(*_sums())
+        .join(accounts, "user_id")
+        .select("user_id", "week", "usual", "orders", _stratum(*outside).alias("stratum"))
     )
+    arrivals = active.select(*_STUDY, F.lit(1).alias("users"), F.col("orders").cast("double"))
+    strata = (
+        arrivals.union(active.select("week", "usual", F.lit(-1), F.lit(0.0)))
+        .groupBy(*_STUDY)
+        .agg(
+            F.sum("users").alias("users"),
+            F.sum("orders").alias("all_orders"),
+            F.sum(F.col("orders") ** 2).alias("squares"),
+        )
+        .join(accounts.groupBy(F.col("usual").alias("stratum")).count(), "stratum", "left")
+        .withColumn("all_users", F.col("users") + F.zeroifnull("count"))
+    )
+    return active, strata
 
 
 def order_uplift(
-    clicks: DataFrame,
-    actions: DataFrame,
-    users: DataFrame,
-    start: datetime = CAMPAIGN_START,
-    exposure: timedelta = WEEK,
-    follow_up: timedelta = WEEK,
+    clicks: DataFrame, actions: DataFrame, users: DataFrame, follow_up_weeks: int = 1
 ) -> DataFrame:
-    """Per ad clicked during ``exposure``: its clickers' extra orders then and in ``follow_up``.
+    """For every clicked ad, its clickers' extra orders in the week of a click and those after.
 
-    ``matched_count`` is the clickers who have someone to be compared with. ``expected_orders`` is
+    ``clicker_count`` counts an account once for each week in which it clicked the ad, and
+    ``matched_count`` those of them who have someone to be compared with. ``expected_orders`` is
     what they would have ordered at their strata's rates, and ``standard_error`` is that of
-    ``extra_orders`` if the ad made no difference.
+    ``extra_orders`` if the ad made no difference and weeks are independent.
     """
-    accounts = materialize(user_strata(clicks, actions, users, start, start + exposure + follow_up))
-    strata = accounts.groupBy("stratum").agg(
-        F.count("*").alias("all_users"),
-        F.sum("orders").alias("all_orders"),
-        F.var_samp("orders").alias("variance"),
-    )
+    exposures = materialize(click_counts(clicks, ["user_id", _week("ts"), "ad_id"]))
+    active, strata = _panel(exposures, actions, users, follow_up_weeks)
     exposed = (
-        clicks.where((F.col("ts") >= start) & (F.col("ts") < start + exposure))
-        .select("user_id", "ad_id")
-        .distinct()
-        .join(accounts, "user_id")
-        .groupBy("ad_id", "stratum")
-        .agg(F.count("*").alias("clickers"), F.sum("orders").alias("orders"))
+        lookup_join(exposures, active, ["user_id", "week"], "left")
+        .groupBy("ad_id", *_STUDY)
+        .agg(F.count("stratum").alias("clickers"), F.sum("orders").alias("orders"))
     )
-    clickers, orders = F.col("clickers"), F.col("orders")
-    others = F.col("all_users") - clickers
-    others_rate = F.try_divide(F.col("all_orders") - orders, others)
-    variance = F.col("variance") * clickers * F.try_divide("all_users", others)
+    clickers, orders, everyone = F.col("clickers"), F.col("orders"), F.col("all_users")
+    others = everyone - clickers
+    others_rate = (F.col("all_orders") - orders) / others
+    variance = (F.col("squares") - F.col("all_orders") ** 2 / everyone) / (everyone - 1)
 
     def matched(value: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(others > 0, value)))
 
     return (
-        lookup_join(exposed, strata, ["stratum"])
+        lookup_join(exposed, strata, _STUDY, "left")
         .groupBy("ad_id")
         .agg(
             F.sum(clickers).alias("clicker_count"),
             matched(clickers).alias("matched_count"),
             matched(orders).cast("long").alias("order_count"),
             matched(clickers * others_rate).alias("expected_orders"),
-            F.sqrt(matched(variance)).alias("standard_error"),
+            F.sqrt(matched(variance * clickers * everyone / others)).alias("standard_error"),
         )
         .withColumn("extra_orders", F.col("order_count") - F.col("expected_orders"))
         .withColumn("uplift_per_clicker", F.try_divide("extra_orders", "matched_count"))

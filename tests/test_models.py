@@ -9,16 +9,22 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cartwake.operators.frames import literal_frame
 from cartwake.plans.graphs.products import product_communities
-from cartwake.plans.models.clickers import abusive_clicker_scores, unusual_clicker_detection
+from cartwake.plans.models.clickers import (
+    abusive_clicker_scores,
+    clicker_traits,
+    unusual_clicker_detection,
+)
 from cartwake.plans.models.forecast import ad_click_forecast
-from cartwake.plans.models.interests import user_interest_clusters
+from cartwake.plans.models.interests import assign_groups, user_interest_clusters
 from cartwake.plans.models.keywords import keyword_category_prediction
 from cartwake.plans.models.next_page import next_page_prediction
 from cartwake.plans.models.orders import session_order_propensity
 from cartwake.plans.models.product_vectors import similar_product_vectors
 from cartwake.plans.models.recommendations import product_recommendations
 from cartwake.plans.models.uplift import ad_order_uplift
+from cartwake.sources.clicks import read_clicks
 from tests.shop import DAY, action, click, write_shop
 from tests.support import ordered, rows, settings, sql_rows
 
@@ -297,8 +303,42 @@ def test_uplift_tells_an_effect_from_keen_shoppers(spark, tmp_path):
 
 
 def test_uplift_on_awkward_rows(spark, awkward_shop):
-    exact = """SELECT ad_id, count(DISTINCT user_id) FROM ($parsed_clicks)
-               WHERE click_day BETWEEN '2019-03-18' AND '2019-03-24'
-                 AND user_id IN (SELECT user_id::VARCHAR FROM user_info) GROUP BY ALL"""
+    exact = """SELECT ad_id, count(DISTINCT (user_id, date_trunc('week', click_day)))
+                             FILTER (user_id IN (SELECT user_id::VARCHAR FROM user_info))
+               FROM ($parsed_clicks) GROUP BY ALL"""
     found = ad_order_uplift(spark, awkward_shop)
     assert [row[:2] for row in rows(found)] == sql_rows(awkward_shop, exact)
+
+
+def test_uplift_takes_its_weeks_from_the_log(spark, tmp_path):
+    next_year = 365 * DAY
+    shop = write_shop(
+        tmp_path,
+        ads_log=[click("1", next_year), click("stranger", next_year + 30 * DAY, "2")],
+        user_visit_action=[action(second=next_year + DAY, user_id=1, order_category_ids="1")],
+        user_info=[(user, 30, None, 0) for user in (1, 2)],
+    )
+    assert rows(ad_order_uplift(spark, shop)) == [
+        ("1", 1, 1, 1, 0.0, 1.0, 1.0, 1.0),
+        ("2", 0, 0, 0, 0.0, 0.0, 0.0, None),
+    ]
+
+
+def test_every_ad_and_city_of_a_clicker_counts(spark, tmp_path):
+    log = [click(ad=str(number), city=str(number % 100)) for number in range(150)] * 2
+    traits = clicker_traits(read_clicks(spark, write_shop(tmp_path, ads_log=log))).first()
+    assert np.exp([traits.clicks_per_ad, traits.cities]) == pytest.approx([2, 100])
+
+
+def test_groups_that_differ_only_in_rare_categories_stay_apart(spark):
+    shared = [(user, category, 0.001) for user in range(40) for category in range(292)]
+    own = [(user, 292 + user % 8, 0.708) for user in range(40)]
+    profiles = literal_frame(spark, shared + own, "user_id BIGINT, category_id BIGINT, share DOUBLE")
+    found = {(user % 8, group) for user, group in rows(assign_groups(profiles, 8, 0))}
+    assert len(found) == len({group for _, group in found}) == 8
+
+
+def test_forecast_uses_history_of_any_age(spark, tmp_path):
+    log = [click(str(user), day * DAY) for day in range(-70, -28) for user in range(4)]
+    for _, hour, _, forecast in rows(ad_click_forecast(spark, write_shop(tmp_path, ads_log=log))):
+        assert forecast == pytest.approx(4 if hour.hour == 12 else 0)
