@@ -18,10 +18,11 @@ from cartwake.sources.tables import ACTIONS, AD_LOG, BLACKLIST, read_table
 from cartwake.workspace import materialize
 
 FILTER_TABLE = "ad_blacklist_filter"
-# Each user sets six bits of one 64-bit word. At three users per word, about 0.15% of all other
-# users pass for listed.
-USERS_PER_WORD = 3
-BITS_PER_USER = 6
+# Each user sets five bits of one 64-bit word. At five users per word, which is under 13 bits each,
+# about 0.8% of all other users pass for listed.
+USERS_PER_WORD = 5
+BITS_PER_USER = 5
+WORDS_PER_ROW = 4096
 
 
 def abuse_candidates(
@@ -55,10 +56,17 @@ def _user_bits() -> Column:
 
 
 def blacklist_filter(blacklist: DataFrame) -> DataFrame:
-    """A blocked Bloom filter of the list, as a table of words. No machine needs all of it."""
+    """A blocked Bloom filter of the list, as rows of ``words``. No machine needs all of it."""
     word_count = max(1, math.ceil(blacklist.count() / USERS_PER_WORD))
-    return blacklist.groupBy(_word_no(word_count)).agg(
-        F.bit_or(_user_bits()).alias("bits"), F.lit(word_count).cast("long").alias("word_count")
+    blank = blacklist.sparkSession.range(word_count).withColumn("bits", F.lit(0))
+    in_order = F.sort_array(F.collect_list(F.struct("word_no", "bits")))
+    return (
+        blacklist.select(_word_no(word_count), _user_bits().alias("bits"))
+        .union(blank)
+        .groupBy("word_no")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy((F.col("word_no") - F.col("word_no") % WORDS_PER_ROW).alias("first_word"))
+        .agg(in_order["bits"].alias("words"), F.lit(word_count).cast("long").alias("word_count"))
     )
 
 
@@ -66,8 +74,11 @@ def possibly_listed(users: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     """The rows of ``users`` that pass a :func:`blacklist_filter`. No listed user is missed."""
     header = bloom_filter.select("word_count").first()
     placed = users.select("*", _word_no(header["word_count"] if header else 1))
+    words = bloom_filter.select("first_word", F.posexplode("words").alias("place", "bits")).select(
+        (F.col("first_word") + F.col("place")).alias("word_no"), "bits"
+    )
     return (
-        placed.join(bloom_filter, "word_no")
+        placed.join(words, "word_no")
         .where(F.col("bits").bitwiseAND(_user_bits()) == _user_bits())
         .select(*users.columns)
     )

@@ -18,8 +18,10 @@ from cartwake.sources.tables import ACTIONS, CITIES, read_table
 DELAY_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
-# A frequent-items sketch of this size miscounts by less than 0.05% of its input.
-TRACKED_PRODUCTS = 6000
+# A frequent-items sketch of this many entries per share miscounts by under a third of that share.
+ENTRIES_PER_SHARE = 9
+# The most entries that Spark's sketch can have.
+LARGEST_SKETCH = 1_000_000
 
 
 def delay_quantiles(clicks: DataFrame) -> DataFrame:
@@ -38,9 +40,11 @@ def heavy_products(actions: DataFrame, cities: DataFrame, min_share: float = 0.0
     By default, that is every product above 0.2% and none below 0.1%. Each task keeps one sketch per
     area, and the sketches are merged in two levels so that no task has to read them all.
     """
+    if min_share * LARGEST_SKETCH < ENTRIES_PER_SHARE:
+        raise ValueError(f"no sketch can tell shares as small as {min_share}; count exactly")
     branch = F.spark_partition_id() % math.isqrt(shuffle_partitions(actions.sparkSession))
-    reported = min(TRACKED_PRODUCTS, math.ceil(2 / min_share))
-    sketch = F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS})")
+    tracked, reported = math.ceil(ENTRIES_PER_SHARE / min_share), math.ceil(2 / min_share)
+    sketch = F.expr(f"approx_top_k_accumulate(product_id, {tracked})")
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {reported})")
     return (
         lookup_join(product_clicks(actions), city_areas(cities), ["city_id"])

@@ -17,9 +17,15 @@ from cartwake.plans.sketches.screening import (
     approx_abuse_candidates,
     approx_blacklist_screen,
     approx_scripted_sessions,
+    blacklist_filter,
+    possibly_listed,
 )
-from cartwake.plans.sketches.traffic import approx_area_heavy_products, approx_click_delay_quantiles
-from cartwake.sources.tables import ACTIONS, read_table
+from cartwake.plans.sketches.traffic import (
+    approx_area_heavy_products,
+    approx_click_delay_quantiles,
+    heavy_products,
+)
+from cartwake.sources.tables import ACTIONS, CITIES, read_table
 from tests.shop import DAY, action, click, write_shop
 from tests.support import rows, sql_rows
 
@@ -121,6 +127,22 @@ def test_blacklist_screen(spark, shop):
     assert len(flagged - listed) <= max(2, 0.01 * (len(users) - len(listed)))
 
 
+def test_the_summary_of_a_million_users_takes_under_two_bytes_each(spark, tmp_path):
+    def users(first: int, end: int):
+        return spark.range(first, end).select(F.col("id").cast("string").alias("user_id"))
+
+    blacklist_filter(users(0, 10**6)).write.parquet(str(tmp_path / "summary"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 2 * 10**6
+    summary = spark.read.parquet(str(tmp_path / "summary"))
+    assert possibly_listed(users(0, 10**6), summary).count() == 10**6
+    assert possibly_listed(users(-100_000, 0), summary).count() < 1200
+
+
+def test_a_share_too_small_for_any_sketch_is_refused(spark, awkward_shop):
+    with pytest.raises(ValueError, match="no sketch"):
+        heavy_products(*(read_table(spark, awkward_shop, name) for name in (ACTIONS, CITIES)), 1e-7)
+
+
 def test_scripted_sessions(spark, data_root):
     shop = f"{data_root}/sf0.01"
     exact = """
