@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.utc import DAY, shift_time, time_bucket
-from cartwake.operators.joins import with_membership
+from cartwake.operators.joins import lookup_join, with_membership
 from cartwake.operators.ranking import RANK, top_n_per_group
 from cartwake.operators.timeline import Timeline
 from cartwake.plans.ads.counts import USER_DAY_AD, click_counts
@@ -30,7 +30,7 @@ def arrival_slot() -> Column:
 def first_offences(clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT) -> DataFrame:
     """The users who reach ``limit`` on some ad and day, and the ``offence_slot`` when they do."""
     full = materialize(click_counts(clicks, USER_DAY_AD).where(F.col("click_count") >= limit))
-    suspects = clicks.join(full, list(USER_DAY_AD), "left_semi")
+    suspects = lookup_join(clicks, full, USER_DAY_AD, "left_semi")
     return (
         top_n_per_group(suspects, USER_DAY_AD, ["arrived_at"], limit)
         .where(F.col(RANK) == limit)
@@ -115,7 +115,7 @@ def rolling_day_abusers(clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT) -> Da
     enters = F.struct(F.col("ts").alias("at"), F.lit(1).alias("change"))
     leaves = F.struct(shift_time("ts", DAY).alias("at"), F.lit(-1).alias("change"))
     changes = materialize(
-        clicks.join(suspects, pair)
+        lookup_join(clicks, suspects, pair)
         .select(*pair, "caught_by_day_rule", F.inline(F.array(enters, leaves)))
         .groupBy(*pair, "caught_by_day_rule", "at")
         .agg(F.sum("change").alias("change"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
@@ -21,15 +22,24 @@ from cartwake.sources.tables import ACTIONS, read_table
 
 CONVERSION_TABLE = "page_conversion_rate"
 
+PagePath = Sequence[int | str]
+_PAGE = re.compile("0|-?[1-9][0-9]{0,18}")
+_NO_PAGE = 2**63
+
 
 def flow_label() -> Column:
     """A step as text, like ``1->2``."""
     return joined("->", "from_page", "to_page").alias("flow")
 
 
-def path_steps(path: Sequence[int]) -> list[tuple[int, int]]:
-    """The distinct pairs of adjacent pages of a path."""
-    return list(dict.fromkeys(pairwise(path)))
+def path_steps(path: PagePath) -> list[tuple[int, int]]:
+    """The distinct pairs of adjacent pages of a path.
+
+    An element that isn't exactly a page's decimal text keeps its place but matches no page.
+    """
+    numbers = (int(page) if _PAGE.fullmatch(str(page)) else _NO_PAGE for page in path)
+    pairs = (pair for pair in pairwise(numbers) if -_NO_PAGE <= min(pair) <= max(pair) < _NO_PAGE)
+    return list(dict.fromkeys(pairs))
 
 
 def page_transitions(
@@ -83,7 +93,7 @@ def _with_repeated_rows(steps: DataFrame, visits: DataFrame, by: Sequence[str])
     )
 
 
-def page_conversion(actions: DataFrame, path: Sequence[int] = PURCHASE_PATH) -> DataFrame:
+def page_conversion(actions: DataFrame, path: PagePath = PURCHASE_PATH) -> DataFrame:
     """The conversion rate of each step of ``path`` that anyone took. Steps are independent."""
     steps = path_steps(path)
     on_path = reduce(
@@ -104,7 +114,7 @@ def page_conversion_rate(
     spark: SparkSession,
     data_dir: str,
     *,
-    path: Sequence[int] = PURCHASE_PATH,
+    path: PagePath = PURCHASE_PATH,
     task_id: str = DEFAULT_RUN_ID,
     destination: Destination | str | None = None,
 ) -> DataFrame:

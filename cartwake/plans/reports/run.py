@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +20,13 @@ from cartwake.plans.reports.categories import (
     top_sessions,
 )
 from cartwake.plans.reports.conditions import SAMPLE_CONDITIONS, Conditions, select_actions
-from cartwake.plans.reports.pages import CONVERSION_TABLE, page_conversion
+from cartwake.plans.reports.pages import CONVERSION_TABLE, PagePath, page_conversion
 from cartwake.sinks.destinations import Destination, open_destination
 from cartwake.sources.tables import ACTIONS, CITIES, PRODUCTS, USERS, TableReader, folder_tables
 from cartwake.workspace import materialize
 
+# The area report on its own has no run id, so a run keeps its version in a table of its own.
+RUN_AREA_TABLE = f"{AREA_TABLE}_by_run"
 _UNUSED_BY_REPORTS = ("log_date", "user_id", "search_keyword")
 
 
@@ -37,7 +38,7 @@ class Reports(NamedTuple):
 
 
 def compute_reports(
-    read: TableReader, conditions: Conditions, path: Sequence[int] = PURCHASE_PATH
+    read: TableReader, conditions: Conditions, path: PagePath = PURCHASE_PATH
 ) -> Reports:
     """Select the actions once and compute the four reports from them, side by side."""
     cities, products = read(CITIES), read(PRODUCTS)
@@ -62,7 +63,7 @@ def compute_reports(
 def run_reports(
     read: TableReader,
     conditions: Conditions,
-    path: Sequence[int],
+    path: PagePath,
     task_id: str,
     destination: Destination,
 ) -> Reports:
@@ -77,7 +78,7 @@ def run_reports(
         destination.replace(CATEGORY_TABLE, categories),
         destination.replace(SESSION_TABLE, sessions),
         destination.replace(CONVERSION_TABLE, conversion),
-        destination.recreate(AREA_TABLE, areas),
+        destination.recreate(RUN_AREA_TABLE, areas),
     )
 
 
@@ -103,7 +104,7 @@ def offline_report_run(
     data_dir: str,
     *,
     conditions: Conditions = SAMPLE_CONDITIONS,
-    path: Sequence[int] = PURCHASE_PATH,
+    path: PagePath = PURCHASE_PATH,
     task_id: str = DEFAULT_RUN_ID,
     destination: Destination | str | None = None,
 ) -> DataFrame:

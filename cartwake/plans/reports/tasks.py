@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.text import list_elements
 from cartwake.functions.utc import utc_day
+from cartwake.operators.joins import lookup_join
 from cartwake.operators.ranking import top_n_per_group
+from cartwake.operators.spreading import shuffle_partitions
 from cartwake.plans.facts import category_counts, leading_first
 from cartwake.plans.reports.conditions import (
     LIST_LIMITS,
@@ -30,6 +32,7 @@ from cartwake.sources.tables import ACTIONS, TASKS, USERS, read_table
 from cartwake.workspace import materialize
 
 TASK_CATEGORY_TABLE = "tasks_category_top10"
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def is_valid_task() -> Column:
@@ -37,14 +40,14 @@ def is_valid_task() -> Column:
     return F.coalesce(F.col("start_date") <= F.col("end_date"), F.lit(False))
 
 
-def stored_task(tasks: DataFrame, task_id: str) -> tuple[Conditions, list[int]]:
-    """One stored task's conditions and page path. Raises ``ValueError`` if they are unusable."""
-    lists = {name: list_elements(name) for name in (*LIST_LIMITS, "target_page_flow")}
+def stored_task(tasks: DataFrame, task_id: str) -> tuple[Conditions, list[str]]:
+    """One stored task's conditions and page path. Raises ``ValueError`` if it lacks a date."""
+    lists = {name: list_elements(name) for name in LIST_LIMITS}
     task = tasks.where(F.col("task_id") == task_id).fillna("").withColumns(lists).first()
     if task is None:
         raise ValueError(f"there is no task {task_id!r}")
     conditions = Conditions(*(task[field.name] for field in fields(Conditions)))
-    return conditions, [int(page) for page in task["target_page_flow"]]
+    return conditions, task["target_page_flow"].split(",")
 
 
 def task_actions(tasks: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:
@@ -64,14 +67,25 @@ def task_actions(tasks: DataFrame, actions: DataFrame, users: DataFrame) -> Data
         *(list_elements(name).alias(f"task_{name}") for name in LIST_LIMITS),
     )
     limits = {name: F.col(f"task_{name}") for name in (*NUMBER_LIMITS, *LIST_LIMITS)}
+    described = lookup_join(actions, users, ["user_id"], "left")
     return (
-        actions.join(users, "user_id", "left")
-        .join(task_days, F.unix_date(day) == F.col("task_day"))
+        _join_by_day(described.withColumn("task_day", F.unix_date(day)), task_days)
         .where(meets_user_limits(limits) & meets_action_limits(limits))
         .select("task_id", *actions.columns)
     )
 
 
+def _join_by_day(actions: DataFrame, task_days: DataFrame) -> DataFrame:
+    """A few days carry the whole log, so it must never be shuffled by the day alone."""
+    ((size,),) = task_days.agg(F.zeroifnull(F.sum(F.length(F.to_json(F.struct("*")))))).collect()
+    if size <= MAX_BROADCAST_BYTES:
+        return actions.join(F.broadcast(task_days), "task_day")
+    salts = shuffle_partitions(actions.sparkSession)
+    salted = actions.withColumn("salt", F.pmod(F.hash("action_id"), F.lit(salts)))
+    copies = task_days.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies.hint("merge"), ["task_day", "salt"])
+
+
 def task_selection_sizes(tasks: DataFrame, actions: DataFrame, users: DataFrame) -> DataFrame:
     """For every task, whether it is valid and how many rows, sessions and users it selects."""
     sizes = (

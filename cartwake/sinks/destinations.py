@@ -54,6 +54,14 @@ class Destination(ABC):
     def read(self, name: str) -> DataFrame:
         """The stored rows."""
 
+    def fitted_by_position(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` with the column names and types of an existing table, matched in order."""
+        stored = self.read(name).schema
+        if len(stored) != len(rows.columns):
+            raise SchemaError(f"table {name} has {len(stored)} columns, not {len(rows.columns)}")
+        cast = (rows[at].cast(field.dataType) for at, field in enumerate(stored))
+        return rows.select(*cast).toDF(*stored.names)
+
 
 class JdbcDestination(Destination):
     """Tables in a database such as MySQL. Executors write in parallel, one transaction per task."""
@@ -184,6 +192,9 @@ class FolderDestination(Destination):
     def _write(self, name: str, rows: DataFrame, mode: str) -> DataFrame:
         if not all(map(_TABLE_FILE.fullmatch, Folder(self.spark, self.path(name)).names())):
             raise FileExistsError(f"{self.path(name)} holds something other than a result table")
+        if mode == "overwrite" and self.exists(name):
+            # Spark empties the folder first, so a failure in computing the rows would lose the old.
+            rows = materialize(rows)
         rows.write.parquet(self.path(name), mode=mode)
         return self.read(name, rows.schema)
 

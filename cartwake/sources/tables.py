@@ -59,8 +59,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema, after checking its columns."""
+    return folder_tables(spark, data_dir)(name)
 
 
 def folder_tables(

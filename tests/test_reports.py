@@ -6,14 +6,16 @@ from datetime import date
 
 import pytest
 
+from cartwake.operators.frames import literal_frame
 from cartwake.plans.reports.areas import area_top_products, register_sql
 from cartwake.plans.reports.categories import category_top10, category_top_sessions, top_categories
 from cartwake.plans.reports.conditions import Conditions, select_actions
+from cartwake.plans.reports.existing import Target, fill_existing_tables
 from cartwake.plans.reports.pages import page_conversion_rate
 from cartwake.plans.reports.run import offline_report_run
-from cartwake.plans.reports.tasks import tasks_category_top10
-from cartwake.sinks.destinations import FolderDestination
-from cartwake.sources.tables import ACTIONS, CITIES, USERS, read_table
+from cartwake.plans.reports.tasks import stored_task, task_action_selection, tasks_category_top10
+from cartwake.sinks.destinations import FolderDestination, open_destination
+from cartwake.sources.tables import ACTIONS, CITIES, TASKS, USERS, SchemaError, read_table
 from tests.shop import action, write_shop
 from tests.support import (
     assert_matches_specification,
@@ -175,3 +177,51 @@ def test_rerunning_a_task_replaces_only_its_rows(spark, tmp_path):
     stored = tasks_category_top10(spark, second, task_ids=["a"], destination=str(tables))
     assert rows(stored.groupBy("task_id").count()) == [("b", 3)]
     assert files_of_b and files_of_b <= stored_files(tables)
+
+
+def test_a_log_without_a_column_is_refused(spark, awkward_shop, tmp_path):
+    actions = read_table(spark, awkward_shop, ACTIONS).drop("click_category_id")
+    actions.write.parquet(f"{tmp_path}/{ACTIONS}.parquet")
+    with pytest.raises(SchemaError, match="click_category_id"):
+        category_top10(spark, str(tmp_path))
+
+
+def test_a_stored_path_is_text_whose_odd_elements_match_no_page(spark, tmp_path):
+    task = {"start_date": TODAY, "end_date": TODAY, "target_page_flow": "1,1,2,x,3,4, 5,6,,7"}
+    log = [action(second=step, page=page) for step, page in enumerate([1, 1, 2, 3, 4, 5, 6, 7])]
+    shop = write_shop(tmp_path, user_visit_action=log, analysis_task=[{"task_id": "t", **task}])
+    _, path = stored_task(read_table(spark, shop, TASKS), "t")
+    flows = page_conversion_rate(spark, shop, path=path).select("flow")
+    assert rows(flows) == [("1->1",), ("1->2",), ("3->4",)]
+
+
+def test_a_run_leaves_the_area_report_of_another_shape_alone(spark, awkward_shop, tmp_path):
+    alone = rows(area_top_products(spark, awkward_shop, destination=str(tmp_path)))
+    offline_report_run(spark, awkward_shop, destination=str(tmp_path))
+    assert rows(spark.read.parquet(f"{tmp_path}/area_top_products")) == alone
+
+
+def test_tasks_too_many_to_broadcast_select_the_same(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr("cartwake.plans.reports.tasks.MAX_BROADCAST_BYTES", 0)
+    found = task_action_selection(spark, awkward_shop)
+    assert_matches_specification(found, "task_action_selection", awkward_shop)
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_existing_tables_are_filled_by_position(spark, tmp_path, in_database):
+    tables = open_destination(spark, embedded_database() if in_database else f"{tmp_path}/out")
+    targets = [
+        Target("best", ["category_id", "click_count"]),
+        Target("busiest", ["session_id", "click_count"]),
+        Target("steps", ["flow", "jump_count"]),
+    ]
+    for target in targets:
+        tables.append(target.table, literal_frame(spark, [("old", 9)], "what STRING, amount INT"))
+    shop = write_shop(tmp_path, user_visit_action=[action(click_category_id=5)])
+    actions = read_table(spark, shop, ACTIONS)
+    with pytest.raises(SchemaError, match="steps has 2 columns"):
+        fill_existing_tables(actions, "1,x", "run", tables, *targets[:2], Target("steps", ["flow"]))
+    assert rows(tables.read("best")) == [("old", 9)]
+    stored = fill_existing_tables(actions, "1,x", "run", tables, *targets)
+    assert list(map(rows, stored)) == [[("5", 1)], [("s", 1)], []]
+    assert all(table.dtypes == [("what", "string"), ("amount", "int")] for table in stored)

@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartwake.operators.frames import literal_frame
-from cartwake.sinks.batch_tables import BatchTable, TotalsTable, UpsertTable
+from cartwake.sinks.batch_tables import BatchTable, SavedNumber, TotalsTable, UpsertTable
 from cartwake.sinks.destinations import JdbcDestination, open_destination
 from cartwake.sinks.stores import ENTRY_SCHEMA, FolderStore, RedisStore
 from cartwake.sources.tables import SchemaError
@@ -57,6 +57,13 @@ def test_rows_that_do_not_fit_leave_the_table_alone(destination, totals):
     assert rows(destination.read("report")) == [("a", 1)]
 
 
+def test_rows_that_fail_to_compute_leave_the_table_alone(spark, destination, totals):
+    destination.replace("report", totals(("a", 1)))
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        destination.replace("report", spark.range(1).selectExpr("'b' AS name", "1 div id AS total"))
+    assert rows(destination.read("report")) == [("a", 1)]
+
+
 # These hostile names are made up for the test.
 @pytest.mark.parametrize("name", ["", "..", "a/b", "t; SELECT 1"])
 def test_table_names_must_be_plain(destination, totals, name):
@@ -131,6 +138,32 @@ def test_merging_folders_keeps_updates_and_removals(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 4
 
 
+def test_reading_one_division_costs_the_same_however_long_the_history(spark, tmp_path, totals):
+    table = TotalsTable(spark, str(tmp_path), SCHEMA, ["name"], F.col("name").cast("long"))
+    files = []
+    # Batches 15, 31 and 47, which end the merged runs, are among those left out.
+    for batch_id in range(0, 64, 4):
+        table.write(totals((str(batch_id), 1)), batch_id)
+        files.append(len(table.read(divisions=[batch_id]).inputFiles()))
+    assert max(files) == 4
+    assert rows(table.read(narrow=lambda rows: rows.where("name = 8"), divisions=[8])) == [("8", 1)]
+    assert table.read().count() == 16
+
+
+def test_a_full_merge_drops_removed_keys_from_the_files(spark, tmp_path, totals):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["name"])
+    table.write(totals(("a", 1), ("b", 1)), 0)
+    table.write(totals(("a", 1)).withColumn("removed", F.lit(True)), 15)
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 1
+
+
+def test_a_saved_number_survives_repeats_and_restarts(spark, tmp_path):
+    clock = SavedNumber(spark, str(tmp_path))
+    assert [clock.raise_to(now, batch) for batch, now in enumerate([-5, 9, 7, 8])] == [-5, 9, 9, 9]
+    reopened = SavedNumber(spark, str(tmp_path))
+    assert (reopened.before(3), reopened.settle(100, 3)) == (9, 9)
+
+
 def test_folders_of_an_earlier_run_are_never_deleted(spark, tmp_path, totals):
     BatchTable(spark, str(tmp_path), SCHEMA).write(totals(("old", 1)), 0)
     (earlier,) = tmp_path.iterdir()
@@ -141,7 +174,8 @@ def test_folders_of_an_earlier_run_are_never_deleted(spark, tmp_path, totals):
     assert rows(table.read()) == [("new", 4)]
 
 
-ENTRIES = [("counts", "a", "1", False), ("banned", "u", None, False), ("counts", "b", None, True)]
+ENTRIES = [("counts", "a", "1", False), ("banned", "u", None, False), ("counts", "b", "", True)]
+ENTRIES += [("banned", "v", None, True)]
 
 
 def test_folder_store_upserts_and_removes(spark, tmp_path):
@@ -165,11 +199,11 @@ class RecordingRedis:
     def pipeline(self, transaction: bool):
         return RecordingRedis(self._folder)
 
-    def execute(self) -> None:
+    def execute(self) -> list:
+        """Membership is made up for the test: a set holds the texts that begin with its key."""
         (self._folder / uuid.uuid4().hex).write_text(json.dumps(self._commands))
-
-    def sscan_iter(self, key: str, count: int):
-        return iter([f"{key} 1", f"{key} 2", f"{key} 1"])
+        asked = (command[1:] for command in self._commands if command[0] == "smismember")
+        return [[int(text.startswith(key)) for text in texts] for key, texts in asked]
 
 
 def test_redis_store_sends_hash_and_set_commands(spark, tmp_path):
@@ -180,8 +214,15 @@ def test_redis_store_sends_hash_and_set_commands(spark, tmp_path):
         ["hdel", "counts", "b"],
         ["hset", "counts", "a", "1"],
         ["sadd", "banned", "u"],
+        ["srem", "banned", "v"],
     ]
-    assert rows(store.members(spark, "set", "user_id")) == [("set 1",), ("set 2",)]
+
+
+def test_redis_store_asks_only_about_the_given_members(spark, tmp_path):
+    store = RedisStore(partial(RecordingRedis, tmp_path), connections=2)
+    users = spark.range(2500).select(F.col("id").cast("string"))
+    expected = ordered(("249",), *((f"249{digit}",) for digit in range(10)))
+    assert rows(store.members_among("249", users)) == expected
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
