@@ -14,7 +14,7 @@ from cartwake.operators.spreading import repeat_numbered
 from cartwake.sinks.destinations import FolderDestination, open_folder
 from cartwake.sources.clicks import rejected_records
 from cartwake.sources.tables import ACTIONS, AD_LOG, folder_tables, read_table
-from cartwake.workspace import cached
+from cartwake.workspace import LoopState
 
 LOADED_TABLE = "actions_by_day"
 ACTION_QUARANTINE = "action_quarantine"
@@ -40,27 +40,30 @@ def load_actions(actions: DataFrame, tables: FolderDestination) -> DataFrame:
     Returns the rows per day and status that the two tables then hold. Copies of a row travel as a
     count and are written out again as ``repeat`` rows, told apart by ``copy_no``.
     """
-    distinct = (
+    # Sorted by status, the few bad rows can be read back without reading the rest.
+    scratch = LoopState()
+    distinct = scratch.save(
         actions.groupBy(*actions.columns)
         .agg((F.count("*") - 1).alias("repeats"))
         .withColumn("action_day", utc_day("action_time"))
         .withColumn("status", _status())
+        .sortWithinPartitions("status", "repeats")
+    )
+    is_valid = F.col("status") == LOADED
+    valid = distinct.where(is_valid).drop("repeats", "status")
+    invalid = (
+        repeat_numbered(distinct, F.col("repeats"), "copy_no")
+        .withColumn("status", F.lit(REPEAT))
+        .unionByName(distinct.where(~is_valid).withColumn("copy_no", F.lit(0)))
+        .drop("repeats")
     )
     append_new = partial(tables.append_new, filed_by="log_date")
-    with cached(distinct):
-        is_valid = F.col("status") == LOADED
-        valid = distinct.where(is_valid).drop("repeats", "status")
-        repeats = repeat_numbered(distinct, F.col("repeats"), "copy_no")
-        invalid = (
-            repeats.withColumn("status", F.lit(REPEAT))
-            .unionByName(distinct.where(~is_valid).withColumn("copy_no", F.lit(0)))
-            .drop("repeats")
-        )
-        loaded, quarantined = in_parallel(
-            actions.sparkSession,
-            lambda: append_new(LOADED_TABLE, valid, ["action_id"], partitioned_by=["action_day"]),
-            lambda: append_new(ACTION_QUARANTINE, invalid, ["action_id", "copy_no"]),
-        )
+    loaded, quarantined = in_parallel(
+        actions.sparkSession,
+        lambda: append_new(LOADED_TABLE, valid, ["action_id"], partitioned_by=["action_day"]),
+        lambda: append_new(ACTION_QUARANTINE, invalid, ["action_id", "copy_no"]),
+    )
+    scratch.discard()
     return (
         loaded.select("action_day", F.lit(LOADED).alias("status"))
         .unionByName(quarantined.select("action_day", "status"))
