@@ -105,8 +105,14 @@ class BatchTable:
         stored version of a key, so it must not keep an older version and drop a newer one. If
         those rows all lie in certain ``divisions``, naming them spares reading the others.
         """
+        return self._visible(self._merged(self.versions(before, narrow, divisions)))
+
+    def versions(
+        self, before: int | None, narrow: Narrowing | None, divisions: Collection[int] | None
+    ) -> DataFrame:
+        """The stored rows behind :meth:`read`, for a caller that groups them by key anyway."""
         stored = self._scan(self._parts(before), divisions)
-        return self._visible(self._merged(narrow(stored) if narrow else stored))
+        return narrow(stored) if narrow else stored
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch, unless the table already has it. Batches may be left out."""

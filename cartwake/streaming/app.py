@@ -10,10 +10,11 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Collection
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
@@ -27,18 +28,10 @@ from cartwake.plans.ads.counts import (
     DAY_AREA_CITY_AD,
     TOP_ADS,
     USER_DAY_AD,
-    click_counts,
     most_clicked_first,
-    summed_counts,
     without_blacklisted,
 )
-from cartwake.sinks.batch_tables import (
-    BatchTable,
-    SavedNumber,
-    TotalsTable,
-    UpsertTable,
-    day_bucket,
-)
+from cartwake.sinks.batch_tables import BatchTable, SavedNumber, UpsertTable
 from cartwake.sinks.stores import FolderStore, KeyedStore, RedisStore
 from cartwake.sources.clicks import last_arrival, only_clicks, only_rejects, parse_records
 from cartwake.sources.replay import Replay
@@ -55,36 +48,52 @@ from cartwake.streaming.job import (
     measure,
 )
 from cartwake.streaming.leaders import AD_LEADERS, update_leaders
-from cartwake.streaming.totals import CITY_TOTALS_SCHEMA, CounterFields
+from cartwake.streaming.totals import CounterFields
 from cartwake.streaming.windows import TrendWindow
 from cartwake.workspace import cached, new_folder
 
-AD_BUCKETS = 4
-
 
 class _PlaceTotals:
-    """Clicks per day, area, city and ad, and the rankings that follow from them."""
+    """Clicks per day and place, and the rankings that follow from them.
+
+    Every click raises two totals of its day: that of an ``area`` and ad, and, without an area, that
+    of its store field. So keys that share a field are summed from the start.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        # Keys that share a store field agree on what follows its last colon.
-        by_ad = day_bucket("click_day", F.substring_index("ad_id", ":", -1), AD_BUCKETS)
-        self.totals = TotalsTable(
-            spark, f"{path}/totals", CITY_TOTALS_SCHEMA, DAY_AREA_CITY_AD, by_ad
+        self.totals = UpsertTable(
+            spark,
+            f"{path}/totals",
+            "click_day DATE, area STRING, item STRING, click_count BIGINT",
+            [*DAY_AREA, "item"],
+            F.unix_date("click_day"),
         )
-        self.leaders = UpsertTable(
+        self._leaders = UpsertTable(
             spark, f"{path}/leaders", AD_LEADERS, [*DAY_AREA, RANK], F.unix_date("click_day")
         )
 
-    def add(self, clicks: DataFrame, measured: Row, batch_id: int) -> DataFrame:
+    def add(self, clicks: DataFrame, days: Collection[int], batch_id: int) -> DataFrame:
         """Count ``clicks``, and return entries for the totals and rankings that they change."""
-        self.totals.write(added := click_counts(clicks, DAY_AREA_CITY_AD), batch_id)
-        read = partial(self.totals.read, divisions=measured.place_divisions)
-        ads = summed_counts(read(narrow=matching(added, *DAY_AREA, "ad_id")), [*DAY_AREA, "ad_id"])
-        order = most_clicked_first()
-        update_leaders(self.leaders, ads, "ad_id", order, TOP_ADS, batch_id, measured.days)
-        changed = read(narrow=lambda rows: entries.sharing_a_field(rows, added, DAY_AREA_CITY_AD))
-        counts = entries.summed_entries(entries.CITY_COUNTS_KEY, changed, DAY_AREA_CITY_AD)
-        return counts.unionByName(entries.ranking_entries(self.leaders.changed_in(batch_id)))
+        field = entries.store_field(DAY_AREA_CITY_AD).alias("item")
+        raised = F.array(
+            F.struct("area", F.col("ad_id").alias("item")), F.struct(F.lit(None).alias("area"), field)
+        )
+        added = clicks.select("click_day", F.inline(raised))
+        earlier = self.totals.versions(batch_id, matching(added, "click_day", "item"), days)
+        count = F.count_if(F.col("click_count").isNull())
+        totals = (
+            earlier.unionByName(added, allowMissingColumns=True)
+            .groupBy(*self.totals.keys)
+            .agg((F.zeroifnull(F.max("click_count")) + count).alias("click_count"))
+        )
+        self.totals.write(totals, batch_id)
+
+        changed = self.totals.changed_in(batch_id)
+        ads = changed.where("area IS NOT NULL").withColumnRenamed("item", "ad_id")
+        update_leaders(self._leaders, ads, "ad_id", most_clicked_first(), TOP_ADS, batch_id, days)
+        fields = changed.where("area IS NULL")
+        counts = entries.counter_entries(entries.CITY_COUNTS_KEY, fields, ["item"])
+        return counts.unionByName(entries.ranking_entries(self._leaders.changed_in(batch_id)))
 
 
 class _ListMirror:
@@ -152,8 +161,7 @@ class RealtimeApp(BatchedJob):
             arrival=last_arrival(),
             rejects=F.count("reason"),
             any_ambiguous=F.bool_or(self._user_fields.is_ambiguous),
-            place_divisions=self._places.totals.touched(),
-            days=self._places.leaders.touched(),
+            days=self._places.totals.touched(),
             **self.gate.measures(),
         )
         accepted, counters, new_bans, writes = self.gate.screen(
@@ -166,7 +174,7 @@ class RealtimeApp(BatchedJob):
             users, places, trends, listed, *_ = in_parallel(
                 self.spark,
                 lambda: self._user_fields.entries(counters, measured.any_ambiguous, batch_id),
-                lambda: self._places.add(clicks, measured, batch_id),
+                lambda: self._places.add(clicks, measured.days, batch_id),
                 lambda: self._trend.advance(measured.arrival, clicks, batch_id),
                 lambda: self._mirror.changes(offenders, batch_id),
                 *writes,

@@ -111,14 +111,15 @@ class ClickGate:
     def _evidence(self, clicks: DataFrame, measured: Row, batch_id: int) -> DataFrame:
         """The batch's clicks per key and slot, its keys' earlier counts, and its users' bans."""
         of_users = matching(clicks, "user_id")
-        bans = self.bans.read(batch_id, of_users, measured.ban_divisions)
+        bans = self.bans.versions(batch_id, of_users, measured.ban_divisions)
         listed = of_users(self._listed().select("user_id"))
         if self._published is not None:
             others = clicks.select("user_id").distinct().join(bans, "user_id", "left_anti")
             listed = listed.union(self._published(others))
+        counters = self.counters.versions(batch_id, of_users, measured.counter_divisions)
         parts = (
             click_counts(clicks, [*USER_DAY_AD, "slot"]),
-            self.counters.read(batch_id, of_users, measured.counter_divisions),
+            counters.select(*USER_DAY_AD, F.col("click_count").alias("earlier")),
             bans.withColumnRenamed("offence_slot", "banned_after"),
             listed.withColumn("banned_after", F.lit(_NEVER)),
         )
@@ -127,14 +128,14 @@ class ClickGate:
     def _judge(self, evidence: DataFrame) -> DataFrame:
         """Each key with accepted clicks: its new count, their last slot, and any offence."""
         user = Window.partitionBy("user_id")
+        so_far = Window.partitionBy(*USER_DAY_AD).orderBy("slot")
         slot, total = F.col("slot"), F.col("total")
+        running = F.zeroifnull(F.max("earlier").over(so_far)) + F.sum("click_count").over(so_far)
         reaches_limit = (total >= self._limit) & (total - F.col("click_count") < self._limit)
         return (
             evidence.withColumn("banned_after", F.min("banned_after").over(user))
             .where(F.coalesce(slot <= F.col("banned_after"), F.lit(True)))
-            .withColumn(
-                "total", F.sum("click_count").over(Window.partitionBy(*USER_DAY_AD).orderBy(slot))
-            )
+            .withColumn("total", running)
             .withColumn("offence_slot", F.min(F.when(reaches_limit, slot)).over(user))
             .where(slot <= F.coalesce("offence_slot", slot))
             .groupBy(*USER_DAY_AD, "offence_slot")
