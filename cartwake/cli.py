@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import fields
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +28,7 @@ from cartwake.sources.blacklist import OperatorBlacklist
 from cartwake.sources.tables import (
     ACTIONS,
     AD_LOG,
+    BAN_LIFTS,
     BLACKLIST,
     SCHEMAS,
     TASKS,
@@ -37,7 +38,9 @@ from cartwake.sources.tables import (
 from cartwake.sources.topics import FolderTopic, KafkaTopic
 from cartwake.streaming.app import start_realtime_app
 from cartwake.streaming.blacklist import ListedUsers
-from cartwake.streaming.job import DEFAULT_TRIGGER
+from cartwake.streaming.job import DEFAULT_TRIGGER, RunningJob
+from cartwake.streaming.lifting import LiftingApp, with_lifts
+from cartwake.streaming.retention import RetainingApp
 
 # Credentials come from the environment, so that they don't show in process lists.
 JDBC_VARIABLES = {"user": "CARTWAKE_JDBC_USER", "password": "CARTWAKE_JDBC_PASSWORD"}
@@ -57,6 +60,10 @@ def _setting(value: str) -> tuple[str, str]:
     return name, setting
 
 
+def _hours(value: str) -> timedelta:
+    return timedelta(hours=float(value))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartwake", description="Web-shop analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -107,6 +114,14 @@ def build_parser() -> argparse.ArgumentParser:
         help="a consumer setting, such as maxOffsetsPerTrigger or, for a folder, "
         "maxFilesPerTrigger; may be repeated",
     )
+    variant = realtime.add_mutually_exclusive_group()
+    variant.add_argument("--lifts", help="folder in which Parquet files of ban lifts appear")
+    variant.add_argument(
+        "--retention",
+        type=_hours,
+        metavar="HOURS",
+        help="move a day from the store to the restart folder's archive so long after its end",
+    )
     realtime.add_argument("--trigger", default=DEFAULT_TRIGGER, help="default: %(default)s")
     realtime.add_argument("--catch-up", action="store_true", help="stop when no record is waiting")
     return parser
@@ -146,7 +161,7 @@ def _listed_users(spark: SparkSession, path: str | None) -> ListedUsers:
     return lambda: empty_frame(spark, SCHEMAS[BLACKLIST])
 
 
-def _realtime(spark: SparkSession, args: argparse.Namespace) -> None:
+def _start_app(spark: SparkSession, args: argparse.Namespace) -> RunningJob:
     start = {"start": args.start} if args.start else {}
     if args.kafka:
         source = KafkaTopic(args.kafka, args.topic, options=dict(args.option), **start)
@@ -154,9 +169,19 @@ def _realtime(spark: SparkSession, args: argparse.Namespace) -> None:
         source = FolderTopic(args.folder, options=dict(args.option), **start)
     store = open_store(spark, args.store)
     listed = _listed_users(spark, args.blacklist)
-    with start_realtime_app(
-        spark, source, store, args.restart_folder, listed, args.trigger, args.limit
-    ) as running:
+    folder = args.restart_folder
+    if args.lifts:
+        lifts = spark.readStream.schema(SCHEMAS[BAN_LIFTS]).parquet(args.lifts)
+        app = LiftingApp(spark, store, listed(), folder, args.limit)
+        return app.start(with_lifts(source.stream(spark, folder), lifts), trigger=args.trigger)
+    if args.retention is not None:
+        app = RetainingApp(spark, store, listed, folder, args.limit, args.retention)
+        return app.start(source.stream(spark, folder), trigger=args.trigger)
+    return start_realtime_app(spark, source, store, folder, listed, args.trigger, args.limit)
+
+
+def _realtime(spark: SparkSession, args: argparse.Namespace) -> None:
+    with _start_app(spark, args) as running:
         if args.catch_up:
             running.catch_up()
         else:

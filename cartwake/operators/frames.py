@@ -31,3 +31,8 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def union_padded(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames, with nulls in the columns that a row's own frame lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -36,6 +36,11 @@ def store_field(key: Sequence[str]) -> Column:
     return joined(":", *key).alias("store_field")
 
 
+def ranking_key() -> Column:
+    """The store key of the rankings of a row's day."""
+    return F.concat(F.lit(RANKING_KEY_PREFIX), F.col("click_day").cast("string"))
+
+
 def blacklist_entries(users: DataFrame, removed: bool = False) -> DataFrame:
     return _entries(users, F.lit(BLACKLIST_KEY), "user_id", F.lit(None), F.lit(removed))
 
@@ -66,8 +71,7 @@ def ranking_entries(ranked: DataFrame) -> DataFrame:
     """Ranked ads as one JSON list per area, under their day's key."""
     ads = F.sort_array(F.collect_list(F.struct(RANK, "ad_id", "click_count")))
     lists = ranked.groupBy(*DAY_AREA).agg(counts_json(ads, "ad_id", "click_count").alias("ads"))
-    store_key = F.concat(F.lit(RANKING_KEY_PREFIX), F.col("click_day").cast("string"))
-    return _entries(lists, store_key, "area", F.col("ads"))
+    return _entries(lists, ranking_key(), "area", F.col("ads"))
 
 
 def trend_entries(trends: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 ACTIONS = "user_visit_action"
 AD_LOG = "ads_log"
 BLACKLIST = "ad_blacklist"
+BAN_LIFTS = "ad_ban_lift"
 USERS = "user_info"
 PRODUCTS = "product_info"
 CITIES = "city_info"
@@ -23,6 +24,7 @@ SCHEMAS = {
     """,
     AD_LOG: "record_id BIGINT, arrived_at TIMESTAMP, value STRING",
     BLACKLIST: "user_id STRING",
+    BAN_LIFTS: "lift_id BIGINT, lifted_at TIMESTAMP, user_id STRING",
     USERS: "user_id BIGINT, age INT, professional STRING, gender INT",
     PRODUCTS: "product_id BIGINT, product_name STRING",
     CITIES: "city_id BIGINT, city_name STRING, area STRING",

@@ -10,11 +10,12 @@
 from __future__ import annotations
 
 import hashlib
+from abc import abstractmethod
 from collections.abc import Collection
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
@@ -37,7 +38,7 @@ from cartwake.sources.clicks import last_arrival, only_clicks, only_rejects, par
 from cartwake.sources.replay import Replay
 from cartwake.sources.tables import BLACKLIST, SCHEMAS, read_table
 from cartwake.sources.topics import FolderTopic, Topic
-from cartwake.streaming.blacklist import COUNTER_SCHEMA, ClickGate, ListedUsers
+from cartwake.streaming.blacklist import COUNTER_SCHEMA, ClickGate, Gate, ListedUsers, Screened
 from cartwake.streaming.ingest import REJECT_SCHEMA
 from cartwake.streaming.job import (
     DEFAULT_TRIGGER,
@@ -124,27 +125,14 @@ class _ListMirror:
         return int.from_bytes(hashlib.sha256(stamps.encode()).digest()[:8]) if files else None
 
 
-class RealtimeApp(BatchedJob):
-    """Updates all five outputs from the same accepted clicks, with one write to the store.
+class LiveApp(BatchedJob):
+    """Updates all five outputs from the clicks that a ``gate`` accepts, in one write to the store."""
 
-    Operators ban users on the ``listed`` table or, with Redis, by adding them to the store's set.
-    """
+    gate: Gate
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        store: KeyedStore,
-        listed: ListedUsers,
-        folder: str | None = None,
-        limit: int = DAILY_CLICK_LIMIT,
-    ):
+    def __init__(self, spark: SparkSession, store: KeyedStore, folder: str | None = None):
         super().__init__(spark, folder)
-        published = None
-        if isinstance(store, RedisStore):
-            published = partial(store.members_among, entries.BLACKLIST_KEY)
         self._store = store
-        self.gate = ClickGate(spark, self.path("gate"), listed, limit, published)
-        self._mirror = _ListMirror(spark, self.path("listed"), listed)
         self._places = _PlaceTotals(spark, self.path("places"))
         self._trend = TrendWindow(spark, self.path("trend"))
         self._user_fields = CounterFields(
@@ -152,6 +140,14 @@ class RealtimeApp(BatchedJob):
         )
         self.quarantine = BatchTable(spark, self.path("quarantine"), REJECT_SCHEMA)
 
+    @abstractmethod
+    def blacklist_changes(self, screened: Screened, batch_id: int) -> list[DataFrame]:
+        """Entries for the users that a batch puts on or takes off the published blacklist."""
+
+    def publish(self, changes: DataFrame, accepted: DataFrame, measured: Row, batch_id: int) -> None:
+        """Store the ``changes`` that a batch's ``accepted`` clicks have led to."""
+        self._store.publish(changes, batch_id)
+
     def plan(self, stream: DataFrame) -> DataFrame:
         return parse_records(stream)
 
@@ -164,23 +160,48 @@ class RealtimeApp(BatchedJob):
             days=self._places.totals.touched(),
             **self.gate.measures(),
         )
-        accepted, counters, new_bans, writes = self.gate.screen(
-            only_clicks(batch), measured, batch_id
-        )
-        offenders = new_bans.union(self.gate.bans.read(before=batch_id))
+        screened = self.gate.screen(only_clicks(batch), measured, batch_id)
+        accepted, counters, _, writes = screened
         if measured.rejects:
             writes += (partial(self.quarantine.write, only_rejects(batch), batch_id),)
         with cached(accepted.select(*DAY_AREA_CITY_AD, "click_minute")) as clicks:
-            users, places, trends, listed, *_ = in_parallel(
+            users, places, trends, blacklist, *_ = in_parallel(
                 self.spark,
                 lambda: self._user_fields.entries(counters, measured.any_ambiguous, batch_id),
                 lambda: self._places.add(clicks, measured.days, batch_id),
                 lambda: self._trend.advance(measured.arrival, clicks, batch_id),
-                lambda: self._mirror.changes(offenders, batch_id),
+                lambda: self.blacklist_changes(screened, batch_id),
                 *writes,
             )
-            changes = [entries.blacklist_entries(new_bans), users, places, trends, *listed]
-            self._store.publish(union_all(changes), batch_id)
+            changes = union_all([users, places, trends, *blacklist])
+            self.publish(changes, accepted, measured, batch_id)
+
+
+class RealtimeApp(LiveApp):
+    """The live app whose own bans are permanent.
+
+    Operators ban users on the ``listed`` table or, with Redis, by adding them to the store's set.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: KeyedStore,
+        listed: ListedUsers,
+        folder: str | None = None,
+        limit: int = DAILY_CLICK_LIMIT,
+    ):
+        super().__init__(spark, store, folder)
+        published = None
+        if isinstance(store, RedisStore):
+            published = partial(store.members_among, entries.BLACKLIST_KEY)
+        self.gate = ClickGate(spark, self.path("gate"), listed, limit, published)
+        self._mirror = _ListMirror(spark, self.path("listed"), listed)
+
+    def blacklist_changes(self, screened: Screened, batch_id: int) -> list[DataFrame]:
+        offenders = screened.changed_bans.union(self.gate.bans.read(before=batch_id))
+        listed = self._mirror.changes(offenders, batch_id)
+        return [entries.blacklist_entries(screened.changed_bans), *listed]
 
 
 def start_realtime_app(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import partial
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.concurrency import in_parallel
+from cartwake.operators.frames import union_padded
 from cartwake.operators.joins import lookup_join, with_membership
 from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT, arrival_slot
 from cartwake.plans.ads.counts import USER_DAY_AD, click_counts
@@ -40,14 +41,24 @@ _NEVER = -(2**63)
 
 
 class Screened(NamedTuple):
-    """What a :class:`ClickGate` made of one batch. ``writes`` must run before the batch ends."""
+    """What a :class:`Gate` made of one batch. ``writes`` must run before the batch ends."""
 
     accepted: DataFrame
     changed_counters: DataFrame
-    new_bans: DataFrame
+    changed_bans: DataFrame
     writes: tuple[Callable[[], None], ...]
 
 
+class Gate(Protocol):
+    """Decides which clicks of a stream count, and keeps the counters and bans behind that."""
+
+    def measures(self) -> dict[str, Column]:
+        """The aggregates of a batch that :meth:`screen` has to be told."""
+
+    def screen(self, events: DataFrame, measured: Row, batch_id: int, /) -> Screened:
+        """Judge one batch. A repeated batch must have the same outcome."""
+
+
 class ClickGate:
     """Drops banned users' clicks from a stream whose own clicks lead to the bans.
 
@@ -89,7 +100,6 @@ class ClickGate:
         )
 
     def measures(self) -> dict[str, Column]:
-        """What :meth:`screen` has to be told about a batch."""
         return {"ban_divisions": self.bans.touched(), "counter_divisions": self.counters.touched()}
 
     def screen(self, clicks: DataFrame, measured: Row, batch_id: int) -> Screened:
@@ -123,7 +133,7 @@ class ClickGate:
             bans.withColumnRenamed("offence_slot", "banned_after"),
             listed.withColumn("banned_after", F.lit(_NEVER)),
         )
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        return union_padded(parts)
 
     def _judge(self, evidence: DataFrame) -> DataFrame:
         """Each key with accepted clicks: its new count, their last slot, and any offence."""

@@ -6,12 +6,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartwake.operators.frames import union_padded
 from cartwake.operators.joins import lookup_join
 from cartwake.sinks.batch_tables import Narrowing
 from cartwake.sources.replay import Replay
@@ -145,7 +145,7 @@ def bundle(**streams: DataFrame) -> DataFrame:
         )
         for name, stream in streams.items()
     )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    return union_padded(tagged)
 
 
 def unbundle(batch: DataFrame, name: str) -> DataFrame:

@@ -6,8 +6,8 @@ import pytest
 
 from cartwake.cli import main
 from cartwake.sinks.stores import FolderStore
-from cartwake.sources.tables import AD_LOG, BLACKLIST, read_table, table_path
-from tests.shop import DAY, action, write_shop
+from cartwake.sources.tables import AD_LOG, BAN_LIFTS, BLACKLIST, read_table, table_path
+from tests.shop import DAY, action, at, click, write_shop
 from tests.support import assert_matches_specification, rows, sql_rows
 
 
@@ -46,3 +46,27 @@ def test_the_live_app_can_catch_up_on_a_folder(spark, awkward_shop, tmp_path):
     main(realtime.split(), spark)
     stored = FolderStore(spark, f"{tmp_path}/store").read()
     assert_matches_specification(stored, "realtime_app_run", awkward_shop)
+
+
+@pytest.mark.parametrize(
+    ("option", "fields"),
+    [
+        ("--lifts {folder}/ad_ban_lift", ["u:2019-03-22:1", "v:2019-03-21:1", "v:2019-03-22:1"]),
+        ("--retention 12", ["v:2019-03-22:1"]),
+    ],
+)
+def test_the_live_app_can_lift_bans_or_expire_days(spark, tmp_path, option, fields):
+    shop = write_shop(
+        tmp_path / "shop",
+        ads_log=[click(user, second) for user in "uv" for second in (0, DAY)],
+        ad_blacklist=[("u",)],
+        ad_ban_lift=[(1, at(60), "u")],
+    )
+    for table in (AD_LOG, BAN_LIFTS):
+        read_table(spark, shop, table).write.parquet(f"{tmp_path}/{table}")
+    realtime = f"""realtime --folder {tmp_path}/{AD_LOG} --store {tmp_path}/store --catch-up
+                   --restart-folder {tmp_path}/app --blacklist {table_path(shop, BLACKLIST)}
+                   {option.format(folder=tmp_path)}"""
+    main(realtime.split(), spark)
+    stored = rows(FolderStore(spark, f"{tmp_path}/store").read())
+    assert [field for key, field, _ in stored if key == "user:day:adsclick"] == fields
