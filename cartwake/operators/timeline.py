@@ -137,7 +137,12 @@ class Timeline:
         return replace(self, rows=rows.select(*self.rows.columns, following.alias(name)))
 
     def _cut_rows(self) -> DataFrame:
-        return self.rows.where(F.col(_SLICE) > 0)
+        """The rows of cut keys, picked in a way that Spark cannot push below the shuffle.
+
+        A plain filter would get a shuffle of its own, and the input would be read again for it.
+        """
+        whole_row = F.array(F.struct(*self.rows.columns))
+        return self.rows.select(F.inline(F.when(F.col(_SLICE) > 0, whole_row)))
 
     def _over_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from cartwake.operators.frames import literal_frame
 from cartwake.operators.timeline import SAMPLE_RATE_SETTING, Timeline
-from tests.support import ordered, rows, settings
+from cartwake.plans.ads.attribution import ad_last_click_attribution
+from cartwake.workspace import materialize
+from tests.support import executed_plan, ordered, rows, settings
 
 SCHEMA = "key STRING, time BIGINT, id BIGINT, value BIGINT"
 
@@ -63,6 +65,21 @@ def test_following_values_skip_over_emptied_slices(spark, any_sample):
     assert rows(found) == ordered(*((*event, after[:3]) for event, _, after in sorted_values(kept)))
 
 
+def test_slices_and_their_summaries_share_one_shuffle(spark, sliced):
+    events = materialize(literal_frame(spark, skewed_events(), SCHEMA))
+    timeline = Timeline.of(events, ["key"], ["time", "id"])
+    for carried in (
+        timeline.with_max_before("max", F.col("value")),
+        timeline.with_following("after", "value", 2),
+    ):
+        assert executed_plan(carried.frame()).partition("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_attribution_reads_each_log_once_after_sampling(spark, awkward_shop, sliced):
+    plan = executed_plan(ad_last_click_attribution(spark, awkward_shop))
+    assert plan.partition("Initial Plan")[0].count("FileScan") == 2
+
+
 def test_a_hot_key_with_a_stuck_clock_is_spread_over_tasks(spark):
     size = 600_000
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50_000).alias("key")
