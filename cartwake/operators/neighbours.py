@@ -1,9 +1,9 @@
 """Each vector's nearest neighbour by cosine, to within a guaranteed tolerance.
 
 Vectors are grouped into cells around sampled pivots, and large cells are split into tiles of
-bounded size. A vector is first compared with its own tile. The triangle inequality then tells which
-cells could still hold a clearly better neighbour, and only those are searched. So a dense cluster
-is settled in the first pass, however large it is.
+bounded size. A vector is first compared with its own tile. The cells' radii and the borders between
+them then tell which could still hold a clearly better neighbour, and only those are searched. So a
+dense cluster is settled in the first pass, however large it is.
 """
 
 from __future__ import annotations
@@ -89,8 +89,9 @@ def _promising_cells(
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            angles = np.arccos((np.stack(batch["vector"]) @ pivots.T).clip(-1, 1))
-            best_possible = np.cos((angles - radii).clip(0, np.pi))
+            cosines = (np.stack(batch["vector"]) @ pivots.T).clip(-1, 1)
+            least_angles = np.maximum(np.arccos(cosines) - radii, _border_angles(cosines, pivots))
+            best_possible = np.cos(least_angles.clip(0, np.pi))
             promising = best_possible > batch[["cosine"]].to_numpy() + tolerance
             cells = pd.Series([np.flatnonzero(row) for row in promising], index=batch.index)
             yield batch[["node", "vector"]].assign(cells=cells)
@@ -99,6 +100,16 @@ def _promising_cells(
     return routed.select("node", "vector", F.explode("cells").alias("cell"))
 
 
+def _border_angles(cosines: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """How far each vector is from the plane halfway between its nearest pivot and each other one.
+
+    The other pivot's cell lies beyond that plane, however wide a few outliers make it.
+    """
+    squared_gaps = 2 - 2 * pivots[cosines.argmax(axis=1)] @ pivots.T
+    lead = cosines.max(axis=1, keepdims=True) - cosines
+    return np.arcsin((lead / np.sqrt(squared_gaps.clip(min=1e-6))).clip(max=1))
+
+
 def _search_cells(
     queries: DataFrame, members: DataFrame, cells: DataFrame, tile_rows: int
 ) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwake.operators.adjacency import adjacency
+from cartwake.operators import neighbours
 from cartwake.operators.classifier import fit_on_numbers, ranking_quality, with_score
 from cartwake.operators.communities import louvain_communities
 from cartwake.operators.frames import literal_frame
@@ -178,6 +179,25 @@ def test_nearest_neighbours_keep_their_tolerance(spark, tolerance):
         assert row[found[node]] >= row.max() - tolerance - 1e-7
 
 
+def test_a_larger_catalogue_has_a_smaller_share_of_its_pairs_compared(spark, monkeypatch):
+    compare, compared = neighbours._compare_tiles, []
+
+    def counting(queries, members):
+        compared.append(queries.join(members, list(neighbours._TILE)).count())
+        return compare(queries, members)
+
+    def share(size: int) -> float:
+        points = np.random.default_rng(4).normal(size=(size, 6))
+        points /= np.sqrt((points**2).sum(axis=1, keepdims=True))
+        schema = "node BIGINT, vector ARRAY<DOUBLE>"
+        compared.clear()
+        nearest_neighbours(literal_frame(spark, enumerate(points.tolist()), schema), 0.04)
+        return sum(compared) / size**2
+
+    monkeypatch.setattr(neighbours, "_compare_tiles", counting)
+    assert share(4000) < share(250) / 3
+
+
 def test_area_under_roc_counts_ties_as_half(spark):
     scored = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1)]
     frame = literal_frame(spark, scored, "label BOOLEAN, score DOUBLE")
