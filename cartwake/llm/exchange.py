@@ -12,23 +12,24 @@ from pyspark.sql import DataFrame
 
 from cartwake.llm.arrays import changes
 from cartwake.llm.columns import shuffle_partitions
-from cartwake.workspace import materialize
+from cartwake.workspace import LoopState
 
 PARCELS = "bucket BIGINT, parcel BINARY"
 FAN_IN = 16
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, state: LoopState | None = None) -> DataFrame:
     """Save ``rows`` in the shared folder, and free the shuffle files behind them at once.
 
-    Spark would keep those files until a garbage collection happens to notice them.
+    Spark would keep those files until a garbage collection happens to notice them. Rows that are
+    saved in a ``state`` take the place of what it held before.
     """
     settings = rows.sparkSession.conf
     before = settings.get(_CLEANUP_SETTING)
     settings.set(_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        return (state or LoopState()).save(rows)
     finally:
         settings.set(_CLEANUP_SETTING, before)
 

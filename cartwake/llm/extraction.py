@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Sequence
+from itertools import islice
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from cartwake.llm.exchange import settle
 from cartwake.llm.html_lines import Line, read_lines
 from cartwake.llm.urls import host_of, path_of
 from cartwake.operators.joins import lookup_join
-from cartwake.workspace import share_library
+from cartwake.workspace import LoopState, share_library
 
 # A page is compared with the nearest two of the pages so many places before and after it.
 NEIGHBOURS = 2
@@ -32,6 +34,16 @@ PAGES_PER_GROUP = 64
 # A declared article counts only if it holds this share of the text around it, unlike a teaser.
 MIN_REGION_SHARE = 0.2
 _ROW_BITS = 33
+_BLOCKS = "ARRAY<STRUCT<number: INT, text: STRING, depth: INT, is_declared: BOOLEAN>>"
+
+
+class _Block(NamedTuple):
+    """A line that the markup doesn't rule out. ``is_declared`` if it is prose of an article."""
+
+    number: int
+    text: str
+    depth: int
+    is_declared: bool
 
 
 def extract_main_text(
@@ -42,7 +54,8 @@ def extract_main_text(
     A line is the template's if it is in the longest common subsequence with both nearest pages of
     the host, or with the only one. Pages that would leave nothing are copies and don't count as
     neighbours. The paragraphs and headings of a declared article stay even if shared, since
-    articles quote one another. Lines of links go, unless they are such paragraphs.
+    articles quote one another. Lines of links go, unless they are such paragraphs. Only hashes and
+    the lines in question are shuffled; the markup is not, unless the caller keeps that column.
 
     Null html is empty and gives an empty text; broken markup is read as far as it makes sense, and
     pages of any length are read in full. A page without a host, or alone on its host, is judged
@@ -57,13 +70,15 @@ def extract_main_text(
     )
     outline = F.arrow_udf(_outlines, "hashes ARRAY<BIGINT>, content ARRAY<INT>")("html")
     outlines = rows.where("host != ''").select(*key, outline.alias("outline"))
-    groups = _in_url_order(settle(outlines.select(*key, "outline.*").distinct()))
+    state = LoopState()
+    groups = _in_url_order(settle(outlines.select(*key, "outline.*").distinct(), state), state)
     shared = groups.applyInArrow(
         _template_lines, "host STRING, path STRING, digest BIGINT, template ARRAY<INT>"
     )
+    rows = rows.withColumn("blocks", F.arrow_udf(_blocks_of_pages, _BLOCKS)("html"))
     return restore(
-        lookup_join(rows, settle(shared), key, "left"),
-        text=F.arrow_udf(_main_texts, "string")("html", "template"),
+        lookup_join(rows, settle(shared, state), key, "left"),
+        text=F.arrow_udf(_main_texts, "string")("blocks", "template"),
         n_template_lines=F.zeroifnull(F.array_size("template")),
     )
 
@@ -74,18 +89,18 @@ def _outlines(pages: pa.Array) -> pa.Array:
     for html in pages:
         lines = read_lines(html.as_py())
         hashes = [xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
-        outlines.append((hashes, _content(lines, ())))
+        outlines.append((hashes, [block.number for block in _content(_blocks(lines), ())]))
     fields = [("hashes", pa.list_(pa.int64())), ("content", pa.list_(pa.int32()))]
     return pa.array(outlines, pa.struct(fields))
 
 
-def _in_url_order(outlines: DataFrame) -> GroupedData:
+def _in_url_order(outlines: DataFrame, state: LoopState) -> GroupedData:
     """Groups of consecutive pages by host and path, each with a few pages from either side.
 
     One range sort orders all pages, so a huge host is divided like any other stretch.
     """
     ordered = outlines.orderBy("host", "path", "digest")
-    numbered = settle(ordered.withColumn("row", F.monotonically_increasing_id()))
+    numbered = settle(ordered.withColumn("row", F.monotonically_increasing_id()), state)
     numbered = numbered.withColumn("part", F.shiftright("row", _ROW_BITS))
     before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     # One row for each partition of the sort.
@@ -160,25 +175,39 @@ def _prefix_scores(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _content(lines: list[Line], template: Collection[int]) -> list[int]:
-    """The numbers of the lines that make the main text."""
-
-    def is_own(at: int, line: Line) -> bool:
+def _blocks(lines: list[Line]) -> list[_Block]:
+    blocks = []
+    for number, line in enumerate(lines):
         is_declared = line.is_prose and line.depth == 2
-        return not line.is_furniture and (is_declared or not (at in template or line.is_links))
+        if not line.is_furniture and (is_declared or not line.is_links):
+            blocks.append(_Block(number, line.text, line.depth, is_declared))
+    return blocks
+
 
-    own = [at for at, line in enumerate(lines) if is_own(at, line)]
+def _content(blocks: list[_Block], template: Collection[int]) -> list[_Block]:
+    """The blocks that make the main text."""
+    own = [block for block in blocks if block.is_declared or block.number not in template]
     sizes: Counter[int] = Counter()
-    for at in own:
-        sizes[lines[at].depth] += len(lines[at].text)
+    for block in own:
+        sizes[block.depth] += len(block.text)
     least = MIN_REGION_SHARE * sizes.total()
     depth = 2 if sizes[2] >= least else 1 if sizes[2] + sizes[1] >= least else 0
-    return [at for at in own if lines[at].depth >= depth]
+    return [block for block in own if block.depth >= depth]
+
+
+def _blocks_of_pages(pages: pa.Array) -> pa.Array:
+    fields = zip(_Block._fields, (pa.int32(), pa.string(), pa.int32(), pa.bool_()), strict=True)
+    blocks = [_blocks(read_lines(html.as_py())) for html in pages]
+    return pa.array(blocks, pa.list_(pa.struct(fields)))
 
 
 def _main_texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
-    def main_text(html: pa.Scalar, template: pa.Scalar) -> str:
-        lines = read_lines(html.as_py())
-        return "\n\n".join(lines[at].text for at in _content(lines, set(template.as_py() or ())))
+    fields = (field.to_numpy(zero_copy_only=False).tolist() for field in pages.flatten().flatten())
+    blocks = map(_Block, *fields)
+
+    def main_text(count: int, template: list[int] | None) -> str:
+        content = _content(list(islice(blocks, count)), set(template or ()))
+        return "\n\n".join(block.text for block in content)
 
-    return pa.array(map(main_text, pages, templates), pa.string(), size=len(pages))
+    texts = map(main_text, pages.value_lengths().to_pylist(), templates.to_pylist())
+    return pa.array(texts, pa.string(), size=len(pages))
