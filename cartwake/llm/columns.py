@@ -30,7 +30,7 @@ def or_empty(name: str) -> Column:
 
 
 def readable(name: str) -> Column:
-    """:func:`or_empty`, with bytes that are no UTF-8 read as U+FFFD so that Python can decode it."""
+    """:func:`or_empty`, with bytes that are no UTF-8 read as U+FFFD for Python's sake."""
     return F.make_valid_utf8(or_empty(name))
 
 

@@ -94,7 +94,8 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _index(items: pa.Table, edit_percent: int, recall: float, seed: int) -> _Benchmark:
     words, bounds = _words(items["text"].combine_chunks())
     ids = defaultdict(set)
-    for item_id, item in zip(items["item_id"].to_pylist(), np.split(words, bounds[1:]), strict=False):
+    texts = np.split(words, bounds[1:])
+    for item_id, item in zip(items["item_id"].to_pylist(), texts, strict=False):
         if len(item):
             ids[item.tobytes()].add(item_id)
     bounds = bounds_of([len(item) // words.itemsize for item in ids])

@@ -149,4 +149,5 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = corpus_table(spark, data_dir, "embeddings").select(
         "vec_id", quantize(F.col("embedding"), VECTOR_SCALE).alias("vector")
     )
-    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_inner_products(queries, vectors, NEIGHBOURS)

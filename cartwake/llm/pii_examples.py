@@ -67,7 +67,7 @@ SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end"
 
 
 def invented_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFrame:
-    """``count`` rows of a ``text`` and the ``spans`` of personal data in it, about half with none."""
+    """``count`` rows of a ``text`` and its ``spans`` of personal data; about half have none."""
 
     @F.arrow_udf(_ANNOTATED)
     def invent(numbers: pa.Array) -> pa.Array:

@@ -32,7 +32,7 @@ def path_of(url: Column) -> Column:
 
 
 def address_of(url: Column) -> Column:
-    """The URL without scheme, fragment, tracking parameters and final slash; null without a host."""
+    """The URL without scheme, fragment, tracking parameters and final slash; null if no host."""
     query = F.concat(F.lit("&"), F.regexp_extract(url, _PARTS, 3))
     query = F.substring(F.regexp_replace(query, _TRACKING, ""), 2, 2**31 - 1)
     place = F.concat(host_of(url), F.rtrim(path_of(url), F.lit("/")))
