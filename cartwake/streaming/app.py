@@ -77,7 +77,8 @@ class _PlaceTotals:
         """Count ``clicks``, and return entries for the totals and rankings that they change."""
         field = entries.store_field(DAY_AREA_CITY_AD).alias("item")
         raised = F.array(
-            F.struct("area", F.col("ad_id").alias("item")), F.struct(F.lit(None).alias("area"), field)
+            F.struct("area", F.col("ad_id").alias("item")),
+            F.struct(F.lit(None).alias("area"), field),
         )
         added = clicks.select("click_day", F.inline(raised))
         earlier = self.totals.versions(batch_id, matching(added, "click_day", "item"), days)
@@ -126,7 +127,7 @@ class _ListMirror:
 
 
 class LiveApp(BatchedJob):
-    """Updates all five outputs from the clicks that a ``gate`` accepts, in one write to the store."""
+    """Updates all five outputs from the clicks that a ``gate`` accepts, with one store write."""
 
     gate: Gate
 
@@ -144,7 +145,9 @@ class LiveApp(BatchedJob):
     def blacklist_changes(self, screened: Screened, batch_id: int) -> list[DataFrame]:
         """Entries for the users that a batch puts on or takes off the published blacklist."""
 
-    def publish(self, changes: DataFrame, accepted: DataFrame, measured: Row, batch_id: int) -> None:
+    def publish(
+        self, changes: DataFrame, accepted: DataFrame, measured: Row, batch_id: int
+    ) -> None:
         """Store the ``changes`` that a batch's ``accepted`` clicks have led to."""
         self._store.publish(changes, batch_id)
 

@@ -63,7 +63,10 @@ class LiftableGate:
         )
 
     def measures(self) -> dict[str, Column]:
-        return {"user_divisions": self.standings.touched(), "day_divisions": self.counters.touched()}
+        return {
+            "user_divisions": self.standings.touched(),
+            "day_divisions": self.counters.touched(),
+        }
 
     def screen(self, events: DataFrame, measured: Row, batch_id: int) -> Screened:
         events = events.withColumn("slot", time_bucket(event_time(), SLOT_SECONDS))
@@ -185,7 +188,7 @@ def replay_with_lifts(spark: SparkSession, data_dir: str) -> Replay:
 
 
 def ad_unban_and_recount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live app while operators lift bans, and return its counters and who ends up banned."""
+    """Run the live app while operators lift bans, and return its final counters and bans."""
     store = FolderStore(spark, new_folder(spark, "store"))
     app = LiftingApp(spark, store, read_table(spark, data_dir, BLACKLIST))
     app.play(replay_with_lifts(spark, data_dir))

@@ -51,10 +51,12 @@ class RetainingApp(RealtimeApp):
         self._retention = retention // timedelta(microseconds=1)
         self._first_day = SavedNumber(spark, self.path("first_day"))
         self.archive = _dated_entries(spark, self.path("archive"))
-        # A keyed store can't be searched by day, so the entries that will expire are also kept here.
+        # A keyed store can't be searched by day, so its dated entries are also kept here.
         self.unexpired = _dated_entries(spark, self.path("unexpired"))
 
-    def publish(self, changes: DataFrame, accepted: DataFrame, measured: Row, batch_id: int) -> None:
+    def publish(
+        self, changes: DataFrame, accepted: DataFrame, measured: Row, batch_id: int
+    ) -> None:
         """Archive first and delete second, so that a stop in between loses nothing."""
         if measured.arrival is None:
             super().publish(changes, accepted, measured, batch_id)
@@ -102,7 +104,7 @@ class RetainingApp(RealtimeApp):
         )
 
     def _tallies(self, clicks: DataFrame) -> DataFrame:
-        """The entries that ``clicks`` count towards, with their day and, for counts, late clicks."""
+        """The entries that ``clicks`` count towards, with their day and the counts' late clicks."""
         oldest = utc_day(F.timestamp_micros(F.unix_micros("arrived_at") - self._retention))
         late = (F.col("click_day") < oldest).cast("long")
 
