@@ -82,11 +82,13 @@ class _PlaceTotals:
         )
         added = clicks.select("click_day", F.inline(raised))
         earlier = self.totals.versions(batch_id, matching(added, "click_day", "item"), days)
-        count = F.count_if(F.col("click_count").isNull())
+        is_added = F.col("click_count").isNull()
         totals = (
             earlier.unionByName(added, allowMissingColumns=True)
             .groupBy(*self.totals.keys)
-            .agg((F.zeroifnull(F.max("click_count")) + count).alias("click_count"))
+            .agg(F.max("click_count").alias("earlier"), F.count_if(is_added).alias("added"))
+            .where("added > 0")
+            .withColumn("click_count", F.zeroifnull("earlier") + F.col("added"))
         )
         self.totals.write(totals, batch_id)
 

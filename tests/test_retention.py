@@ -84,3 +84,12 @@ def test_a_field_of_two_days_follows_the_later(spark, tmp_path):
     assert rows(placed_entries(app, store).where(f"store_key = '{USERS}'")) == [
         (USERS, "k:2019-03-21:2019-03-22:j", "2", "store", 1)
     ]
+
+
+def test_a_late_click_brings_no_other_ranking_of_its_day_back(spark, tmp_path):
+    records = [click(area="south", arrives=DEADLINE), click(area="north", arrives=DAY)]
+    shop = write_shop(tmp_path, ads_log=records)
+    store = FolderStore(spark, f"{shop}/store")
+    app = app_of(spark, shop, store)
+    app.play(replay_of(spark, shop, DAY))
+    assert rows(placed_entries(app, store).groupBy("place").count()) == [("archive", 5)]
