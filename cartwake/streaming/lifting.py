@@ -181,17 +181,12 @@ class LiftingApp(LiveApp):
         ]
 
 
-def replay_with_lifts(spark: SparkSession, data_dir: str) -> Replay:
-    """The archived ad log and the archived lifts, together in time order."""
-    log = with_lifts(read_table(spark, data_dir, AD_LOG), read_table(spark, data_dir, BAN_LIFTS))
-    return Replay(log, event_time())
-
-
 def ad_unban_and_recount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live app while operators lift bans, and return its final counters and bans."""
     store = FolderStore(spark, new_folder(spark, "store"))
     app = LiftingApp(spark, store, read_table(spark, data_dir, BLACKLIST))
-    app.play(replay_with_lifts(spark, data_dir))
+    log = with_lifts(read_table(spark, data_dir, AD_LOG), read_table(spark, data_dir, BAN_LIFTS))
+    app.play(Replay(log, event_time()))
     banned = store.read().where(F.col("store_key") == BLACKLIST_KEY)
     banned = banned.select(F.col("field").alias("user_id"))
     return with_membership(app.gate.counters.read(), banned, ["user_id"], "is_banned")
