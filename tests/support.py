@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake import plans, streaming
-from cartwake.sources.tables import SCHEMAS, table_path
 from cartwake.specs import expand, specification
 
 
@@ -72,8 +71,8 @@ def stored_files(folder: Path) -> set[str]:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
     return connection
 
 
