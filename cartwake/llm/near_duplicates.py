@@ -9,13 +9,14 @@
 4. Each tile is joined by :mod:`cartwake.llm.skip_join`. It returns link counts and a spanning
    forest, never the pairs, and connected components join the forests up.
 
-Equal texts take part once, as a *node*: their smallest id and the text's hash.
+Equal texts take part once, as a *node*: their smallest id and the text's hash. Where only the
+groups are wanted, near copies of a circle's smallest text are not compared with one another.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ from cartwake.llm.exchange import PARCELS, pack, settle, sum_over_batches, unpac
 from cartwake.llm.shingles import CELL_BITS, Threshold, cells, shingle_sets
 from cartwake.llm.skip_join import Sets, similar_sets
 from cartwake.operators.graph import connected_components
-from cartwake.operators.joins import lookup_join
+from cartwake.operators.joins import lookup_join, with_membership
 from cartwake.workspace import materialize, share_library
 
 SHINGLE_WORDS = 5
@@ -42,7 +43,8 @@ _SET_OVERHEAD = 200
 BUCKET_ENTRIES = 500_000
 _LANES_PER_BUCKET = 250
 _ENTRY = np.dtype([("token", "i8"), ("key", "i8"), ("size", "i4"), ("reach", "i4")])
-_LINKS = "id BIGINT, key BIGINT, links BIGINT, root_id BIGINT, root_key BIGINT"
+_LINKS = "circle BIGINT, id BIGINT, key BIGINT, links BIGINT, root_id BIGINT, root_key BIGINT"
+_HOST_BLOCK = -1
 
 
 class Similarity(NamedTuple):
@@ -70,7 +72,7 @@ def link_near_duplicates(
     component only if it has no other. An empty table gives an empty result.
     """
     rows, restore = set_aside(docs, **_text_columns(id_column, text_column))
-    classes = _text_classes(rows, similarity).select("digest", "links", "component")
+    classes = _text_classes(rows, similarity, _all_links).select("digest", "links", "component")
 
     @F.arrow_udf("long")
     def set_size(texts: pa.Array) -> pa.Array:
@@ -94,10 +96,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with the smallest id, of each component of :func:`link_near_duplicates`.
 
-    Rows without words link with nothing, so they all stay.
+    Rows without words link with nothing, so they all stay. No links are counted, so a huge group of
+    mutual near copies takes time in proportion to its size.
     """
     rows, restore = set_aside(docs, **_text_columns(id_column, text_column))
-    classes = _text_classes(rows, similarity)
+    classes = _text_classes(rows, similarity, _spanning_links)
     leaders = classes.where(F.col("component") == F.struct("id", "key")).select("id", "key")
     copy = F.row_number().over(Window.partitionBy("id", "key").orderBy("key"))
     kept = rows.join(leaders, ["id", "key"], "semi").withColumn("copy", copy).where("copy = 1")
@@ -115,8 +118,12 @@ def _text_columns(id_column: str, text_column: str) -> dict[str, Column]:
     }
 
 
-def _text_classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each distinct text: its node, the ``links`` of one of its rows, and its ``component``."""
+def _text_classes(
+    rows: DataFrame,
+    similarity: Similarity,
+    find: Callable[[DataFrame, Broadcast, Similarity], DataFrame],
+) -> DataFrame:
+    """For each distinct text: its node, its ``component``, and a row's ``links`` by ``find``."""
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity must be from 1 to 100 percent")
     share_library(rows.sparkSession)
@@ -127,7 +134,7 @@ def _text_classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     order = _token_order(texts, similarity)
     seats = _seats(_shared_entries(texts, order, similarity), similarity)
     seated = texts.drop("digest").join(nodes.drop("digest").join(seats, "key"), ["id", "key"])
-    found = settle(_join_tiles(seated, order, similarity))
+    found = find(seated, order, similarity)
 
     node = F.struct("id", "key")
     root = F.struct(F.col("root_id").alias("id"), F.col("root_key").alias("key"))
@@ -217,7 +224,7 @@ def _with_partners(entries: np.ndarray, lanes: np.ndarray) -> np.ndarray:
 
 
 def _seats(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``key``, its ``circles`` in order, each with the number of its ``blocks``.
+    """For each ``key``, its ``size`` and its ``circles`` in order, each with its ``blocks``.
 
     A pair is compared in the first circle that holds both. So a circle whose members all have the
     same other circle as their first has nothing to do.
@@ -234,21 +241,87 @@ def _seats(entries: DataFrame, similarity: Similarity) -> DataFrame:
             F.explode("circles").alias("circle"),
         )
     )
-    load = F.sum(F.col("size") + _SET_OVERHEAD)
     has_pairs = (F.min("first") != F.max("first")) | (F.min("first") == F.col("circle"))
     circles = members.groupBy("circle").agg(
-        F.least(F.ceil(load / similarity.block_tokens), F.count("*")).alias("blocks"),
+        _block_count(F.col("size"), similarity).alias("blocks"),
         (has_pairs & (F.count("*") > 1)).alias("has_pairs"),
     )
+    in_order = F.sort_array(F.collect_list(F.struct("circle", "blocks")))
     return (
         lookup_join(members, circles.where("has_pairs"), ["circle"])
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("circle", "blocks"))).alias("circles"))
+        .agg(F.max("size").alias("size"), in_order.alias("circles"))
+    )
+
+
+def _block_count(size: Column, similarity: Similarity) -> Column:
+    """An aggregate: how many blocks the sets fill whose ``size`` isn't null."""
+    return F.least(F.ceil(F.sum(size + _SET_OVERHEAD) / similarity.block_tokens), F.count(size))
+
+
+def _first_blocks(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _places(seated: DataFrame) -> DataFrame:
+    """A row for each ``circle`` of a node, with its ``blocks`` and the node's ``earlier`` ones."""
+    seats = seated.select("*", F.posexplode("circles").alias("place", "seat"))
+    earlier = F.slice("circles.circle", 1, F.col("place")).alias("earlier")
+    return seats.select(*seated.drop("circles").columns, "seat.*", earlier)
+
+
+def _all_links(seated: DataFrame, order: Broadcast, similarity: Similarity) -> DataFrame:
+    """Every link, once: each block of a circle meets all of its blocks."""
+    blocks = {"block": F.pmod("key", "blocks"), "others": _first_blocks(F.col("blocks"))}
+    return _join_tiles(_places(seated).withColumns(blocks), order, similarity)
+
+
+def _spanning_links(seated: DataFrame, order: Broadcast, similarity: Similarity) -> DataFrame:
+    """Enough links to give the same components as :func:`_all_links`.
+
+    A divided circle is first compared with its *host*, the text that it is named after. The members
+    that link with the host are connected through it, so only pairs with a *stray* remain.
+    """
+    seated = settle(seated)
+    places = _places(seated.select("id", "key", "size", "circles").distinct())
+
+    def compare(dealt: DataFrame) -> DataFrame:
+        texts = seated.select("id", "key", "copies", "text")
+        return _join_tiles(texts.join(dealt, ["id", "key"]), order, similarity)
+
+    hosted = compare(_against_host(places.where("blocks > 1")))
+    seat = ["id", "key", "circle"]
+    marked = with_membership(places, hosted.select(*seat).distinct(), seat, "is_hosted")
+    return hosted.union(compare(_against_strays(marked, similarity)))
+
+
+def _against_host(places: DataFrame) -> DataFrame:
+    """Give the host a block of its own, which meets each of the others."""
+    is_host, host_block = F.col("key") == F.col("circle"), F.lit(_HOST_BLOCK)
+    block = F.when(is_host, host_block).otherwise(F.pmod("key", "blocks"))
+    others = F.when(is_host, _first_blocks(F.col("blocks"))).otherwise(F.array(host_block))
+    no_circles = F.array().cast("array<bigint>")
+    return places.withColumns({"block": block, "others": others, "earlier": no_circles})
+
+
+def _against_strays(places: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put the strays in the first blocks, which meet all. The later blocks meet only those."""
+    is_hosted, strays, hosted = F.col("is_hosted"), F.col("strays"), F.col("hosted")
+    circles = places.groupBy("circle").agg(
+        _block_count(F.when(~is_hosted, F.col("size")), similarity).alias("strays"),
+        _block_count(F.when(is_hosted, F.col("size")), similarity).alias("hosted"),
     )
+    block = F.when(is_hosted, strays + F.pmod("key", hosted)).otherwise(F.pmod("key", strays))
+    others = _first_blocks(F.when(is_hosted, strays).otherwise(strays + hosted))
+    unsettled = lookup_join(places, circles.where("strays > 0"), ["circle"])
+    return unsettled.withColumns({"block": block, "others": others})
+
 
+def _join_tiles(dealt: DataFrame, order: Broadcast, similarity: Similarity) -> DataFrame:
+    """Per tile, each linked node with its ``links`` there and the smallest node it reaches.
 
-def _join_tiles(seated: DataFrame, order: Broadcast, similarity: Similarity) -> DataFrame:
-    """Per tile, each linked node with its ``links`` there and the smallest node it reaches."""
+    A node is ``dealt`` to one ``block`` of a circle, and is compared with the blocks ``others``.
+    """
 
     def join(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("id", "ascending"), ("key", "ascending")])
@@ -269,14 +342,12 @@ def _join_tiles(seated: DataFrame, order: Broadcast, similarity: Similarity) ->
             is_joined[roots[np.append(partners, member)]] = True
             roots[is_joined[roots]] = is_joined.argmax()
         nodes = tile.select(["id", "key"])
-        found = [*nodes.columns, links, *nodes.take(roots).columns]
-        return pa.table(found, ["id", "key", "links", "root_id", "root_key"]).filter(links > 0)
+        found = [tile["circle"], *nodes.columns, links, *nodes.take(roots).columns]
+        names = ["circle", "id", "key", "links", "root_id", "root_key"]
+        return pa.table(found, names).filter(links > 0)
 
-    seats = seated.select("*", F.posexplode("circles").alias("place", "seat"))
-    tiles = seats.select(
-        *("id", "key", "copies", "text", "seat.circle"),
-        F.slice("circles.circle", 1, F.col("place")).alias("earlier"),
-        F.pmod("key", "seat.blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("seat.blocks") - 1)).alias("other"),
+    tiles = dealt.select(
+        *("id", "key", "copies", "text", "circle", "earlier", "block"),
+        F.explode("others").alias("other"),
     ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return tiles.groupBy("circle", "low", "high").applyInArrow(join, _LINKS)
+    return settle(tiles.groupBy("circle", "low", "high").applyInArrow(join, _LINKS))
