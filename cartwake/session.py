@@ -15,6 +15,15 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The plan is described anew after every stage, which adds up over a stream's batches.
     "spark.sql.ui.explainMode": "simple",
+    # An isolated stream has its own class loader, for which all generated code is compiled anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+LOCAL_DEFAULTS = {
+    # On a local disk the default manager starts several processes for each file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 # Counters per user, day and ad outgrow the executors' heaps. A local session keeps them on the heap
@@ -48,8 +57,8 @@ def build_session(
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    local_defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = SQL_DEFAULTS | (local_defaults if is_local(spark) else CLUSTER_DEFAULTS)
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = SQL_DEFAULTS | (LOCAL_DEFAULTS | per_core if is_local(spark) else CLUSTER_DEFAULTS)
     launched_with = spark.sparkContext.getConf()
     for name, value in defaults.items():
         if not launched_with.contains(name):
