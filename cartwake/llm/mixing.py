@@ -6,22 +6,33 @@ block with the earliest deadline. No deadline is then missed (Baruah et al., 199
 number of slots each source is less than one block away from its share.
 
 With whole-number weights the pattern repeats after as many slots as they sum to. One period is
-worked out from the weights, and every block finds its slot in it by arithmetic and a join.
+worked out from the weights, and every block finds its slot in it by arithmetic and a join. Sources
+of one weight, a *tier*, have the same releases and deadlines and are scheduled in runs of slots. So
+the sequential work depends on the distinct weights, not on how many sources there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.llm.columns import or_empty, quotient, set_aside
 from cartwake.llm.shuffling import shuffle_columns, shuffle_sources
+from cartwake.operators.joins import lookup_join
+from cartwake.operators.spreading import repeat_numbered
 from cartwake.workspace import materialize, materialize_measured
 
 BLOCK_ROWS = 4
-# Bounds the tables of weights and of one period, which are broadcast.
-MAX_PERIOD = 20_000
-_SOURCES = "ARRAY<STRUCT<source: STRING, weight: BIGINT, slots: ARRAY<BIGINT>>>"
+# The most that the distinct weights may sum to. One task schedules the tiers, fewer than 200.
+MAX_TURNS = 20_000
+# The tables of weights and of one period have a row per slot at most, and are broadcast up to here.
+BROADCAST_SLOTS = 100_000
+_TIERS = """ARRAY<STRUCT<
+    name: STRING, weight: BIGINT, first: BIGINT, members: BIGINT, served: BIGINT,
+    runs: ARRAY<STRUCT<served: BIGINT, slot: BIGINT, length: BIGINT>>
+>>"""
 
 
 def tempered_weights(
@@ -30,11 +41,13 @@ def tempered_weights(
     """Each ``source`` with a ``weight`` in proportion to its row count raised to ``exponent``.
 
     An exponent below 1 holds back the largest sources. The weights are whole numbers, at least 1,
-    that sum to about ``resolution``.
+    that sum to about ``resolution``. Those of many sources sum to more, since the largest always
+    gets a tenth of it or more.
     """
     sizes = docs.groupBy(or_empty(source_column).alias("source")).count()
     mass = F.pow("count", exponent)
-    sizes, whole = materialize_measured(sizes, mass=F.coalesce(F.sum(mass), F.lit(1.0)))
+    scale = F.coalesce(F.least(F.sum(mass), 10 * F.max(mass)), F.lit(1.0))
+    sizes, whole = materialize_measured(sizes, mass=scale)
     weight = F.greatest(F.round(mass * resolution / whole["mass"]).cast("long"), F.lit(1))
     return sizes.select("source", weight.alias("weight"))
 
@@ -56,7 +69,8 @@ def mix_sources(
     ``slot``; the row's ``block_offset``; and ``in_mix``. Read the stream by slot, then offset. A
     source's last block may be short. A source that has run dry leaves its slots empty, and the mix
     ends once such sources hold more than ``max_dry_share`` of the weight. Later rows keep their
-    places, but are not ``in_mix``.
+    places, but are not ``in_mix``. There may be any number of sources. Their weights must be whole
+    numbers, of which the distinct ones sum to at most :data:`MAX_TURNS`.
 
     Null and empty source names are one source. Weights of one source add up. Rows of a source
     without a positive weight have no place and are not in the mix. Null ids and texts are shuffled
@@ -64,26 +78,30 @@ def mix_sources(
     """
     if block_rows < 1:
         raise ValueError("a block needs at least one row")
-    weights, period = _checked(weights)
+    weights, period, turns = _checked(weights)
     rows, restore = set_aside(docs, **shuffle_columns(seed, id_column, source_column, text_column))
     shuffled = shuffle_sources(rows)
-    pattern = materialize(_one_period(weights, period))
+    pattern = materialize(_one_period(weights, period, turns))
+
+    def looked_up(facts: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+        table = F.broadcast(table) if period <= BROADCAST_SLOTS else table
+        return lookup_join(facts, table, keys, "left")
 
     def scheduled(blocks: DataFrame) -> DataFrame:
-        turns = blocks.withColumn("turn", F.col("block") % F.col("weight"))
+        in_turn = blocks.withColumn("turn", F.col("block") % F.col("weight"))
         slot = quotient(F.col("block"), F.col("weight")) * period + F.col("slot")
-        return turns.join(F.broadcast(pattern), ["source", "turn"], "left").withColumn("slot", slot)
+        return looked_up(in_turn, pattern, "source", "turn").withColumn("slot", slot)
 
     first_missing = quotient(F.zeroifnull("source_rows") + block_rows - 1, block_rows)
     gaps = weights.join(shuffled.sizes, "source", "left").withColumn("block", first_missing)
-    gaps = scheduled(gaps).withColumn("dry", F.sum("weight").over(Window.orderBy("slot")))
+    gaps = _with_running_sum(scheduled(gaps), "dry", F.col("weight"), "slot")
     ends = gaps.where((F.col("dry") > max_dry_share * period) | (F.col("dry") == period))
     ((end,),) = ends.agg(F.zeroifnull(F.min("slot"))).collect()
 
     blocks = shuffled.rows.withColumn("block", quotient(F.col("rank"), block_rows))
     block, weight = F.col("block"), F.col("weight")
     return restore(
-        scheduled(blocks.join(F.broadcast(weights), "source", "left")),
+        scheduled(looked_up(blocks, weights, "source")),
         target_share=F.zeroifnull(weight) / period,
         block=block,
         release=_release(block, weight, period),
@@ -94,17 +112,30 @@ def mix_sources(
     )
 
 
-def _checked(weights: DataFrame) -> tuple[DataFrame, int]:
-    """The positive weights, one per source, and their sum."""
+def _checked(weights: DataFrame) -> tuple[DataFrame, int, int]:
+    """The positive weights, one per source, their sum, and the sum of the distinct ones."""
     summed = weights.groupBy(or_empty("source").alias("source")).agg(F.sum("weight").alias("weight"))
     positive, found = materialize_measured(
         summed.where("weight > 0"),
         period=F.coalesce(F.sum("weight"), F.lit(1)),
+        turns=F.coalesce(F.sum_distinct("weight"), F.lit(1)),
         fractions=F.count_if(F.col("weight") % 1 != 0),
     )
-    if found["fractions"] or found["period"] > MAX_PERIOD:
-        raise ValueError(f"weights must be whole numbers that sum to at most {MAX_PERIOD}")
-    return positive.withColumn("weight", F.col("weight").cast("long")), int(found["period"])
+    if found["fractions"] or found["turns"] > MAX_TURNS:
+        raise ValueError(f"distinct weights must be whole numbers that sum to at most {MAX_TURNS}")
+    whole = positive.withColumn("weight", F.col("weight").cast("long"))
+    return whole, int(found["period"]), int(found["turns"])
+
+
+def _with_running_sum(rows: DataFrame, name: str, value: Column, *order: str) -> DataFrame:
+    """Add the sum of ``value`` up to each row in ``order``. A task sums only its own range."""
+    rows = materialize(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    # One row for each range.
+    parts = rows.groupBy("part").agg(F.sum(value).alias("own"))
+    before = F.sum("own").over(Window.orderBy("part")) - F.col("own")
+    placed = rows.join(F.broadcast(parts.select("part", before.alias(name))), "part")
+    within = F.sum(value).over(Window.partitionBy("part").orderBy(*order))
+    return placed.withColumn(name, F.col(name) + within).drop("part")
 
 
 def _release(block: Column, weight: Column, period: int) -> Column:
@@ -115,29 +146,63 @@ def _deadline(block: Column, weight: Column, period: int) -> Column:
     return quotient((block + 1) * period + weight - 1, weight)
 
 
-def _one_period(weights: DataFrame, period: int) -> DataFrame:
-    """The ``slot`` of each ``turn`` of each ``source``, by earliest deadline; ties go by name."""
-    no_slots = F.array().cast("array<bigint>").alias("slots")
-    start = F.sort_array(F.collect_list(F.struct("source", "weight", no_slots)))
+def _one_period(weights: DataFrame, period: int, turns: int) -> DataFrame:
+    """The ``slot`` of each ``turn`` of each ``source``, by earliest deadline.
 
-    def grant(sources: Column, slot: Column) -> Column:
-        def claim(source: Column, index: Column) -> Column:
-            block, weight = F.size(source["slots"]).cast("long"), source["weight"]
-            due = _deadline(block, weight, period) * period + index
-            return F.when(_release(block, weight, period) <= slot, due)
+    Ties go by name: that of the tier's first source, then the source's own.
+    """
+    sources = _with_running_sum(weights, "number", F.lit(1), "weight", "source")
+    tiers = sources.groupBy("weight").agg(
+        F.min("source").alias("name"), F.min("number").alias("first"), F.count("*").alias("members")
+    )
+    unserved = F.struct("name", "weight", "first", "members", F.lit(0), F.array())
+    # A run ends with its tier's turn or at the release of another's.
+    steps = F.sequence(F.lit(1), F.lit(min(2 * turns, period)))
+    start = F.col("tiers").cast(_TIERS)
+    runs = (
+        tiers.agg(F.sort_array(F.collect_list(unserved)).alias("tiers"))
+        .select(F.inline(F.aggregate(steps, start, lambda state, _: _grant_run(state, period))))
+        .select("first", "members", F.inline("runs"))
+    )
+    step, members = F.col("step") - 1, F.col("members")
+    served = F.col("served") + step
+    slots = repeat_numbered(runs, F.col("length"), "step").select(
+        (F.col("first") + served % members).alias("number"),
+        quotient(served, members).alias("turn"),
+        (F.col("slot") + step).alias("slot"),
+    )
+    return slots.join(sources, "number").select("source", "turn", "slot")
 
-        def award(winner: Column) -> Column:
-            def update(source: Column, index: Column) -> Column:
-                served = source.withField("slots", F.array_append(source["slots"], slot))
-                return F.when(index == winner, served).otherwise(source)
 
-            return F.transform(sources, update)
+def _grant_run(tiers: Column, period: int) -> Column:
+    """Serve the released tier with the earliest deadline until its turn ends or another begins."""
 
-        # The one-element array binds the winner, so that it is found once and not once per source.
-        return F.transform(F.array(F.array_min(F.transform(sources, claim)) % period), award)[0]
+    def window(tier: Column, end: Callable[[Column, Column, int], Column]) -> Column:
+        return end(quotient(tier["served"], tier["members"]), tier["weight"], period)
 
-    slots = F.sequence(F.lit(0).cast("long"), F.lit(period - 1))
-    served = weights.agg(start.alias("sources")).select(
-        F.inline(F.aggregate(slots, F.col("sources").cast(_SOURCES), grant))
-    )
-    return served.select("source", F.posexplode("slots").alias("turn", "slot"))
+    def choose(now: Column) -> Column:
+        def claim(tier: Column, index: Column) -> Column:
+            due = F.struct(window(tier, _deadline).alias("deadline"), index.alias("index"))
+            return F.when((window(tier, _release) <= now) & (now < period), due)
+
+        waits = F.transform(tiers, lambda tier: window(tier, _release) - now)
+        return F.struct(
+            now.alias("slot"),
+            F.array_min(F.transform(tiers, claim))["index"].alias("winner"),
+            F.array_min(F.filter(waits, lambda wait: wait > 0)).alias("undisturbed"),
+        )
+
+    def award(choice: Column) -> Column:
+        def update(tier: Column, index: Column) -> Column:
+            served, members = tier["served"], tier["members"]
+            length = F.least(members - served % members, choice["undisturbed"]).alias("length")
+            run = F.struct(served.alias("served"), choice["slot"].alias("slot"), length)
+            granted = tier.withField("runs", F.concat(tier["runs"], F.array(run)))
+            granted = granted.withField("served", served + length)
+            return F.when(index == choice["winner"], granted).otherwise(tier)
+
+        return F.transform(tiers, update)
+
+    now = F.aggregate(tiers, F.lit(0).cast("long"), lambda slots, tier: slots + tier["served"])
+    # The one-element array binds each value, so that it is found once and not once per tier.
+    return F.transform(F.transform(F.array(now), choose), award)[0]

@@ -57,6 +57,25 @@ def test_the_mix_follows_the_schedule_and_stays_within_one_block(spark):
         assert all(abs(served[name] - Fraction(slots * weights[name], 19)) < 1 for name in weights)
 
 
+def test_sources_of_one_weight_give_way_to_earlier_deadlines(spark):
+    tiers = {"a": (1, 40), "b": (37, 1), "c": (3, 11), "d": (8, 2)}
+    weights = {f"{name}{at:02}": each for name, (each, size) in tiers.items() for at in range(size)}
+    docs = corpus(spark, **{name: 2 * weight for name, weight in weights.items()})
+    found = records(mix_sources(docs, weights_of(spark, weights), block_rows=1).orderBy("slot"))
+    assert [row["source"] for row in found] == earliest_deadline_first(weights, len(found))
+    assert all(row["in_mix"] for row in found)
+
+
+def test_a_source_for_each_of_very_many_sites(spark):
+    source = "IF(id % 3 = 0, 'hot', concat('site', id)) AS source"
+    docs = spark.range(180_000).selectExpr("id AS doc_id", "'' AS text", source)
+    mixed = mix_sources(docs, tempered_weights(docs), block_rows=1, max_dry_share=1).toPandas()
+    assert len(mixed) == 180_000 and mixed["slot"].is_unique
+    assert mixed["slot"].between(mixed["release"], mixed["deadline"], inclusive="left").all()
+    first_period = mixed[mixed["slot"] < 120_100]
+    assert len(first_period) == 120_100 and (first_period["source"] == "hot").sum() == 100
+
+
 def test_a_tiny_source_that_runs_dry_does_not_end_the_mix(spark):
     docs, weights = corpus(spark, big=1000, tiny=1), weights_of(spark, {"big": 199, "tiny": 1})
     assert mix_sources(docs, weights, block_rows=1).where("in_mix").count() == 1001
