@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import bounds_of, changes, owners_of, ranges, running_max, text_slices
@@ -102,8 +102,7 @@ def drop_near_duplicates(
     rows, restore = set_aside(docs, **_text_columns(id_column, text_column))
     classes = _text_classes(rows, similarity, _spanning_links)
     leaders = classes.where(F.col("component") == F.struct("id", "key")).select("id", "key")
-    copy = F.row_number().over(Window.partitionBy("id", "key").orderBy("key"))
-    kept = rows.join(leaders, ["id", "key"], "semi").withColumn("copy", copy).where("copy = 1")
+    kept = _without_repeats(rows).join(leaders, ["id", "key"], "semi")
     return restore(kept).union(restore(rows.where(~F.col("has_words"))))
 
 
@@ -118,6 +117,11 @@ def _text_columns(id_column: str, text_column: str) -> dict[str, Column]:
     }
 
 
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """One row for each id and text. A join on those shares the shuffle, and has no hot key."""
+    return rows.dropDuplicates(["id", "key"])
+
+
 def _text_classes(
     rows: DataFrame,
     similarity: Similarity,
@@ -133,7 +137,8 @@ def _text_classes(
     )
     order = _token_order(texts, similarity)
     seats = _seats(_shared_entries(texts, order, similarity), similarity)
-    seated = texts.drop("digest").join(nodes.drop("digest").join(seats, "key"), ["id", "key"])
+    seats = nodes.drop("digest").join(seats, "key")
+    seated = _without_repeats(texts.drop("digest")).join(seats, ["id", "key"])
     found = find(seated, order, similarity)
 
     node = F.struct("id", "key")
@@ -283,7 +288,7 @@ def _spanning_links(seated: DataFrame, order: Broadcast, similarity: Similarity)
     that link with the host are connected through it, so only pairs with a *stray* remain.
     """
     seated = settle(seated)
-    places = _places(seated.select("id", "key", "size", "circles").distinct())
+    places = _places(seated.select("id", "key", "size", "circles"))
 
     def compare(dealt: DataFrame) -> DataFrame:
         texts = seated.select("id", "key", "copies", "text")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwake.llm import near_duplicates
-from cartwake.llm.near_duplicates import Similarity, drop_near_duplicates
+from cartwake.llm.near_duplicates import Similarity, drop_near_duplicates, link_near_duplicates
 from tests.llm.corpus import documents, records, words
 
 SMALL_BLOCKS = Similarity(block_tokens=4000)
@@ -44,15 +44,29 @@ def test_copies_of_copies_stay_in_their_group(spark, seed):
     assert kept(spark, texts) == expected
 
 
-def test_mutual_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
-    join_tiles, moved = near_duplicates._join_tiles, []
+@pytest.fixture
+def moved(monkeypatch) -> list[int]:
+    """How many texts each pass sends to its tiles."""
+    join_tiles, counts = near_duplicates._join_tiles, []
 
     def counting(dealt, *settings):
-        moved.append(dealt.select(F.explode("others")).count())
+        counts.append(dealt.select(F.explode("others")).count())
         return join_tiles(dealt, *settings)
 
     monkeypatch.setattr(near_duplicates, "_join_tiles", counting)
+    return counts
+
+
+def test_mutual_near_copies_are_not_compared_pair_by_pair(spark, moved):
     original = words(Random(3), 120)
     texts = [[*original, f"copy{number}"] for number in range(600)]
     assert kept(spark, texts) == [0]
     assert sum(moved) < 2 * len(texts)
+
+
+def test_copies_without_ids_reach_a_tile_once(spark, moved):
+    text = " ".join(words(Random(4), 120))
+    docs = documents(spark, [*[(None, text)] * 3000, (7, f"{text} more")])
+    found = records(link_near_duplicates(docs, SMALL_BLOCKS).drop("text"))
+    assert [(row["n_links"], row["component_id"]) for row in found] == [(3000, 7)] * 3001
+    assert sum(moved) == 2
