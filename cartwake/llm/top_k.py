@@ -76,7 +76,7 @@ def top_inner_products(
 
     lists = (
         _dealt(queries, "block", blocks, "shard", shards)
-        .cogroup(_dealt(corpus, "shard", shards, "block", blocks))
+        .cogroup(_dealt(_listable(corpus, k), "shard", shards, "block", blocks))
         .applyInArrow(search, _LISTS)
     )
     return _merge(lists, shards, k, fan_in)
@@ -90,6 +90,13 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return vectors.where(is_whole).withColumn("vector", F.col("vector").cast("array<long>"))
 
 
+def _listable(corpus: DataFrame, k: int) -> DataFrame:
+    """Each row at most ``k`` times: no list has room for more, and all would go to one shard."""
+    counted = corpus.groupBy("id", "vector").count()
+    times = F.least("count", F.lit(k)).cast("int")
+    return counted.select(F.explode(F.array_repeat("id", times)).alias("id"), "vector")
+
+
 def _extent(vectors: DataFrame) -> tuple[int, int]:
     return tuple(vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first())
 

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from cartwake.llm import top_k
 from cartwake.llm.jobs import nearest_embeddings
 from cartwake.llm.top_k import quantize, top_inner_products
 from cartwake.operators.frames import literal_frame
@@ -64,3 +65,17 @@ def test_report_on_the_sample(spark, sample):
     found = nearest_embeddings(spark, sample)
     assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:bigint>"
     assert listed(found) == specified_rows("nearest_embeddings", sample, "embeddings")
+
+
+def test_a_row_that_is_repeated_very_often_does_not_swell_its_shard(spark, monkeypatch):
+    search_shard = top_k._search_shard
+
+    def guarded(block, shard, *settings):
+        if len(shard) > 200:
+            raise MemoryError(f"a shard has {len(shard)} rows")
+        return search_shard(block, shard, *settings)
+
+    monkeypatch.setattr(top_k, "_search_shard", guarded)
+    corpus = spark.range(3000).selectExpr("least(id, 100) AS vec_id", "array(vec_id) AS vector")
+    found = top_inner_products(corpus.where("vec_id = 2"), corpus, 3, block_values=100)
+    assert sorted(map(tuple, found.collect())) == [(2, rank, 100, 200) for rank in (1, 2, 3)]
