@@ -9,8 +9,9 @@
 4. Each tile is joined by :mod:`cartwake.llm.skip_join`. It returns link counts and a spanning
    forest, never the pairs, and connected components join the forests up.
 
-Equal texts take part once, as a *node*: their smallest id and the text's hash. Where only the
-groups are wanted, near copies of a circle's smallest text are not compared with one another.
+Equal texts take part once, as a *node*: their smallest id and the text's hash. A divided circle is
+first compared with its *host*, the text that it is named after, and pairs whose answer follows from
+the host's answers are skipped.
 """
 
 from __future__ import annotations
@@ -275,38 +276,70 @@ def _places(seated: DataFrame) -> DataFrame:
     return seats.select(*seated.drop("circles").columns, "seat.*", earlier)
 
 
+def _with_texts(places: DataFrame, seated: DataFrame) -> DataFrame:
+    return seated.select("id", "key", "copies", "text").join(places, ["id", "key"])
+
+
 def _all_links(seated: DataFrame, order: Broadcast, similarity: Similarity) -> DataFrame:
-    """Every link, once: each block of a circle meets all of its blocks."""
-    blocks = {"block": F.pmod("key", "blocks"), "others": _first_blocks(F.col("blocks"))}
-    return _join_tiles(_places(seated).withColumns(blocks), order, similarity)
+    """Every link, once.
+
+    The Jaccard distance is a metric. So the texts within half the allowed distance of one host, a
+    *core*, all link with each other, and those links are counted without comparing anything.
+    """
+    seated = settle(seated)
+    places = _places(seated.select("id", "key", "size", "circles"))
+    halfway = similarity._replace(percent=math.ceil((100 + similarity.percent) / 2))
+    close = _join_tiles(_with_texts(_against_host(places), seated), order, halfway)
+    cores = materialize(close.groupBy("id", "key").agg(F.min("circle").alias("core")))
+    unsettled = _against_strays(_mark_cores(places, cores), similarity)
+    compared = _join_tiles(_with_texts(unsettled, seated), order, similarity)
+    return compared.union(_core_links(_with_texts(cores, seated)))
+
+
+def _mark_cores(places: DataFrame, cores: DataFrame) -> DataFrame:
+    """The largest core in a circle ``is_hosted``, and any core's members count as having met."""
+    places = places.join(cores, ["id", "key"], "left")
+    sizes = places.where("core IS NOT NULL").groupBy("circle", "core").count()
+    largest = sizes.groupBy("circle").agg(F.max(F.struct("count", "core"))["core"].alias("largest"))
+    return (
+        lookup_join(places, largest, ["circle"], "left")
+        .withColumn("is_hosted", F.coalesce(F.col("core") == F.col("largest"), F.lit(False)))
+        .withColumn("earlier", F.array_compact(F.array_union("earlier", F.array("core"))))
+    )
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """Each member's links with the rest of its ``core``, in the form of :func:`_join_tiles`."""
+    cores = members.groupBy("core").agg(
+        F.sum("copies").alias("total"), F.min(F.struct("id", "key")).alias("root")
+    )
+    links = F.col("total") - F.col("copies")
+    return lookup_join(members, cores, ["core"]).select("core", "id", "key", links, "root.*")
 
 
 def _spanning_links(seated: DataFrame, order: Broadcast, similarity: Similarity) -> DataFrame:
     """Enough links to give the same components as :func:`_all_links`.
 
-    A divided circle is first compared with its *host*, the text that it is named after. The members
-    that link with the host are connected through it, so only pairs with a *stray* remain.
+    The members that link with the host are connected through it, so only pairs with one of the
+    others, the *strays*, remain.
     """
     seated = settle(seated)
     places = _places(seated.select("id", "key", "size", "circles"))
-
-    def compare(dealt: DataFrame) -> DataFrame:
-        texts = seated.select("id", "key", "copies", "text")
-        return _join_tiles(texts.join(dealt, ["id", "key"]), order, similarity)
-
-    hosted = compare(_against_host(places.where("blocks > 1")))
+    hosted = _join_tiles(_with_texts(_against_host(places), seated), order, similarity)
     seat = ["id", "key", "circle"]
     marked = with_membership(places, hosted.select(*seat).distinct(), seat, "is_hosted")
-    return hosted.union(compare(_against_strays(marked, similarity)))
+    unsettled = _against_strays(marked, similarity)
+    return hosted.union(_join_tiles(_with_texts(unsettled, seated), order, similarity))
 
 
 def _against_host(places: DataFrame) -> DataFrame:
-    """Give the host a block of its own, which meets each of the others."""
+    """Give the host of each divided circle a block of its own, which meets each of the others."""
     is_host, host_block = F.col("key") == F.col("circle"), F.lit(_HOST_BLOCK)
     block = F.when(is_host, host_block).otherwise(F.pmod("key", "blocks"))
     others = F.when(is_host, _first_blocks(F.col("blocks"))).otherwise(F.array(host_block))
     no_circles = F.array().cast("array<bigint>")
-    return places.withColumns({"block": block, "others": others, "earlier": no_circles})
+    divided = places.where("blocks > 1")
+    return divided.withColumns({"block": block, "others": others, "earlier": no_circles})
 
 
 def _against_strays(places: DataFrame, similarity: Similarity) -> DataFrame:

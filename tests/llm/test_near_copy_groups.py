@@ -1,4 +1,4 @@
-"""Dropping near duplicates from groups too large for one task."""
+"""Near duplicates in groups too large for one task."""
 
 from __future__ import annotations
 
@@ -70,3 +70,27 @@ def test_copies_without_ids_reach_a_tile_once(spark, moved):
     found = records(link_near_duplicates(docs, SMALL_BLOCKS).drop("text"))
     assert [(row["n_links"], row["component_id"]) for row in found] == [(3000, 7)] * 3001
     assert sum(moved) == 2
+
+
+def test_links_within_a_tight_group_are_counted_without_pairs(spark, moved):
+    text = " ".join(words(Random(5), 120))
+    docs = documents(spark, [(number, f"{text} copy{number}") for number in range(600)])
+    found = records(link_near_duplicates(docs, SMALL_BLOCKS))
+    assert [(row["n_links"], row["component_id"]) for row in found] == [(599, 0)] * 600
+    assert sum(moved) < 2 * 600
+
+
+def test_links_are_exact_between_tight_groups_and_their_strays(spark):
+    random = Random(6)
+    texts = [words(random, 200)]
+    for number in range(300):
+        text = list(random.choice(texts[:5]))
+        for at in random.sample(range(200), 4 if number < 4 else random.choice([0, 1, 1, 1, 3, 9])):
+            text[at] = f"edit{number}"
+        texts.append(text)
+    sets = [{tuple(text[at : at + 5]) for at in range(196)} for text in texts]
+    links = [sum(4 * len(own & other) >= 3 * len(own | other) for other in sets) - 1 for own in sets]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = records(link_near_duplicates(docs, Similarity(block_tokens=20_000)).orderBy("doc_id"))
+    assert [row["n_links"] for row in found] == links
+    assert sorted({row["component_id"] for row in found}) == first_of_each_group(texts)
