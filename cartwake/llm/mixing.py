@@ -29,6 +29,7 @@ BLOCK_ROWS = 4
 MAX_TURNS = 20_000
 # The tables of weights and of one period have a row per slot at most, and are broadcast up to here.
 BROADCAST_SLOTS = 100_000
+_NEVER = 2**63 - 1
 _TIERS = """ARRAY<STRUCT<
     name: STRING, weight: BIGINT, first: BIGINT, members: BIGINT, served: BIGINT,
     runs: ARRAY<STRUCT<served: BIGINT, slot: BIGINT, length: BIGINT>>
@@ -67,10 +68,14 @@ def mix_sources(
 
     Adds the source's ``target_share``; the row's ``block`` with its ``release``, ``deadline`` and
     ``slot``; the row's ``block_offset``; and ``in_mix``. Read the stream by slot, then offset. A
-    source's last block may be short. A source that has run dry leaves its slots empty, and the mix
-    ends once such sources hold more than ``max_dry_share`` of the weight. Later rows keep their
-    places, but are not ``in_mix``. There may be any number of sources. Their weights must be whole
-    numbers, of which the distinct ones sum to at most :data:`MAX_TURNS`.
+    source's last block may be short. There may be any number of sources. Their weights must be
+    whole numbers, of which the distinct ones sum to at most :data:`MAX_TURNS`.
+
+    A source that has run dry leaves its slots empty, so the others share the stream by their
+    weights. Only *main* sources can end the mix: those with at least ``max_dry_share`` of the rows,
+    or its square root of the weight. It ends once the dry ones hold more than ``max_dry_share`` of
+    the main sources' weight. Later rows keep their places, but are not ``in_mix``. Without a main
+    source the mix takes every placed row, and with ``max_dry_share=0`` it ends at the first gap.
 
     Null and empty source names are one source. Weights of one source add up. Rows of a source
     without a positive weight have no place and are not in the mix. Null ids and texts are shuffled
@@ -94,9 +99,7 @@ def mix_sources(
 
     first_missing = quotient(F.zeroifnull("source_rows") + block_rows - 1, block_rows)
     gaps = weights.join(shuffled.sizes, "source", "left").withColumn("block", first_missing)
-    gaps = _with_running_sum(scheduled(gaps), "dry", F.col("weight"), "slot")
-    ends = gaps.where((F.col("dry") > max_dry_share * period) | (F.col("dry") == period))
-    ((end,),) = ends.agg(F.zeroifnull(F.min("slot"))).collect()
+    end = _end_of_mix(scheduled(gaps), period, max_dry_share)
 
     blocks = shuffled.rows.withColumn("block", quotient(F.col("rank"), block_rows))
     block, weight = F.col("block"), F.col("weight")
@@ -127,6 +130,23 @@ def _checked(weights: DataFrame) -> tuple[DataFrame, int, int]:
     return whole, int(found["period"]), int(found["turns"])
 
 
+def _end_of_mix(gaps: DataFrame, period: int, max_dry_share: float) -> int:
+    """The first slot after the mix, given the first ``slot`` that each source leaves empty.
+
+    Tiny sources run dry within a few periods however large the corpus is, and their weights are
+    rounded up. If they counted, enough of them would hold the others to a fixed number of rows.
+    """
+    size, weight = F.zeroifnull("source_rows"), F.col("weight")
+    gaps, found = materialize_measured(gaps, size=F.zeroifnull(F.sum(size)))
+    is_main = (size >= max_dry_share * found["size"]) | (weight >= max_dry_share**0.5 * period)
+    main = gaps.where(is_main)
+    ((main_weight,),) = main.agg(F.zeroifnull(F.sum(weight))).collect()
+    dried = _with_running_sum(main, "dry", weight, "slot")
+    ends = dried.where(F.col("dry") > max_dry_share * main_weight)
+    ((end,),) = ends.agg(F.coalesce(F.min("slot"), F.lit(_NEVER))).collect()
+    return end
+
+
 def _with_running_sum(rows: DataFrame, name: str, value: Column, *order: str) -> DataFrame:
     """Add the sum of ``value`` up to each row in ``order``. A task sums only its own range."""
     rows = materialize(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))

@@ -52,9 +52,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest stream in which each source has a share by the root of its size.
+    """Keep the longest stream in which the main sources have shares by the root of their size.
 
-    That drops the surplus of the largest sources. Null sources count as one source.
+    That drops the surplus of the largest sources. Those with under a hundredth of the rows take
+    part until they run dry, and never end the stream. Null sources count as one source.
     """
     rows, restore = _shielded(docs)
     return restore(mix_sources(rows, tempered_weights(docs)).where("in_mix"))

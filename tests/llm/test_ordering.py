@@ -82,6 +82,11 @@ def test_a_tiny_source_that_runs_dry_does_not_end_the_mix(spark):
     assert mix_sources(docs, weights, block_rows=1, max_dry_share=0).where("in_mix").count() == 399
 
 
+def test_a_rare_source_with_a_large_weight_ends_the_mix(spark):
+    docs, weights = corpus(spark, rare=5, web=1000), weights_of(spark, {"rare": 1, "web": 1})
+    assert mix_sources(docs, weights, block_rows=1).where("in_mix").count() == 10
+
+
 def test_tempered_weights_follow_the_root_of_the_size(spark):
     assert dict(tempered_weights(corpus(spark, a=900, b=100)).collect()) == {"a": 750, "b": 250}
 

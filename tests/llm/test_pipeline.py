@@ -34,6 +34,21 @@ def test_mixing_holds_back_a_dominant_source(spark, sample):
     assert kept["small"] == 20 and 60 <= kept["large"] <= 72
 
 
+@pytest.mark.parametrize("tail", [21, 5000])
+def test_mixing_keeps_even_sources_whole_beside_a_long_tail(spark, sample, tail):
+    source = "IF(id < 100000, concat('large', id % 20), concat('site', id)) AS source"
+    docs = spark.range(100_000 + tail).selectExpr("id AS doc_id", "'' AS text", source)
+    assert dict(STAGES)["mixing"](spark, docs, sample).count() == 100_000 + tail
+
+
+def test_a_long_tail_does_not_change_how_far_a_dominant_source_is_held_back(spark, sample):
+    source = "IF(id < 90000, 'large', IF(id < 100000, 'small', concat('site/', id))) AS source"
+    docs = spark.range(103_000).selectExpr("id AS doc_id", "'' AS text", source)
+    mixed = dict(STAGES)["mixing"](spark, docs, sample)
+    kept = dict(mixed.groupBy(F.substring_index("source", "/", 1)).count().collect())
+    assert kept == {"large": pytest.approx(30_000, rel=0.02), "small": 10_000, "site": 3000}
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, sample, name, stage):
     docs = corpus_table(spark, sample, "documents")
