@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -27,14 +27,17 @@ from cartwake.llm.urls import host_of, path_of
 from cartwake.operators.joins import lookup_join
 from cartwake.workspace import LoopState, share_library
 
-# A page is compared with the nearest two of the pages so many places before and after it.
 NEIGHBOURS = 2
+# Neighbours are first sought so many places to either side, and then ever further where needed.
 REACH = 3
+REACH_GROWTH = 32
 PAGES_PER_GROUP = 64
 # A declared article counts only if it holds this share of the text around it, unlike a teaser.
 MIN_REGION_SHARE = 0.2
 _ROW_BITS = 33
 _BLOCKS = "ARRAY<STRUCT<number: INT, text: STRING, depth: INT, is_declared: BOOLEAN>>"
+_KEY = ["host", "path", "digest"]
+_CANDIDATES = "ARRAY<STRUCT<distance: ARRAY<BIGINT>, shared: ARRAY<INT>>>"
 
 
 class _Block(NamedTuple):
@@ -53,9 +56,10 @@ def extract_main_text(
 
     A line is the template's if it is in the longest common subsequence with both nearest pages of
     the host, or with the only one. Pages that would leave nothing are copies and don't count as
-    neighbours. The paragraphs and headings of a declared article stay even if shared, since
-    articles quote one another. Lines of links go, unless they are such paragraphs. Only hashes and
-    the lines in question are shuffled; the markup is not, unless the caller keeps that column.
+    neighbours, however many lie between, and adjacent copies of a neighbour count as one. The
+    paragraphs and headings of a declared article stay even if shared, since articles quote one
+    another. Lines of links go, unless they are such paragraphs. Only hashes and the lines in
+    question are shuffled; the markup is not, unless the caller keeps that column.
 
     Null html is empty and gives an empty text; broken markup is read as far as it makes sense, and
     pages of any length are read in full. A page without a host, or alone on its host, is judged
@@ -64,20 +68,17 @@ def extract_main_text(
     """
     share_library(pages.sparkSession)
     url, html = readable(url_column), readable(html_column)
-    key = ["host", "path", "digest"]
     rows, restore = set_aside(
         pages, host=host_of(url), path=path_of(url), digest=F.xxhash64(html), html=html
     )
     outline = F.arrow_udf(_outlines, "hashes ARRAY<BIGINT>, content ARRAY<INT>")("html")
-    outlines = rows.where("host != ''").select(*key, outline.alias("outline"))
+    outlines = rows.where("host != ''").select(*_KEY, outline.alias("outline"))
     state = LoopState()
-    groups = _in_url_order(settle(outlines.select(*key, "outline.*").distinct(), state), state)
-    shared = groups.applyInArrow(
-        _template_lines, "host STRING, path STRING, digest BIGINT, template ARRAY<INT>"
-    )
+    ranked = _in_url_order(settle(outlines.select(*_KEY, "outline.*").distinct(), state), state)
+    shared = settle(_template_lines(ranked), state)
     rows = rows.withColumn("blocks", F.arrow_udf(_blocks_of_pages, _BLOCKS)("html"))
     return restore(
-        lookup_join(rows, settle(shared, state), key, "left"),
+        lookup_join(rows, shared, _KEY, "left"),
         text=F.arrow_udf(_main_texts, "string")("blocks", "template"),
         n_template_lines=F.zeroifnull(F.array_size("template")),
     )
@@ -94,56 +95,111 @@ def _outlines(pages: pa.Array) -> pa.Array:
     return pa.array(outlines, pa.struct(fields))
 
 
-def _in_url_order(outlines: DataFrame, state: LoopState) -> GroupedData:
-    """Groups of consecutive pages by host and path, each with a few pages from either side.
+def _in_url_order(outlines: DataFrame, state: LoopState) -> DataFrame:
+    """Add a ``rank`` by host and path. Adjacent copies share one, and the first of them ``leads``.
 
     One range sort orders all pages, so a huge host is divided like any other stretch.
     """
-    ordered = outlines.orderBy("host", "path", "digest")
+    gist = F.xxhash64("host", F.transform("content", lambda number: F.col("hashes")[number]))
+    ordered = outlines.orderBy(*_KEY).withColumn("gist", gist)
     numbered = settle(ordered.withColumn("row", F.monotonically_increasing_id()), state)
     numbered = numbered.withColumn("part", F.shiftright("row", _ROW_BITS))
-    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-    # One row for each partition of the sort.
-    parts = F.broadcast(numbered.groupBy("part").count().withColumn("before", before))
-    rank = F.col("before") + F.col("row") % (1 << _ROW_BITS)
-    groups = (quotient(F.col("rank") + shift, PAGES_PER_GROUP) for shift in (-REACH, REACH))
-    return (
-        numbered.join(parts, "part")
-        .select(*outlines.columns, rank.alias("rank"))
-        .withColumn("group", F.explode(F.array_distinct(F.array(*groups))))
-        .groupBy("group")
+    by_part, in_part = Window.orderBy("part"), Window.partitionBy("part").orderBy("row")
+    # The tables `ends` and `parts` have one row for each partition of the sort.
+    ends = numbered.groupBy("part").agg(F.max_by("gist", "row").alias("last"))
+    ends = ends.select("part", F.lag("last").over(by_part).alias("previous"))
+    leads = ~F.col("gist").eqNullSafe(F.coalesce(F.lag("gist").over(in_part), "previous"))
+    marked = numbered.join(F.broadcast(ends), "part").withColumn("leads", leads)
+    marked = settle(marked.withColumn("rank", F.count_if("leads").over(in_part)), state)
+    before = F.sum("count").over(by_part) - F.col("count")
+    parts = marked.groupBy("part").agg(F.max("rank").alias("count")).withColumn("before", before)
+    # Copies go in batches of their own, so that a long run of them is spread over the tasks.
+    batch = F.when(F.col("leads"), -1).otherwise(quotient(F.col("row"), PAGES_PER_GROUP))
+    rank = F.col("before") + F.col("rank")
+    return marked.join(F.broadcast(parts), "part").select(
+        *outlines.columns, "leads", rank.alias("rank"), batch.alias("batch")
+    )
+
+
+def _template_lines(pages: DataFrame) -> DataFrame:
+    """The numbers of each page's ``template`` lines.
+
+    Pages of a host that have the same lines, and have to look beyond :data:`REACH`, share the
+    search of the first of them. Otherwise each of a site's empty pages would go through all of it.
+    """
+    leaders, reach = pages.where("leads"), REACH
+    near = settle(_search(pages, leaders, reach))
+    templates, unsettled = near.where("NOT is_open"), near.where("is_open").select(*_KEY)
+    stuck = pages.join(unsettled, _KEY).withColumn("twin", F.xxhash64("host", "hashes", "content"))
+    firsts = stuck.groupBy("twin").agg(F.min(F.struct(*_KEY)).alias("first"))
+    firsts = firsts.select("twin", "first.*")
+    while not unsettled.isEmpty():
+        reach *= REACH_GROWTH
+        seekers = pages.join(firsts, _KEY, "left_semi").join(unsettled, _KEY, "left_semi")
+        far = settle(_search(seekers, leaders, reach))
+        found = far.where("NOT is_open").join(firsts, _KEY).drop(*_KEY)
+        found = lookup_join(stuck, found, ["twin"]).select(*templates.columns)
+        templates, unsettled = templates.union(settle(found)), far.where("is_open").select(*_KEY)
+    return templates.where(F.size("template") > 0).drop("is_open")
+
+
+def _search(seekers: DataFrame, leaders: DataFrame, reach: int) -> DataFrame:
+    """Each seeker's ``template``, which ``is_open`` if a nearer page may lie beyond ``reach``."""
+    rank, keys = F.col("rank"), ["group", "batch"]
+    ends = (quotient(end, PAGES_PER_GROUP) for end in (rank - reach, rank + reach))
+    asking = seekers.withColumn("group", F.explode(F.sequence(*ends))).where("group >= 0")
+    offered = leaders.select("host", "path", "hashes", "rank")
+    offered = offered.withColumn("group", quotient(rank, PAGES_PER_GROUP))
+    offered = asking.select(*keys).distinct().join(offered, "group")
+    # New names keep the two sides apart, although both stem from one table.
+    offered = offered.toDF(*(f"their_{name}" for name in offered.columns))
+
+    def compare(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        names = [name.removeprefix("their_") for name in theirs.column_names]
+        others = theirs.rename_columns(names).to_pylist()
+        found = [_candidates(page, others, reach) for page in ours.to_pylist()]
+        fields = [("distance", pa.list_(pa.int64())), ("shared", pa.list_(pa.int32()))]
+        return ours.select(_KEY).append_column("near", pa.array(found, pa.list_(pa.struct(fields))))
+
+    compared = (
+        asking.groupBy(*keys)
+        .cogroup(offered.groupBy(*(f"their_{key}" for key in keys)))
+        .applyInArrow(compare, f"host STRING, path STRING, digest BIGINT, near {_CANDIDATES}")
     )
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, NEIGHBOURS)["shared"]
+    # A neighbour that shares nothing has another template, and so tells nothing about this one.
+    telling = F.filter("alignments", lambda shared: F.size(shared) > 0)
+    template = F.aggregate(telling, F.get(telling, 0), F.array_intersect)
+    is_open = F.exists("alignments", F.isnull)
+    aligned = compared.groupBy(*_KEY).agg(nearest.alias("alignments"))
+    return aligned.select(*_KEY, template.alias("template"), is_open.alias("is_open"))
+
+
+def _candidates(page: dict, others: list[dict], reach: int) -> list[tuple]:
+    """The distances of the nearest pages that are no copies, each with the lines it shares.
 
+    If the host may go on beyond ``reach``, an entry without lines gives the least distance there.
+    """
+
+    def distance(other: dict, further: int = 0) -> list[int]:
+        gap = other["rank"] - page["rank"]
+        return [-len(commonprefix([page["path"], other["path"]])), abs(gap) + further, int(gap > 0)]
 
-def _template_lines(group: pa.Table) -> pa.Table:
-    group = group.sort_by("rank")
-    pages = group.to_pylist()
-    templates = [
-        _shared_with_nearest(page, pages[max(at - REACH, 0) : at + REACH + 1])
-        if page["rank"] // PAGES_PER_GROUP == page["group"]
-        else []
-        for at, page in enumerate(pages)
+    around = [
+        other
+        for other in others
+        if 0 < abs(other["rank"] - page["rank"]) <= reach and other["host"] == page["host"]
     ]
-    found = group.select(["host", "path", "digest"])
-    found = found.append_column("template", pa.array(templates, pa.list_(pa.int32())))
-    return found.filter([bool(template) for template in templates])
-
-
-def _shared_with_nearest(page: dict, around: list[dict]) -> list[int]:
-    def distance(other: dict) -> tuple[int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(page["rank"] - other["rank"])
-
-    others = (other for other in around if other is not page and other["host"] == page["host"])
-    alignments = []
-    for other in sorted(others, key=distance):
-        shared = set(common_subsequence(page["hashes"], other["hashes"]))
-        if not shared.issuperset(page["content"]):
-            alignments.append(shared)
-        if len(alignments) == NEIGHBOURS:
+    found = []
+    for other in sorted(around, key=distance):
+        shared = common_subsequence(page["hashes"], other["hashes"])
+        if not set(shared).issuperset(page["content"]):
+            found.append((distance(other), shared))
+        if page["content"] and abs(other["rank"] - page["rank"]) == reach:
+            found.append((distance(other, 1), None))
+        if sum(lines is not None for _, lines in found) == NEIGHBOURS:
             break
-    # A neighbour that shares nothing has another template, and so tells nothing about this one.
-    telling = [shared for shared in alignments if shared]
-    return sorted(set.intersection(*telling)) if telling else []
+    return found
 
 
 def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:

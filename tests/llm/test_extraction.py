@@ -11,6 +11,7 @@ from cartwake.llm.extraction import common_subsequence, extract_main_text
 from cartwake.llm.jobs import corpus_table, page_main_texts
 from cartwake.operators.frames import literal_frame
 from tests.llm.corpus import assert_extras_kept, prose, records, with_extras
+from tests.support import settings
 
 
 def extracted(spark, pages) -> list[str]:
@@ -59,6 +60,34 @@ def test_copies_and_near_copies_next_door_keep_their_article(spark):
     assert extracted(spark, pages) == ["\n\n".join(article) for article in articles]
 
 
+def test_every_copy_in_a_long_run_loses_the_template(spark):
+    pages, expected = [], []
+    for n in range(150):
+        pages += [
+            (f"http://a.org/1/{n}", unmarked_page("a", "x", ["sibling"])),
+            ("http://a.org/2", unmarked_page("a", "x", ["script"]) + f"<script>{n}</script>"),
+            (f"http://a.org/3/{n}", f"<nav>{n}</nav>" * (n % 3) + unmarked_page("a", "x", ["nav"])),
+        ]
+        expected += ["sibling", "script", "nav"]
+    in_many_parts = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, in_many_parts):
+        found = extracted(spark, pages)
+    assert sum(ours == theirs for ours, theirs in zip(found, expected, strict=True)) == 450
+
+
+def test_neighbours_are_sought_past_any_number_of_pages_that_quote_the_article(spark):
+    articles = [["post"] if n in (70, 90) else ["post", f"reply {n}"] for n in range(160)]
+    articles.append(["other"])
+    pages = [
+        (f"http://a.org/{n:03}", unmarked_page("a", "x", each)) for n, each in enumerate(articles)
+    ]
+    found = extracted(spark, pages)
+    assert (found[70], found[90], len(found)) == ("post", "post", 161)
+
+
 def test_markup_is_read_on_pages_without_neighbours(spark):
     cases = {
         "<title>t</title><p>a &amp;\n <b>b</b>c<br>&#233;&lt;i&gt;<p> 1 < 2 ": "a & bc é<i>\n\n1 < 2",
