@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cartwake.functions.actions import in_session, is_order, is_payment
 from cartwake.functions.utc import (
@@ -18,79 +15,124 @@ from cartwake.functions.utc import (
     time_bucket,
     utc_day,
 )
+from cartwake.operators.frames import union_padded
 from cartwake.operators.joins import lookup_join
-from cartwake.operators.spreading import shuffle_partitions
+from cartwake.operators.spreading import spread
 from cartwake.plans.facts import placed_orders
-from cartwake.sinks.batch_tables import REMOVED, SEED_BATCH, SavedNumber, UpsertTable
+from cartwake.sinks.batch_tables import REMOVED, BatchTable, SavedNumber, UpsertTable
 from cartwake.sources.replay import Replay
-from cartwake.streaming.ingest import CLICK_WATERMARK, plausible_clicks
-from cartwake.streaming.job import BatchedJob, StreamJob, bundle, measure, unbundle
+from cartwake.streaming.ingest import CLOCK_TOLERANCE, plausible_clicks
+from cartwake.streaming.job import BatchedJob, bundle, measure, unbundle
+
+# How many clock hours a row can be behind an earlier one of its stream. One click can be a
+# tolerance ahead of its arrival and the next a tolerance behind; orders are filed on their own day.
+CLICK_LAG_HOURS = 2 * CLOCK_TOLERANCE // HOUR
+ORDER_LAG_HOURS = DAY // HOUR
+ORDERS_PER_TILE = 256
 
-# Orders count only if they were filed on their own day, so none is a whole day behind another.
-ORDER_WATERMARK = f"{DAY + 1} seconds"
+_LONG_AGO = -(2**62)
 
 
-class ClickOrderJoin(StreamJob):
+class ClickOrderJoin(BatchedJob):
     """Appends every pair of an ad click and an order that the same user placed within an hour.
 
-    Both sides are watermarked, so Spark forgets rows that can no longer match. Stateful operators
-    get no adaptive skew handling. The join therefore spreads a user's clicks over their hours and
-    over ``salts`` shares of each hour, and sends each order, of which there are far fewer, to all
-    the shares that it can match. More salts thin a hot user out but copy every order more often,
-    so their number goes with the root of the partition count. It is fixed at the first start,
-    since the stored rows carry their salts.
+    A batch is joined with itself and with the ``waiting`` rows, and only the rows that can still
+    match afterwards are kept. Spark's join of two streams would first put every row of a backlog
+    into its state store. Waiting rows are cleared out whenever a stream reaches a new clock hour.
     """
 
     SCHEMA = "record_id BIGINT, action_id BIGINT, user_id BIGINT, ad_id STRING, lag_ms BIGINT"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, salts: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        salts = salts or 2 * math.isqrt(shuffle_partitions(spark))
-        self.salts = SavedNumber(spark, self.path("salts")).settle(salts, SEED_BATCH)
-
-    def writers(self, records: DataFrame, actions: DataFrame) -> dict[str, DataStreamWriter]:
-        clicks = (
-            plausible_clicks(records)
-            .withWatermark("ts", CLICK_WATERMARK)
-            .select(
-                "record_id",
-                "ts",
-                "ad_id",
-                F.col("user_id").alias("clicker"),
-                time_bucket("ts", HOUR).alias("hour"),
-                F.pmod(F.hash("record_id"), F.lit(self.salts)).alias("salt"),
-            )
+        self._pairs = BatchTable(spark, self.path("pairs"), self.SCHEMA)
+        self.waiting = BatchTable(
+            spark,
+            self.path("waiting"),
+            """clicker STRING, hour BIGINT, record_id BIGINT, ts TIMESTAMP, ad_id STRING,
+               action_id BIGINT, action_time TIMESTAMP, user_id BIGINT""",
         )
-        hour = time_bucket("action_time", HOUR)
+        # The earliest hours from which clicks and orders can still come.
+        self._clicks_from = SavedNumber(spark, self.path("clicks_from"))
+        self._orders_from = SavedNumber(spark, self.path("orders_from"))
+
+    def plan(self, records: DataFrame, actions: DataFrame) -> DataFrame:
+        clicker = F.col("user_id").cast("string").alias("clicker")
+        clicks = plausible_clicks(records).select(clicker, "record_id", "ts", "ad_id")
         orders = (
-            self._distinct_orders(actions)
-            .withColumn("clicker", F.col("user_id").cast("string"))
-            .withColumn("hour", F.explode(F.array(hour - 1, hour)))
-            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
+            placed_orders(actions)
+            .where(utc_day("action_time") == F.col("log_date"))
+            .select(clicker, "action_id", "action_time", "user_id")
         )
-        pairs = (
-            clicks.join(orders, ["clicker", "hour", "salt"])
-            .where(F.expr("action_time >= ts AND action_time <= ts + INTERVAL 1 HOUR"))
-            .withColumn("lag_ms", millis_between("ts", "action_time"))
-            .select("record_id", "action_id", "user_id", "ad_id", "lag_ms")
+        hour = time_bucket(F.coalesce("ts", "action_time"), HOUR)
+        return union_padded([clicks, orders]).withColumn("hour", hour)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        hour, is_click = F.col("hour"), F.col("ts").isNotNull()
+        first, clicks_from, orders_from = (
+            _LONG_AGO if value is None else value
+            for value in measure(
+                batch,
+                first=F.min(hour),
+                clicks_from=F.max(F.when(is_click, hour)) - CLICK_LAG_HOURS,
+                orders_from=F.max(F.when(~is_click, hour)) - ORDER_LAG_HOURS,
+            )
         )
-        return {"pairs": pairs.writeStream.format("parquet").option("path", self.path("pairs"))}
+        before = (self._clicks_from.before(batch_id), self._orders_from.before(batch_id))
+        clicks_from = self._clicks_from.raise_to(clicks_from, batch_id)
+        orders_from = self._orders_from.raise_to(orders_from, batch_id)
+        if None not in before:
+            # An order this far out of turn can't be told from a copy of one that was forgotten.
+            batch = batch.where(is_click | (hour >= min(before)))
+
+        waiting = self.waiting.read(before=batch_id)
+        rows = batch.withColumn("is_new", F.lit(True)).unionByName(
+            waiting.where(hour >= first - 1).withColumn("is_new", F.lit(False))
+        )
+        self._pairs.write(_new_pairs(rows.where(is_click), rows.where(~is_click)), batch_id)
+
+        # An order also waits for as long as a copy of it can come.
+        is_needed = hour >= F.when(is_click, orders_from - 1).otherwise(
+            min(clicks_from, orders_from)
+        )
+        if before == (clicks_from, orders_from):
+            self.waiting.write(batch.where(is_needed), batch_id)
+        else:
+            self.waiting.replace(batch.unionByName(waiting).where(is_needed), batch_id)
 
     def pairs(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(self.path("pairs"))
+        return self._pairs.read()
 
-    @staticmethod
-    def _distinct_orders(actions: DataFrame) -> DataFrame:
-        """Each order once. A flood of copies is first thinned to one per input partition."""
-        return (
-            placed_orders(actions)
-            .where(utc_day("action_time") == F.col("log_date"))
-            .select("action_id", "user_id", "action_time", F.spark_partition_id().alias("share"))
-            .withWatermark("action_time", ORDER_WATERMARK)
-            .dropDuplicates(["action_id", "action_time", "share"])
-            .drop("share")
-            .dropDuplicates(["action_id", "action_time"])
-        )
+
+def _new_pairs(clicks: DataFrame, orders: DataFrame) -> DataFrame:
+    """The matches of which at least one side ``is_new``. Copies of an order count once.
+
+    Only where a user has very many orders in an hour are they dealt into tiles, each of which gets
+    that hour's clicks, so that many tasks share the pairs.
+    """
+    key, hour = ["clicker", "hour"], F.col("hour")
+    orders = (
+        orders.groupBy(*key, "action_id", "action_time", "user_id")
+        .agg(F.min("is_new").alias("is_new_order"))
+        .withColumn("hour", F.explode(F.array(hour - 1, hour)))
+    )
+    sizes = orders.groupBy(*key).agg(F.ceil(F.count("*") / ORDERS_PER_TILE).alias("tiles"))
+    # At most two rows for every full tile of orders in the batch.
+    crowded, tiles = F.broadcast(sizes.where("tiles > 1")), F.coalesce("tiles", F.lit(1))
+    dealt = orders.join(crowded, key, "left").select(
+        *orders.columns, F.pmod(F.xxhash64("action_id"), tiles).alias("tile")
+    )
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    copies = clicks.join(crowded, key, "left").select(
+        *key, "record_id", "ts", "ad_id", "is_new", every_tile
+    )
+    return (
+        spread(copies, *key, "tile")
+        .join(dealt.hint("merge"), [*key, "tile"])
+        .where(F.col("is_new") | F.col("is_new_order"))
+        .where(F.col("action_time").between(F.col("ts"), shift_time("ts", HOUR)))
+        .withColumn("lag_ms", millis_between("ts", "action_time"))
+    )
 
 
 class UnpaidOrderAlerts(BatchedJob):
