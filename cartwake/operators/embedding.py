@@ -6,6 +6,7 @@ Projection" (2019). It takes only joins and sums, so unlike Word2Vec no machine
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 from cartwake.operators.adjacency import adjacency
 from cartwake.workspace import LoopState, materialize
 
+# A task holds the sums of one block of nodes. A vector is sent at most once to each block.
+NODES_PER_BLOCK = 1_000_000
+MIN_BLOCKS = 4
+
 _SHORTEST_LENGTH = 1e-9
 
 
@@ -40,23 +45,35 @@ def _unit_vectors(nodes: DataFrame, centre: Sequence[float]) -> DataFrame:
     )
 
 
+def _links_by_block(edges: DataFrame, blocks: int) -> DataFrame:
+    """One row per ``dst`` and ``block`` of ``src`` nodes, with the ``links`` between them."""
+    block = F.pmod(F.hash("src"), F.lit(blocks)).alias("block")
+    return edges.groupBy("dst", block).agg(F.collect_list(F.struct("src", "weight")).alias("links"))
+
+
 def embed_nodes(edges: DataFrame, dimensions: int, iterations: int = 4) -> DataFrame:
     """A unit ``vector`` for each ``node`` that is the ``src`` of a weighted edge.
 
     In each iteration a node takes the weighted mean of its ``dst`` nodes' vectors. The overall mean
     is removed, since otherwise all vectors would drift towards those of the most popular nodes.
+
+    Vectors are far larger than edges, so they are copied onto the edges only after the shuffle.
     """
-    edges = materialize(edges)
+    (size,) = edges.agg(F.approx_count_distinct("src")).first()
+    blocks = max(MIN_BLOCKS, math.ceil(size / NODES_PER_BLOCK))
+    links = materialize(_links_by_block(edges, blocks))
     axes = ", ".join(f"sum(weight * vector[{axis}]) / sum(weight)" for axis in range(dimensions))
     mean = F.expr(f"array({axes})")
-    nodes = edges.select(F.col("dst").alias("node")).distinct()
+    nodes = links.select(F.col("dst").alias("node")).distinct()
     vectors = nodes.withColumn("vector", _random_vector(dimensions))
     state = LoopState()
-    with adjacency(edges, "dst") as incoming:
+    with adjacency(links, "dst") as incoming:
         for _ in range(iterations):
             smoothed = state.save(
                 incoming.with_values(vectors.withColumnRenamed("node", "dst"))
-                .groupBy(F.col("src").alias("node"))
+                .repartitionById(blocks, F.col("block"))
+                .select("block", "vector", F.inline("links"))
+                .groupBy("block", F.col("src").alias("node"))
                 .agg(mean.alias("vector"), F.sum("weight").alias("weight"))
             )
             centre = [value or 0.0 for value in smoothed.agg(mean).first()[0]]
