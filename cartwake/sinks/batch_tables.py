@@ -114,6 +114,12 @@ class BatchTable:
         stored = self._scan(self._parts(before), divisions)
         return narrow(stored) if narrow else stored
 
+    def versions_within(self, before: int | None, divisions: Collection[int]) -> DataFrame:
+        """The :meth:`versions` in ``divisions`` alone, even where a folder mixes them."""
+        listed = ", ".join(map(str, divisions)) or "NULL"
+        stored = self.versions(before, None, divisions).withColumn(_DIVISION, self._division)
+        return stored.where(f"{_DIVISION} IN ({listed})").drop(_DIVISION)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch, unless the table already has it. Batches may be left out."""
         parts = self._parts()

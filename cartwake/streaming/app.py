@@ -29,6 +29,7 @@ from cartwake.plans.ads.counts import (
     DAY_AREA_CITY_AD,
     TOP_ADS,
     USER_DAY_AD,
+    click_counts,
     most_clicked_first,
     without_blacklisted,
 )
@@ -51,7 +52,7 @@ from cartwake.streaming.job import (
 from cartwake.streaming.leaders import AD_LEADERS, update_leaders
 from cartwake.streaming.totals import CounterFields
 from cartwake.streaming.windows import TrendWindow
-from cartwake.workspace import cached, new_folder
+from cartwake.workspace import LoopState, new_folder
 
 
 class _PlaceTotals:
@@ -80,17 +81,20 @@ class _PlaceTotals:
             F.struct("area", F.col("ad_id").alias("item")),
             F.struct(F.lit(None).alias("area"), field),
         )
-        added = clicks.select("click_day", F.inline(raised))
+        # There are far fewer places than clicks, so fields are spelled out only after counting.
+        counted = LoopState()
+        places = counted.save(click_counts(clicks, DAY_AREA_CITY_AD))
+        added = places.select("click_day", F.inline(raised), F.col("click_count").alias("added"))
         earlier = self.totals.versions(batch_id, matching(added, "click_day", "item"), days)
-        is_added = F.col("click_count").isNull()
         totals = (
             earlier.unionByName(added, allowMissingColumns=True)
             .groupBy(*self.totals.keys)
-            .agg(F.max("click_count").alias("earlier"), F.count_if(is_added).alias("added"))
+            .agg(F.max("click_count").alias("earlier"), F.sum("added").alias("added"))
             .where("added > 0")
             .withColumn("click_count", F.zeroifnull("earlier") + F.col("added"))
         )
         self.totals.write(totals, batch_id)
+        counted.discard()
 
         changed = self.totals.changed_in(batch_id)
         ads = changed.where("area IS NOT NULL").withColumnRenamed("item", "ad_id")
@@ -169,17 +173,16 @@ class LiveApp(BatchedJob):
         accepted, counters, _, writes = screened
         if measured.rejects:
             writes += (partial(self.quarantine.write, only_rejects(batch), batch_id),)
-        with cached(accepted.select(*DAY_AREA_CITY_AD, "click_minute")) as clicks:
-            users, places, trends, blacklist, *_ = in_parallel(
-                self.spark,
-                lambda: self._user_fields.entries(counters, measured.any_ambiguous, batch_id),
-                lambda: self._places.add(clicks, measured.days, batch_id),
-                lambda: self._trend.advance(measured.arrival, clicks, batch_id),
-                lambda: self.blacklist_changes(screened, batch_id),
-                *writes,
-            )
-            changes = union_all([users, places, trends, *blacklist])
-            self.publish(changes, accepted, measured, batch_id)
+        users, places, trends, blacklist, *_ = in_parallel(
+            self.spark,
+            lambda: self._user_fields.entries(counters, measured.any_ambiguous, batch_id),
+            lambda: self._places.add(accepted, measured.days, batch_id),
+            lambda: self._trend.advance(measured.arrival, accepted, batch_id),
+            lambda: self.blacklist_changes(screened, batch_id),
+            *writes,
+        )
+        changes = union_all([users, places, trends, *blacklist])
+        self.publish(changes, accepted, measured, batch_id)
 
 
 class RealtimeApp(LiveApp):

@@ -21,6 +21,7 @@ from cartwake.sources.tables import AD_LOG, BAN_LIFTS, BLACKLIST, read_table
 from cartwake.streaming.app import LiveApp
 from cartwake.streaming.blacklist import COUNTER_SCHEMA, USER_BUCKETS, Screened
 from cartwake.streaming.job import matching
+from cartwake.streaming.triage import Triage, Triaged
 from cartwake.workspace import LoopState, new_folder
 
 _TALLIES = f"{COUNTER_SCHEMA}, dropped_count BIGINT"
@@ -61,36 +62,40 @@ class LiftableGate:
         self._verdicts = BatchTable(
             spark, f"{path}/verdicts", f"{_TALLIES}, slot BIGINT, {_STANDING}"
         )
+        self._triage = Triage(f"{path}/watched", self.counters, limit)
 
     def measures(self) -> dict[str, Column]:
-        return {
-            "user_divisions": self.standings.touched(),
-            "day_divisions": self.counters.touched(),
-        }
+        return {"user_divisions": self.standings.touched(), **self._triage.measures()}
 
     def screen(self, events: DataFrame, measured: Row, batch_id: int) -> Screened:
         events = events.withColumn("slot", time_bucket(event_time(), SLOT_SECONDS))
-        self._store_verdicts(self._evidence(events, measured, batch_id), batch_id)
+        flagged = partial(self.standings.versions, batch_id, None, measured.user_divisions)
+        split = self._triage.split(events, flagged, measured, batch_id)
+        self._store_verdicts(self._evidence(split, measured, batch_id), batch_id)
         verdicts = self._verdicts.read()
         counters = verdicts.where("ad_id IS NOT NULL").groupBy(*USER_DAY_AD)
         counters = counters.agg(*(F.sum(name).alias(name) for name in self.counters.values))
         changed = verdicts.where("slot = changed_slot").select(*self.standings.schema.names)
         changed = changed.distinct()
-        writes = (
-            partial(self.counters.write, counters, batch_id),
-            partial(self.standings.write, changed, batch_id),
-        )
+        self.counters.write(counters.unionByName(split.cleared_counters), batch_id)
+        raised = self.counters.changed_in(batch_id).where("click_count > 0")
+        writes = (partial(self.standings.write, changed, batch_id),)
         counted = verdicts.where("click_count > 0").select(*USER_DAY_AD, "slot")
-        accepted = lookup_join(events, counted, counted.columns, "left_semi")
-        return Screened(accepted, counters.where("click_count > 0"), changed, writes)
+        accepted = lookup_join(split.watched, counted, counted.columns, "left_semi")
+        return Screened(accepted.unionByName(split.cleared), raised, changed, writes)
 
-    def _evidence(self, events: DataFrame, measured: Row, batch_id: int) -> DataFrame:
+    def _evidence(self, split: Triaged, measured: Row, batch_id: int) -> DataFrame:
         """Clicks per key and slot, lifts, and earlier counts, each with its user's standing."""
+        events = split.watched
         clicks, lifts = events.where("lifted_at IS NULL"), events.where("lifted_at IS NOT NULL")
+
+        def of_keys(stored: DataFrame) -> DataFrame:
+            return matching(clicks, *USER_DAY_AD)(split.of_watched(stored))
+
         parts = (
             click_counts(clicks, [*USER_DAY_AD, "slot"]).withColumn("dropped_count", F.lit(0)),
             lifts.select("user_id", "slot", F.col("slot").alias("lift_slot")).dropna().distinct(),
-            self.counters.read(batch_id, matching(clicks, *USER_DAY_AD), measured.day_divisions),
+            self.counters.read(batch_id, of_keys, measured.counter_divisions),
             self.standings.read(batch_id, matching(events, "user_id"), measured.user_divisions),
         )
         standing = {

@@ -97,3 +97,30 @@ def test_split_slots_and_a_crash_against_judging_one_slot_at_a_time(spark, tmp_p
     assert {field for key, field, _ in stored if key == "blacklist"} == banned
     for counts in ("user:day:adsclick", "day:area:city:adsCount"):
         assert sum(int(value) for key, _, value in stored if key == counts) == accepted.total()
+
+
+def test_a_large_batch_judges_only_the_users_who_can_be_banned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartwake.streaming.triage.MIN_TRIAGE_ROWS", 0)
+    seconds = {"calm": (0, 30), "slow": (0, 9, 30, 36, 45), "listed": (0, 30), "new": (33,)}
+    clicks = [(user, second, "1", second) for user in seconds for second in seconds[user]]
+    lifts = [("listed", 10), ("slow", 39), ("new", 30), (None, 30)]
+    shop = write_shop(
+        tmp_path / "shop",
+        ads_log=[click(user, second) for user, second, *_ in clicks],
+        ad_blacklist=[("listed",)],
+        ad_ban_lift=[lift(*each) for each in lifts],
+    )
+    log = with_lifts(read_table(spark, shop, AD_LOG), read_table(spark, shop, BAN_LIFTS))
+    store = FolderStore(spark, str(tmp_path / "store"))
+    app = LiftingApp(spark, store, read_table(spark, shop, BLACKLIST), limit=3)
+    with settings(spark, {MIN_DELIVERIES_SETTING: "1"}):
+        app.play(Replay(log, event_time(), [at(30)]))
+
+    accepted, dropped, banned = slot_by_slot(clicks, lifts, {"listed"}, 3)
+    expected = ((*key, accepted[key], dropped[key]) for key in accepted + dropped)
+    assert rows(app.gate.counters.read()) == ordered(*expected)
+    stored = rows(store.read())
+    assert {field for key, field, _ in stored if key == "blacklist"} == banned == {"slow"}
+    for counts in ("user:day:adsclick", "day:area:city:adsCount"):
+        assert sum(int(value) for key, _, value in stored if key == counts) == accepted.total()
+    assert {user for user, *_ in rows(app.gate._verdicts.read())} == {"slow", "listed"}
