@@ -23,12 +23,13 @@ def resolve_users(actions: DataFrame) -> DataFrame:
     session that has one, else that of the nearest ``later`` row, and else stays a ``guest``.
     """
     visits = actions.where(in_session() & (F.col("session_id") != "")).select(
-        "session_id", *SESSION_ORDER, "user_id"
+        "session_id", *SESSION_ORDER, "user_id", F.xxhash64("session_id").alias("digest")
     )
-    # Only sessions that have rows both with and without a user need to be put in order.
-    known = F.count("user_id")
-    mixed = visits.groupBy("session_id").agg(known.between(1, F.count("*") - 1).alias("is_mixed"))
-    visits = materialize(lookup_join(visits, mixed.where("is_mixed"), ["session_id"], "left_semi"))
+    # Only sessions that have rows both with and without a user need to be put in order. Digests
+    # keep their list small; a collision merely has one more session put in order.
+    is_mixed = F.count("user_id").between(1, F.count("*") - 1).alias("is_mixed")
+    mixed = materialize(visits.groupBy("digest").agg(is_mixed).where("is_mixed").select("digest"))
+    visits = materialize(lookup_join(visits, mixed, ["digest"], "left_semi").drop("digest"))
 
     # Complementing both order columns reverses the order, which turns "later" into "earlier".
     flip = F.col("flip")
@@ -47,17 +48,13 @@ def resolve_users(actions: DataFrame) -> DataFrame:
         .groupBy("action_id")
         .agg(F.max_by("nearest.user_id", flip).alias("lender"), F.max(flip).alias("flip"))
     )
-    source = (
-        F.when(F.col("user_id").isNotNull(), "own")
-        .when(flip == 0, "earlier")
-        .when(flip == -1, "later")
-        .otherwise("guest")
-    )
-    return (
-        lookup_join(actions, lent, ["action_id"], "left")
-        .withColumns({"user_source": source, "user_id": F.coalesce("user_id", "lender")})
-        .select(*actions.drop("user_source").columns, "user_source")
-    )
+    source = F.when(flip == 0, "earlier").when(flip == -1, "later").otherwise("guest")
+    # Rows that have their own user, which are most of the log, are not shuffled.
+    own = actions.where(F.col("user_id").isNotNull()).withColumn("user_source", F.lit("own"))
+    others = lookup_join(actions.where(F.col("user_id").isNull()), lent, ["action_id"], "left")
+    others = others.withColumns({"user_source": source, "user_id": F.col("lender")})
+    columns = [*actions.drop("user_source").columns, "user_source"]
+    return own.select(*columns).union(others.select(*columns))
 
 
 def action_identity_stitching(
