@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.actions import NOT_CLICKED, is_click
 from cartwake.operators.joins import lookup_join
 from cartwake.operators.ranking import RANK, number_rows, top_n_per_group
-from cartwake.operators.spreading import repeat_numbered
+from cartwake.operators.spreading import repeat_numbered, shuffle_partitions
 from cartwake.plans.facts import product_clicks
 from cartwake.plans.models.evaluation import DEFAULT_CUTOFF, report_quality
 from cartwake.sinks.destinations import open_folder
@@ -24,6 +24,7 @@ from cartwake.workspace import materialize
 TABLE = "product_recommendations"
 # Popularity alone weighs as much as this many of a user's own products.
 POPULARITY_WEIGHT = 3
+CANDIDATES_PER_TASK = 500_000
 
 _PAIR = ("user_id", "product_id")
 _WHOLE_SHOP = "all"
@@ -68,13 +69,26 @@ def scored_candidates(clicks: DataFrame, n: int) -> DataFrame:
     places = number_rows(
         shelves.withColumn("rarity", -F.col("popularity")), ["shelf"], ["rarity", "product_id"]
     )
-    wanted = repeat_numbered(_appetites(seen, shelves), F.col("clicked") + n, RANK)
-    score = F.max(F.col("appetite") * F.col("popularity"))
+    appetites, depth = materialize(_appetites(seen, shelves)), F.col("clicked") + n
+    wanted = repeat_numbered(appetites, depth, RANK)
+    offered = lookup_join(wanted, materialize(places), ["shelf", RANK]).select(
+        *_PAIR, (F.col("appetite") * F.col("popularity")).alias("score"), "popularity"
+    )
+    (size,) = appetites.agg(F.zeroifnull(F.sum(depth))).first()
+    tasks = max(shuffle_partitions(clicks.sparkSession), 1 + size // CANDIDATES_PER_TASK)
+    # Ranges divide a crawler's candidates but keep other users' together, so that most of them can
+    # be dropped before a ranking is shuffled.
     return (
-        lookup_join(wanted, materialize(places), ["shelf", RANK])
+        offered.unionByName(seen.select(*_PAIR), allowMissingColumns=True)
+        .repartitionByRange(tasks, *_PAIR)
         .groupBy(*_PAIR)
-        .agg(score.alias("score"), F.max("popularity").alias("popularity"))
-        .join(seen, list(_PAIR), "left_anti")
+        .agg(
+            F.max("score").alias("score"),
+            F.max("popularity").alias("popularity"),
+            F.bool_or(F.col("popularity").isNull()).alias("is_seen"),
+        )
+        .where(~F.col("is_seen"))
+        .drop("is_seen")
     )
 
 
