@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from cartwake.files import Folder
 from cartwake.operators.frames import as_struct, empty_frame
+from cartwake.operators.grouping import merge_by_key
 
 # The batch that holds a table's initial rows. Streams count theirs from 0.
 SEED_BATCH = -1
@@ -268,7 +269,7 @@ class UpsertTable(_KeyedTable):
 
     def _merged(self, stored: DataFrame) -> DataFrame:
         latest = (F.max_by(name, _BATCH).alias(name) for name in (*self.values, REMOVED, _BATCH))
-        return stored.groupBy(*self.keys).agg(*latest)
+        return merge_by_key(stored, self.keys, *latest)
 
     def _visible(self, merged: DataFrame) -> DataFrame:
         return self._purged(merged).select(*self.schema.names)
