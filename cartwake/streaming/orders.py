@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from cartwake.functions.utc import (
 )
 from cartwake.operators.frames import union_padded
 from cartwake.operators.joins import lookup_join
-from cartwake.operators.spreading import spread
+from cartwake.operators.spreading import shuffle_partitions, spread
 from cartwake.plans.facts import placed_orders
-from cartwake.sinks.batch_tables import REMOVED, BatchTable, SavedNumber, UpsertTable
+from cartwake.sinks.batch_tables import REMOVED, SEED_BATCH, BatchTable, SavedNumber, UpsertTable
 from cartwake.sources.replay import Replay
 from cartwake.streaming.ingest import CLOCK_TOLERANCE, plausible_clicks
 from cartwake.streaming.job import BatchedJob, bundle, measure, unbundle
@@ -39,12 +41,17 @@ class ClickOrderJoin(BatchedJob):
     A batch is joined with itself and with the ``waiting`` rows, and only the rows that can still
     match afterwards are kept. Spark's join of two streams would first put every row of a backlog
     into its state store. Waiting rows are cleared out whenever a stream reaches a new clock hour.
+
+    A user's crowded hour is spread over at most ``salts`` tiles. Each gets a copy of its clicks, so
+    their number goes with the root of the partition count at the first start.
     """
 
     SCHEMA = "record_id BIGINT, action_id BIGINT, user_id BIGINT, ad_id STRING, lag_ms BIGINT"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, salts: int | None = None):
         super().__init__(spark, folder)
+        salts = salts or 2 * math.isqrt(shuffle_partitions(spark))
+        self.salts = SavedNumber(spark, self.path("salts")).settle(salts, SEED_BATCH)
         self._pairs = BatchTable(spark, self.path("pairs"), self.SCHEMA)
         self.waiting = BatchTable(
             spark,
@@ -89,7 +96,8 @@ class ClickOrderJoin(BatchedJob):
         rows = batch.withColumn("is_new", F.lit(True)).unionByName(
             waiting.where(hour >= first - 1).withColumn("is_new", F.lit(False))
         )
-        self._pairs.write(_new_pairs(rows.where(is_click), rows.where(~is_click)), batch_id)
+        pairs = _new_pairs(rows.where(is_click), rows.where(~is_click), self.salts)
+        self._pairs.write(pairs, batch_id)
 
         # An order also waits for as long as a copy of it can come.
         is_needed = hour >= F.when(is_click, orders_from - 1).otherwise(
@@ -104,7 +112,7 @@ class ClickOrderJoin(BatchedJob):
         return self._pairs.read()
 
 
-def _new_pairs(clicks: DataFrame, orders: DataFrame) -> DataFrame:
+def _new_pairs(clicks: DataFrame, orders: DataFrame, most_tiles: int) -> DataFrame:
     """The matches of which at least one side ``is_new``. Copies of an order count once.
 
     Only where a user has very many orders in an hour are they dealt into tiles, each of which gets
@@ -118,7 +126,8 @@ def _new_pairs(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     )
     sizes = orders.groupBy(*key).agg(F.ceil(F.count("*") / ORDERS_PER_TILE).alias("tiles"))
     # At most two rows for every full tile of orders in the batch.
-    crowded, tiles = F.broadcast(sizes.where("tiles > 1")), F.coalesce("tiles", F.lit(1))
+    crowded = F.broadcast(sizes.where("tiles > 1"))
+    tiles = F.least(F.coalesce("tiles", F.lit(1)), F.lit(most_tiles))
     dealt = orders.join(crowded, key, "left").select(
         *orders.columns, F.pmod(F.xxhash64("action_id"), tiles).alias("tile")
     )

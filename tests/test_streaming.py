@@ -295,14 +295,15 @@ def test_the_salts_follow_the_partitions_of_the_first_start(spark):
 def test_the_join_forgets_rows_that_can_no_longer_match(spark, ad_feed, tmp_path_factory):
     feeds = ad_feed, Feed(spark, tmp_path_factory.mktemp("actions"), ACTIONS)
     streams = (spark.readStream.schema(SCHEMAS[f.table]).parquet(str(f.folder)) for f in feeds)
-    with ClickOrderJoin(spark, salts=1).start(*streams, trigger=WITHOUT_PAUSE) as running:
+    job = ClickOrderJoin(spark, salts=1)
+    with job.start(*streams, trigger=WITHOUT_PAUSE) as running:
         for second in (0, 10 * DAY):
             feeds[0].write(click("1", second))
             feeds[1].write(action(second=second, user_id=1, order_category_ids="1"))
             running.catch_up()
-        states = running.queries[0].lastProgress["stateOperators"]
-    # The later click, and the later order once for each of its two hours.
-    assert [state["numRowsTotal"] for state in states if "Join" in state["operatorName"]] == [3]
+    # The later click and the later order, once each.
+    waiting = job.waiting.read().select("record_id", "action_id")
+    assert rows(waiting) == ordered((2, None), (None, 2))
 
 
 class ForgetfulFilter(BlacklistFilter):
