@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwake.concurrency import in_parallel
 from cartwake.functions.utc import DAY, MICROS_PER_SECOND, utc_day
 from cartwake.operators.frames import union_padded
+from cartwake.operators.grouping import merge_by_key
 from cartwake.plans.ads import entries
 from cartwake.plans.ads.abuse import DAILY_CLICK_LIMIT
 from cartwake.plans.ads.counts import DAY_AREA_CITY_AD, USER_DAY_AD
@@ -20,7 +21,7 @@ from cartwake.sources.tables import BLACKLIST, read_table
 from cartwake.streaming.app import RealtimeApp
 from cartwake.streaming.blacklist import ListedUsers
 from cartwake.streaming.job import matching
-from cartwake.workspace import cached, new_folder
+from cartwake.workspace import LoopState, cached, new_folder
 
 RETENTION = timedelta(hours=24)
 
@@ -62,7 +63,15 @@ class RetainingApp(RealtimeApp):
             super().publish(changes, accepted, measured, batch_id)
             return
         is_expired, was_archived = F.col("is_expired"), F.col("was_archived")
-        with cached(self._affected(changes, accepted, measured, batch_id)) as affected:
+        oldest = (measured.arrival - self._retention) // (DAY * MICROS_PER_SECOND)
+        first_day = self._first_day.raise_to(oldest, batch_id)
+        # Once these few keys are saved, Spark knows that it needn't shuffle the archive for them.
+        lookups = LoopState()
+        old_keys = self._tallies(lookups.save(self._maybe_archived(accepted, batch_id)))
+        days = [*measured.days, _SHARED]
+        corrected = self.archive.read(batch_id, matching(lookups.save(old_keys), *_KEY), days)
+        affected = self._affected(changes, accepted, corrected, measured, first_day, batch_id)
+        with cached(affected):
             archived = affected.where(is_expired | was_archived).withColumn(REMOVED, ~is_expired)
             self.archive.write(archived, batch_id)
             stored = affected.where(~is_expired | ~was_archived)
@@ -72,54 +81,72 @@ class RetainingApp(RealtimeApp):
                 lambda: self._store.publish(stored, batch_id),
                 lambda: self.unexpired.write(stored.where("click_day IS NOT NULL"), batch_id),
             )
+        lookups.discard()
+
+    def _maybe_archived(self, clicks: DataFrame, batch_id: int) -> DataFrame:
+        """The clicks of days that expired in earlier batches, or whose field several days share."""
+        has_expired = F.unix_date("click_day") < F.lit(self._first_day.before(batch_id))
+        clicks = clicks.where(has_expired | F.concat("user_id", "ad_id").contains(":"))
+        return clicks.select(*DAY_AREA_CITY_AD, "user_id", "arrived_at")
 
     def _affected(
-        self, changes: DataFrame, accepted: DataFrame, measured: Row, batch_id: int
+        self,
+        changes: DataFrame,
+        accepted: DataFrame,
+        corrected: DataFrame,
+        measured: Row,
+        first_day: int,
+        batch_id: int,
     ) -> DataFrame:
         """The entries that change or expire. ``was_archived`` is null for new and undated ones."""
-        oldest = (measured.arrival - self._retention) // (DAY * MICROS_PER_SECOND)
-        first_day = self._first_day.raise_to(oldest, batch_id)
         tallies = self._tallies(accepted)
-        touched = (matching(tallies, *_KEY), [*measured.days, _SHARED])
         if first_day == self._first_day.before(batch_id):
-            unexpired = self.unexpired.read(batch_id, *touched)
+            days = [*measured.days, _SHARED]
+            unexpired = self.unexpired.read(batch_id, matching(tallies, *_KEY), days)
         else:
             unexpired = self.unexpired.read(batch_id)
         parts = (
             changes.withColumnRenamed("value", "new_value"),
             tallies,
             unexpired.withColumn("was_archived", F.lit(False)),
-            self.archive.read(batch_id, *touched).withColumn("was_archived", F.lit(True)),
+            corrected.withColumn("was_archived", F.lit(True)),
         )
-        return (
-            union_padded(parts)
-            .groupBy(*_KEY)
-            .agg(
-                F.coalesce(F.max("new_value"), F.max("value")).alias("value"),
-                F.sum("late_count").alias("late_count"),
-                *(F.max(name).alias(name) for name in ("click_day", "was_archived", REMOVED)),
-            )
-            .withColumn("is_expired", (F.unix_date("click_day") < first_day).eqNullSafe(True))
-            .where(F.col("is_expired") | F.col(REMOVED).isNotNull())
+        merged = merge_by_key(
+            union_padded(parts),
+            _KEY,
+            F.coalesce(F.max("new_value"), F.max("value")).alias("value"),
+            F.sum("late_count").alias("late_count"),
+            *(F.max(name).alias(name) for name in ("click_day", "was_archived", REMOVED)),
         )
+        is_expired = (F.unix_date("click_day") < first_day).eqNullSafe(True)
+        merged = merged.withColumn("is_expired", is_expired)
+        return merged.where(F.col("is_expired") | F.col(REMOVED).isNotNull())
 
     def _tallies(self, clicks: DataFrame) -> DataFrame:
-        """The entries that ``clicks`` count towards, with their day and the counts' late clicks."""
+        """The entries that ``clicks`` count towards, with their day and the counts' late clicks.
+
+        Users' fields have a row per click: bans keep those few, so summing them would gain little.
+        """
         oldest = utc_day(F.timestamp_micros(F.unix_micros("arrived_at") - self._retention))
-        late = (F.col("click_day") < oldest).cast("long")
+        clicks = clicks.withColumn("late", (F.col("click_day") < oldest).cast("long"))
+        late = F.col("late")
 
         def entry(store_key: Column, field: Column, late: Column) -> Column:
-            return F.struct(store_key.alias("store_key"), field.alias("field"), late.alias("late"))
+            key = (store_key.alias("store_key"), field.alias("field"))
+            return F.struct(*key, late.alias("late_count"))
 
-        raised = F.array(
-            entry(F.lit(entries.USER_COUNTS_KEY), entries.store_field(USER_DAY_AD), late),
+        of_user = entry(F.lit(entries.USER_COUNTS_KEY), entries.store_field(USER_DAY_AD), late)
+        of_place = F.array(
             entry(F.lit(entries.CITY_COUNTS_KEY), entries.store_field(DAY_AREA_CITY_AD), late),
             entry(entries.ranking_key(), F.col("area"), F.lit(None)),
         )
         return (
-            clicks.select("click_day", F.inline(raised))
-            .groupBy(*_KEY)
-            .agg(F.max("click_day").alias("click_day"), F.sum("late").alias("late_count"))
+            clicks.groupBy(*DAY_AREA_CITY_AD)
+            .agg(F.sum(late).alias("late"))
+            .select("click_day", F.inline(of_place))
+            .groupBy("click_day", *_KEY)
+            .agg(F.sum("late_count").alias("late_count"))
+            .unionByName(clicks.select("click_day", F.inline(F.array(of_user))))
         )
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from cartwake.sinks.stores import FolderStore
 from cartwake.sources.replay import MIN_DELIVERIES_SETTING, Replay
 from cartwake.sources.tables import BLACKLIST, read_table
-from cartwake.streaming.job import WITHOUT_PAUSE
+from cartwake.streaming.job import WITHOUT_PAUSE, matching
 from cartwake.streaming.retention import RetainingApp, placed_entries
 from tests.shop import DAY, at, click, write_shop
 from tests.support import ordered, rows, settings
@@ -93,3 +93,22 @@ def test_a_late_click_brings_no_other_ranking_of_its_day_back(spark, tmp_path):
     app = app_of(spark, shop, store)
     app.play(replay_of(spark, shop, DAY))
     assert rows(placed_entries(app, store).groupBy("place").count()) == [("archive", 5)]
+
+
+def test_the_archive_is_searched_only_for_clicks_of_expired_days(spark, tmp_path, monkeypatch):
+    records = [click(), click("v", DEADLINE), click("w", DEADLINE + DAY)]
+    shop = write_shop(tmp_path, ads_log=[*records, click(arrives=DEADLINE + DAY)])
+    sought = set()
+
+    def recording(wanted, *keys):
+        sought.update(field for (field,) in rows(wanted.select("field")))
+        return matching(wanted, *keys)
+
+    monkeypatch.setattr("cartwake.streaming.retention.matching", recording)
+    app = app_of(spark, shop, FolderStore(spark, f"{shop}/store"))
+    app.play(replay_of(spark, shop, DEADLINE + 60))
+    assert sought == {"u:2019-03-21:1", "2019-03-21:north:A:1", "north"}
+    archived = app.archive.read().where(f"store_key = '{USERS}'")
+    assert rows(archived.select("field", "value", "late_count")) == ordered(
+        ("u:2019-03-21:1", "2", 1), ("v:2019-03-22:1", "1", 0)
+    )
